@@ -1,4 +1,4 @@
-"""Calendar expressions. None goes through a timestamp, so the session's time zone has no effect."""
+"""Calendar expressions. The session's time zone has no effect on any of them."""
 
 from datetime import date
 
@@ -11,17 +11,13 @@ from starsmith.functions.numbers import quotient
 def int_to_date(yyyymmdd: Column) -> Column:
     """The date that an eight-digit integer spells, or null if it spells none.
 
-    This runs three times per order line, so it uses arithmetic instead of formatting and parsing
-    text. The month is clamped before `make_date` sees it, so no input can raise. A day that the
-    month lacks rolls over into a neighbouring month and is recognised by that.
+    This runs three times per order line, so it uses arithmetic instead of parsing text. Keep it
+    short: Spark copies it into every filter on the result, and the JVM does not compile a
+    generated method that grows too long.
     """
-    month, day = quotient(yyyymmdd, 100) % 100, yyyymmdd % 100
-    real_month = F.least(F.greatest(month, F.lit(1)), F.lit(12))
-    first = F.make_date(quotient(yyyymmdd, 10_000).cast("int"), real_month.cast("int"), F.lit(1))
-    candidate = F.date_add(first, day - 1)
-    is_real_day = day.between(1, 28) | (F.dayofmonth(candidate) == day)
-    is_real = yyyymmdd.between(10_000_000, 99_999_999) & month.between(1, 12) & is_real_day
-    return F.when(is_real, candidate)
+    parts = [quotient(yyyymmdd, 10_000), quotient(yyyymmdd % 10_000, 100), yyyymmdd % 100]
+    midnight = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(yyyymmdd.between(10_000_000, 99_999_999), midnight.cast("date"))
 
 
 def null_if_after(day: Column, limit: date) -> Column:

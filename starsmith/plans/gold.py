@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from starsmith.frames import concurrently
 from starsmith.functions.text import match_key, prefer_source
-from starsmith.operators.joins import Lookup, enrich
+from starsmith.operators.joins import Lookup, enrich, presence
 from starsmith.operators.ordering import number_rows
 from starsmith.plans.silver import DEFAULT_RUN_DATE, read_silver
 from starsmith.sources.extracts import Layer
+from starsmith.storage.scratch import materialize
 
 
 def erp_lookup(erp_table: DataFrame, *columns: Column | str) -> Lookup:
@@ -121,8 +122,6 @@ def build_fact_sales(
 class Star:
     """A sales fact with the two dimensions whose keys it uses."""
 
-    is_stored = True
-
     def __init__(self, dim_customers: DataFrame, dim_products: DataFrame, fact_sales: DataFrame):
         self.dim_customers = dim_customers
         self.dim_products = dim_products
@@ -137,6 +136,31 @@ class Star:
         lookups = [Lookup(table, key, key, columns) for table, key, columns in sides if columns]
         return enrich(self.fact_sales, *lookups)
 
+    def unlinked_facts(self) -> DataFrame:
+        """The facts with a customer or product key that is null or absent from its dimension.
+
+        Only the distinct keys meet the dimensions. A sound star has no absent ones, and then the
+        facts themselves are filtered without being shuffled.
+        """
+
+        def absent(dimension: DataFrame, key: str) -> Lookup:
+            used = self.fact_sales.select(key).distinct().dropna()
+            keys = materialize(used.join(dimension, key, "left_anti"))
+            return presence(keys, F.col(key), F.col(key), f"_absent_{key}")
+
+        lookups = concurrently(
+            self.fact_sales.sparkSession,
+            lambda: absent(self.dim_customers, "customer_key"),
+            lambda: absent(self.dim_products, "product_key"),
+        )
+        is_absent = F.col("_absent_customer_key") | F.col("_absent_product_key")
+        flagged = enrich(self.fact_sales, *lookups)
+        return flagged.where(_lacks_a_key() | is_absent).select(self.fact_sales.columns)
+
+    def stored(self) -> "Star":
+        """The star in a form whose fact is cheap to read again and again."""
+        return self
+
 
 class DerivedStar(Star):
     """A star whose dimensions are numbered once and whose fact is computed when it is read.
@@ -144,8 +168,6 @@ class DerivedStar(Star):
     Attributes ride along with the key lookups, which saves joining each dimension a second time.
     """
 
-    is_stored = False
-
     def __init__(self, silver: Layer):
         self.dim_customers, self.dim_products, self._sales = concurrently(
             silver.customers.sparkSession,
@@ -163,6 +185,17 @@ class DerivedStar(Star):
             self._sales, self.dim_customers, self.dim_products, customer, product
         )
 
+    def unlinked_facts(self) -> DataFrame:
+        """Here the keys come straight from the dimensions, so a missing link is a null key."""
+        return self.fact_sales.where(_lacks_a_key())
+
+    def stored(self) -> Star:
+        return Star(self.dim_customers, self.dim_products, materialize(self.fact_sales))
+
+
+def _lacks_a_key() -> Column:
+    return F.isnull("customer_key") | F.isnull("product_key")
+
 
 def read_star(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Star:
     """The star schema of the source tables in a data folder."""

@@ -77,8 +77,7 @@ def implausible_raw_dates(sales: DataFrame, *columns: str) -> DataFrame:
 
 def is_out_of_order() -> Column:
     """Whether a cleansed line is shipped or due before it was ordered."""
-    ordered = F.col("sls_order_dt")
-    return (ordered > F.col("sls_ship_dt")) | (ordered > F.col("sls_due_dt"))
+    return F.col("sls_order_dt") > F.least("sls_ship_dt", "sls_due_dt")
 
 
 def lines_out_of_order(sales: DataFrame) -> DataFrame:
@@ -134,10 +133,9 @@ def unmatched_facts(star: Star) -> DataFrame:
         renamed = dimension.withColumnRenamed(key, f"dim_{key}")
         return Lookup(renamed, F.col(key), F.col(f"dim_{key}"), renamed.columns)
 
-    joined = enrich(
-        star.fact_sales,
+    return enrich(
+        star.unlinked_facts(),
         side(star.dim_customers, "customer_key"),
         side(star.dim_products, "product_key"),
-        costly=not star.is_stored,
+        costly=True,
     )
-    return where_any(joined, F.isnull("dim_customer_key"), F.isnull("dim_product_key"))

@@ -7,19 +7,25 @@ asked to convert the fields. It would accept padded numbers and loosely written
 faults only in the columns that a query reads, and not say what is wrong with a line.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from starsmith.frames import union_all
 from starsmith.sources import schemas
+from starsmith.sources.schemas import BIGINT, DATE, INT, TEXT, TEXT_WIDTH
 
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# How a field that is not text must be written. It must also convert to its type.
+NOTATIONS = {INT: "[+-]?[0-9]+", BIGINT: "[+-]?[0-9]+", DATE: "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"}
+
+# Fields that are valid at a glance. A line made of these needs no closer look.
+PLAINLY_VALID = {
+    TEXT: f"[^,]{{1,{TEXT_WIDTH}}}+",
+    INT: "-?[0-9]{1,9}+",
+    BIGINT: "-?[0-9]{1,18}+",
+    DATE: "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
 
 # Separator, quote and escape are set to text that no line can contain, so each line is one field.
 WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": ",\n", "quote": "\n", "escape": "\n"}
@@ -57,24 +63,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     `skipped` marks headers and empty lines. `reason` says why a line is rejected, else is null.
     """
-    known = _split_lines(lines.where(F.col("source_table").isin(list(schemas.BRONZE))))
-    reasons = [
-        F.when(F.col("source_table") == table, _reject_reason(schema))
-        for table, schema in schemas.BRONZE.items()
-    ]
-    reason = F.when(~F.col("skipped"), F.coalesce(*reasons))
-    return known.withColumn("reason", reason).drop("fields")
+    return _judge(lines, list(schemas.BRONZE))
 
 
 def accepted_rows(judged: DataFrame, table: str) -> DataFrame:
     """One table's typed rows among the result of `judge_lines`."""
-    accepted = (F.col("source_table") == table) & ~F.col("skipped") & F.col("reason").isNull()
-    return judged.where(accepted).select(_fields()).select(_typed_columns(schemas.BRONZE[table]))
+    accepted = (F.col("source_table") == table) & ~F.col("skipped") & F.isnull("reason")
+    return _typed(judged.where(accepted), table)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The rejected lines among the result of `judge_lines`, whole and with their reason."""
-    return judged.where(F.col("reason").isNotNull()).select(schemas.REJECTED_LINES.names)
+    return judged.where(F.isnotnull("reason")).select(schemas.REJECTED_LINES.names)
 
 
 def parse_extract(lines: DataFrame, table: str) -> DataFrame:
@@ -82,57 +82,60 @@ def parse_extract(lines: DataFrame, table: str) -> DataFrame:
 
     This lets a load store the two outcomes in one pass. `reason` is null for an accepted line.
     """
-    schema = schemas.BRONZE[table]
-    data = _split_lines(lines.where(F.col("source_table") == table)).where(~F.col("skipped"))
-    return data.withColumn("reason", _reject_reason(schema)).select(
-        *_typed_columns(schema),
-        "source_table",
-        "file_name",
-        F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-        "reason",
-    )
+    data = _judge(lines, [table]).where(~F.col("skipped"))
+    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    return _typed(data, table, "source_table", "file_name", rejected_text, "reason")
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    text = F.col("line_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("line_text", without_return).select(
-        "source_table",
-        "file_name",
-        "line_text",
-        (F.col("line_no").eqNullSafe(1) | (text == "")).alias("skipped"),
-        _fields(),
-    )
+def _judge(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    text, source = F.col("line_text"), F.col("source_table")
+    plain_line, kinds = F.lit(False), F.lit(None)
+    for table in tables:
+        types = [column.dataType for column in schemas.BRONZE[table]]
+        pattern = ",".join(f"(?:{PLAINLY_VALID[kind]})?" for kind in types)
+        plain_line = F.when(source == table, _is_written_as(text, pattern)).otherwise(plain_line)
+        kinds = F.when(source == table, F.lit([t.simpleString() for t in types])).otherwise(kinds)
 
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+    return (
+        lines.where(source.isin(list(tables)))
+        .withColumn("line_text", without_return.otherwise(text))
+        .withColumn("skipped", F.col("line_no").eqNullSafe(1) | (text == ""))
+        .withColumn("reason", F.when(~plain_line & ~F.col("skipped"), _reject_reason(text, kinds)))
+        .drop("line_no")
+    )
 
-def _fields() -> Column:
-    # As a generator the split runs once per line; as a column, filters would copy it per field.
-    return F.explode(F.array(F.split("line_text", ","))).alias("fields")
 
+def _reject_reason(line: Column, kinds: Column) -> Column:
+    """The first thing that is wrong with a line whose columns have the types named in `kinds`."""
+    fields = F.split(line, ",")
 
-def _field(position: int) -> Column:
-    text = F.get("fields", position)
-    return F.when(text != "", text)
+    def is_bad_value(field: Column, kind: Column) -> Column:
+        converts = [
+            F.when(
+                kind == target.simpleString(),
+                _is_written_as(field, notation) & field.try_cast(target).isNotNull(),
+            )
+            for target, notation in NOTATIONS.items()
+        ]
+        return (field != "") & ~F.coalesce(*converts)
 
+    def is_too_long(field: Column, kind: Column) -> Column:
+        return (kind == TEXT.simpleString()) & (F.length(field) > TEXT_WIDTH)
 
-def _typed_columns(schema: StructType) -> list[Column]:
-    return [
-        _field(position).try_cast(column.dataType).alias(column.name)
-        for position, column in enumerate(schema)
-    ]
+    return (
+        F.when(F.size(fields) != F.size(kinds), "field_count")
+        .when(F.array_contains(F.zip_with(fields, kinds, is_bad_value), True), "bad_value")
+        .when(F.array_contains(F.zip_with(fields, kinds, is_too_long), True), "too_long")
+    )
 
 
-def _is_bad_value(text: Column, kind: DataType) -> Column:
-    pattern = DATE_PATTERN if kind == schemas.DATE else INTEGER_PATTERN
-    return (text != "") & (~text.rlike(pattern) | text.try_cast(kind).isNull())
+def _is_written_as(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def _reject_reason(schema: StructType) -> Column:
-    fields = [(F.get("fields", position), column.dataType) for position, column in enumerate(schema)]
-    bad_values = [_is_bad_value(text, kind) for text, kind in fields if kind != schemas.TEXT]
-    too_long = [F.length(text) > schemas.TEXT_WIDTH for text, kind in fields if kind == schemas.TEXT]
-    return (
-        F.when(F.size("fields") != len(schema), "field_count")
-        .when(reduce(or_, bad_values, F.lit(False)), "bad_value")
-        .when(reduce(or_, too_long, F.lit(False)), "too_long")
+def _typed(lines: DataFrame, table: str, *others: Column | str) -> DataFrame:
+    fields = [(F.get("_fields", i), column) for i, column in enumerate(schemas.BRONZE[table])]
+    return lines.withColumn("_fields", F.split("line_text", ",")).select(
+        *[F.when(text != "", text).try_cast(c.dataType).alias(c.name) for text, c in fields], *others
     )

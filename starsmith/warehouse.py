@@ -26,7 +26,7 @@ SILVER_PARTITIONS = {
         "order_quarter",
         "CASE WHEN year(sls_order_dt) BETWEEN 1901 AND 2099 THEN trunc(sls_order_dt, 'quarter') END",
     ),
-    schemas.CUSTOMERS: Partitioning("id_block", "pmod(cst_id div 10000000, 1000)"),
+    schemas.CUSTOMERS: Partitioning("id_block", "pmod(cst_id div 100000, 1000)"),
 }
 
 
