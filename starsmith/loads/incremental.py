@@ -4,26 +4,24 @@ Every change is published in one step together with its receipt. A merge that fa
 rows readable, and one that is repeated changes nothing.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.functions.dates import month_start
 from starsmith.functions.numbers import or_zero, total
 from starsmith.functions.text import match_key
 from starsmith.loads.silver import stamp
+from starsmith.loads.totals import add_to_totals, monthly_totals, monthly_totals_table
 from starsmith.operators.joins import enrich, presence
 from starsmith.operators.ordering import number_rows
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.silver import cleanse_sales
-from starsmith.sources.schemas import BIGINT, CUSTOMERS, DATE, SALES, schema
-from starsmith.storage.table import Receipt, Table
+from starsmith.sources.schemas import BIGINT, CUSTOMERS, SALES, schema
+from starsmith.storage.table import Receipt
 from starsmith.warehouse import GOLD, Warehouse
 
 CUSTOMER_KEYS = schema(customer_id=BIGINT, customer_key=BIGINT)
-MONTHLY_SALES = schema(order_month=DATE, line_count=BIGINT, sales_amount=BIGINT)
 
 
 def content_receipt(delivery: DataFrame) -> Receipt:
@@ -64,7 +62,7 @@ def apply_late_sales(
 ) -> None:
     """Bring silver, and the monthly totals if they are kept, up to date with raw late orders."""
     receipt = Receipt(delivery_id) if delivery_id else content_receipt(delivery)
-    if warehouse.silver(SALES).has(receipt):
+    if warehouse.silver(SALES).confirm(receipt):
         return
     late_sales = cleanse_sales(delivery)
     if monthly_totals_table(warehouse).exists():
@@ -81,7 +79,7 @@ def merge_orders(
     line are written again.
     """
     table = warehouse.silver(SALES)
-    if table.has(receipt):
+    if table.confirm(receipt):
         return
     replaced = _mark_resent(table.read(), late_sales).where("_resent")
     touched = table.partitions_of(
@@ -91,18 +89,6 @@ def merge_orders(
     table.update(kept.drop("_resent").unionByName(stamp(late_sales, loaded_at)), touched, receipt)
 
 
-def monthly_totals_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(GOLD, "monthly_sales", MONTHLY_SALES)
-
-
-def monthly_totals(sales: DataFrame, sign: int = 1) -> DataFrame:
-    """Lines and amount per order month of cleansed sales; undated lines form a null month."""
-    return sales.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
-        (sign * F.count("*")).alias("line_count"),
-        (sign * total("sls_sales")).alias("sales_amount"),
-    )
-
-
 def restate_months(
     warehouse: Warehouse, sales: DataFrame, late_sales: DataFrame, receipt: Receipt
 ) -> DataFrame:
@@ -129,20 +115,6 @@ def restate_months(
     )
 
 
-def add_to_totals(table: Table, changes: DataFrame, keys: Sequence[str], receipt: Receipt) -> None:
-    """Add signed changes to a small table of sums, once. A row that falls to all zeros goes."""
-    if table.has(receipt):
-        return
-    measures = [name for name in changes.columns if name not in keys]
-    totals = (
-        table.read()
-        .unionByName(changes)
-        .groupBy(*keys)
-        .agg(*[total(name).alias(name) for name in measures])
-    )
-    table.update(totals.where(" OR ".join(f"{name} != 0" for name in measures)), receipt=receipt)
-
-
 def _mark_resent(sales: DataFrame, late_sales: DataFrame) -> DataFrame:
     order = match_key("sls_ord_num")
     return enrich(sales, presence(late_sales, order, order, "_resent"))

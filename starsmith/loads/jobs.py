@@ -17,6 +17,7 @@ from starsmith.loads.gold import export_wide, refresh_gold
 from starsmith.loads.refresh import refresh_warehouse
 from starsmith.loads.silver import refresh_silver, stamp, start_of
 from starsmith.loads.steps import LoadError
+from starsmith.loads.totals import monthly_totals, monthly_totals_table
 from starsmith.operators.audit import fields_equal_to, null_fields
 from starsmith.operators.versions import diff_snapshots
 from starsmith.plans.gold import read_star
@@ -240,9 +241,9 @@ def restate_monthly_sales(
     """Store the monthly totals, correct them for the late orders and show the months restated."""
     warehouse = warehouse or Warehouse.temporary(spark)
     sales, late = read_silver(spark, data_dir).sales, read_extract(spark, data_dir, LATE_SALES)
-    totals = incremental.monthly_totals_table(warehouse)
+    totals = monthly_totals_table(warehouse)
     if not totals.exists():
-        totals.replace(incremental.monthly_totals(sales))
+        totals.replace(monthly_totals(sales))
     receipt = incremental.content_receipt(late)
     return incremental.restate_months(warehouse, sales, cleanse_sales(late), receipt)
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from starsmith.storage.files import Folder
+
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(location)}")
@@ -20,28 +22,34 @@ def point_name_at(
 ) -> None:
     """Make `database.table` show the Parquet files in `folders`, which lie under `root`.
 
-    One folder becomes an external table and several become a view. Either is moved on to new
-    files by one catalog call, so a query sees the old rows or the new ones and never a mixture.
+    One folder, or none, becomes an external table and several become a view. Either is moved on
+    to new files by one catalog call, so a query sees the old rows or the new and never a mixture.
     """
     name = f"{_name(database)}.{_name(table)}"
     kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
     if kind not in (None, "EXTERNAL", "VIEW"):
         raise ValueError(f"{name} is a managed table; dropping it would delete its files")
-
-    location = _text(f"{root}/{folders[0]}")
-    if kind == "EXTERNAL":
-        if len(folders) == 1 and spark.table(name).schema == schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
+    if kind == "EXTERNAL" and (len(folders) > 1 or spark.table(name).schema != schema):
         spark.sql(f"DROP TABLE {name}")
+        kind = None
 
-    if len(folders) == 1 and kind != "VIEW":
-        columns = ", ".join(f"{_name(c.name)} {c.dataType.simpleString()}" for c in schema)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+    if kind == "VIEW" or len(folders) > 1:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select(schema, root, folders)}")
+        return
+    location = f"{root}/{folders[0]}" if folders else Folder(spark, f"{root}/empty").create()
+    if kind == "EXTERNAL":
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
     else:
-        files = _name(f"{root}/{{{','.join(folders)}}}")
-        columns = ", ".join(map(_name, schema.names))
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.{files}")
+        columns = ", ".join(f"{_name(c.name)} {c.dataType.simpleString()}" for c in schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_text(location)}")
+
+
+def _select(schema: StructType, root: str, folders: Sequence[str]) -> str:
+    if not folders:
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {_name(c.name)}" for c in schema)
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+    pattern = root + "/{" + ",".join(folders) + "}"
+    return f"SELECT {', '.join(map(_name, schema.names))} FROM parquet.{_name(pattern)}"
 
 
 def _name(identifier: str) -> str:

@@ -17,8 +17,10 @@ class Folder:
         """The full path with its scheme, which means the same to every process."""
         return self._files.makeQualified(self._path).toString()
 
-    def create(self) -> None:
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its full path."""
         self._files.mkdirs(self._path)
+        return self.absolute()
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""

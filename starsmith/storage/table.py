@@ -24,7 +24,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder per value of a SQL `expression`, which must give a bounded set of numbers or dates.
+    """One folder per value of a SQL `expression`: a bounded set of numbers, dates or plain words.
 
     With `gather`, rows are first shuffled into files of even size; a large value gets many files.
     """
@@ -92,9 +92,16 @@ class Table:
         """Whether anything has been published, be it no rows."""
         return self.snapshot().version > 0
 
-    def has(self, receipt: Receipt) -> bool:
-        """Whether the change is already part of the table."""
-        return self.snapshot().receipts.get(receipt.source, -1) >= receipt.sequence
+    def confirm(self, receipt: Receipt) -> bool:
+        """Whether the change is part of the table already, so that it must not be made again.
+
+        If so the catalog is brought up to date, in case the job that made it stopped before that.
+        """
+        current = self.snapshot()
+        is_applied = current.receipts.get(receipt.source, -1) >= receipt.sequence
+        if is_applied:
+            self._register(current.files)
+        return is_applied
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows published now, or those of some partitions. Later changes do not affect them."""
@@ -115,12 +122,13 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall into."""
-        value = F.coalesce(F.expr(self.partitioning.expression).cast("string"), F.lit(NULL_PARTITION))
-        return {partition for (partition,) in rows.select(value).distinct().collect()}
+        values = rows.select(F.expr(self.partitioning.expression).cast("string")).distinct()
+        return {value or NULL_PARTITION for (value,) in values.collect()}
 
     def write(self, rows: DataFrame) -> Files:
         """Write rows for this table without publishing them."""
-        rows = rows if self.schema is None else rows.to(self.schema)
+        if self.schema is not None:
+            rows = rows.select(self.schema.names).to(self.schema)
         schema = rows.schema.toNullable()
         if self.partitioning is None:
             folder = self._new_folder()
@@ -167,7 +175,7 @@ class Table:
 
     def append(self, rows: DataFrame | Files, receipt: Receipt | None = None) -> None:
         """Add rows, unless the receipt shows that they are there already."""
-        if receipt is None or not self.has(receipt):
+        if receipt is None or not self.confirm(receipt):
             self.update(rows, partitions=(), receipt=receipt)
 
     def compact(self) -> None:
@@ -183,22 +191,21 @@ class Table:
 
     def _publish(self, after: Snapshot, files: Files, receipt: Receipt | None) -> None:
         version = after.version + 1
+        receipts = {receipt.source: receipt.sequence} if receipt else {}
         entry = {
             "version": version,
             "schema": files.schema.jsonValue(),
             "folders": files.folders,
-            "receipts": {**after.receipts, **({receipt.source: receipt.sequence} if receipt else {})},
+            "receipts": {**after.receipts, **receipts},
         }
         self._log().add_text(f"{version:010d}.json", json.dumps(entry))
         self._register(files)
 
     def _register(self, files: Files) -> None:
-        folders = list(files.folders)
-        if not folders:
-            folders = [f"{self.layer}/{self.name}/empty"]
-            Folder(self.spark, f"{self.root}/{folders[0]}").create()
         catalog.create_database(self.spark, self.database, f"{self.root}/{self.layer}")
-        catalog.point_name_at(self.spark, self.database, self.name, files.schema, self.root, folders)
+        catalog.point_name_at(
+            self.spark, self.database, self.name, files.schema, self.root, list(files.folders)
+        )
 
     def _new_folder(self) -> str:
         return f"{self.layer}/{self.name}/rows-{uuid4().hex}"

@@ -23,10 +23,16 @@ def start_batches(
     for more. After a stop Spark repeats the unfinished batch with the same rows and receipt, so a
     table that stores the receipt with its rows takes each batch once.
     """
+
+    def with_receipt(batch: DataFrame, number: int) -> None:
+        # Batch numbers start again with a new checkpoint, and so does the query id.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_batch(batch, Receipt(f"stream:{name}:{query_id}", number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: apply_batch(batch, Receipt(f"stream:{name}", number)))
+        .foreachBatch(with_receipt)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -89,10 +89,10 @@ def start_customer_stream(
     def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
         arrived = batch.dropna(subset=["cst_id"])
         touched = winners.partitions_of(arrived)
-        if not winners.has(receipt):
+        if not winners.confirm(receipt):
             contenders = winners.read(touched).unionByName(arrived)
             winners.update(latest_customer_records(contenders), touched, receipt)
-        if not silver.has(receipt):
+        if not silver.confirm(receipt):
             cleansed = cleanse_customers(winners.read(touched))
             silver.update(stamp(cleansed, datetime.now()), touched, receipt)
 

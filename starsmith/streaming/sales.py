@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsmith.functions.dates import month_start
 from starsmith.functions.numbers import total
-from starsmith.loads.incremental import add_to_totals
+from starsmith.loads.totals import add_to_totals
 from starsmith.plans.gold import build_fact_sales
 from starsmith.plans.silver import cleanse_sales
 from starsmith.quality.quarantine import with_fault_reasons

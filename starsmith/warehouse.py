@@ -70,7 +70,8 @@ class Warehouse:
     @property
     def rejected_lines(self) -> Table:
         """The CSV lines that did not fit their table, with one partition per source table."""
-        return self.table(QUARANTINE, "rejected_lines", schemas.REJECTED_LINES)
+        by_extract = Partitioning("extract", "source_table")
+        return self.table(QUARANTINE, "rejected_lines", schemas.REJECTED_LINES, by_extract)
 
     def create(self, *layers: str) -> None:
         """Create the layers, by default all three, and their typed source tables. Rows are kept."""
