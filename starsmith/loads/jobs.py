@@ -14,7 +14,7 @@ from starsmith.functions.text import NOT_AVAILABLE
 from starsmith.loads import incremental
 from starsmith.loads.bronze import import_bronze, refresh_bronze
 from starsmith.loads.gold import export_wide, refresh_gold
-from starsmith.loads.refresh import refresh_warehouse
+from starsmith.loads.refresh import import_warehouse, refresh_warehouse
 from starsmith.loads.silver import refresh_silver, stamp, start_of
 from starsmith.loads.steps import LoadError
 from starsmith.loads.totals import monthly_totals, monthly_totals_table
@@ -48,6 +48,18 @@ def warehouse_refresh(
     )
 
 
+def load_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Run the whole warehouse from the typed extracts; return each table's status, rows and time."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    extracts = read_bronze(spark, data_dir)
+    return import_warehouse(warehouse, extracts, start_of(run_date)).to_frame(spark).drop("started_at")
+
+
 def load_bronze(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the raw tables from the CSV delivery; count their rows, nulls and rejected lines."""
     warehouse = warehouse or Warehouse.temporary(spark)

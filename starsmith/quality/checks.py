@@ -109,6 +109,21 @@ def implausible_birth_dates(demographics: DataFrame, run_date: date) -> DataFram
     )
 
 
+def repeated_erp_customers(silver: Layer) -> DataFrame:
+    """Customer numbers that an ERP table lists more than once, and whether the rows disagree."""
+
+    def repeats(table: str) -> DataFrame:
+        details = [name for name in schemas.SILVER[table].names if name != "cid"]
+        variants = silver[table].groupBy(match_key("cid").alias("customer_number"), *details).count()
+        return (
+            variants.groupBy(F.lit(table).alias("table_name"), "customer_number")
+            .agg(F.sum("count").alias("row_count"), (F.count("*") > 1).alias("is_conflict"))
+            .where("customer_number IS NOT NULL AND row_count > 1")
+        )
+
+    return union_all(map(repeats, [schemas.DEMOGRAPHICS, schemas.LOCATIONS]))
+
+
 def repeated_dimension_keys(star: Star) -> DataFrame:
     """Surrogate and natural keys that repeat in a dimension; each repeat multiplies its sales."""
     customers = star.dim_customers.select(

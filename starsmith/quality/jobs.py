@@ -81,6 +81,11 @@ def check_birthdate_range(
     return checks.implausible_birth_dates(read_bronze(spark, data_dir).demographics, run_date)
 
 
+def check_erp_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whom the ERP lists twice, which is what doubles them and their sales in gold."""
+    return checks.repeated_erp_customers(read_silver(spark, data_dir))
+
+
 def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that repeat in a dimension, and so multiply the sales that point to them."""
     return checks.repeated_dimension_keys(read_star(spark, data_dir))

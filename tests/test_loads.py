@@ -59,6 +59,17 @@ def test_refresh_builds_the_star_from_the_accepted_lines(spark, request, tmp_pat
     assert result.columns == REFRESH_COLUMNS and bag(result) == expected_refresh(data_dir, tmp_path)
 
 
+def test_the_load_report_has_every_table_with_its_rows_and_time(spark, odd_data):
+    *tables, total = jobs.load_report(spark, odd_data).collect()
+    assert bag((row.layer, row.table_name, row.row_count) for row in tables) == bag(
+        defined(odd_data, "load_silver", "'bronze', table_name, rows_read")
+        + defined(odd_data, "load_silver", "'silver', table_name, row_count")
+        + defined(odd_data, "load_gold", "'gold', object_name, row_count")
+        + [("audit", "silver_checks", 16), ("audit", "gold_checks", 3)]
+    )
+    assert all(row.status == "loaded" and 0 < row.seconds < total.seconds for row in tables)
+
+
 def test_a_stopped_refresh_can_be_run_again(spark, warehouse, small_data, tmp_path, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(LoadError, match="silver.erp_loc") as stop:
         broken.setattr(silver, "cleanse_locations", failing)
