@@ -1,5 +1,6 @@
 """Small conveniences for building and running DataFrames."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
@@ -7,7 +8,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def literal_array(values: Sequence, element_type: str) -> Column:
+    """A list of numbers or dictionaries as one constant, instead of an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Result]) -> Future:
     """Start a Spark action on the pool, under the caller's job group and scheduler pool."""
     return pool.submit(inheritable_thread_target(spark)(action))

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from starsmith.functions.numbers import quotient
 
+SHORTEST_MONTH = 28
+
 
 def int_to_date(yyyymmdd: Column) -> Column:
     """The date that an eight-digit integer spells, or null if it spells none.
 
-    This runs three times per order line, so it uses arithmetic instead of parsing text. Keep it
-    short: Spark copies it into every filter on the result, and the JVM does not compile a
-    generated method that grows too long.
+    This runs three times per order line, so it uses arithmetic instead of parsing text. A part
+    that is out of range is made null before it reaches `make_date`, which would raise in ANSI mode.
     """
-    parts = [quotient(yyyymmdd, 10_000), quotient(yyyymmdd % 10_000, 100), yyyymmdd % 100]
-    midnight = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(yyyymmdd.between(10_000_000, 99_999_999), midnight.cast("date"))
+    year, mmdd, day = quotient(yyyymmdd, 10_000), yyyymmdd % 10_000, yyyymmdd % 100
+    has_month = yyyymmdd.between(10_000_000, 99_999_999) & mmdd.between(101, 1231)
+    month = F.when(has_month, quotient(mmdd, 100))
+    days_in_month = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
+    has_day = (day >= 1) & ((day <= SHORTEST_MONTH) | (day <= days_in_month))
+    return F.make_date(year, month, F.when(has_day, day))
 
 
 def null_if_after(day: Column, limit: date) -> Column:

@@ -18,6 +18,7 @@ from starsmith.operators.ordering import number_rows
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.silver import cleanse_sales
 from starsmith.sources.schemas import BIGINT, CUSTOMERS, SALES, schema
+from starsmith.storage.scratch import materialize
 from starsmith.storage.table import Receipt
 from starsmith.warehouse import GOLD, Warehouse
 
@@ -60,46 +61,39 @@ def extend_customer_keys(warehouse: Warehouse, customers: DataFrame) -> DataFram
 def apply_late_sales(
     warehouse: Warehouse, delivery: DataFrame, loaded_at: datetime, delivery_id: str | None = None
 ) -> None:
-    """Bring silver, and the monthly totals if they are kept, up to date with raw late orders."""
+    """Put whole raw orders into silver, in place of any stored lines with their numbers.
+
+    Finding those lines reads three columns of the table, and only the quarters that lose or gain a
+    line are written again. The monthly totals are corrected too, if the warehouse keeps them.
+    """
+    table = warehouse.silver(SALES)
     receipt = Receipt(delivery_id) if delivery_id else content_receipt(delivery)
-    if warehouse.silver(SALES).confirm(receipt):
+    if table.confirm(receipt):
         return
     late_sales = cleanse_sales(delivery)
+    replaced = replaced_lines(table.read(), late_sales)
+
+    # The totals go first: after a stop between the two, the replaced lines can still be found.
     if monthly_totals_table(warehouse).exists():
-        restate_months(warehouse, warehouse.read_silver().sales, late_sales, receipt)
-    merge_orders(warehouse, late_sales, receipt, loaded_at)
+        replaced = materialize(replaced)
+        restate_months(warehouse, replaced, late_sales, receipt)
 
+    touched = table.partitions_of(replaced.union(late_sales.select(replaced.columns)))
+    kept = _mark_resent(table.read(touched), late_sales).where(F.isnull("_resent"))
+    table.update(kept.drop("_resent").unionByName(stamp(late_sales, loaded_at)), touched, receipt)
 
-def merge_orders(
-    warehouse: Warehouse, late_sales: DataFrame, receipt: Receipt, loaded_at: datetime
-) -> None:
-    """Put whole cleansed orders into silver, in place of any stored lines with their numbers.
 
-    Finding those lines reads two columns of the table. Only the quarters that lose or gain a
-    line are written again.
-    """
-    table = warehouse.silver(SALES)
-    if table.confirm(receipt):
-        return
-    replaced = _mark_resent(table.read(), late_sales).where("_resent")
-    touched = table.partitions_of(
-        replaced.select("sls_order_dt").union(late_sales.select("sls_order_dt"))
-    )
-    kept = _mark_resent(table.read(touched), late_sales).where(F.col("_resent").isNull())
-    table.update(kept.drop("_resent").unionByName(stamp(late_sales, loaded_at)), touched, receipt)
+def replaced_lines(sales: DataFrame, late_sales: DataFrame) -> DataFrame:
+    """The date and amount of each cleansed line whose order the late delivery sends again."""
+    return _mark_resent(sales, late_sales).where("_resent").select("sls_order_dt", "sls_sales")
 
 
 def restate_months(
-    warehouse: Warehouse, sales: DataFrame, late_sales: DataFrame, receipt: Receipt
+    warehouse: Warehouse, replaced: DataFrame, late_sales: DataFrame, receipt: Receipt
 ) -> DataFrame:
-    """Correct `gold.monthly_sales` for late orders, and return the months that changed.
-
-    The lines that the delivery replaces in `sales` are subtracted and its own are added, so this
-    must run before `merge_orders` takes those lines away.
-    """
+    """Take `replaced` lines out of `gold.monthly_sales` and add late ones; return what changed."""
     table = monthly_totals_table(warehouse)
     before = table.read()
-    replaced = _mark_resent(sales, late_sales).where("_resent")
     changes = monthly_totals(late_sales).union(monthly_totals(replaced, sign=-1))
     add_to_totals(table, changes, ["order_month"], receipt)
 

@@ -40,7 +40,7 @@ def warehouse_refresh(
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Run the whole warehouse from the CSV delivery; return the facts with their main attributes."""
+    """Run the whole warehouse from the CSV delivery; return the facts with some attributes."""
     warehouse = warehouse or Warehouse.temporary(spark)
     refresh_warehouse(warehouse, read_extract(spark, data_dir, DELIVERY), start_of(run_date))
     return warehouse.read_star().sales_with(
@@ -54,19 +54,22 @@ def load_report(
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Run the whole warehouse from the typed extracts; return each table's status, rows and time."""
+    """Run the whole warehouse from typed extracts; return each table's status, rows and time."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    extracts = read_bronze(spark, data_dir)
-    return import_warehouse(warehouse, extracts, start_of(run_date)).to_frame(spark).drop("started_at")
+    report = import_warehouse(warehouse, read_bronze(spark, data_dir), start_of(run_date))
+    return report.to_frame(spark).drop("started_at")
 
 
-def load_bronze(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_bronze(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Refresh the raw tables from the CSV delivery; count their rows, nulls and rejected lines."""
     warehouse = warehouse or Warehouse.temporary(spark)
     refresh_bronze(warehouse, read_extract(spark, data_dir, DELIVERY))
     stored = warehouse.read_bronze()
     counts = union_all(
-        _summary(stored[name], name, null_count=null_fields(stored[name])) for name in schemas.BRONZE
+        _summary(stored[name], name, null_count=null_fields(stored[name]))
+        for name in schemas.BRONZE
     )
     rejects = (
         warehouse.rejected_lines.read()
@@ -129,7 +132,7 @@ def load_silver(
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Refresh the cleansed tables; count the rows read and the rows, nulls and n/a values stored."""
+    """Refresh the cleansed tables; count the rows read, and the rows, nulls and n/a stored."""
     warehouse = warehouse or Warehouse.temporary(spark)
     bronze = read_bronze(spark, data_dir)
     refresh_silver(warehouse, bronze, start_of(run_date))
@@ -153,7 +156,8 @@ def silver_categories(
 ) -> DataFrame:
     """Refresh the silver category list alone, and return it."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    refresh_silver(warehouse, read_bronze(spark, data_dir), start_of(run_date), [schemas.CATEGORIES])
+    bronze = read_bronze(spark, data_dir)
+    refresh_silver(warehouse, bronze, start_of(run_date), [schemas.CATEGORIES])
     return warehouse.read_silver().categories
 
 
@@ -223,13 +227,14 @@ def customer_keys_stable(
 ) -> DataFrame:
     """Map the ids of two successive extracts to keys that never change; mark new and current."""
     warehouse = warehouse or Warehouse.temporary(spark)
+    first = read_bronze(spark, data_dir).customers
     following = read_extract(spark, data_dir, NEXT_CUSTOMERS)
-    earlier_keys = incremental.extend_customer_keys(warehouse, read_bronze(spark, data_dir).customers)
+    earlier_keys = incremental.extend_customer_keys(warehouse, first)
     keys = incremental.extend_customer_keys(warehouse, following)
-    current = following.select(F.col("cst_id").alias("customer_id"), F.lit(True).alias("is_current"))
+    current = following.select("cst_id", F.lit(True)).toDF("customer_id", "is_current").distinct()
     return (
         keys.withColumn("is_new", F.col("customer_key") > earlier_keys.agg(F.count("*")).scalar())
-        .join(current.distinct(), "customer_id", "left")
+        .join(current, "customer_id", "left")
         .fillna(False)
     )
 
@@ -243,7 +248,8 @@ def merge_late_sales(
     """Merge late and corrected orders into the silver sales, once, and return the whole table."""
     warehouse = warehouse or Warehouse.temporary(spark)
     _stored_silver(warehouse, data_dir, schemas.SALES, run_date)
-    incremental.apply_late_sales(warehouse, read_extract(spark, data_dir, LATE_SALES), start_of(run_date))
+    late = read_extract(spark, data_dir, LATE_SALES)
+    incremental.apply_late_sales(warehouse, late, start_of(run_date))
     return warehouse.read_silver().sales
 
 
@@ -256,8 +262,9 @@ def restate_monthly_sales(
     totals = monthly_totals_table(warehouse)
     if not totals.exists():
         totals.replace(monthly_totals(sales))
-    receipt = incremental.content_receipt(late)
-    return incremental.restate_months(warehouse, sales, cleanse_sales(late), receipt)
+    late_sales, receipt = cleanse_sales(late), incremental.content_receipt(late)
+    replaced = incremental.replaced_lines(sales, late_sales)
+    return incremental.restate_months(warehouse, replaced, late_sales, receipt)
 
 
 def _next_customers(spark: SparkSession, data_dir: str) -> DataFrame:

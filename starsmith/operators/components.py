@@ -32,13 +32,15 @@ def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours on to its least neighbour."""
-    return _with_least_neighbour(edges, "low").select("high", F.coalesce("least", "low").alias("low"))
+    new_low = F.coalesce("least", "low").alias("low")
+    return _with_least_neighbour(edges, "low").select("high", new_low)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node keeps the edge to its least neighbour and hands its other lower ones on to it."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least_neighbour(edges, "high").select(moved, "least").toDF("high", "low").distinct()
+    handed_on = _with_least_neighbour(edges, "high").select(moved, "least")
+    return handed_on.toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Lookups and anti-joins that stay balanced however the keys are distributed."""
+"""Left joins that stay balanced however the keys are distributed."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.operators.skew import fits_broadcast, hot_keys, salt, shuffle_width
+from starsmith.operators.skew import fits_broadcast, hot_keys, is_among, salt, shuffle_width
 from starsmith.storage.scratch import materialize
 
 MIN_SALTS = 64
@@ -34,7 +34,7 @@ class Lookup:
     def entries(self) -> DataFrame:
         """The part of the table that takes part in the join."""
         entries = self.table.select(self.table_key.alias("_key"), *self.columns)
-        return entries.where(F.col("_key").isNotNull())
+        return entries.where(F.isnotnull("_key"))
 
     def matches(self) -> Column:
         """The join condition between the rows and `entries`."""
@@ -62,54 +62,45 @@ def enrich(rows: DataFrame, *lookups: Lookup, costly: bool = False) -> DataFrame
     enriched = rows
     for lookup, entries, is_small in zip(lookups, tables, small):
         if is_small:
-            enriched = enriched.join(F.broadcast(entries), lookup.matches(), "left")
-        else:
-            enriched = _salted_left_join(enriched, entries, lookup, hot_keys(rows, lookup.key))
-        enriched = enriched.drop("_key")
+            enriched = enriched.join(F.broadcast(entries), lookup.matches(), "left").drop("_key")
+            continue
+        hot = hot_keys(rows, lookup.key)
+        crowded = hot_keys(entries, F.col("_key")) if lookup.repeats else []
+        enriched = _shuffled_left_join(enriched, entries, lookup, hot, crowded)
+        if crowded:
+            # These matches multiply a few rows many times, which makes their other keys hot too.
+            rows = enriched
     return enriched
 
 
-def _salted_left_join(rows: DataFrame, entries: DataFrame, lookup: Lookup, hot: list) -> DataFrame:
-    """Scatter the rows of a hot key over many salts and copy their partners to each of them."""
-    salts = max(MIN_SALTS, shuffle_width(rows))
-    entry_key = F.col("_key")
-
-    def scattered(is_hot: Column) -> Column:
-        return F.when(is_hot, salt(salts)).otherwise(0)
-
-    def copied(is_hot: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-
-    crowded = hot_keys(entries, entry_key) if lookup.repeats else []
-    rows = rows.withColumn("_salt", scattered(lookup.key.isNull() | lookup.key.isin(hot)))
-    entries = entries.withColumn("_salt_copy", copied(entry_key.isin(hot)))
-    matches = lookup.matches() & (F.col("_salt") == F.col("_salt_copy"))
-    if not crowded:
-        return rows.join(entries, matches, "left").drop("_salt", "_salt_copy")
-
-    # A crowded key is known to have partners, so a copy that meets none is not an unmatched row.
-    is_crowded = F.coalesce(lookup.key.isin(crowded), F.lit(False))
-    rows = rows.withColumn("_shard_copy", copied(is_crowded))
-    entries = entries.withColumn("_shard", scattered(entry_key.isin(crowded)))
-    return (
-        rows.join(entries, matches & (F.col("_shard_copy") == F.col("_shard")), "left")
-        .where(entry_key.isNotNull() | ~is_crowded)
-        .drop("_salt", "_salt_copy", "_shard", "_shard_copy")
-    )
-
-
-def not_in(rows: DataFrame, key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:
-    """The rows whose key is known to differ from every parent key, as SQL's `NOT IN` has it.
-
-    A null is unknown: one null parent key empties the result, and a row with a null key is kept
-    only if the parent is empty. Spark's own `NOT IN` broadcasts the parent whatever its size;
-    here it is an ordinary lookup and a one-value subquery.
+def _shuffled_left_join(
+    rows: DataFrame, entries: DataFrame, lookup: Lookup, hot: list, crowded: list
+) -> DataFrame:
+    """Scatter a key that is `hot` in the rows or `crowded` in the table, and copy its partners.
+
+    Without such keys this is a plain join, whose partitioning a later step can use again.
     """
-    known = presence(parent, key, parent_key, "_found")
-    parent_has_null = known.table.agg(F.bool_or(known.table_key.isNull())).scalar()
-    is_absent = key.isNotNull() & F.col("_found").isNull()
-    return (
-        enrich(rows, known)
-        .where(F.when(parent_has_null.isNull(), True).otherwise(is_absent & ~parent_has_null))
-        .drop("_found")
-    )
+    salts = max(MIN_SALTS, shuffle_width(rows))
+    entry_key, matches = F.col("_key"), lookup.matches()
+
+    def scattered(key: Column, values: list) -> Column:
+        return F.when(is_among(key, values), salt(salts)).otherwise(0)
+
+    def copied(key: Column, values: list) -> Column:
+        last = F.when(is_among(key, values), salts - 1).otherwise(0)
+        return F.explode(F.sequence(F.lit(0), last))
+
+    if hot:
+        rows = rows.withColumn("_salt", scattered(lookup.key, hot))
+        entries = entries.withColumn("_salt_copy", copied(entry_key, hot))
+        matches &= F.col("_salt") == F.col("_salt_copy")
+    if crowded:
+        entries = entries.withColumn("_shard", scattered(entry_key, crowded))
+        rows = rows.withColumn("_shard_copy", copied(lookup.key, crowded))
+        matches &= F.col("_shard") == F.col("_shard_copy")
+
+    joined = rows.join(entries, matches, "left")
+    if crowded:
+        # A crowded key is known to have partners, so a copy that meets none is no unmatched row.
+        joined = joined.where(entry_key.isNotNull() | ~is_among(lookup.key, crowded))
+    return joined.drop("_key", "_salt", "_salt_copy", "_shard", "_shard_copy")

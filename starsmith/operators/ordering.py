@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsmith.frames import literal_array
 from starsmith.functions.numbers import or_zero
 from starsmith.storage.scratch import materialize
 
@@ -38,7 +39,7 @@ def number_rows(
     # One count per shuffle partition, however many rows there are.
     sizes = dict(ranged.groupBy(range_id).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=first)
-    range_start = F.lit(list(starts)).cast("array<bigint>")[range_id]
+    range_start = literal_array(list(starts), "bigint")[range_id]
     return ranged.select((range_start + position).alias(name), *rows.columns)
 
 

@@ -1,15 +1,23 @@
 """Tools for telling small tables from large ones and for spreading hot keys over tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from this share of the rows on. Milder skew is left to adaptive query execution.
 HOT_SHARE = 0.002
 SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the rows' size is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    This is the test that Spark applies itself: the size of the files behind the rows, scaled to
+    the columns in use. Filters are not assumed to remove anything, so store a small result of a
+    large table before asking.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -31,7 +39,7 @@ def salt(count: int) -> Column:
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list:
-    """The non-null keys that hold at least `HOT_SHARE` of the rows, so at most 500 values.
+    """The keys, null among them, that hold at least `HOT_SHARE` of the rows: at most 500 values.
 
     They are judged from a sample. The answer only steers how work is spread, never a result.
     """
@@ -40,9 +48,17 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
         .sample(SAMPLE_FRACTION, seed=0)
         .rollup("key")
         .count()
-        .orderBy(F.desc("count"))
+        .orderBy(F.desc("count"), "key")
         .take(int(1 / HOT_SHARE) + 1)
     )
-    sample_size = counts[0]["count"] if counts else 0
+    if not counts:
+        return []
+    (_, sample_size), *per_key = counts
     threshold = max(MIN_SAMPLED_ROWS, HOT_SHARE * sample_size)
-    return [row.key for row in counts if row.key is not None and row["count"] >= threshold]
+    return [value for value, count in per_key if count >= threshold]
+
+
+def is_among(key: Column, values: Sequence) -> Column:
+    """Like `isin`, except that null is a value like any other and the answer is never null."""
+    known = [value for value in values if value is not None]
+    return F.when(key.isNull(), None in values).otherwise(key.isin(known))

@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsmith.functions.numbers import quotient
 from starsmith.functions.text import names_where
 from starsmith.operators.joins import Lookup, enrich
 from starsmith.operators.skew import salt
+from starsmith.storage.scratch import materialize
 
 SAME_DAY_SALTS = 256
 
+# The as-of join looks a longer history up by spans of this many days instead of as a whole.
+SPAN_DAYS = 32
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
@@ -62,19 +67,55 @@ def join_as_of(
     """Give each row the columns of the version that last started on or before its `day`.
 
     Among versions that start together the first by `prefer` counts. The versions are first laid
-    out as periods that do not overlap, so a row matches at most one and is never multiplied.
+    out as periods that do not overlap, so a row matches at most one and is never multiplied. It is
+    compared with no more than `SPAN_DAYS` of them, however long the entity's history is.
+    """
+    entity, first_day, next_start = F.col("_entity"), F.col("_from"), F.col("_before")
+    dated = versions.table.withColumn("_entity", versions.table_key)
+    dated = dated.dropna(subset=["_entity", start])
+    history = Window.partitionBy(entity)
+    periods = materialize(
+        first_per_key(dated, [entity, start], prefer).select(
+            *versions.columns,
+            entity,
+            F.col(start).alias("_from"),
+            F.lead(start).over(history.orderBy(start)).alias("_before"),
+            (F.count("*").over(history) > SPAN_DAYS).alias("_is_long"),
+        )
+    )
+    in_period = (day >= first_day) & (next_start.isNull() | (day < next_start))
+    columns = [name for name in periods.columns if name not in ("_entity", "_is_long")]
+    lookup = Lookup(periods, versions.key, entity, columns, in_period)
+    if periods.where("_is_long").isEmpty():
+        return enrich(rows, lookup).drop("_from", "_before")
+    return _join_span_by_span(rows, day, lookup).drop("_from", "_before")
+
+
+def _join_span_by_span(rows: DataFrame, day: Column, periods: Lookup) -> DataFrame:
+    """Join on the entity and a span of days, under which the ended periods of long histories lie.
+
+    Their open period, like every period of a short history, is filed under a null span.
     """
-    dated = versions.table.withColumn("_entity", versions.table_key).dropna(
-        subset=["_entity", start]
+
+    def span_of(date: Column) -> Column:
+        return quotient(F.unix_date(date), SPAN_DAYS)
+
+    entity, first_day, next_start = F.col("_entity"), F.col("_from"), F.col("_before")
+    last_starts = materialize(
+        periods.table.where(F.col("_is_long") & next_start.isNull()).select(entity, first_day)
     )
-    history = Window.partitionBy("_entity").orderBy(start)
-    periods = first_per_key(dated, ["_entity", start], prefer).withColumns(
-        {"_from": F.col(start), "_before": F.lead(start).over(history)}
+    rows = enrich(rows, Lookup(last_starts, periods.key, entity, [first_day.alias("_last_start")]))
+    row_span = F.when(day < F.col("_last_start"), span_of(day))
+
+    spans = F.when(F.col("_is_long"), F.sequence(span_of(first_day), span_of(next_start - 1)))
+    filed = Lookup(
+        periods.table.withColumn("_span", F.explode_outer(spans)),
+        F.xxhash64(periods.key.cast("string"), row_span),
+        F.xxhash64(entity.cast("string"), "_span"),
+        [*periods.columns, entity, "_span"],
+        periods.condition & (periods.key == entity) & row_span.eqNullSafe(F.col("_span")),
     )
-    in_period = (day >= F.col("_from")) & (F.col("_before").isNull() | (day < F.col("_before")))
-    columns = [*versions.columns, "_from", "_before"]
-    lookup = Lookup(periods, versions.key, F.col("_entity"), columns, in_period)
-    return enrich(rows, lookup).drop("_from", "_before")
+    return enrich(rows, filed).drop("_last_start", "_entity", "_span")
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starsmith.frames import concurrently
 from starsmith.functions.text import match_key, prefer_source
-from starsmith.operators.joins import Lookup, enrich, presence
+from starsmith.operators.joins import Lookup, enrich
 from starsmith.operators.ordering import number_rows
+from starsmith.operators.orphans import Link, flag_orphans
 from starsmith.plans.silver import DEFAULT_RUN_DATE, read_silver
 from starsmith.sources.extracts import Layer
 from starsmith.storage.scratch import materialize
@@ -34,7 +35,7 @@ def build_dim_customers(silver: Layer) -> DataFrame:
         silver.customers,
         erp_lookup(silver.demographics, "bdate", "gen"),
         erp_lookup(silver.locations, "cntry"),
-        costly=True,
+        costly=not silver.is_stored,
     ).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -56,7 +57,7 @@ def build_dim_products(silver: Layer) -> DataFrame:
         silver.categories, match_key("cat_id"), match_key("id"), ["cat", "subcat", "maintenance"]
     )
     products = (
-        enrich(current_versions(silver.products), category, costly=True)
+        enrich(current_versions(silver.products), category, costly=not silver.is_stored)
         .select(
             F.col("prd_id").alias("product_id"),
             F.col("prd_key").alias("product_number"),
@@ -92,19 +93,21 @@ def build_fact_sales(
     No line is lost: an unknown customer or product gives a null key. The current product version
     applies whatever the order date.
     """
-    keyed = enrich(
-        sales,
-        Lookup(
-            dim_products,
-            match_key("sls_prd_key"),
-            match_key("product_number"),
-            ["product_key", *product],
-        ),
-        Lookup(
-            dim_customers, F.col("sls_cust_id"), F.col("customer_id"), ["customer_key", *customer]
-        ),
+    product_lookup = Lookup(
+        dim_products,
+        match_key("sls_prd_key"),
+        match_key("product_number"),
+        ["product_key", *product],
+        repeats=True,
     )
-    return keyed.select(
+    customer_lookup = Lookup(
+        dim_customers,
+        F.col("sls_cust_id"),
+        F.col("customer_id"),
+        ["customer_key", *customer],
+        repeats=True,
+    )
+    return enrich(sales, product_lookup, customer_lookup).select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",
@@ -137,25 +140,14 @@ class Star:
         return enrich(self.fact_sales, *lookups)
 
     def unlinked_facts(self) -> DataFrame:
-        """The facts with a customer or product key that is null or absent from its dimension.
-
-        Only the distinct keys meet the dimensions. A sound star has no absent ones, and then the
-        facts themselves are filtered without being shuffled.
-        """
-
-        def absent(dimension: DataFrame, key: str) -> Lookup:
-            used = self.fact_sales.select(key).distinct().dropna()
-            keys = materialize(used.join(dimension, key, "left_anti"))
-            return presence(keys, F.col(key), F.col(key), f"_absent_{key}")
-
-        lookups = concurrently(
-            self.fact_sales.sparkSession,
-            lambda: absent(self.dim_customers, "customer_key"),
-            lambda: absent(self.dim_products, "product_key"),
+        """The facts with a customer or product key that is null or absent from its dimension."""
+        customer_key, product_key = F.col("customer_key"), F.col("product_key")
+        flagged = flag_orphans(
+            self.fact_sales,
+            no_customer=Link(customer_key, self.dim_customers, customer_key),
+            no_product=Link(product_key, self.dim_products, product_key),
         )
-        is_absent = F.col("_absent_customer_key") | F.col("_absent_product_key")
-        flagged = enrich(self.fact_sales, *lookups)
-        return flagged.where(_lacks_a_key() | is_absent).select(self.fact_sales.columns)
+        return flagged.where("no_customer OR no_product").select(self.fact_sales.columns)
 
     def stored(self) -> "Star":
         """The star in a form whose fact is cheap to read again and again."""
@@ -187,16 +179,12 @@ class DerivedStar(Star):
 
     def unlinked_facts(self) -> DataFrame:
         """Here the keys come straight from the dimensions, so a missing link is a null key."""
-        return self.fact_sales.where(_lacks_a_key())
+        return self.fact_sales.where(F.isnull("customer_key") | F.isnull("product_key"))
 
     def stored(self) -> Star:
         return Star(self.dim_customers, self.dim_products, materialize(self.fact_sales))
 
 
-def _lacks_a_key() -> Column:
-    return F.isnull("customer_key") | F.isnull("product_key")
-
-
 def read_star(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Star:
     """The star schema of the source tables in a data folder."""
     return DerivedStar(read_silver(spark, data_dir, run_date))

@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsmith.plans.calendar import build_dim_dates
 from starsmith.plans.costing import cost_at_order_date
+from starsmith.plans.dictionary import describe_star
 from starsmith.plans.gold import build_dim_customers, build_dim_products, read_star
 from starsmith.plans.silver import DEFAULT_RUN_DATE, read_silver
 
@@ -48,6 +50,11 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dim_products(read_silver(spark, data_dir))
 
 
+def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension: every day of the years that the sales touch, with its week and month."""
+    return build_dim_dates(read_silver(spark, data_dir).sales)
+
+
 def fact_sales(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The sales fact: every order line with the surrogate keys of its product and customer."""
     return read_star(spark, data_dir, run_date).fact_sales
@@ -57,3 +64,10 @@ def sales_at_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines costed with the product version that was valid when they were ordered."""
     silver = read_silver(spark, data_dir)
     return cost_at_order_date(silver.sales, silver.products)
+
+
+def data_dictionary(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Every column of the star with its type, its meaning and how well it is filled."""
+    return describe_star(read_star(spark, data_dir, run_date))

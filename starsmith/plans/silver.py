@@ -36,6 +36,8 @@ COUNTRIES = {"United States": ["US", "USA", "United States"], "Germany": ["DE",
 CATEGORY_CODE_LENGTH = 5
 ERP_CUSTOMER_PREFIX = "NAS"
 
+SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+
 
 def latest_customer_records(customers: DataFrame) -> DataFrame:
     """The newest raw record of each id. The raw values settle ties, so row order has no effect."""
@@ -93,12 +95,11 @@ def repaired_money() -> tuple[Column, Column]:
 def cleanse_sales(sales: DataFrame) -> DataFrame:
     """Every order line with real dates in place of numbers, and its amount and price repaired."""
     amount, price = repaired_money()
-    dates = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
     return sales.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
-        *[int_to_date(F.col(name)).alias(name) for name in dates],
+        *[int_to_date(F.col(name)).alias(name) for name in SALES_DATES],
         amount.alias("sls_sales"),
         "sls_quantity",
         price.alias("sls_price"),
@@ -137,7 +138,7 @@ def cleanse(bronze: Layer, run_date: date = DEFAULT_RUN_DATE) -> Layer:
         schemas.LOCATIONS: cleanse_locations,
         schemas.CATEGORIES: cleanse_categories,
     }
-    return Layer(lambda name: rules[name](bronze[name]))
+    return Layer(lambda name: rules[name](bronze[name]), is_stored=False)
 
 
 def read_silver(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Layer:

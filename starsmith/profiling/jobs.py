@@ -11,10 +11,11 @@ from starsmith.operators.audit import describe_columns, measure_text
 from starsmith.operators.sketches import heavy_keys
 from starsmith.plans.silver import DEFAULT_RUN_DATE, cleanse, latest_customer_records, read_silver
 from starsmith.profiling import links, values
+from starsmith.profiling.drift import column_drift
 from starsmith.profiling.findings import count_findings
-from starsmith.sources.extracts import read_bronze
+from starsmith.sources.extracts import NEXT_CUSTOMERS, read_bronze, read_extract
 from starsmith.sources.schemas import TEXT_WIDTH
-from starsmith.warehouse import AUDIT, Warehouse
+from starsmith.warehouse import Warehouse
 
 
 def profile_sources(
@@ -23,10 +24,9 @@ def profile_sources(
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """How often each of twelve known problems occurs; the rows behind them go to the audit layer."""
+    """How often each of twelve known problems occurs; the rows go to the audit layer."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    findings = count_findings(warehouse, read_bronze(spark, data_dir), run_date)
-    return warehouse.publish(AUDIT, "source_findings", findings)
+    return count_findings(warehouse, read_bronze(spark, data_dir), run_date)
 
 
 def preview_sales(spark: SparkSession, data_dir: str, rows: int = 200) -> DataFrame:
@@ -41,7 +41,8 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value of every raw text column, and how many exceed the warehouse's width."""
-    return values.profile_each(read_bronze(spark, data_dir), partial(measure_text, width=TEXT_WIDTH))
+    measure = partial(measure_text, width=TEXT_WIDTH)
+    return values.profile_each(read_bronze(spark, data_dir), measure)
 
 
 def profile_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,12 @@ def profile_latest_raw_customers(spark: SparkSession, data_dir: str) -> DataFram
     return latest_customer_records(read_bronze(spark, data_dir).customers)
 
 
+def profile_customer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each column of the next customer extract differs from the one that it would replace."""
+    following = read_extract(spark, data_dir, NEXT_CUSTOMERS)
+    return column_drift(read_bronze(spark, data_dir).customers, following)
+
+
 def profile_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line's amount and price before and after repair."""
     return values.repair_preview(read_bronze(spark, data_dir).sales)
@@ -105,7 +112,7 @@ def profile_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the distinct values in every key column, from one scan and no large shuffle."""
+    """The estimated distinct values of every key column, from one scan and no large shuffle."""
     return values.key_cardinalities(read_bronze(spark, data_dir))
 
 

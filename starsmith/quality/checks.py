@@ -99,7 +99,7 @@ def inconsistent_amounts(sales: DataFrame) -> DataFrame:
     )
 
 
-def implausible_birth_dates(demographics: DataFrame, run_date: date) -> DataFrame:
+def odd_birth_dates(demographics: DataFrame, run_date: date) -> DataFrame:
     """The birth dates that are too early or in the future. Cleansing removes only the latter."""
     too_early = F.col("bdate") < F.lit(EARLIEST_BIRTH_DATE)
     return (
@@ -114,9 +114,11 @@ def repeated_erp_customers(silver: Layer) -> DataFrame:
 
     def repeats(table: str) -> DataFrame:
         details = [name for name in schemas.SILVER[table].names if name != "cid"]
-        variants = silver[table].groupBy(match_key("cid").alias("customer_number"), *details).count()
         return (
-            variants.groupBy(F.lit(table).alias("table_name"), "customer_number")
+            silver[table]
+            .groupBy(match_key("cid").alias("customer_number"), *details)
+            .count()
+            .groupBy(F.lit(table).alias("table_name"), "customer_number")
             .agg(F.sum("count").alias("row_count"), (F.count("*") > 1).alias("is_conflict"))
             .where("customer_number IS NOT NULL AND row_count > 1")
         )
@@ -142,7 +144,7 @@ def repeated_dimension_keys(star: Star) -> DataFrame:
 
 
 def unmatched_facts(star: Star) -> DataFrame:
-    """Facts that reach no customer or no product, with all columns of the side that they do reach."""
+    """Facts that reach no customer or no product, with all columns of any side that they reach."""
 
     def side(dimension: DataFrame, key: str) -> Lookup:
         renamed = dimension.withColumnRenamed(key, f"dim_{key}")

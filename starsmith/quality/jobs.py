@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.plans.gold import read_star
 from starsmith.plans.silver import DEFAULT_RUN_DATE, cleanse, read_silver
-from starsmith.quality import checks, suites
+from starsmith.quality import checks, orders, suites
 from starsmith.quality.quarantine import split_sales, with_fault_reasons
 from starsmith.quality.reconcile import reconcile_sales
 from starsmith.sources.extracts import read_bronze
@@ -74,11 +74,27 @@ def check_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.inconsistent_amounts(read_silver(spark, data_dir).sales).orderBy(*checks.MONEY)
 
 
+def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on the customer or the date, and so count twice in reports."""
+    return orders.contradictory_orders(read_silver(spark, data_dir).sales)
+
+
+def check_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many order lines of each month are exact copies, and how much they add to its sales."""
+    return orders.surplus_copies(read_bronze(spark, data_dir).sales)
+
+
+def check_sales_before_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that were ordered before their first version started, when they had no cost yet."""
+    silver = read_silver(spark, data_dir)
+    return orders.sales_before_launch(silver.sales, silver.products)
+
+
 def check_birthdate_range(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Implausible raw birth dates, and whether cleansing leaves them in place."""
-    return checks.implausible_birth_dates(read_bronze(spark, data_dir).demographics, run_date)
+    return checks.odd_birth_dates(read_bronze(spark, data_dir).demographics, run_date)
 
 
 def check_erp_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +114,8 @@ def check_fact_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sales_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines and amounts per month in bronze, silver and gold, side by side."""
-    return reconcile_sales(read_bronze(spark, data_dir).sales, read_star(spark, data_dir).fact_sales)
+    raw_sales, star = read_bronze(spark, data_dir).sales, read_star(spark, data_dir)
+    return reconcile_sales(raw_sales, star.fact_sales)
 
 
 def quarantine_sales(

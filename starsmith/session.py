@@ -1,12 +1,21 @@
-"""A Spark session with settings that suit the warehouse. The library works with any session."""
+"""A Spark session with settings that suit the warehouse. No result depends on any of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    # Key lookups are narrow, and each one that is broadcast spares the sales a shuffle.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Beyond that, a dimension whose shuffled pieces turn out small spares them the sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split a skewed join even if the aggregation after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Order lines compress to about ten bytes, so a megabyte of them is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.compression.codec": "zstd",
+    # No input comes from a file sink, and looking for its log prints a stack trace per pattern.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
 }
 
 
@@ -14,7 +23,11 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. `settings` and those given to `spark-submit` win over `DEFAULTS`."""
-    builder = SparkSession.builder.appName("starsmith").config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName("starsmith")
+        .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
     builder = builder.master(master) if master else builder
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     for name, value in DEFAULTS.items():

@@ -30,6 +30,9 @@ PLAINLY_VALID = {
 # Separator, quote and escape are set to text that no line can contain, so each line is one field.
 WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": ",\n", "quote": "\n", "escape": "\n"}
 
+# A delivery is given as a table of lines, or as the CSV file, folder or pattern of each extract.
+Delivery = DataFrame | Mapping[str, str]
+
 
 def csv_paths(folder: str) -> dict[str, str]:
     """The usual place of each extract's files: `<folder>/<table name>*.csv`."""
@@ -58,6 +61,13 @@ def read_csv_files(
     return union_all(lines_of(table, path) for table, path in paths.items())
 
 
+def open_extract(spark: SparkSession, delivery: Delivery, table: str) -> DataFrame:
+    """Delivery lines that include all those of one table. Missing files raise an error here."""
+    if isinstance(delivery, DataFrame):
+        return delivery
+    return read_csv_files(spark, {table: delivery[table]})
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every line of the six extracts with its verdict; lines of other tables are ignored.
 
@@ -136,6 +146,5 @@ def _is_written_as(text: Column, pattern: str) -> Column:
 
 def _typed(lines: DataFrame, table: str, *others: Column | str) -> DataFrame:
     fields = [(F.get("_fields", i), column) for i, column in enumerate(schemas.BRONZE[table])]
-    return lines.withColumn("_fields", F.split("line_text", ",")).select(
-        *[F.when(text != "", text).try_cast(c.dataType).alias(c.name) for text, c in fields], *others
-    )
+    values = [F.when(text != "", text).try_cast(c.dataType).alias(c.name) for text, c in fields]
+    return lines.withColumn("_fields", F.split("line_text", ",")).select(*values, *others)

@@ -20,10 +20,14 @@ EXTRACTS = {
 
 
 class Layer:
-    """The six source tables in one state of refinement. Each is opened when it is first used."""
+    """The six source tables in one state of refinement. Each is opened when it is first used.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    `is_stored` tells tables that are read from files from those that are computed on every use.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], is_stored: bool = True):
         self._open_table = cache(open_table)
+        self.is_stored = is_stored
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)

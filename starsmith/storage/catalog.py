@@ -1,6 +1,7 @@
 """Giving stored rows a name in the session catalog, so that analysts can query them in SQL."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -8,39 +9,56 @@ from pyspark.sql.types import StructType
 from starsmith.storage.files import Folder
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(location)}")
+@dataclass(frozen=True)
+class Listing:
+    """The database that a table is listed in, and the comments that `DESCRIBE` shows for it."""
+
+    database: str
+    location: str
+    comments: Mapping[str, str] = field(default_factory=dict)
+
+
+def create_database(spark: SparkSession, listing: Listing) -> None:
+    """Create the listing's database unless it exists."""
+    database, location = _name(listing.database), _text(listing.location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
 
 def point_name_at(
     spark: SparkSession,
-    database: str,
+    listing: Listing,
     table: str,
     schema: StructType,
     root: str,
     folders: Sequence[str],
 ) -> None:
-    """Make `database.table` show the Parquet files in `folders`, which lie under `root`.
+    """Make `<database>.<table>` show the Parquet files in `folders`, which lie under `root`.
 
     One folder, or none, becomes an external table and several become a view. Either is moved on
     to new files by one catalog call, so a query sees the old rows or the new and never a mixture.
     """
-    name = f"{_name(database)}.{_name(table)}"
+    name = f"{_name(listing.database)}.{_name(table)}"
+    types = [(column.name, column.dataType.simpleString()) for column in schema]
+    comments = {column: f" COMMENT {_text(text)}" for column, text in listing.comments.items()}
+
     kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-    if kind not in (None, "EXTERNAL", "VIEW"):
+    if kind is None:
+        create_database(spark, listing)
+    elif kind not in ("EXTERNAL", "VIEW"):
         raise ValueError(f"{name} is a managed table; dropping it would delete its files")
-    if kind == "EXTERNAL" and (len(folders) > 1 or spark.table(name).schema != schema):
+    elif kind == "EXTERNAL" and (len(folders) > 1 or spark.table(name).dtypes != types):
         spark.sql(f"DROP TABLE {name}")
         kind = None
 
     if kind == "VIEW" or len(folders) > 1:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select(schema, root, folders)}")
+        columns = ", ".join(_name(column) + comments.get(column, "") for column in schema.names)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) AS {_select(schema, root, folders)}")
         return
     location = f"{root}/{folders[0]}" if folders else Folder(spark, f"{root}/empty").create()
     if kind == "EXTERNAL":
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
     else:
-        columns = ", ".join(f"{_name(c.name)} {c.dataType.simpleString()}" for c in schema)
+        columns = ", ".join(f"{_name(c)} {sql_type}{comments.get(c, '')}" for c, sql_type in types)
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_text(location)}")
 
 

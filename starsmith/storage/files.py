@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,7 +30,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._to_path(self._path, name))
+
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._to_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -47,9 +54,22 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
-    def add_temporary_folder(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the Spark application ends."""
-        path = self._files.makeQualified(self._to_path(self._path, f"{prefix}-{uuid4().hex}"))
-        self._files.mkdirs(path)
+        path = self._new_subfolder(prefix)
         self._files.deleteOnExit(path)
         return path.toString()
+
+    @contextmanager
+    def short_lived_subfolder(self) -> Iterator[str]:
+        """Make a new subfolder that is removed when the block ends."""
+        path = self._new_subfolder("short-lived")
+        try:
+            yield path.toString()
+        finally:
+            self._files.delete(path, True)
+
+    def _new_subfolder(self, prefix: str):
+        path = self._files.makeQualified(self._to_path(self._path, f"{prefix}-{uuid4().hex}"))
+        self._files.mkdirs(path)
+        return path

@@ -1,6 +1,9 @@
 """Scratch space on the cluster's shared storage, where intermediate results outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +12,38 @@ from starsmith.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, store them and return them as read back.
+
+    This cuts the lineage like a reliable checkpoint. Being Parquet, the copy also lets later
+    steps read single columns and gives the planner a true size.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in a folder of this application's own, which is removed when it ends."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, shared).add_temporary_folder("starsmith")
-    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex}"
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space that this thread takes in the block, as soon as the block ends.
+
+    A stream runs for months, and would otherwise keep the intermediate results of every batch.
+    """
+    with Folder(spark, _application_folder(spark)).short_lived_subfolder() as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +56,9 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, store them and return them as read back.
-
-    This cuts the lineage like a reliable checkpoint. Being Parquet, the copy also lets later
-    steps read single columns and gives the planner a true size.
-    """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, shared).subfolder_until_exit("starsmith")
+    return _application_folders[owner]

@@ -1,12 +1,14 @@
 """Parquet tables that change by "write first, publish afterwards".
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a failed job
-leaves nothing. Here every write goes to a new folder. It becomes visible when a small numbered
-file, the snapshot, lists it. Until then readers see the old rows, and nothing is ever deleted.
-A table has one writer at a time.
+leaves nothing. Here Spark always writes to a new folder, which becomes visible when a small
+numbered file, the snapshot, lists it. Until then readers see the old rows, and nothing is ever
+deleted. A table has one writer at a time.
 """
 
+import dataclasses
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsmith.frames import literal_frame
+from starsmith.operators.skew import fits_broadcast
 from starsmith.storage import catalog
 from starsmith.storage.files import Folder
 
@@ -24,14 +27,16 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder per value of a SQL `expression`: a bounded set of numbers, dates or plain words.
+    """Parts of a table that can be replaced alone: one per value of a SQL `expression`.
 
-    With `gather`, rows are first shuffled into files of even size; a large value gets many files.
+    The values must be a bounded set of numbers, dates or plain words. Rows are shuffled into files
+    of even size first, so that a large part gets many. If the rows `arrive_grouped` by these
+    values anyway, a large write saves that shuffle.
     """
 
     name: str
     expression: str
-    gather: bool = True
+    arrive_grouped: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,7 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class Table:
-    """The table in `<root>/<layer>/<name>`, known to the catalog as `<database>.<name>`.
+    """The table in `<root>/<layer>/<name>`. With a `listing` it has a name in the catalog too.
 
     Rows must fit `schema` if one is declared; otherwise the table takes theirs.
     """
@@ -70,27 +75,31 @@ class Table:
     root: str
     layer: str
     name: str
-    database: str
+    listing: catalog.Listing | None = None
     schema: StructType | None = None
     partitioning: Partitioning | None = None
 
     @property
     def full_name(self) -> str:
-        return f"{self.database}.{self.name}"
+        """The name by which SQL finds the table."""
+        return f"{self.listing.database}.{self.name}"
+
+    def unlisted(self) -> "Table":
+        """The same table, changed without telling the catalog."""
+        return dataclasses.replace(self, listing=None)
 
     def snapshot(self) -> Snapshot:
         """The latest published state; version 0 if there has been none."""
-        log = self._log()
-        names = [name for name in log.names() if name.endswith(".json")]
-        if not names:
+        version = self._latest_version()
+        if version == 0:
             return Snapshot(0, Files(self.schema))
-        entry = json.loads(log.read_text(names[-1]))
+        entry = json.loads(self._snapshots().read_text(_snapshot_file(version)))
         files = Files(StructType.fromJson(entry["schema"]), entry["folders"])
-        return Snapshot(entry["version"], files, entry["receipts"])
+        return Snapshot(version, files, entry["receipts"])
 
     def exists(self) -> bool:
         """Whether anything has been published, be it no rows."""
-        return self.snapshot().version > 0
+        return self._snapshots().has(_snapshot_file(1))
 
     def confirm(self, receipt: Receipt) -> bool:
         """Whether the change is part of the table already, so that it must not be made again.
@@ -107,7 +116,7 @@ class Table:
         """The rows published now, or those of some partitions. Later changes do not affect them."""
         files = self.snapshot().files
         if files.schema is None:
-            raise LookupError(f"{self.full_name} has not been published yet")
+            raise LookupError(f"{self.layer}.{self.name} has not been published yet")
         if partitions is not None:
             chosen = {path: part for path, part in files.folders.items() if part in partitions}
             files = Files(files.schema, chosen)
@@ -121,21 +130,26 @@ class Table:
         return self.spark.read.schema(files.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows fall into."""
-        values = rows.select(F.expr(self.partitioning.expression).cast("string")).distinct()
-        return {value or NULL_PARTITION for (value,) in values.collect()}
+        """The partitions that the rows fall into, of which a table has a bounded number."""
+        values = rows.select(F.expr(self.partitioning.expression).alias("part")).distinct()
+        names = values.select(F.col("part").cast("string")).collect()
+        return {name or NULL_PARTITION for (name,) in names}
+
+    def write(self, rows: DataFrame, subfolder_per: Collection[str] = ()) -> Files:
+        """Write rows for this table without publishing them.
 
-    def write(self, rows: DataFrame) -> Files:
-        """Write rows for this table without publishing them."""
+        A table that is only ever replaced whole may ask for a subfolder per value of its last
+        columns, by which Spark and other tools can then skip files.
+        """
         if self.schema is not None:
             rows = rows.select(self.schema.names).to(self.schema)
-        schema = rows.schema.toNullable()
-        if self.partitioning is None:
+        schema, by = rows.schema.toNullable(), self.partitioning
+        if by is None:
             folder = self._new_folder()
-            rows.write.parquet(f"{self.root}/{folder}")
+            rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(subfolder_per))
             return Files(schema, {folder: None})
-        by = self.partitioning
-        folders = self.write_split(rows, by.name, F.expr(by.expression), by.gather)
+        gather = not by.arrive_grouped or fits_broadcast(rows)
+        folders = self.write_split(rows, by.name, F.expr(by.expression), gather)
         return Files(schema, {folder: value for value, folder in folders.items()})
 
     def write_split(
@@ -156,7 +170,7 @@ class Table:
     def replace(self, rows: DataFrame | Files, receipt: Receipt | None = None) -> None:
         """Start over with these rows. Earlier receipts go with the rows that they stood for."""
         files = self._written(rows)
-        self._publish(Snapshot(self.snapshot().version, files), files, receipt)
+        self._publish(Snapshot(self._latest_version(), files), files, receipt)
 
     def update(
         self,
@@ -164,8 +178,12 @@ class Table:
         partitions: Collection[str | None] | None = None,
         receipt: Receipt | None = None,
     ) -> None:
-        """Put these rows in place of the named partitions, or of all. The rest is not rewritten."""
-        files, current = self._written(rows), self.snapshot()
+        """Put these rows in place of the named partitions, or of all. The rest is not rewritten.
+
+        This raises `FileExistsError` if another job publishes while the rows are being written.
+        """
+        current = self.snapshot()
+        files = self._written(rows)
         kept = {
             folder: partition
             for folder, partition in current.files.folders.items()
@@ -176,11 +194,20 @@ class Table:
     def append(self, rows: DataFrame | Files, receipt: Receipt | None = None) -> None:
         """Add rows, unless the receipt shows that they are there already."""
         if receipt is None or not self.confirm(receipt):
-            self.update(rows, partitions=(), receipt=receipt)
+            self.update(self._written(rows), partitions=(), receipt=receipt)
 
     def compact(self) -> None:
-        """Rewrite the same rows as fewer, larger files, after many small appends."""
-        self.update(self.read())
+        """Rewrite as few, large files each partition that appends have left in several folders."""
+        parts = list(self.snapshot().files.folders.values())
+        scattered = {part for part in set(parts) if parts.count(part) > 1}
+        if not scattered:
+            return
+        rows = self.read(scattered)
+        if self.partitioning is None:
+            self.update(rows.hint("rebalance"), scattered)
+        else:
+            gathering = dataclasses.replace(self.partitioning, arrive_grouped=False)
+            dataclasses.replace(self, partitioning=gathering).update(rows, scattered)
 
     def register(self) -> None:
         """Make the catalog name show the latest snapshot, or an empty typed table."""
@@ -190,32 +217,46 @@ class Table:
         return rows if isinstance(rows, Files) else self.write(rows)
 
     def _publish(self, after: Snapshot, files: Files, receipt: Receipt | None) -> None:
-        version = after.version + 1
         receipts = {receipt.source: receipt.sequence} if receipt else {}
         entry = {
-            "version": version,
             "schema": files.schema.jsonValue(),
             "folders": files.folders,
             "receipts": {**after.receipts, **receipts},
         }
-        self._log().add_text(f"{version:010d}.json", json.dumps(entry))
+        self._snapshots().add_text(_snapshot_file(after.version + 1), json.dumps(entry))
         self._register(files)
 
     def _register(self, files: Files) -> None:
-        catalog.create_database(self.spark, self.database, f"{self.root}/{self.layer}")
-        catalog.point_name_at(
-            self.spark, self.database, self.name, files.schema, self.root, list(files.folders)
-        )
+        if self.listing is not None:
+            catalog.point_name_at(
+                self.spark, self.listing, self.name, files.schema, self.root, list(files.folders)
+            )
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last among those of a long stream."""
+        snapshots = self._snapshots()
+
+        def is_missing(version: int) -> bool:
+            return not snapshots.has(_snapshot_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def _new_folder(self) -> str:
         return f"{self.layer}/{self.name}/rows-{uuid4().hex}"
 
-    def _log(self) -> Folder:
+    def _snapshots(self) -> Folder:
         return Folder(self.spark, f"{self.root}/{self.layer}/{self.name}/_snapshots")
 
 
 def write_with_quarantine(
-    rows: DataFrame, is_faulty: Column, table: Table, quarantine: Table, partition: str | None = None
+    rows: DataFrame,
+    is_faulty: Column,
+    table: Table,
+    quarantine: Table,
+    partition: str | None = None,
 ) -> tuple[Files, Files]:
     """Write the sound rows for `table` and the faulty ones for `quarantine`, in a single pass.
 
@@ -226,3 +267,7 @@ def write_with_quarantine(
         Files(table.schema, {folders["false"]: None} if "false" in folders else {}),
         Files(quarantine.schema, {folders["true"]: partition} if "true" in folders else {}),
     )
+
+
+def _snapshot_file(version: int) -> str:
+    return f"{version:010d}.json"

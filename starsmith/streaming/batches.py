@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starsmith.storage.scratch import short_lived_scratch
 from starsmith.storage.table import Receipt
 from starsmith.warehouse import Warehouse
 
@@ -27,7 +28,8 @@ def start_batches(
     def with_receipt(batch: DataFrame, number: int) -> None:
         # Batch numbers start again with a new checkpoint, and so does the query id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_batch(batch, Receipt(f"stream:{name}:{query_id}", number))
+        with short_lived_scratch(batch.sparkSession):
+            apply_batch(batch, Receipt(f"stream:{name}:{query_id}", number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -16,9 +16,9 @@ from starsmith.loads.silver import stamp
 from starsmith.plans.silver import cleanse_customers, latest_customer_records
 from starsmith.sources import delivery, schemas
 from starsmith.sources.schemas import BIGINT, CUSTOMERS, SALES, TEXT, schema
-from starsmith.storage.table import Partitioning, Receipt, Table
+from starsmith.storage.table import Receipt, Table
 from starsmith.streaming.batches import start_batches
-from starsmith.warehouse import AUDIT, BRONZE, SILVER_PARTITIONS, Warehouse
+from starsmith.warehouse import AUDIT, BRONZE, DISTINCT_SALES, LATEST_CUSTOMERS, Warehouse
 
 FILE_KEY = ("file_name", "source_table")
 FILE_LOG = schema(
@@ -29,12 +29,6 @@ FILE_LOG = schema(
     skipped_count=BIGINT,
 )
 
-RAW_ORDER_QUARTER = Partitioning(
-    "order_quarter",
-    "CASE WHEN sls_order_dt BETWEEN 19010101 AND 20991231"
-    " THEN sls_order_dt div 10000 * 10 + least((sls_order_dt % 10000 - 100) div 300 + 1, 4) END",
-)
-
 
 def start_bronze_stream(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -49,14 +43,17 @@ def start_bronze_stream(
             F.count("reason").alias("rejected_count"),
             F.count_if("skipped").alias("skipped_count"),
         )
-        outputs = [
-            *[(warehouse.bronze(name), delivery.accepted_rows(judged, name)) for name in schemas.BRONZE],
-            (warehouse.rejected_lines, delivery.rejected_lines(judged)),
-            (_file_log_table(warehouse), counts),
-        ]
+
+        def append_accepted(name: str) -> None:
+            warehouse.bronze(name).append(delivery.accepted_rows(judged, name), receipt)
+
         try:
-            appends = [partial(table.append, rows, receipt) for table, rows in outputs]
-            concurrently(batch.sparkSession, *appends)
+            concurrently(
+                batch.sparkSession,
+                *[partial(append_accepted, name) for name in schemas.BRONZE],
+                lambda: warehouse.rejected_lines.append(delivery.rejected_lines(judged), receipt),
+                lambda: _file_log_table(warehouse).append(counts, receipt),
+            )
         finally:
             judged.unpersist()
 
@@ -82,9 +79,7 @@ def start_customer_stream(
     well. A batch rewrites only the id blocks that it touches.
     """
     silver = warehouse.silver(CUSTOMERS)
-    winners = warehouse.table(
-        BRONZE, "latest_customers", schemas.BRONZE[CUSTOMERS], SILVER_PARTITIONS[CUSTOMERS]
-    )
+    winners = warehouse.table(BRONZE, LATEST_CUSTOMERS, schemas.BRONZE[CUSTOMERS]).unlisted()
 
     def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
         arrived = batch.dropna(subset=["cst_id"])
@@ -100,7 +95,8 @@ def start_customer_stream(
 
 
 def distinct_sales_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(BRONZE, "distinct_sales", schemas.BRONZE[SALES], RAW_ORDER_QUARTER)
+    """The raw order lines that have been streamed, each once."""
+    return warehouse.table(BRONZE, DISTINCT_SALES, schemas.BRONZE[SALES])
 
 
 def start_distinct_sales_stream(

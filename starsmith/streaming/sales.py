@@ -37,6 +37,7 @@ def start_fact_stream(
 
 
 def daily_sales_table(warehouse: Warehouse) -> Table:
+    """The totals per order date of the lines that have been streamed."""
     return warehouse.table(GOLD, "daily_sales", DAILY_SALES)
 
 
@@ -79,7 +80,7 @@ def start_fault_monitor(
 
 
 def fault_rates(warehouse: Warehouse) -> DataFrame:
-    """For each month and fault that the monitor has seen, its lines and their share of the month."""
+    """For each month and fault that the monitor has seen, its lines and their share."""
     month_lines = F.sum("line_count").over(Window.partitionBy("order_month"))
     return (
         _fault_counts_table(warehouse)

@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from starsmith.frames import concurrently
+from starsmith.plans.dictionary import MEANINGS
 from starsmith.plans.gold import Star
 from starsmith.sources import schemas
 from starsmith.sources.extracts import Layer
@@ -20,13 +22,29 @@ LAYERS = (BRONZE, SILVER, GOLD, QUARANTINE, AUDIT)
 
 # The tables that take merges are split so that a merge rewrites only what it touches. Late orders
 # fall in recent quarters and new customers in the highest ids. Stray years share the partition of
-# undated lines and the id blocks wrap around, so either table has at most about a thousand.
-SILVER_PARTITIONS = {
-    schemas.SALES: Partitioning(
-        "order_quarter",
-        "CASE WHEN year(sls_order_dt) BETWEEN 1901 AND 2099 THEN trunc(sls_order_dt, 'quarter') END",
-    ),
-    schemas.CUSTOMERS: Partitioning("id_block", "pmod(cst_id div 100000, 1000)"),
+# undated lines and the id blocks wrap around, so no table has more than about a thousand.
+ORDER_QUARTER = Partitioning(
+    "order_quarter",
+    "CASE WHEN year(sls_order_dt) BETWEEN 1901 AND 2099 THEN trunc(sls_order_dt, 'quarter') END",
+    arrive_grouped=True,
+)
+RAW_ORDER_QUARTER = Partitioning(
+    "order_quarter",
+    "CASE WHEN sls_order_dt BETWEEN 19010101 AND 20991231"
+    " THEN sls_order_dt div 10000 * 10 + least((sls_order_dt % 10000 - 100) div 300 + 1, 4) END",
+)
+ID_BLOCK = Partitioning("id_block", "pmod(cst_id div 100000, 1000)")
+
+REJECTED_LINES = "rejected_lines"
+LATEST_CUSTOMERS = "latest_customers"
+DISTINCT_SALES = "distinct_sales"
+
+PARTITIONINGS = {
+    (BRONZE, LATEST_CUSTOMERS): ID_BLOCK,
+    (BRONZE, DISTINCT_SALES): RAW_ORDER_QUARTER,
+    (SILVER, schemas.CUSTOMERS): ID_BLOCK,
+    (SILVER, schemas.SALES): ORDER_QUARTER,
+    (QUARANTINE, REJECTED_LINES): Partitioning("extract", "source_table"),
 }
 
 
@@ -48,41 +66,45 @@ class Warehouse:
         """A new warehouse in scratch space, under database names that no real one uses."""
         return cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid4().hex[:12]}_")
 
-    def table(
-        self,
-        layer: str,
-        name: str,
-        schema: StructType | None = None,
-        partitioning: Partitioning | None = None,
-    ) -> Table:
-        return Table(self.spark, self.root, layer, name, self.prefix + layer, schema, partitioning)
+    def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
+        """Any table of a layer, whether or not it exists yet."""
+        comments = MEANINGS.get(name, {}) if layer == GOLD else {}
+        listing = catalog.Listing(self.prefix + layer, f"{self.root}/{layer}", comments)
+        partitioning = PARTITIONINGS.get((layer, name))
+        return Table(self.spark, self.root, layer, name, listing, schema, partitioning)
 
     def bronze(self, name: str) -> Table:
+        """One of the six raw tables."""
         return self.table(BRONZE, name, schemas.BRONZE[name])
 
     def silver(self, name: str) -> Table:
+        """One of the six cleansed tables. Its last column is the load time."""
         columns = [*schemas.SILVER[name], StructField(schemas.LOAD_TIME, schemas.TIMESTAMP)]
-        return self.table(SILVER, name, StructType(columns), SILVER_PARTITIONS.get(name))
+        return self.table(SILVER, name, StructType(columns))
 
     def gold(self, name: str) -> Table:
+        """A table of the star, or a report."""
         return self.table(GOLD, name, schemas.GOLD.get(name))
 
     @property
     def rejected_lines(self) -> Table:
         """The CSV lines that did not fit their table, with one partition per source table."""
-        by_extract = Partitioning("extract", "source_table")
-        return self.table(QUARANTINE, "rejected_lines", schemas.REJECTED_LINES, by_extract)
+        return self.table(QUARANTINE, REJECTED_LINES, schemas.REJECTED_LINES)
 
     def create(self, *layers: str) -> None:
-        """Create the layers, by default all three, and their typed source tables. Rows are kept."""
-        typed_tables = {BRONZE: self.bronze, SILVER: self.silver}
-        for layer in layers or (BRONZE, SILVER, GOLD):
-            catalog.create_database(self.spark, self.prefix + layer, f"{self.root}/{layer}")
-            for name in schemas.BRONZE if layer in typed_tables else ():
-                typed_tables[layer](name).register()
+        """Create the layers, by default all three, and their typed tables. Rows are kept."""
+        typed_tables = {
+            BRONZE: map(self.bronze, schemas.BRONZE),
+            SILVER: map(self.silver, schemas.SILVER),
+            GOLD: map(self.gold, schemas.GOLD),
+        }
+        tables = [table for layer in layers or typed_tables for table in typed_tables[layer]]
+        for listing in {table.layer: table.listing for table in tables}.values():
+            catalog.create_database(self.spark, listing)
+        concurrently(self.spark, *[table.register for table in tables])
 
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows under a name, in place of what it showed before, and read them back by it."""
+        """Store rows under a name in place of what it showed, and read them back by it."""
         table = self.table(layer, name)
         table.replace(rows)
         return self.spark.table(table.full_name)
@@ -129,4 +151,5 @@ class Warehouse:
         return Layer(lambda name: self.silver(name).read().drop(schemas.LOAD_TIME))
 
     def read_star(self) -> Star:
+        """The star as it is published now."""
         return Star(*[self.gold(name).read() for name in schemas.GOLD])

@@ -29,7 +29,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Apia")
@@ -42,9 +44,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_without_broadcast(spark):
+    """A second session, to which every lookup is too large to broadcast."""
+    session = spark.newSession()
+    for name, value in NO_BROADCAST.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def join_mode(request, spark):
-    """Runs a test once with lookups small enough to broadcast and once with all of them too large."""
+    """Runs a test once with lookups small enough to broadcast and once with all too large."""
     with session_settings(spark, NO_BROADCAST if request.param == "shuffle" else {}):
         yield request.param
 

@@ -22,7 +22,8 @@ SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timesta
 
 def frame(spark, schema, rows):
     """The rows as a DataFrame, with the schema given as DDL or as a StructType."""
-    return literal_frame(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return literal_frame(spark, rows, schema)
 
 
 def bag(rows):
@@ -40,6 +41,11 @@ def largest_task_share(rows):
     return max(tasks.values()) / sum(tasks.values())
 
 
+def physical_plan(rows):
+    """The text that `explain` prints."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def failing(rows):
     """The same rows, except that computing them raises inside a task."""
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "planted failure").isNull())
@@ -61,8 +67,8 @@ def add_file(data_dir, extract, rows):
     """Add one Parquet file to an extract of a data folder."""
     schema, folder = to_arrow_schema(EXTRACTS[extract]), Path(data_dir, f"{extract}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{uuid4().hex}.parquet")
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid4().hex}.parquet")
 
 
 def write_extracts(data_dir, **extracts):
@@ -83,13 +89,15 @@ def query(data_dir, sql):
     connection = duckdb.connect()
     for name in EXTRACTS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.sql(sql)
 
 
 def defined(data_dir, name, select="*", rest=""):
     """Rows selected from what a SQL definition gives for a data folder."""
-    return query(data_dir, f"SELECT {select} FROM ({definitions.statement(name)}) {rest}").fetchall()
+    sql = f"SELECT {select} FROM ({definitions.statement(name)}) {rest}"
+    return query(data_dir, sql).fetchall()
 
 
 def assert_as_defined(result, data_dir, name):

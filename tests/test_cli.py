@@ -6,6 +6,7 @@ from starsmith import cli
 from starsmith.loads.jobs import warehouse_refresh
 from starsmith.sources.extracts import DELIVERY
 from starsmith.sources.schemas import FACT_SALES
+from starsmith.warehouse import AUDIT
 from tests.support import assert_as_defined, bag, extract_rows
 
 
@@ -23,31 +24,61 @@ def csv_folder(tmp_path_factory, small_data):
 @pytest.fixture
 def run(spark, warehouse, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda master, settings: spark)
-    common = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix, "--run-date", "2025-01-01"]
-    return lambda *arguments: cli.main([*arguments, *common])
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    return lambda *arguments: cli.main([*arguments, *place, "--run-date", "2025-01-01"])
 
 
 def test_a_day_in_the_warehouse(spark, warehouse, run, csv_folder, small_data, capsys):
-    assert run("refresh", csv_folder) == 0
+    assert run("refresh", csv_folder, "--require", "customer_key_unique") == 0
     facts = warehouse.gold(FACT_SALES).read()
     assert bag(facts) == bag(warehouse_refresh(spark, small_data).select(facts.columns))
     assert run("check") == cli.CHECKS_FAILED
+    assert run("profile") == 0
+    assert "unsold_products" in capsys.readouterr().out
+
+    customers = warehouse.read_silver().customers.count()
+    assert run("new-customers", f"{small_data}/crm_cust_info_next.parquet") == 0
+    assert warehouse.read_silver().customers.count() > customers
 
     assert run("late-sales", f"{small_data}/crm_sales_details_late.parquet") == 0
-    assert [run(command) for command in ("gold", "reports", "export", "superseded")] == [0] * 4
+    commands = ("gold", "reports", "export", "compact", "superseded")
+    assert [run(command) for command in commands] == [0] * 5
     assert warehouse.gold("sales_wide").read().count() > facts.count()
+    assert len(warehouse.table(AUDIT, "load_log").snapshot().files.folders) == 1
     assert "gold/fact_sales/rows-" in capsys.readouterr().out
 
     assert run("sql", f"SELECT DISTINCT country FROM {warehouse.prefix}gold.report_customers") == 0
     assert "United States" in capsys.readouterr().out
 
 
+def test_watching_a_folder_loads_each_file_once(warehouse, run, csv_folder, small_data):
+    assert [run("init"), run("watch", csv_folder), run("watch", csv_folder)] == [0, 0, 0]
+    assert_as_defined(warehouse.read_bronze().sales, small_data, "ingest_sales_csv")
+
+
 def test_a_stopped_load_is_reported_in_the_exit_status(run, csv_folder, capsys):
     assert run("bronze", csv_folder, "--max-rejects", "0") == cli.LOAD_STOPPED
     assert "lines were rejected; the limit is 0" in capsys.readouterr().out
     assert [run("bronze", csv_folder), run("silver")] == [0, 0]
 
 
+def test_a_missing_extract_stops_the_load_at_its_table(warehouse, run, csv_folder):
+    missing = f"erp_loc_a101={csv_folder}/not_delivered.csv"
+    assert run("bronze", csv_folder, "--file", missing) == cli.LOAD_STOPPED
+    log = warehouse.table(AUDIT, "load_log").read().where("status != 'loaded'")
+    assert dict(log.select("table_name", "status").collect()) == {
+        "erp_loc_a101": "failed",
+        "erp_px_cat_g1v2": "skipped",
+        "total": "failed",
+    }
+
+
+def test_a_file_for_an_unknown_table_is_refused(run, csv_folder, capsys):
+    with pytest.raises(SystemExit):
+        run("bronze", csv_folder, "--file", "customers=customers.csv")
+    assert "'customers' is none of crm_cust_info" in capsys.readouterr().err
+
+
 def test_a_named_job_writes_its_result(spark, run, odd_data, tmp_path):
     assert run("run", "report_customers", odd_data, "--output", str(tmp_path / "result")) == 0
     assert_as_defined(spark.read.parquet(str(tmp_path / "result")), odd_data, "report_customers")

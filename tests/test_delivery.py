@@ -45,7 +45,8 @@ def test_accepted_fields_are_typed_and_otherwise_untouched(spark):
 
 
 def test_files_are_read_line_by_line_without_interpretation(spark, tmp_path):
-    lines = [' a,"b" \r', '"open,quote', "#no,comment", "back\\,sl\x00ash", "c,d\re", ",", "é," * 9000]
+    lines = [' a,"b" \r', '"open,quote', "#no,comment", "back\\,sl\x00ash", "c,d\re", ","]
+    lines.append("é," * 9000)
     text = "\n".join(["CID,CNTRY\r", *lines]).encode()
     (tmp_path / "one.csv").write_bytes(text)
     (tmp_path / "two.csv.gz").write_bytes(gzip.compress(text + b"\n\n"))

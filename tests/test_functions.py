@@ -40,7 +40,8 @@ def test_codes_are_decoded(spark, vocabulary, cases):
 
 
 def test_unknown_countries_pass_through_untouched(spark):
-    cases = {"usa ": "United States", " de": "Germany", " Chile": " Chile", "  ": "n/a", None: "n/a"}
+    cases = {"usa ": "United States", " de": "Germany", " Chile": " Chile"}
+    cases |= {"  ": "n/a", None: "n/a"}
     check(spark, "string", lambda value: text.unify_spellings(value, silver.COUNTRIES), cases)
 
 
@@ -50,7 +51,8 @@ def test_composite_key_is_split_after_its_head(spark):
 
 
 def test_one_prefix_is_stripped(spark):
-    cases = {"NASK1": "K1", "nasK1": "K1", "NASNAS1": "NAS1", " NAS1": " NAS1", "NA": "NA", None: None}
+    cases = {"NASK1": "K1", "nasK1": "K1", "NASNAS1": "NAS1"}
+    cases |= {" NAS1": " NAS1", "NA": "NA", None: None}
     check(spark, "string", lambda value: text.strip_prefix(value, "NAS"), cases)
 
 

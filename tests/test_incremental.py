@@ -46,8 +46,9 @@ def test_a_merge_rewrites_only_the_quarters_it_touches(stocked):
     before = stocked.silver(SALES).snapshot().files.folders
     deliver(stocked, [("o9", "P3", 5, 20230201, 20230202, 20230203, 5, 1, 5)])
     after = stocked.silver(SALES).snapshot().files.folders
-    assert {before[folder] for folder in before.keys() - after.keys()} == {"2022-01-01", "2023-01-01"}
-    assert {after[folder] for folder in after.keys() - before.keys()} == {"2023-01-01"}
+    gone, new = before.keys() - after.keys(), after.keys() - before.keys()
+    assert {before[folder] for folder in gone} == {"2022-01-01", "2023-01-01"}
+    assert {after[folder] for folder in new} == {"2023-01-01"}
 
 
 def test_an_old_delivery_sent_again_does_not_undo_a_newer_one(stocked):
@@ -82,8 +83,8 @@ def test_a_failed_merge_leaves_the_old_rows_and_can_be_repeated(stocked, odd_dat
 
 def test_deliveries_that_differ_only_in_nulls_or_copies_get_different_receipts(spark):
     deliveries = [[], [(1, None)], [(None, 1)], [(1, None)] * 2, [(None, 1)] * 2]
-    receipts = {incremental.content_receipt(frame(spark, "a int, b int", rows)) for rows in deliveries}
-    assert len(receipts) == len(deliveries)
+    frames = [frame(spark, "a int, b int", rows) for rows in deliveries]
+    assert len(set(map(incremental.content_receipt, frames))) == len(deliveries)
 
 
 def test_customer_keys_never_change_and_are_never_reused(spark, warehouse):

@@ -1,14 +1,17 @@
 import re
 from collections import defaultdict
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from starsmith.loads import gold, jobs
 from starsmith.loads.bronze import import_bronze, refresh_bronze
+from starsmith.loads.refresh import import_warehouse
 from starsmith.loads.silver import refresh_silver
 from starsmith.loads.steps import LoadError
 from starsmith.plans import silver
+from starsmith.plans.jobs import data_dictionary
 from starsmith.sources import schemas
 from starsmith.sources.extracts import DELIVERY, Layer, read_bronze, read_extract
 from starsmith.warehouse import AUDIT
@@ -56,7 +59,8 @@ def statuses(report):
 def test_refresh_builds_the_star_from_the_accepted_lines(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
     result = jobs.warehouse_refresh(spark, data_dir)
-    assert result.columns == REFRESH_COLUMNS and bag(result) == expected_refresh(data_dir, tmp_path)
+    assert result.columns == REFRESH_COLUMNS
+    assert bag(result) == expected_refresh(data_dir, tmp_path)
 
 
 def test_the_load_report_has_every_table_with_its_rows_and_time(spark, odd_data):
@@ -80,12 +84,31 @@ def test_a_stopped_refresh_can_be_run_again(spark, warehouse, small_data, tmp_pa
     for _ in range(2):
         assert bag(jobs.warehouse_refresh(spark, small_data, warehouse)) == expected
 
-    for layer, tables in [("bronze", schemas.BRONZE), ("silver", schemas.SILVER), ("gold", schemas.GOLD)]:
+    layers = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
+    for layer, tables in layers.items():
         assert {t.name for t in spark.catalog.listTables(warehouse.prefix + layer)} == set(tables)
     assert warehouse.table(AUDIT, "silver_checks").read().count() == 16
     assert warehouse.table(AUDIT, "gold_checks").read().where("NOT passed").count() == 1
-    totals = warehouse.table(AUDIT, "load_log").read().where("table_name = 'total' AND seconds > 0")
-    assert [row.status for row in totals.sort("started_at").collect()] == ["failed", "loaded", "loaded"]
+    log = warehouse.table(AUDIT, "load_log").read().sort("started_at")
+    totals = log.where("table_name = 'total' AND seconds > 0").collect()
+    assert [row.status for row in totals] == ["failed", "loaded", "loaded"]
+
+
+def test_a_failed_required_check_keeps_the_earlier_star(spark, warehouse, odd_data, small_data):
+    import_warehouse(warehouse, read_bronze(spark, odd_data), NOON, ["customer_key_unique"])
+    for check in ("due_date", "fact_integrity"):
+        with pytest.raises(LoadError, match=rf"{check} has \d+ findings"):
+            import_warehouse(warehouse, read_bronze(spark, small_data), NOON, [check])
+        for name in schemas.GOLD:
+            assert_as_defined(spark.table(warehouse.gold(name).full_name), odd_data, name)
+    findings = warehouse.table(AUDIT, "gold_fact_integrity").read()
+    assert_as_defined(findings, small_data, "check_fact_integrity")
+
+
+def test_a_misspelled_required_check_is_refused_before_loading(spark, warehouse, odd_data):
+    with pytest.raises(ValueError, match="no such checks: due_dates"):
+        import_warehouse(warehouse, read_bronze(spark, odd_data), NOON, ["due_dates"])
+    assert warehouse.published_tables() == []
 
 
 @pytest.mark.parametrize(
@@ -120,7 +143,8 @@ def test_the_reject_limit_stops_a_load_and_a_restart_resumes_it(spark, warehouse
         refresh_bronze(warehouse, lines, max_rejects=10, delivery_id="monday")
     assert statuses(stop.value.report) == ["loaded", "loaded", "failed"] + ["skipped"] * 3
     for name in (schemas.SALES, schemas.LOCATIONS):
-        assert bag(spark.table(warehouse.bronze(name).full_name)) == bag(extract_rows(odd_data, name))
+        shown = spark.table(warehouse.bronze(name).full_name)
+        assert bag(shown) == bag(extract_rows(odd_data, name))
     assert warehouse.rejected_lines.read().where("file_name = 'sales.csv'").count() == 11
 
     customers = warehouse.bronze(schemas.CUSTOMERS).snapshot()
@@ -135,12 +159,14 @@ def test_a_failed_silver_table_keeps_its_rows_and_load_time(spark, warehouse, od
     broken = Layer(lambda name: failing(bronze[name]) if name == schemas.SALES else bronze[name])
     with pytest.raises(LoadError, match="planted failure"):
         refresh_silver(warehouse, broken, next_noon)
-    stamps = [{row[-1] for row in warehouse.silver(name).read().collect()} for name in schemas.SILVER]
-    assert stamps == [{next_noon}] * 2 + [{NOON}] * 4
+    tables = [warehouse.silver(name).read().collect() for name in schemas.SILVER]
+    assert [{row[-1] for row in rows} for rows in tables] == [{next_noon}] * 2 + [{NOON}] * 4
     assert_as_defined(warehouse.read_silver().sales, odd_data, "silver_sales")
 
 
-def test_no_dimension_is_published_without_its_fact(spark, warehouse, odd_data, small_data, monkeypatch):
+def test_no_dimension_is_published_without_its_fact(
+    spark, warehouse, odd_data, small_data, monkeypatch
+):
     gold.refresh_gold(warehouse, silver.read_silver(spark, odd_data))
     build = gold.build_fact_sales
     monkeypatch.setattr(gold, "build_fact_sales", lambda *inputs: failing(build(*inputs)))
@@ -154,12 +180,21 @@ def test_no_dimension_is_published_without_its_fact(spark, warehouse, odd_data,
 def test_the_export_has_a_folder_per_year_and_one_for_undated_rows(spark, warehouse, odd_data):
     export = gold.export_wide(warehouse, published_star(spark, warehouse, odd_data))
     assert_as_defined(spark.table(export.full_name), odd_data, "export_sales_wide")
-    folders = [f"{export.root}/{folder}" for folder in export.snapshot().files.folders]
-    years = [bag(spark.read.parquet(folder).select("order_year")).keys() for folder in folders]
-    assert bag(year for found in years for year in found) == bag(
-        defined(odd_data, "export_sales_wide", "DISTINCT order_year")
-    )
-    assert all(len(found) == 1 for found in years)
+    years = defined(odd_data, "export_sales_wide", "DISTINCT order_year")
+    assert {Path(file).parent.name for file in export.read().inputFiles()} == {
+        f"order_year={year or '__HIVE_DEFAULT_PARTITION__'}" for (year,) in years
+    }
+
+
+def test_every_column_of_the_star_is_explained_and_counted(spark, warehouse, odd_data):
+    warehouse.create()
+    expected = []
+    for table in schemas.GOLD:
+        rows = defined(odd_data, table)
+        for i, column in enumerate(spark.catalog.listColumns(warehouse.gold(table).full_name)):
+            counts = len(rows), sum(row[i] is None for row in rows)
+            expected.append((table, column.name, column.dataType, column.description, *counts))
+    assert bag(data_dictionary(spark, odd_data)) == bag(expected)
 
 
 def published_star(spark, warehouse, data_dir):

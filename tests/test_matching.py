@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starsmith.operators import similarity
-from starsmith.operators.baskets import frequent_pairs
+from starsmith.operators.baskets import Baskets
 from starsmith.operators.components import connected_components
 from tests.support import NO_BROADCAST, bag, frame, session_settings
 
@@ -73,21 +73,28 @@ def test_similar_texts_misses_no_pair(spark, monkeypatch, intact, limit):
     ]
     texts = frame(spark, "block int, word string", [*rows, (None, "a"), (None, "b"), (0, None)])
     found = similarity.similar_texts(texts, "block", "word", limit).collect()
-    assert bag((block, *sorted([a, b]), distance) for block, a, b, distance in found) == bag(expected)
+    assert bag((block, *sorted([a, b]), edits) for block, a, b, edits in found) == bag(expected)
 
 
 @pytest.mark.parametrize(("min_baskets", "tile"), [(3, 256), (3, 4), (3, 12), (2, 4), (1, 4)])
 def test_frequent_pairs_are_counted_exactly(spark, join_mode, min_baskets, tile):
     rng = random.Random(min_baskets + tile)
-    baskets = [sorted(rng.sample(range(40), size)) for size in (40, 25, 25, 14, 9, *[1, 2, 3, 4] * 15)]
+    sizes = (40, 25, 25, 14, 9, *[1, 2, 3, 4] * 15)
+    baskets = [sorted(rng.sample(range(40), size)) for size in sizes]
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     contents = [(f"b{number}", item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_pairs(frame(spark, "basket string, item int", contents), min_baskets, tile)
-    assert bag(found) == bag((*pair, count) for pair, count in pairs.items() if count >= min_baskets)
+    copies = rng.choices(contents, k=100)
+
+    found = Baskets(frame(spark, "basket string, item int", contents + copies), tile)
+    assert found.count() == len(baskets)
+    assert bag(found.item_counts()) == bag(Counter(item for _, item in contents).items())
+    assert bag(found.frequent_pairs(min_baskets)) == bag(
+        (*pair, count) for pair, count in pairs.items() if count >= min_baskets
+    )
 
 
 def test_giant_baskets_count_without_their_pairs_being_listed(spark):
     """Listing the ten billion pairs of the two giant baskets would not finish."""
     giants = spark.range(200_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
     ordinary = frame(spark, "basket bigint, item bigint", [(2, 5), (2, 7), (2, -1)])
-    assert frequent_pairs(ordinary.union(giants), 3).collect() == [(5, 7, 3)]
+    assert Baskets(ordinary.union(giants)).frequent_pairs(3).collect() == [(5, 7, 3)]

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,17 +7,25 @@ import pytest
 
 from starsmith.sources.schemas import BIGINT, schema
 from starsmith.storage.files import Folder
-from starsmith.storage.scratch import materialize, shared_folder
-from starsmith.storage.table import Partitioning, Receipt
+from starsmith.storage.scratch import materialize, shared_folder, short_lived_scratch
+from starsmith.storage.table import Partitioning, Receipt, Table
 from starsmith.warehouse import GOLD, Warehouse
-from tests.support import bag, failing, frame
+from tests.support import NO_BROADCAST, bag, failing, frame, session_settings
 
 BY_TENS = Partitioning("tens", "id div 10")
 
 
 @pytest.fixture(params=[None, BY_TENS], ids=["plain", "partitioned"])
 def table(request, warehouse):
-    return warehouse.table(GOLD, "numbers", schema(id=BIGINT), request.param)
+    return numbers(warehouse, request.param)
+
+
+def numbers(warehouse, partitioning):
+    return replace(warehouse.table(GOLD, "numbers", schema(id=BIGINT)), partitioning=partitioning)
+
+
+def local_path(url):
+    return Path(url.removeprefix("file:"))
 
 
 def assert_holds(table, ids):
@@ -84,7 +93,7 @@ def test_compacting_keeps_rows_and_receipts_but_replacing_forgets_them(spark, ta
 
 
 def test_updating_partitions_rewrites_only_those(spark, warehouse):
-    table = warehouse.table(GOLD, "numbers", schema(id=BIGINT), BY_TENS)
+    table = numbers(warehouse, BY_TENS)
     table.replace(frame(spark, "id bigint", zip([-11, 1, 11, 21, None])))
     untouched = set(table.read({"0"}).inputFiles())
     touched = table.partitions_of(frame(spark, "id bigint", zip([-11, 12, 21, None])))
@@ -93,13 +102,55 @@ def test_updating_partitions_rewrites_only_those(spark, warehouse):
     assert untouched and untouched < set(table.read().inputFiles())
 
 
+def test_compacting_leaves_whole_partitions_alone(spark, warehouse):
+    table = numbers(warehouse, BY_TENS)
+    table.replace(spark.range(20))
+    table.append(spark.range(15, 18))
+    whole = table.read({"0"}).inputFiles()
+    table.compact()
+    assert_holds(table, [*range(20), 15, 16, 17])
+    assert table.read({"0"}).inputFiles() == whole and len(table.read({"1"}).inputFiles()) == 1
+
+
+@pytest.mark.parametrize(("arrive_grouped", "files"), [(False, 2), (True, 4)])
+def test_a_large_write_of_grouped_rows_is_not_shuffled(spark, warehouse, arrive_grouped, files):
+    table = numbers(warehouse, replace(BY_TENS, arrive_grouped=arrive_grouped))
+    with session_settings(spark, NO_BROADCAST):
+        table.replace(spark.range(20, numPartitions=4))
+    assert_holds(table, range(20))
+    assert len(table.read().inputFiles()) == files
+
+
+def test_the_latest_of_many_snapshots_is_found(spark, warehouse):
+    table = numbers(warehouse, None).unlisted()
+    files = table.write(spark.range(1))
+    for version in range(1, 20):
+        table.replace(files)
+        assert table.snapshot().version == version
+
+
+def test_an_update_does_not_overwrite_what_was_published_meanwhile(spark, table, monkeypatch):
+    table.replace(spark.range(3))
+    other_job, write = table.write(spark.range(5)), Table.write
+
+    def write_slowly(self, rows):
+        self.replace(other_job)
+        return write(self, rows)
+
+    monkeypatch.setattr(Table, "write", write_slowly)
+    with pytest.raises(FileExistsError):
+        table.update(table.read())
+    assert_holds(table, range(5))
+
+
 def test_a_table_without_declared_schema_may_change_shape(spark, warehouse):
     warehouse.publish(GOLD, "report", spark.range(2))
-    assert warehouse.publish(GOLD, "report", frame(spark, "a string", [("x",)])).collect() == [("x",)]
+    reshaped = warehouse.publish(GOLD, "report", frame(spark, "a string", [("x",)]))
+    assert reshaped.collect() == [("x",)]
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, table):
-    spark.sql(f"CREATE DATABASE {table.database}")
+    spark.sql(f"CREATE DATABASE {table.listing.database}")
     spark.range(7).write.saveAsTable(table.full_name)
     with pytest.raises(ValueError, match="managed"):
         table.register()
@@ -117,7 +168,7 @@ def test_superseded_folders_are_listed_and_never_deleted(spark, warehouse, table
     table.replace(spark.range(25))
     old_files = table.read().inputFiles()
     table.replace(spark.range(15))
-    [superseded] = [Path(folder.removeprefix("file:")) for folder in warehouse.superseded_folders()]
+    [superseded] = map(local_path, warehouse.superseded_folders())
     assert superseded.is_dir() and all(superseded.name in file for file in old_files)
 
 
@@ -134,6 +185,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_results_are_removed_and_others_stay(spark):
+    before = materialize(spark.range(5))
+    with short_lived_scratch(spark):
+        files = [local_path(file) for file in materialize(spark.range(5)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert before.count() == materialize(spark.range(5)).count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -38,7 +38,9 @@ def stop_in_the_next_batch(monkeypatch, tables_published):
 
 
 @pytest.mark.parametrize(("job", "extract"), STREAMS)
-def test_shuffled_arrivals_and_stops_do_not_matter(spark, warehouse, tmp_path, monkeypatch, job, extract):
+def test_shuffled_arrivals_and_stops_do_not_matter(
+    spark, warehouse, tmp_path, monkeypatch, job, extract
+):
     rows = NULL_KEY_EXTRACTS[extract] * (1 if extract == DELIVERY else 2)
     random.Random(5).shuffle(rows)
     data_dir = write_extracts(tmp_path / "data", **{**NULL_KEY_EXTRACTS, extract: rows[::3]})

@@ -1,4 +1,5 @@
-from datetime import date
+import random
+from datetime import date, timedelta
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -19,7 +20,8 @@ RECORD = "entity int, start date, version int"
 
 entities = st.sampled_from([None, 1, 1, 2])
 days = st.none() | st.dates(date(2020, 2, 27), date(2020, 3, 2))
-records = st.lists(st.tuples(entities, days, st.none() | st.integers(0, 3)), min_size=5, max_size=40)
+numbers = st.none() | st.integers(0, 3)
+records = st.lists(st.tuples(entities, days, numbers), min_size=5, max_size=40)
 
 
 def test_the_newest_record_wins_and_a_null_date_loses(spark):
@@ -51,9 +53,8 @@ def test_copies_of_one_version_are_ended_in_several_tasks(spark):
     assert largest_task_share(ended) < 0.3
 
 
-@given(versions=records, events=st.lists(st.tuples(entities, days), min_size=5, max_size=20))
-def test_as_of_join_takes_the_last_version_to_have_started(spark, join_mode, versions, events):
-    versions = [(entity, start, number) for number, (entity, start, _) in enumerate(versions)]
+def assert_joined_to_the_last_version_to_have_started(spark, starts, events):
+    versions = [(entity, start, number) for number, (entity, start, *_) in enumerate(starts)]
 
     def valid_version(entity, day):
         started = [(s, v) for e, s, v in versions if e and e == entity and s and day and s <= day]
@@ -65,6 +66,31 @@ def test_as_of_join_takes_the_last_version_to_have_started(spark, join_mode, ver
     assert bag(joined) == bag((*event, valid_version(*event)) for event in events)
 
 
+@given(versions=records, events=st.lists(st.tuples(entities, days), min_size=5, max_size=20))
+def test_as_of_join_of_short_histories(spark, join_mode, versions, events):
+    assert_joined_to_the_last_version_to_have_started(spark, versions, events)
+
+
+def test_as_of_join_of_long_histories_beside_short_ones(spark, join_mode):
+    calendar = [date(1969, 1, 1) + timedelta(days) for days in range(800)]
+    rng, sizes = random.Random(3), {1: 500, 2: 33, 3: 32, 4: 1}
+    versions = [(entity, day) for entity in sizes for day in rng.sample(calendar, sizes[entity])]
+    versions += [(1, date(1000, 1, 1)), (1, None), (None, JAN), *versions[:50]]
+    asked = [*calendar, date(1, 1, 1), date(1500, 6, 1), date(9999, 12, 31), None]
+    events = [(entity, day) for entity in (*sizes, 5, None) for day in asked]
+    assert_joined_to_the_last_version_to_have_started(spark, versions, events)
+
+
+def test_a_busy_entity_is_not_compared_with_its_whole_history(spark):
+    """Comparing a million rows with 200,000 versions each would not finish."""
+    day = F.date_from_unix_date((F.col("id") % 200_000).cast("int"))
+    versions = spark.range(200_000).select(F.lit(1).alias("entity"), day.alias("start"))
+    rows = spark.range(1_000_000).select(F.lit(1).alias("about"), day.alias("day"))
+    lookup = Lookup(versions, F.col("about"), F.col("entity"), ["start"])
+    joined = join_as_of(rows, F.col("day"), lookup, "start", prefer=["start"])
+    assert joined.groupBy(F.col("day") == F.col("start")).count().collect() == [(True, 1_000_000)]
+
+
 def test_diff_names_each_change(spark):
     columns = "id int, a string, b string"
     old = frame(spark, columns, [(1, "x", None), (2, "x", None), (3, None, None), (5, "x", "y")])
