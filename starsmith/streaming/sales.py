@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsmith.frames import concurrently
 from starsmith.functions.dates import month_start
 from starsmith.functions.numbers import total
 from starsmith.loads.totals import add_to_totals
@@ -13,6 +14,7 @@ from starsmith.quality.quarantine import with_fault_reasons
 from starsmith.sources import schemas
 from starsmith.sources.extracts import Layer
 from starsmith.sources.schemas import BIGINT, DATE, TEXT, schema
+from starsmith.storage.scratch import materialize
 from starsmith.storage.table import Receipt, Table
 from starsmith.streaming.batches import start_batches
 from starsmith.warehouse import AUDIT, GOLD, Warehouse
@@ -65,12 +67,20 @@ def start_daily_sales_stream(
 def start_fault_monitor(
     sales: DataFrame, silver: Layer, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the number of lines per order month and combination of faults current."""
+    """Keep the number of lines per order month and combination of faults current.
+
+    The known customers and products are fixed when the stream starts.
+    """
     table = _fault_counts_table(warehouse)
+    customers, products = concurrently(
+        warehouse.spark,
+        lambda: materialize(silver.customers.select("cst_id")),
+        lambda: materialize(silver.products.select("prd_key").distinct()),
+    )
 
     def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
         counts = (
-            with_fault_reasons(batch, silver.customers, silver.products)
+            with_fault_reasons(batch, customers, products)
             .groupBy(month_start("sls_order_dt").alias("order_month"), "reasons")
             .agg(F.count("*").alias("line_count"))
         )
