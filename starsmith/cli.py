@@ -96,7 +96,7 @@ class Commands:
         return 0 if verdicts.where("NOT passed").isEmpty() else CHECKS_FAILED
 
     def late_sales(self) -> None:
-        """Merge a Parquet delivery of late and corrected orders into silver, once."""
+        """Merge a Parquet delivery of late and corrected orders into silver and gold, once."""
         late = self._parquet(schemas.SALES)
         apply_late_sales(self.warehouse, late, self.loaded_at, self.options.delivery_id)
 

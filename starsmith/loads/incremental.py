@@ -16,10 +16,11 @@ from starsmith.loads.totals import add_to_totals, monthly_totals, monthly_totals
 from starsmith.operators.joins import enrich, presence
 from starsmith.operators.ordering import number_rows
 from starsmith.operators.versions import latest_per_key
+from starsmith.plans.gold import build_fact_sales
 from starsmith.plans.silver import cleanse_sales
-from starsmith.sources.schemas import BIGINT, CUSTOMERS, SALES, schema
+from starsmith.sources.schemas import BIGINT, CUSTOMERS, FACT_SALES, SALES, schema
 from starsmith.storage.scratch import materialize
-from starsmith.storage.table import Receipt
+from starsmith.storage.table import Receipt, Table
 from starsmith.warehouse import GOLD, Warehouse
 
 CUSTOMER_KEYS = schema(customer_id=BIGINT, customer_key=BIGINT)
@@ -63,29 +64,37 @@ def apply_late_sales(
 ) -> None:
     """Put whole raw orders into silver, in place of any stored lines with their numbers.
 
-    Finding those lines reads three columns of the table, and only the quarters that lose or gain a
-    line are written again. The monthly totals are corrected too, if the warehouse keeps them.
+    The fact and the monthly totals are corrected too, if the warehouse has them. Silver goes last,
+    so that a stop at any point is made good by applying the delivery again.
     """
     table = warehouse.silver(SALES)
-    receipt = Receipt(delivery_id) if delivery_id else content_receipt(delivery)
+    receipt = Receipt(f"delivery:{delivery_id}") if delivery_id else content_receipt(delivery)
     if table.confirm(receipt):
         return
     late_sales = cleanse_sales(delivery)
     replaced = replaced_lines(table.read(), late_sales)
-
-    # The totals go first: after a stop between the two, the replaced lines can still be found.
     if monthly_totals_table(warehouse).exists():
         replaced = materialize(replaced)
         restate_months(warehouse, replaced, late_sales, receipt)
+    if warehouse.gold(FACT_SALES).exists():
+        merge_facts(warehouse, late_sales, receipt)
+    _replace_orders(table, "sls_ord_num", replaced, stamp(late_sales, loaded_at), receipt)
 
-    touched = table.partitions_of(replaced.union(late_sales.select(replaced.columns)))
-    kept = _mark_resent(table.read(touched), late_sales).where(F.isnull("_resent"))
-    table.update(kept.drop("_resent").unionByName(stamp(late_sales, loaded_at)), touched, receipt)
+
+def merge_facts(warehouse: Warehouse, late_sales: DataFrame, receipt: Receipt) -> None:
+    """Put whole cleansed orders into the fact, with the keys of the published dimensions."""
+    table = warehouse.gold(FACT_SALES)
+    if table.confirm(receipt):
+        return
+    star = warehouse.read_star()
+    late_facts = materialize(build_fact_sales(late_sales, star.dim_customers, star.dim_products))
+    replaced = _only_resent(star.fact_sales, late_facts, "order_number").select("order_date")
+    _replace_orders(table, "order_number", replaced, late_facts, receipt)
 
 
 def replaced_lines(sales: DataFrame, late_sales: DataFrame) -> DataFrame:
     """The date and amount of each cleansed line whose order the late delivery sends again."""
-    return _mark_resent(sales, late_sales).where("_resent").select("sls_order_dt", "sls_sales")
+    return _only_resent(sales, late_sales, "sls_ord_num").select("sls_order_dt", "sls_sales")
 
 
 def restate_months(
@@ -109,6 +118,22 @@ def restate_months(
     )
 
 
-def _mark_resent(sales: DataFrame, late_sales: DataFrame) -> DataFrame:
-    order = match_key("sls_ord_num")
-    return enrich(sales, presence(late_sales, order, order, "_resent"))
+def _replace_orders(
+    table: Table, number: str, replaced: DataFrame, late: DataFrame, receipt: Receipt
+) -> None:
+    """Write again only the partitions that lose a `replaced` line or gain a `late` one."""
+    touched = table.partitions_of(replaced.union(late.select(replaced.columns)))
+    kept = _mark_resent(table.read(touched), late, number).where(F.isnull("_resent"))
+    table.update(kept.drop("_resent").unionByName(late), touched, receipt)
+
+
+def _only_resent(lines: DataFrame, late: DataFrame, number: str) -> DataFrame:
+    """Order numbers rise over time, so the delivery's range rules out most lines beforehand."""
+    order = match_key(number)
+    lowest, highest = late.agg(F.min(order), F.max(order)).first()
+    return _mark_resent(lines.where(order.between(lowest, highest)), late, number).where("_resent")
+
+
+def _mark_resent(lines: DataFrame, late: DataFrame, number: str) -> DataFrame:
+    order = match_key(number)
+    return enrich(lines, presence(late, order, order, "_resent"))

@@ -54,10 +54,13 @@ def load_report(
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Run the whole warehouse from typed extracts; return each table's status, rows and time."""
+    """Run the whole warehouse from typed extracts; return each table's status and row count.
+
+    The durations, which differ from run to run, are in `audit.load_log`.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     report = import_warehouse(warehouse, read_bronze(spark, data_dir), start_of(run_date))
-    return report.to_frame(spark).drop("started_at")
+    return report.to_frame(spark).select("layer", "table_name", "status", "row_count")
 
 
 def load_bronze(
@@ -253,6 +256,21 @@ def merge_late_sales(
     return warehouse.read_silver().sales
 
 
+def merge_late_facts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Merge late and corrected orders into the published fact without rebuilding the star."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    fact, late = warehouse.gold(schemas.FACT_SALES), read_extract(spark, data_dir, LATE_SALES)
+    if not fact.exists():
+        refresh_gold(warehouse, read_silver(spark, data_dir, run_date))
+    incremental.merge_facts(warehouse, cleanse_sales(late), incremental.content_receipt(late))
+    return fact.read()
+
+
 def restate_monthly_sales(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -39,6 +39,7 @@ def untrimmed_fields(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def text_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold text."""
     return [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
 
 

@@ -109,7 +109,7 @@ def _join_span_by_span(rows: DataFrame, day: Column, periods: Lookup) -> DataFra
 
     spans = F.when(F.col("_is_long"), F.sequence(span_of(first_day), span_of(next_start - 1)))
     filed = Lookup(
-        periods.table.withColumn("_span", F.explode_outer(spans)),
+        materialize(periods.table.withColumn("_span", F.explode_outer(spans))),
         F.xxhash64(periods.key.cast("string"), row_span),
         F.xxhash64(entity.cast("string"), "_span"),
         [*periods.columns, entity, "_span"],

@@ -5,9 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    # Key lookups are narrow, and each one that is broadcast spares the sales a shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
-    # Beyond that, a dimension whose shuffled pieces turn out small spares them the sort.
+    # A dimension whose shuffled pieces turn out small is hashed, which spares the sales a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a skewed join even if the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

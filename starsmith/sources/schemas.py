@@ -23,6 +23,7 @@ CATEGORIES = "erp_px_cat_g1v2"
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
+DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)
 
 
 def schema(**columns: T.DataType) -> T.StructType:

@@ -31,11 +31,13 @@ def point_name_at(
     schema: StructType,
     root: str,
     folders: Sequence[str],
+    flatten: bool = False,
 ) -> None:
     """Make `<database>.<table>` show the Parquet files in `folders`, which lie under `root`.
 
     One folder, or none, becomes an external table and several become a view. Either is moved on
     to new files by one catalog call, so a query sees the old rows or the new and never a mixture.
+    The names of subfolders become columns, unless the table is told to `flatten` them.
     """
     name = f"{_name(listing.database)}.{_name(table)}"
     types = [(column.name, column.dataType.simpleString()) for column in schema]
@@ -59,7 +61,8 @@ def point_name_at(
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
     else:
         columns = ", ".join(f"{_name(c)} {sql_type}{comments.get(c, '')}" for c, sql_type in types)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_text(location)}")
+        source = f"USING parquet OPTIONS (recursiveFileLookup {flatten})"
+        spark.sql(f"CREATE TABLE {name} ({columns}) {source} LOCATION {_text(location)}")
 
 
 def _select(schema: StructType, root: str, folders: Sequence[str]) -> str:

@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files of the folder and its subfolders."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._to_path(self._path, name))

@@ -9,6 +9,7 @@ deleted. A table has one writer at a time.
 import dataclasses
 import json
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -23,20 +24,21 @@ from starsmith.storage import catalog
 from starsmith.storage.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LARGE_FOLDER_BYTES = 2**30
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """Parts of a table that can be replaced alone: one per value of a SQL `expression`.
 
-    The values must be a bounded set of numbers, dates or plain words. Rows are shuffled into files
-    of even size first, so that a large part gets many. If the rows `arrive_grouped` by these
-    values anyway, a large write saves that shuffle.
+    The values must be a bounded set of numbers, dates or plain words. Rows are gathered into files
+    of even size first, so that a large part gets many. Where a task meets only a few values anyway,
+    turn `always_gather` off to spare large writes that shuffle.
     """
 
     name: str
     expression: str
-    arrive_grouped: bool = False
+    always_gather: bool = True
 
 
 @dataclass(frozen=True)
@@ -135,8 +137,10 @@ class Table:
         names = values.select(F.col("part").cast("string")).collect()
         return {name or NULL_PARTITION for (name,) in names}
 
-    def write(self, rows: DataFrame, subfolder_per: Collection[str] = ()) -> Files:
-        """Write rows for this table without publishing them.
+    def write(
+        self, rows: DataFrame, subfolder_per: Collection[str] = (), gather: bool = False
+    ) -> Files:
+        """Write rows for this table without publishing them; `gather` insists on even files.
 
         A table that is only ever replaced whole may ask for a subfolder per value of its last
         columns, by which Spark and other tools can then skip files.
@@ -146,9 +150,10 @@ class Table:
         schema, by = rows.schema.toNullable(), self.partitioning
         if by is None:
             folder = self._new_folder()
+            rows = rows.hint("rebalance") if gather else rows
             rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(subfolder_per))
             return Files(schema, {folder: None})
-        gather = not by.arrive_grouped or fits_broadcast(rows)
+        gather = gather or by.always_gather or fits_broadcast(rows)
         folders = self.write_split(rows, by.name, F.expr(by.expression), gather)
         return Files(schema, {folder: value for value, folder in folders.items()})
 
@@ -160,12 +165,7 @@ class Table:
         rows = rows.withColumn(name, value)
         rows = rows.hint("rebalance", name) if gather else rows
         rows.write.partitionBy(name).parquet(f"{self.root}/{folder}")
-        written = Folder(self.spark, f"{self.root}/{folder}").names()
-        return {
-            entry.removeprefix(f"{name}="): f"{folder}/{entry}"
-            for entry in written
-            if entry.startswith(f"{name}=")
-        }
+        return self._subfolders(folder)
 
     def replace(self, rows: DataFrame | Files, receipt: Receipt | None = None) -> None:
         """Start over with these rows. Earlier receipts go with the rows that they stood for."""
@@ -197,17 +197,27 @@ class Table:
             self.update(self._written(rows), partitions=(), receipt=receipt)
 
     def compact(self) -> None:
-        """Rewrite as few, large files each partition that appends have left in several folders."""
-        parts = list(self.snapshot().files.folders.values())
-        scattered = {part for part in set(parts) if parts.count(part) > 1}
-        if not scattered:
+        """Merge the small folders that appends have left in a partition. Large ones stay."""
+        current, small = self.snapshot(), defaultdict(list)
+        schema, folders = current.files.schema, current.files.folders
+        for folder, partition in folders.items():
+            if Folder(self.spark, f"{self.root}/{folder}").size() < LARGE_FOLDER_BYTES:
+                small[partition].append(folder)
+        merging = {f: part for part, group in small.items() if len(group) > 1 for f in group}
+        if not merging:
             return
-        rows = self.read(scattered)
-        if self.partitioning is None:
-            self.update(rows.hint("rebalance"), scattered)
-        else:
-            gathering = dataclasses.replace(self.partitioning, arrive_grouped=False)
-            dataclasses.replace(self, partitioning=gathering).update(rows, scattered)
+        merged = self.write(self.read_files(Files(schema, merging)), gather=True)
+        kept = {folder: part for folder, part in folders.items() if folder not in merging}
+        self._publish(current, Files(schema, {**kept, **merged.folders}), None)
+
+    def folders_besides(self, shown: Collection[str]) -> list[str]:
+        """What has been written under this table, apart from the `shown` folders."""
+        home = f"{self.layer}/{self.name}"
+        entries = Folder(self.spark, f"{self.root}/{home}").names()
+        writes = {f"{home}/{entry}" for entry in entries if entry.startswith("rows-")}
+        partly_shown = writes & {folder.rpartition("/")[0] for folder in shown}
+        parts = {part for write in partly_shown for part in self._subfolders(write).values()}
+        return sorted((writes - partly_shown | parts) - set(shown))
 
     def register(self) -> None:
         """Make the catalog name show the latest snapshot, or an empty typed table."""
@@ -227,10 +237,24 @@ class Table:
         self._register(files)
 
     def _register(self, files: Files) -> None:
-        if self.listing is not None:
-            catalog.point_name_at(
-                self.spark, self.listing, self.name, files.schema, self.root, list(files.folders)
-            )
+        if self.listing is None:
+            return
+        is_split = self.partitioning is not None
+        folders = self._as_one_write(files.folders) if is_split else list(files.folders)
+        catalog.point_name_at(
+            self.spark, self.listing, self.name, files.schema, self.root, folders, flatten=is_split
+        )
+
+    def _as_one_write(self, folders: Collection[str]) -> list[str]:
+        """The folders, or in their place the one folder that holds exactly these."""
+        parents = list({folder.rpartition("/")[0] for folder in folders})
+        is_whole = len(parents) == 1 and len(self._subfolders(parents[0])) == len(folders)
+        return parents if is_whole else list(folders)
+
+    def _subfolders(self, folder: str) -> dict[str, str]:
+        """The subfolders `<name>=<value>` of a written folder, by value."""
+        entries = Folder(self.spark, f"{self.root}/{folder}").names()
+        return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in entries if "=" in entry}
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last among those of a long stream."""

@@ -6,11 +6,11 @@ that have arrived since; without one it starts afresh in a temporary warehouse.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmith.loads.gold import dimension_phase
+from starsmith.loads.gold import gold_phase
 from starsmith.loads.steps import run_load
 from starsmith.plans.silver import read_silver
 from starsmith.sources.extracts import DELIVERY, stream_extract
-from starsmith.sources.schemas import CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SALES
+from starsmith.sources.schemas import CUSTOMERS, DIMENSIONS, FACT_SALES, SALES
 from starsmith.streaming import ingest, sales
 from starsmith.warehouse import Warehouse
 
@@ -50,8 +50,8 @@ def stream_fact_sales(
 ) -> DataFrame:
     """Append arriving order lines to the sales fact; the dimensions are built the first time."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    if not all(warehouse.gold(name).exists() for name in (DIM_CUSTOMERS, DIM_PRODUCTS)):
-        run_load(warehouse, dimension_phase(warehouse, read_silver(spark, data_dir)))
+    if not all(warehouse.gold(name).exists() for name in DIMENSIONS):
+        run_load(warehouse, gold_phase(warehouse, read_silver(spark, data_dir), DIMENSIONS))
     sales.start_fact_stream(stream_extract(spark, data_dir, SALES), warehouse).awaitTermination()
     return warehouse.gold(FACT_SALES).read()
 

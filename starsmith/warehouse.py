@@ -21,12 +21,17 @@ QUARANTINE, AUDIT = "quarantine", "audit"
 LAYERS = (BRONZE, SILVER, GOLD, QUARANTINE, AUDIT)
 
 # The tables that take merges are split so that a merge rewrites only what it touches. Late orders
-# fall in recent quarters and new customers in the highest ids. Stray years share the partition of
+# fall in recent periods and new customers in the highest ids. Stray years share the partition of
 # undated lines and the id blocks wrap around, so no table has more than about a thousand.
 ORDER_QUARTER = Partitioning(
     "order_quarter",
     "CASE WHEN year(sls_order_dt) BETWEEN 1901 AND 2099 THEN trunc(sls_order_dt, 'quarter') END",
-    arrive_grouped=True,
+    always_gather=False,
+)
+ORDER_YEAR = Partitioning(
+    "order_year",
+    "CASE WHEN year(order_date) BETWEEN 1901 AND 2099 THEN year(order_date) END",
+    always_gather=False,
 )
 RAW_ORDER_QUARTER = Partitioning(
     "order_quarter",
@@ -39,11 +44,15 @@ REJECTED_LINES = "rejected_lines"
 LATEST_CUSTOMERS = "latest_customers"
 DISTINCT_SALES = "distinct_sales"
 
+# The tables of one star are published with the same receipt, whose source starts like this.
+STAR_BUILD = "star:"
+
 PARTITIONINGS = {
     (BRONZE, LATEST_CUSTOMERS): ID_BLOCK,
     (BRONZE, DISTINCT_SALES): RAW_ORDER_QUARTER,
     (SILVER, schemas.CUSTOMERS): ID_BLOCK,
     (SILVER, schemas.SALES): ORDER_QUARTER,
+    (GOLD, schemas.FACT_SALES): ORDER_YEAR,
     (QUARANTINE, REJECTED_LINES): Partitioning("extract", "source_table"),
 }
 
@@ -111,12 +120,7 @@ class Warehouse:
 
     def published_tables(self) -> list[Table]:
         """Every table that any run has published here."""
-        found = [
-            self.table(layer, name)
-            for layer in LAYERS
-            for name in Folder(self.spark, f"{self.root}/{layer}").names()
-        ]
-        return [table for table in found if table.exists()]
+        return [table for table in self._tables_on_disk() if table.exists()]
 
     def attach(self) -> None:
         """Enter the published tables in the catalog, for sessions without a lasting metastore."""
@@ -128,19 +132,9 @@ class Warehouse:
 
         They are safe to delete once no job is writing and no older query is still reading.
         """
-        shown = {
-            "/".join(folder.split("/")[:3])
-            for table in self.published_tables()
-            for folder in table.snapshot().files.folders
-        }
-        written = [
-            f"{layer}/{name}/{entry}"
-            for layer in LAYERS
-            for name in Folder(self.spark, f"{self.root}/{layer}").names()
-            for entry in Folder(self.spark, f"{self.root}/{layer}/{name}").names()
-            if entry.startswith("rows-")
-        ]
-        return [f"{self.root}/{folder}" for folder in written if folder not in shown]
+        tables = self._tables_on_disk()
+        shown = {folder for table in tables for folder in table.snapshot().files.folders}
+        return [f"{self.root}/{old}" for table in tables for old in table.folders_besides(shown)]
 
     def read_bronze(self) -> Layer:
         """The bronze tables. Each stays at the snapshot that it had when it was first used."""
@@ -151,5 +145,17 @@ class Warehouse:
         return Layer(lambda name: self.silver(name).read().drop(schemas.LOAD_TIME))
 
     def read_star(self) -> Star:
-        """The star as it is published now."""
-        return Star(*[self.gold(name).read() for name in schemas.GOLD])
+        """The star as it is published now. Tables whose keys do not belong together are refused."""
+        tables = [self.gold(name) for name in schemas.GOLD]
+        snapshots = [table.snapshot() for table in tables]
+        sources = {source for snapshot in snapshots for source in snapshot.receipts}
+        if sum(source.startswith(STAR_BUILD) for source in sources) > 1:
+            raise LookupError("the star is only partly published; refresh gold again")
+        return Star(*[table.read_files(shown.files) for table, shown in zip(tables, snapshots)])
+
+    def _tables_on_disk(self) -> list[Table]:
+        return [
+            self.table(layer, name)
+            for layer in LAYERS
+            for name in Folder(self.spark, f"{self.root}/{layer}").names()
+        ]

@@ -3,10 +3,12 @@ from datetime import datetime
 import pytest
 
 from starsmith.loads import incremental, jobs
+from starsmith.loads.gold import refresh_gold
 from starsmith.loads.silver import refresh_silver
 from starsmith.loads.totals import monthly_totals, monthly_totals_table
+from starsmith.plans.silver import cleanse
 from starsmith.sources.extracts import read_bronze
-from starsmith.sources.schemas import BRONZE, CUSTOMERS, SALES
+from starsmith.sources.schemas import BRONZE, CUSTOMERS, FACT_SALES, SALES
 from tests.odd_rows import LATE_SALES
 from tests.support import assert_as_defined, bag, failing, frame
 
@@ -31,7 +33,9 @@ def assert_totals_are_current(warehouse):
     assert bag(monthly_totals_table(warehouse).read()) == bag(afresh)
 
 
-@pytest.mark.parametrize("job", [jobs.upsert_customers, jobs.merge_late_sales])
+@pytest.mark.parametrize(
+    "job", [jobs.upsert_customers, jobs.merge_late_sales, jobs.merge_late_facts]
+)
 def test_merging_twice_equals_merging_once(spark, warehouse, odd_data, job):
     job(spark, odd_data, warehouse)
     assert_as_defined(job(spark, odd_data, warehouse), odd_data, job.__name__)
@@ -70,6 +74,7 @@ def test_a_full_refresh_resets_the_totals_and_takes_the_delivery_again(spark, st
 
 
 def test_a_failed_merge_leaves_the_old_rows_and_can_be_repeated(stocked, odd_data, monkeypatch):
+    refresh_gold(stocked, cleanse(read_bronze(stocked.spark, odd_data)))
     stamp = incremental.stamp
     with monkeypatch.context() as broken, pytest.raises(Exception, match="planted failure"):
         broken.setattr(incremental, "stamp", lambda rows, at: failing(stamp(rows, at)))
@@ -79,6 +84,8 @@ def test_a_failed_merge_leaves_the_old_rows_and_can_be_repeated(stocked, odd_dat
     deliver(stocked, LATE_SALES)
     assert_as_defined(stocked.read_silver().sales, odd_data, "merge_late_sales")
     assert_totals_are_current(stocked)
+    fact = stocked.spark.table(stocked.gold(FACT_SALES).full_name)
+    assert_as_defined(fact, odd_data, "merge_late_facts")
 
 
 def test_deliveries_that_differ_only_in_nulls_or_copies_get_different_receipts(spark):

@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,6 +15,7 @@ from starsmith.plans import silver
 from starsmith.plans.jobs import data_dictionary
 from starsmith.sources import schemas
 from starsmith.sources.extracts import DELIVERY, Layer, read_bronze, read_extract
+from starsmith.storage.table import Table
 from starsmith.warehouse import AUDIT
 from tests.support import assert_as_defined, bag, defined, extract_rows, failing, write_extracts
 
@@ -63,8 +65,11 @@ def test_refresh_builds_the_star_from_the_accepted_lines(spark, request, tmp_pat
     assert bag(result) == expected_refresh(data_dir, tmp_path)
 
 
-def test_the_load_report_has_every_table_with_its_rows_and_time(spark, odd_data):
-    *tables, total = jobs.load_report(spark, odd_data).collect()
+def test_the_load_report_has_every_table_with_its_rows_and_time(spark, warehouse, odd_data):
+    report = jobs.load_report(spark, odd_data, warehouse)
+    log = warehouse.table(AUDIT, "load_log").read()
+    assert bag(report) == bag(log.select(report.columns))
+    *tables, total = log.collect()
     assert bag((row.layer, row.table_name, row.row_count) for row in tables) == bag(
         defined(odd_data, "load_silver", "'bronze', table_name, rows_read")
         + defined(odd_data, "load_silver", "'silver', table_name, row_count")
@@ -177,6 +182,34 @@ def test_no_dimension_is_published_without_its_fact(
         assert_as_defined(spark.table(warehouse.gold(name).full_name), odd_data, name)
 
 
+def test_a_partly_published_star_is_refused_until_it_is_rebuilt(
+    spark, warehouse, odd_data, monkeypatch
+):
+    published_star(spark, warehouse, odd_data)
+    replace = Table.replace
+
+    def replace_all_but_the_fact(table, *change):
+        assert table.name != schemas.FACT_SALES, "planted failure"
+        replace(table, *change)
+
+    with monkeypatch.context() as broken, pytest.raises(LoadError, match="planted failure"):
+        broken.setattr(Table, "replace", replace_all_but_the_fact)
+        published_star(spark, warehouse, odd_data)
+    with pytest.raises(LookupError, match="partly published"):
+        warehouse.read_star()
+    assert_as_defined(published_star(spark, warehouse, odd_data).fact_sales, odd_data, "fact_sales")
+
+
+def test_no_folder_in_use_is_listed_as_superseded(spark, warehouse, odd_data):
+    for job in (jobs.load_stop_and_restart, jobs.merge_late_sales, jobs.export_sales_wide):
+        job(spark, odd_data, warehouse)
+    superseded = {Path(urlparse(folder).path) for folder in warehouse.superseded_folders()}
+    in_use = [file for table in warehouse.published_tables() for file in table.read().inputFiles()]
+    on_disk = Path(urlparse(warehouse.root).path).rglob("*.parquet")
+    remaining = {file for file in on_disk if superseded.isdisjoint(file.parents)}
+    assert superseded and remaining == {Path(urlparse(file).path) for file in in_use}
+
+
 def test_the_export_has_a_folder_per_year_and_one_for_undated_rows(spark, warehouse, odd_data):
     export = gold.export_wide(warehouse, published_star(spark, warehouse, odd_data))
     assert_as_defined(spark.table(export.full_name), odd_data, "export_sales_wide")

@@ -8,7 +8,7 @@ import pytest
 from starsmith.sources.schemas import BIGINT, schema
 from starsmith.storage.files import Folder
 from starsmith.storage.scratch import materialize, shared_folder, short_lived_scratch
-from starsmith.storage.table import Partitioning, Receipt, Table
+from starsmith.storage.table import Files, Partitioning, Receipt, Table
 from starsmith.warehouse import GOLD, Warehouse
 from tests.support import NO_BROADCAST, bag, failing, frame, session_settings
 
@@ -112,9 +112,31 @@ def test_compacting_leaves_whole_partitions_alone(spark, warehouse):
     assert table.read({"0"}).inputFiles() == whole and len(table.read({"1"}).inputFiles()) == 1
 
 
-@pytest.mark.parametrize(("arrive_grouped", "files"), [(False, 2), (True, 4)])
-def test_a_large_write_of_grouped_rows_is_not_shuffled(spark, warehouse, arrive_grouped, files):
-    table = numbers(warehouse, replace(BY_TENS, arrive_grouped=arrive_grouped))
+def test_compacting_leaves_large_folders_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starsmith.storage.table.LARGE_FOLDER_BYTES", 10_000)
+    table = numbers(warehouse, None)
+    table.replace(spark.range(10_000))
+    large = set(table.read().inputFiles())
+    for _ in range(3):
+        table.append(spark.range(1))
+    table.compact()
+    assert_holds(table, [*range(10_000), 0, 0, 0])
+    assert large < set(table.read().inputFiles()) and len(table.snapshot().files.folders) == 2
+
+
+def test_a_partition_that_loses_all_its_rows_disappears(spark, warehouse):
+    table = numbers(warehouse, BY_TENS)
+    table.replace(spark.range(30))
+    assert spark.catalog.getTable(table.full_name).tableType == "EXTERNAL"
+    for partition, remaining in [("2", 20), ("1", 10)]:
+        table.update(Files(table.schema), {partition})
+        assert_holds(table, range(remaining))
+    assert [local_path(old).name for old in warehouse.superseded_folders()] == ["tens=1", "tens=2"]
+
+
+@pytest.mark.parametrize(("always_gather", "files"), [(True, 2), (False, 4)])
+def test_a_large_write_can_be_spared_the_shuffle(spark, warehouse, always_gather, files):
+    table = numbers(warehouse, replace(BY_TENS, always_gather=always_gather))
     with session_settings(spark, NO_BROADCAST):
         table.replace(spark.range(20, numPartitions=4))
     assert_holds(table, range(20))
