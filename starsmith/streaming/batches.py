@@ -16,13 +16,13 @@ def start_batches(
     name: str,
     apply_batch: Callable[[DataFrame, Receipt], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to `apply_batch`, resuming from the checkpoint of stream `name`.
 
     The stream stops when it has caught up, or with an `interval` such as "1 minute" keeps looking
     for more. After a stop Spark repeats the unfinished batch with the same rows and receipt, so a
-    table that stores the receipt with its rows takes each batch once.
+    table that stores the receipt with its rows takes each batch once. Without its checkpoint a
+    stream takes all its input again.
     """
 
     def with_receipt(batch: DataFrame, number: int) -> None:
@@ -33,8 +33,7 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(with_receipt)
+        stream.writeStream.foreachBatch(with_receipt)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -48,20 +48,22 @@ def start_daily_sales_stream(
 ) -> StreamingQuery:
     """Keep lines, units and amount per order date current.
 
-    The state is one row per calendar day, so it needs no watermark. With one, a single mistyped
-    year would push the clock ahead and every real line would be dropped as late.
+    Each batch is added to the stored totals, which have one row per calendar day. There is no
+    watermark: a single mistyped year would push it ahead and every real line would be dropped.
     """
-    totals = (
-        cleanse_sales(sales)
-        .groupBy(F.col("sls_order_dt").alias("order_date"))
-        .agg(
+    table = daily_sales_table(warehouse)
+
+    def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
+        totals = batch.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
             F.count("*").alias("line_count"),
             total("sls_quantity").alias("quantity"),
             total("sls_sales").alias("sales_amount"),
         )
-    )
-    replace_totals = daily_sales_table(warehouse).replace
-    return start_batches(totals, warehouse, "daily_sales", replace_totals, interval, "complete")
+        add_to_totals(table, totals, ["order_date"], receipt)
+
+    # Spark cannot see into a batch function, so the columns are narrowed before it.
+    lines = cleanse_sales(sales).select("sls_order_dt", "sls_quantity", "sls_sales")
+    return start_batches(lines, warehouse, "daily_sales", apply_batch, interval)
 
 
 def start_fault_monitor(
