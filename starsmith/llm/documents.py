@@ -66,7 +66,7 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     key = spare_name(docs, "row_key")
     values = F.struct(*[column for column in findings.columns if column not in ROW_KEY])
     keyed = findings.select(F.struct(*ROW_KEY).alias(key), values.alias(name))
-    return docs.join(keyed, F.struct(*row_key()) == F.col(key), "left").drop(key)
+    return docs.withColumn(key, F.struct(*row_key())).join(keyed, key, "left").drop(key)
 
 
 def with_fields(docs: DataFrame, struct: Column, fields: Sequence[str]) -> DataFrame:
