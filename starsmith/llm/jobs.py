@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.llm import mixing
-from starsmith.llm.documents import is_held_out, read_documents
+from starsmith.llm.context_tree import bits_per_byte, train_context_tree
+from starsmith.llm.decontamination import measure_contamination
+from starsmith.llm.documents import is_held_out, read_benchmark, read_documents
 from starsmith.llm.language import identify_language, train_language_classifier
+from starsmith.llm.near_duplicates import near_duplicate_classes
 from starsmith.llm.pii import RECOGNIZERS, find_pii
 from starsmith.llm.repeated_bytes import remove_repeated_bytes
 from starsmith.llm.repeated_words import remove_repeated_words
+from starsmith.llm.scoring import score_texts
 from starsmith.llm.token_counts import count_tokens
+from starsmith.llm.unigrams import train_unigrams
 from starsmith.llm.vocabulary import read_pieces
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -34,6 +39,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a context tree and with unigrams, both blind to a fifth of them."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(folds=5)
+    training = docs.where(~held_out)
+    models = {"words": train_unigrams(training), "bytes": train_context_tree(training)}
+    return score_texts(docs, models).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words.n_events").alias("n_tokens"),
+        F.col("words.n_known").alias("n_known"),
+        F.lit(models["words"].total).cast("long").alias("train_tokens"),
+        F.col("words.log10").alias("base_score"),
+        F.col("bytes.log10").alias("score"),
+        bits_per_byte(F.col("bytes")).alias("bits_per_byte"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document without the 400-byte strings that occur twice."""
     cut = remove_repeated_bytes(read_documents(spark, data_dir))
@@ -41,6 +63,27 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how much of each document quotes the benchmark, and which items."""
+    measured = measure_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return measured.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "n_near",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the class of its exact and near copies."""
+    classed = near_duplicate_classes(read_documents(spark, data_dir))
+    is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return classed.select("doc_id", "class_id", "class_size", is_duplicate.alias("is_duplicate"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document without the 13-word runs of earlier documents."""
     cut = remove_repeated_words(read_documents(spark, data_dir))
