@@ -32,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents with ten consecutive words of a benchmark item, or a whole short one."""
     return decontaminate(docs, read_benchmark(spark, data_dir))
 
 

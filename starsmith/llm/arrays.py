@@ -15,7 +15,7 @@ MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 class Ragged(NamedTuple):
-    """Lists of different lengths, one after the other. List i is `values[offsets[i]:offsets[i+1]]`."""
+    """Lists of different lengths, end to end. List i is `values[offsets[i]:offsets[i + 1]]`."""
 
     values: np.ndarray
     offsets: np.ndarray
@@ -174,11 +174,13 @@ def single_spaced(texts: pa.Array) -> Ragged:
     space = is_space(trimmed.values)
     values = np.where(space, np.uint8(32), trimmed.values)
     spare = np.flatnonzero(space[1:] & space[:-1])
-    return Ragged(np.delete(values, spare), trimmed.offsets - np.searchsorted(spare, trimmed.offsets))
+    return Ragged(
+        np.delete(values, spare), trimmed.offsets - np.searchsorted(spare, trimmed.offsets)
+    )
 
 
 def loads(values: np.ndarray, dtype: str = "<u8") -> np.ndarray:
-    """A view in which item i is the bytes from position i on, read as `dtype`; zeros past the end."""
+    """A view whose item i is the bytes from position i on as one `dtype`; zeros past the end."""
     padded = np.concatenate((values, np.zeros(np.dtype(dtype).itemsize, np.uint8)))
     return np.ndarray(len(values) + 1, dtype, padded, strides=(1,))
 

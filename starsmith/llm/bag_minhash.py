@@ -33,7 +33,9 @@ def shingle_bags(texts: pa.Array, size: int) -> Ragged:
     counts = np.diff(words.offsets)
     room = arrays.offsets_of(np.maximum(counts, size))
     padded = np.zeros(room[-1], np.uint64)
-    padded[arrays.ranges(room[:-1], counts)] = arrays.span_hashes(data.values, words.starts, words.ends)
+    padded[arrays.ranges(room[:-1], counts)] = arrays.span_hashes(
+        data.values, words.starts, words.ends
+    )
 
     lengths = np.diff(room) - size + 1
     hashes = arrays.window_hashes(padded, size)[arrays.ranges(room[:-1], lengths)]
@@ -70,7 +72,7 @@ def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
 
 
 class _Processes(NamedTuple):
-    """Poisson processes: the bag of each, its seed, its rate, and the share of its points that count."""
+    """Poisson processes: each one's bag, seed and rate, and the share of its points that count."""
 
     owners: np.ndarray
     seeds: np.ndarray
@@ -89,7 +91,9 @@ def _processes(bags: Ragged) -> _Processes:
     floors = (1 << levels) >> 1
     widths = np.maximum(floors, 1).astype(float)
     seeds = arrays.mix(bags.values[firsts[shingles]] + levels.view(np.uint64))
-    return _Processes(owners[firsts[shingles]], seeds, widths, (weights[shingles] - floors) / widths)
+    return _Processes(
+        owners[firsts[shingles]], seeds, widths, (weights[shingles] - floors) / widths
+    )
 
 
 def _follow(processes: _Processes, horizons: np.ndarray, earliest: np.ndarray) -> None:
@@ -108,7 +112,10 @@ def _follow(processes: _Processes, horizons: np.ndarray, earliest: np.ndarray) -
         points = np.flatnonzero(in_time)
         sources, details = points % len(clocks), arrays.mix(draws.take(points))
         counted = (details & LOW_HALF) < processes.reached[sources] * 2**32
-        slots = processes.owners[sources] * components + ((details >> 32) * components >> 32).view(np.int64)
+        slots = (
+            processes.owners[sources] * components
+            + ((details >> 32) * components >> 32).view(np.int64)
+        )
         stamps = times.take(points).view(np.uint64) & ~LOW_HALF | draws.take(points) & LOW_HALF
         np.minimum.at(earliest.reshape(-1), slots, np.where(counted, stamps, UNFILLED))
 

@@ -145,7 +145,9 @@ def _level_above(level: _Level) -> _Level:
     return _weigh(names, *sums)
 
 
-def _weigh(names: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray) -> _Level:
+def _weigh(
+    names: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray
+) -> _Level:
     log_own = _log_estimate(zeros, ones)
     log_both = np.logaddexp(log_own, log_children)
     return _Level(names, zeros, ones, log_both - math.log(2), np.exp(log_own - log_both))
@@ -158,7 +160,12 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
         distinct, at = np.unique(values, return_inverse=True)
         return np.fromiter(map(math.lgamma, distinct.tolist()), float)[at]
 
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+    return (
+        log_gamma(zeros + 0.5)
+        + log_gamma(ones + 0.5)
+        - log_gamma(zeros + ones + 1)
+        - math.log(math.pi)
+    )
 
 
 def _predict(asked: pa.Table, counts: pa.Table, depth: int, top: tuple[_Level, _Level]) -> pa.Table:

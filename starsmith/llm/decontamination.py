@@ -37,21 +37,28 @@ def measure_contamination(
                 F.max("n_words").alias("n_words"),
                 _words_covered(F.collect_set(F.when(exact, span))).alias("n_hit"),
                 _words_covered(F.collect_set(F.when(exact.isNotNull(), span))).alias("n_near"),
-                F.array_distinct(F.flatten(F.collect_set(F.when(exact, F.col("label"))))).alias("items"),
+                F.array_distinct(
+                    F.flatten(F.collect_set(F.when(exact, F.col("label"))))
+                ).alias("items"),
             )
         )
 
     name = spare_name(docs, "found")
     found = F.col(name)
-    added = {count: F.coalesce(found[count], F.lit(0)).cast("long") for count in ("n_words", "n_hit", "n_near")}
+    added = {
+        count: F.coalesce(found[count], F.lit(0)).cast("long")
+        for count in ("n_words", "n_hit", "n_near")
+    }
     added["items"] = F.sort_array(F.coalesce(found["items"], F.array().cast("array<string>")))
     added["contaminated"] = added["n_hit"] > 0
     stored = materialize_outcome(docs.sparkSession, findings)
     return attach(docs, stored, name).withColumns(added).drop(name)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """The documents in which no window of the benchmark occurs, with up to `slop` words in between."""
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
+) -> DataFrame:
+    """The documents without a window of the benchmark, even with `slop` words in between."""
 
     def contaminated() -> DataFrame:
         matches = build_index(docs).search(benchmark_phrases(benchmark, window), slop)

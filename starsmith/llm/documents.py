@@ -31,7 +31,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def is_held_out(folds: int) -> Column:
-    """Whether a document is in the one of `folds` that models do not learn from. Null ids are not."""
+    """Whether a document is in the one of `folds` that models are blind to. Null ids are not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
@@ -77,7 +77,7 @@ def with_fields(docs: DataFrame, struct: Column, fields: Sequence[str]) -> DataF
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is computed once, even if the body uses it for each of many elements."""
+    """`body` of a value that is computed once, even if the body uses it for many elements."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

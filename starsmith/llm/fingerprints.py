@@ -30,7 +30,9 @@ DIFFERENCE = "likeness double, removed array<long>, added array<long>, cells lon
 def paragraph_digests(text: Column | str) -> Column:
     """The `xxhash64` of each paragraph, in order."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.transform(F.filter(lines, lambda line: line.rlike(WORD)), lambda line: F.xxhash64(line))
+    return F.transform(
+        F.filter(lines, lambda line: line.rlike(WORD)), lambda line: F.xxhash64(line)
+    )
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -55,7 +57,9 @@ def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
     @F.arrow_udf(DIFFERENCE)
     def difference(before: pa.Array, after: pa.Array) -> pa.Array:
         shape = (-1, PARTS, FINGERPRINT_WIDTH)
-        return _difference(*(arrays.utf8(side).values.view(CELL).reshape(shape) for side in (before, after)))
+        return _difference(
+            *(arrays.utf8(side).values.view(CELL).reshape(shape) for side in (before, after))
+        )
 
     empty = F.lit(bytes(PARTS * FINGERPRINT_WIDTH * CELL.itemsize))
     return difference(F.coalesce(F.unhex(old), empty), F.coalesce(F.unhex(new), empty))
@@ -99,7 +103,9 @@ def _as_set(lists: pa.ListArray) -> Ragged:
 
 def _chosen(sets: Ragged, rows: np.ndarray) -> Ragged:
     lengths = sets.lengths[rows]
-    return Ragged(sets.values[arrays.ranges(sets.offsets[rows], lengths)], arrays.offsets_of(lengths))
+    return Ragged(
+        sets.values[arrays.ranges(sets.offsets[rows], lengths)], arrays.offsets_of(lengths)
+    )
 
 
 def _tables(sets: Ragged, width: int) -> np.ndarray:
@@ -113,7 +119,7 @@ def _check(digests: np.ndarray) -> np.ndarray:
 
 
 def _add(tables: np.ndarray, entries: _Entries) -> None:
-    """The cells depend on the width, so digests that block each other at one size part at the next."""
+    """Cells depend on the width, so digests that block each other at one size part at the next."""
     owners, digests, signs = entries
     cells, width = tables.reshape(-1), tables.shape[2]
     signed = (signs, digests * signs.astype(np.uint64), _check(digests) * signs.astype(np.uint32))

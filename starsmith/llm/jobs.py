@@ -34,9 +34,13 @@ def standard_mix_plan(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how often the training mix takes each document, and how many words that gives."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
-    planned = mixing.with_copies(docs.withColumn("size", mixing.word_count()), standard_mix_plan(docs))
+    planned = mixing.with_copies(
+        docs.withColumn("size", mixing.word_count()), standard_mix_plan(docs)
+    )
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return planned.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,9 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of each document quotes the benchmark, and which items."""
-    measured = measure_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    measured = measure_contamination(
+        read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    )
     return measured.select(
         "doc_id",
         "n_words",
@@ -87,7 +93,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document without the 13-word runs of earlier documents."""
     cut = remove_repeated_words(read_documents(spark, data_dir))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsmith.llm.arrays import Ragged, changes, loads, offsets_of, small_batches, text_slices, utf8
+from starsmith.llm.arrays import Ragged, changes, loads, small_batches, text_slices, utf8
 from starsmith.llm.documents import text_or_empty, with_fields
 from starsmith.storage.scratch import materialize, short_lived_scratch
 
@@ -74,7 +74,9 @@ def identify_language(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     return with_fields(docs, _prediction(model), ["lang_pred", "score"])
 
 
-def keep_identified(docs: DataFrame, model: LanguageClassifier, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageClassifier, min_score: float = 0.5
+) -> DataFrame:
     """Drop the texts that have no letter, or for which no language reaches `min_score`.
 
     A model without languages can judge nothing, and keeps every text that has a letter.
@@ -106,7 +108,7 @@ def spectrum(texts: pa.Array) -> Iterator[Ragged]:
 
 
 def _spaced_letters(texts: pa.Array) -> Ragged:
-    """Lower-case texts with one space around each word, followed by zeros that end their n-grams."""
+    """Lower-case texts with one space around each word, then zeros that end their n-grams."""
     meaning = np.arange(256, dtype=np.uint8)
     meaning[: ord("a")] = meaning[ord("z") + 1 : 0x80] = ord(" ")
     meaning[0xFF] = 0
@@ -119,7 +121,7 @@ def _spaced_letters(texts: pa.Array) -> Ragged:
 
 
 def _presence(texts: pa.Array, grams: pd.Index) -> tuple[list[Ragged], np.ndarray]:
-    """The texts' sparse presence matrix over `grams`, in one block per length, and each row's norm."""
+    """The texts' sparse presence matrix over `grams`, a block per length, and each row's norm."""
     blocks, sizes = [], np.zeros(len(texts))
     for present in spectrum(texts):
         columns = grams.get_indexer(present.values)
@@ -206,5 +208,7 @@ def _prediction(model: LanguageClassifier) -> Column:
 def _scores(texts: pa.Array, grams: pd.Index, weights: np.ndarray) -> np.ndarray:
     """The product of the texts' normalised presence matrix with the weights, to four decimals."""
     blocks, norms = _presence(texts, grams)
-    products = (Ragged(weights.take(block.values, axis=0), block.offsets).sums() for block in blocks)
+    products = (
+        Ragged(weights.take(block.values, axis=0), block.offsets).sums() for block in blocks
+    )
     return (sum(products) / norms).round(4)

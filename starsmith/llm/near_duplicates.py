@@ -81,16 +81,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The row keys in classes of several rows. `first_rows` is 0, but for a class's first key its rows."""
+    """The row keys in classes of several rows. `first_rows` counts those of a class's first key."""
     sketches = materialize(_sketches(docs, similarity))
-    nodes = materialize(sketches.groupBy("node", "load", "bands").agg(F.min("doc_id").alias("doc_id")))
+    nodes = materialize(
+        sketches.groupBy("node", "load", "bands").agg(F.min("doc_id").alias("doc_id"))
+    )
     roots = _components(docs, nodes, similarity)
 
     rows = sketches.groupBy("doc_id", F.col("node").alias("text_hash")).count()
     rows = enrich(rows, Lookup(roots, F.col("text_hash"), F.col("node"), ["root"]), costly=True)
     rows = materialize(rows.withColumn("root", F.coalesce("root", "text_hash")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)
-    classes = rows.groupBy("root").agg(F.min(order).alias("first"), F.sum("count").alias("class_size"))
+    classes = rows.groupBy("root").agg(
+        F.min(order).alias("first"), F.sum("count").alias("class_size")
+    )
     return _matching(rows, classes.where(F.col("class_size") > 1), "root").select(
         *ROW_KEY,
         F.col("first.doc_id").alias("class_id"),
@@ -100,22 +104,28 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `doc_id`, its `node`, the `load` that it puts on a tile and the keys of its `bands`."""
+    """Each row's `doc_id`, its `node`, its `load` on a tile and the keys of its `bands`."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             bags = shingle_bags(batch["text"], similarity.shingle_words)
-            keys = band_keys(signatures(bags, similarity.bands * similarity.band_width), similarity.bands)
+            keys = band_keys(
+                signatures(bags, similarity.bands * similarity.band_width), similarity.bands
+            )
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "node": batch["text_hash"],
                     "load": np.maximum(bags.lengths, MIN_LOAD),
-                    "bands": Ragged(keys.ravel(), np.arange(len(batch) + 1) * similarity.bands).to_lists(),
+                    "bands": Ragged(
+                        keys.ravel(), np.arange(len(batch) + 1) * similarity.bands
+                    ).to_lists(),
                 }
             )
 
-    return keyed_texts(docs).mapInArrow(sketch, "doc_id long, node long, load long, bands array<long>")
+    return keyed_texts(docs).mapInArrow(
+        sketch, "doc_id long, node long, load long, bands array<long>"
+    )
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,7 +134,9 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     followers = _followers(members)
     texts = _texts_of(docs, followers)
 
-    leaders = followers.select("group", F.col("group").alias("node"), F.lit(MIN_LOAD).alias("load")).distinct()
+    leaders = followers.select(
+        "group", F.col("group").alias("node"), F.lit(MIN_LOAD).alias("load")
+    ).distinct()
     led = followers.where(F.col("node") != F.col("group")).drop("doc_id").unionByName(leaders)
     led = led.withColumns({"root": F.col("node"), "in_core": F.col("node") == F.col("group")})
     roots = connected_components(_links(materialize(led), texts, similarity, exhaustive=False))
@@ -145,7 +157,7 @@ def _matching(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of each bucket (`group`) that has several. `degree` sums a node's buckets' sizes."""
+    """The members of each bucket (`group`) of several. `degree` sums a node's buckets' sizes."""
     members = nodes.select("node", "doc_id", "load", F.explode("bands").alias("group"))
     shared = _matching(members, members.groupBy("group").count().where(F.col("count") > 1), "group")
     degree = F.sum("count").over(Window.partitionBy("node"))
@@ -163,7 +175,9 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The `text` of each `node`, taken from one of its documents."""
     wanted = nodes.select("doc_id", F.col("node").alias("text_hash"), "node")
     found = attach(docs.select("doc_id", "text"), wanted, "found").where(F.col("found").isNotNull())
-    return materialize(found.select("found.node", "text").fillna({"text": ""}).dropDuplicates(["node"]))
+    return materialize(
+        found.select("found.node", "text").fillna({"text": ""}).dropDuplicates(["node"])
+    )
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -171,13 +185,19 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 
     Of buckets with the very same members, one stands for all.
     """
-    classes = members.groupBy("group", "root").agg(F.sum("load").alias("load"), F.bit_xor("node").alias("roll"))
+    classes = members.groupBy("group", "root").agg(
+        F.sum("load").alias("load"), F.bit_xor("node").alias("roll")
+    )
     buckets = classes.groupBy("group").agg(
         F.max(F.struct("load", "root"))["root"].alias("core"),
         F.bit_xor("roll").alias("roll"),
         F.count("*").alias("classes"),
     )
-    mixed = buckets.where(F.col("classes") > 1).groupBy("roll", "core").agg(F.min("group").alias("group"))
+    mixed = (
+        buckets.where(F.col("classes") > 1)
+        .groupBy("roll", "core")
+        .agg(F.min("group").alias("group"))
+    )
     chosen = _matching(members, mixed.drop("roll"), "group")
     return materialize(chosen.withColumn("in_core", F.col("root") == F.col("core")).drop("core"))
 
@@ -201,7 +221,9 @@ def _may_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
                     "shingle": shingles[firsts].view(np.int64),
                     "low": np.minimum.reduceat(roots, firsts),
                     "high": np.maximum.reduceat(roots, firsts),
-                    "holders": Ragged(holders.take(owners), np.append(firsts, len(order))).to_lists(),
+                    "holders": Ragged(
+                        holders.take(owners), np.append(firsts, len(order))
+                    ).to_lists(),
                 }
             )
 
@@ -209,12 +231,18 @@ def _may_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     # A shingle has one row for each batch that it is in, not one for each text.
     everywhere = Window.partitionBy("shingle")
     is_shared = F.min("low").over(everywhere) != F.max("high").over(everywhere)
-    shared = nodes.mapInArrow(postings, columns).withColumn("is_shared", is_shared).where("is_shared")
+    shared = (
+        nodes.mapInArrow(postings, columns).withColumn("is_shared", is_shared).where("is_shared")
+    )
     counts = shared.select(F.inline("holders")).groupBy("node", "size").count()
-    return counts.where(F.col("count") >= (similarity.threshold - ROUNDING) * F.col("size")).select("node")
+    return counts.where(
+        F.col("count") >= (similarity.threshold - ROUNDING) * F.col("size")
+    ).select("node")
 
 
-def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
+def _links(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, exhaustive: bool
+) -> DataFrame:
     """Links between the classes of each group: of its core with the rest and, if `exhaustive`, all.
 
     Core and rest are each cut into chunks, and a tile is a pair of chunks.
@@ -240,7 +268,11 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, exhaust
         for some_tiles in arrays.whole_groups(batches, "tile", arrays.SLICE_BYTES):
             yield _links_in_tiles(some_tiles, similarity)
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(check, "node long, root long")
+    return (
+        tiles.repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(check, "node long, root long")
+    )
 
 
 def _links_in_tiles(tiles: pa.Table, similarity: Similarity) -> pa.RecordBatch:
@@ -250,9 +282,13 @@ def _links_in_tiles(tiles: pa.Table, similarity: Similarity) -> pa.RecordBatch:
     least = roots.copy()
     for first, count in zip(*arrays.runs(arrays.changes(tiles["tile"].to_numpy()))):
         rows = slice(first, first + count)
-        common = _overlaps(sets.values[sets.offsets[rows.start] : sets.offsets[rows.stop]], sizes[rows])
+        common = _overlaps(
+            sets.values[sets.offsets[rows.start] : sets.offsets[rows.stop]], sizes[rows]
+        )
         union = sizes[rows, None] + sizes[rows] - common
-        least[rows] = _least_reachable(common >= (similarity.threshold - ROUNDING) * union, roots[rows])
+        least[rows] = _least_reachable(
+            common >= (similarity.threshold - ROUNDING) * union, roots[rows]
+        )
     return pa.record_batch({"node": roots[roots != least], "root": least[roots != least]})
 
 

@@ -39,7 +39,7 @@ class PositionalIndex:
         return self.postings.groupBy(*ROW_KEY).agg((F.max("position") + 1).alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0, block_bytes: int = 32 << 20) -> DataFrame:
-        """Every place where a phrase's terms stand in order, with at most `slop` other words among them.
+        """Every place where a phrase's terms stand in order, among at most `slop` other words.
 
         `phrases` has `terms`, a non-empty array, and a `label` of any type that can be grouped by.
         A match has the row key, the `label`, the `start` and exclusive `end` of its words, and
@@ -60,7 +60,9 @@ class PositionalIndex:
         seconds = F.broadcast(probed.select(F.col("second").alias("term")).distinct())
 
         expected, slack = F.col("position") + F.col("gap"), F.sign("gap").cast("int") * slop
-        lowest, highest = F.least(expected, expected + slack), F.greatest(expected, expected + slack)
+        lowest, highest = (
+            F.least(expected, expected + slack), F.greatest(expected, expected + slack)
+        )
         stretches = F.sequence(F.floor(lowest / STRETCH), F.floor(highest / STRETCH))
         rarest = self.postings.join(probes, "term").withColumn("stretch", F.explode(stretches))
         partners = self.postings.join(seconds, "term", "left_semi").select(
@@ -87,7 +89,7 @@ class PositionalIndex:
         )
 
     def _with_probes(self, phrases: DataFrame) -> DataFrame:
-        """Add the rarest `term`, its `offset`, the `second` rarest and the `gap` from one to the other.
+        """Add the rarest `term`, its `offset`, the `second` rarest and the `gap` between them.
 
         A phrase with a term that the corpus lacks is left out. A single term is its own second.
         """
@@ -95,7 +97,11 @@ class PositionalIndex:
         wanted = F.broadcast(parts.select("term").distinct())
         counts = self.postings.join(wanted, "term", "left_semi").groupBy("term").count()
         by_rarity = F.sort_array(F.collect_set(F.struct("count", "offset", "term")))
-        ranked = parts.join(F.broadcast(counts), "term").groupBy("terms", "label").agg(by_rarity.alias("ranked"))
+        ranked = (
+            parts.join(F.broadcast(counts), "term")
+            .groupBy("terms", "label")
+            .agg(by_rarity.alias("ranked"))
+        )
         first = F.col("ranked")[0]
         second = F.coalesce(F.get("ranked", 1), first)
         return ranked.where(F.size("ranked") == F.size("terms")).select(
@@ -111,11 +117,15 @@ class PositionalIndex:
         """Read the candidates in their documents, each of which is split into terms once."""
 
         def matches(words: Column, phrase: Column) -> Column:
-            places = F.transform(phrase["starts"], lambda start: _match(words, phrase["terms"], start, slop))
+            places = F.transform(
+                phrase["starts"], lambda start: _match(words, phrase["terms"], start, slop)
+            )
             return F.struct(phrase["label"].alias("label"), F.array_compact(places).alias("places"))
 
         listed = F.collect_list(F.struct("terms", "label", "starts")).alias("phrases")
-        suspects = attach(self.docs.select("doc_id", "text"), candidates.groupBy(*ROW_KEY).agg(listed), "found")
+        suspects = attach(
+            self.docs.select("doc_id", "text"), candidates.groupBy(*ROW_KEY).agg(listed), "found"
+        )
         read = let(
             terms(F.col("text")),
             lambda words: F.transform("found.phrases", lambda phrase: matches(words, phrase)),
@@ -129,10 +139,12 @@ class PositionalIndex:
 
 
 def build_index(docs: DataFrame) -> PositionalIndex:
-    """Index every term of every row. A null text has none, and a repeated row repeats its matches."""
+    """Index every term of every row. A null text has none; a repeated row repeats its matches."""
     written = F.regexp_extract_all("text", F.lit(TERM), 0)
     postings = keyed_texts(docs).select(*ROW_KEY, F.posexplode(written).alias("position", "term"))
-    return PositionalIndex(docs, materialize(postings.withColumn("term", lower_ascii(F.col("term")))))
+    return PositionalIndex(
+        docs, materialize(postings.withColumn("term", lower_ascii(F.col("term"))))
+    )
 
 
 def _match(words: Column, phrase: Column, start: Column, slop: int) -> Column:
@@ -144,11 +156,18 @@ def _match(words: Column, phrase: Column, start: Column, slop: int) -> Column:
 
     def advance(state: Column, word: Column) -> Column:
         is_next = word.eqNullSafe(F.get(phrase, state["found"])).cast("int")
-        return F.when(state["found"] < length, progress(state["found"] + is_next, state["read"] + 1)).otherwise(state)
+        return F.when(
+            state["found"] < length, progress(state["found"] + is_next, state["read"] + 1)
+        ).otherwise(state)
 
     def finish(state: Column) -> Column:
         end, exact = start + state["read"], state["read"] == length
-        return F.when(state["found"] == length, F.struct(start.alias("start"), end.alias("end"), exact.alias("exact")))
+        return F.when(
+            state["found"] == length,
+            F.struct(start.alias("start"), end.alias("end"), exact.alias("exact")),
+        )
 
-    scanned = F.aggregate(F.slice(words, start + 1, length + slop), progress(F.lit(0), F.lit(0)), advance, finish)
+    scanned = F.aggregate(
+        F.slice(words, start + 1, length + slop), progress(F.lit(0), F.lit(0)), advance, finish
+    )
     return F.when(F.get(words, start) == phrase[0], scanned)

@@ -23,7 +23,9 @@ CUE_BONUS = 0.35
 DOUBT_PENALTY = 0.2
 # Words that tend to stand by a number which identifies a thing and not a person.
 DOUBTS = "invoice|isbn|order|part|release|serial|sku|version"
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string,score:double,byte_start:int,byte_end:int>>"
+SPANS = (
+    "array<struct<start:int,rank:int,end:int,kind:string,score:double,byte_start:int,byte_end:int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,9 @@ def _digits(match: Column) -> Column:
 
 
 def _is_ip(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+    return F.forall(
+        F.split(match, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True)
+    )
 
 
 def _is_card(match: Column) -> Column:
@@ -259,12 +263,14 @@ def _without_spans(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, gap_and_label), ""), tail)
 
     return let(
-        text.cast("binary"), lambda data: let(_reach_before(spans), lambda reach: rebuilt(data, reach))
+        text.cast("binary"), lambda data: let(
+            _reach_before(spans), lambda reach: rebuilt(data, reach)
+        )
     )
 
 
 def _reach_before(spans: Column) -> Column:
-    """Element i is the furthest byte that the spans before span i reach; the last is that of all."""
+    """Element i is the furthest byte that the spans before span i reach; the last is for all."""
     return _running(F.array_prepend(spans["byte_end"], 0), F.greatest)
 
 
@@ -275,7 +281,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         stride = F.pow(2, power).cast("int")
         return F.transform(
             so_far,
-            lambda value, i: F.when(i < stride, value).otherwise(combine(so_far[i - stride], value)),
+            lambda value, i: F.when(i < stride, value).otherwise(
+                combine(so_far[i - stride], value)
+            ),
         )
 
     def swept(start: Column) -> Column:

@@ -40,8 +40,10 @@ FIELDS = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
 PLACE = "doc_id long, text_hash long, start int, end int"
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
-    """Remove each byte inside `window` bytes that also start anywhere else, first occurrence included.
+def remove_repeated_bytes(
+    docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 20
+) -> DataFrame:
+    """Remove each byte inside `window` bytes that also start elsewhere, be that earlier or later.
 
     Adds `n_bytes`, `n_removed`, `n_spans` (the removed runs) and `kept_bytes`, which is binary
     because a cut may fall inside a character. Strings are judged on the input. They may overlap
@@ -57,7 +59,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, shard_bytes: int =
         return pa.concat_arrays([_keep_unique(texts[rows], unique[rows], window) for rows in parts])
 
     name = spare_name(docs, "found")
-    unique = materialize_outcome(docs.sparkSession, lambda: _unique_windows(docs, window, shard_bytes))
+    unique = materialize_outcome(
+        docs.sparkSession, lambda: _unique_windows(docs, window, shard_bytes)
+    )
     result = cut(text_or_empty(), F.col(name)["unique"])
     return with_fields(attach(docs, unique, name), result, FIELDS).drop(name)
 
@@ -77,7 +81,9 @@ def _unique_windows(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame
     known = known.select(*row_key(), "text", F.col("found.unique").alias("unique"))
     settled = F.aggregate("unique", F.lit(0), lambda total, run: total + run["end"] - run["start"])
     unsettled = known.where(F.coalesce(settled, F.lit(0)) <= F.octet_length("text") - window)
-    pieces = unsettled.mapInArrow(cutter.pieces, f"minimiser long, {PLACE}, count long, text binary")
+    pieces = unsettled.mapInArrow(
+        cutter.pieces, f"minimiser long, {PLACE}, count long, text binary"
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in arrays.whole_groups(batches, "minimiser", shard_bytes):
@@ -136,7 +142,9 @@ class _Cutter:
             wanted = ~np.isin(runs.starts, arrays.intervals(batch["unique"], texts.offsets)[0])
             runs = _Runs(*(column[wanted] for column in runs))
             data = arrays.take_spans(texts.values, runs.starts, runs.ends + self.window - 1)
-            yield _located(batch, texts, runs, count=np.ones_like(runs.starts), text=data.cast(pa.binary()))
+            yield _located(
+                batch, texts, runs, count=np.ones_like(runs.starts), text=data.cast(pa.binary())
+            )
 
     def _runs(self, texts: Ragged, order: SeedOrder) -> _Runs:
         seeds_per_window = self.window - self.seed_bytes + 1
@@ -161,14 +169,20 @@ def _located(batch: pa.RecordBatch, texts: Ragged, runs: _Runs, **more) -> pa.Re
     """The runs as rows with their document's key and their place in it."""
     owners = np.searchsorted(texts.offsets, runs.starts, "right") - 1
     keys = {key: batch[key].take(owners) for key in ROW_KEY}
-    start, end = ((edge - texts.offsets[owners]).astype(np.int32) for edge in (runs.starts, runs.ends))
-    return pa.record_batch({"minimiser": runs.minimisers, **keys, "start": start, "end": end, **more})
+    start, end = (
+        (edge - texts.offsets[owners]).astype(np.int32) for edge in (runs.starts, runs.ends)
+    )
+    return pa.record_batch(
+        {"minimiser": runs.minimisers, **keys, "start": start, "end": end, **more}
+    )
 
 
 def _window_starts(texts: Ragged, window: int) -> np.ndarray:
     """At which bytes a window starts that ends within the same text."""
     starts = texts.offsets[:-1]
-    return arrays.covered(len(texts.values), starts, np.maximum(starts, texts.offsets[1:] - window + 1))
+    return arrays.covered(
+        len(texts.values), starts, np.maximum(starts, texts.offsets[1:] - window + 1)
+    )
 
 
 def _unique_in_shard(shard: pa.Table, window: int) -> pa.Table:

@@ -106,7 +106,7 @@ class _Cutter:
     frequent: np.ndarray
 
     def cut(self, batch: pa.RecordBatch) -> pa.Table:
-        """The super-k-mers. One that is known to repeat has no words, only their count, `settled`."""
+        """The super-k-mers. One known to repeat has no words, only their count, `settled`."""
         order = SeedOrder(self.frequent)
 
         def minimisers_of(word_hashes: np.ndarray) -> np.ndarray:
@@ -143,7 +143,7 @@ def _deal(texts: DataFrame, cutter: _Cutter, fan_out: int) -> DataFrame:
             yield from _pack(cutter.cut(batch), widths[0]).to_batches()
 
     def next_hop(parcels: DataFrame, width: int) -> DataFrame:
-        """A route that serves `width` buckets is split in as many parts, each of a bucket's size."""
+        """A route that serves `width` buckets is split in as many parts of a bucket's size."""
         parts = parcels.withColumn("part", F.pmod(F.xxhash64("parcel"), F.lit(width)))
         return parts.groupBy("route", "part").applyInArrow(
             lambda part: _pack(_unpack(part), width // fan_out), PARCELS
@@ -190,7 +190,9 @@ def _repeats_in_bucket(pieces: pa.Table, window: int) -> pa.Table:
     starts = pieces["start"].to_numpy()[rows]
     starts[: len(firsts)] += places[firsts]
     ends = starts + np.concatenate((counts + window - 1, settled_words[settled])).astype(np.int32)
-    return pa.table({key: pieces[key].take(rows) for key in ROW_KEY} | {"start": starts, "end": ends})
+    return pa.table(
+        {key: pieces[key].take(rows) for key in ROW_KEY} | {"start": starts, "end": ends}
+    )
 
 
 def _word_hashes(texts: Ragged) -> tuple[arrays.Words, np.ndarray]:
@@ -199,7 +201,7 @@ def _word_hashes(texts: Ragged) -> tuple[arrays.Words, np.ndarray]:
 
 
 def _windows(texts: Ragged, window: int, minimisers_of=None) -> _Windows:
-    """All windows of the texts, in order. They get minimisers only if a function for it is given."""
+    """All windows of the texts, in order, with minimisers if a function for them is given."""
     parts = []
     for rows in arrays.slices(texts.lengths, arrays.SLICE_BYTES):
         offsets = texts.offsets[rows.start : rows.stop + 1]
@@ -247,7 +249,9 @@ def _seen_earlier(texts: Ragged, windows: _Windows, doc_ids: np.ndarray) -> np.n
 def _without_words(texts: pa.Array, repeats: pa.Array) -> pa.StructArray:
     data = arrays.utf8(texts)
     words = arrays.find_words(data)
-    kept = np.flatnonzero(~arrays.covered(len(words.starts), *arrays.intervals(repeats, words.offsets)))
+    kept = np.flatnonzero(
+        ~arrays.covered(len(words.starts), *arrays.intervals(repeats, words.offsets))
+    )
     edges = np.append(np.column_stack((words.starts, words.ends)).ravel(), len(data.values))
     kept_words = Ragged(data.values, edges).to_binary().take(2 * kept).cast(pa.binary())
     kept_offsets = np.searchsorted(kept, words.offsets)

@@ -56,7 +56,9 @@ def score_texts(
     total, cores = corpus_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
     count = max(1, math.ceil(total / block_bytes), min(cores, math.ceil(total / SLICE_BYTES)))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    texts = docs.select(block.alias("block"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(
+        block.alias("block"), F.col("doc_id").cast("long"), text_or_empty().alias("text")
+    )
     blocks = texts.groupBy("block")
     events_by_name = {name: model.events for name, model in models.items()}
 
@@ -72,14 +74,18 @@ def score_texts(
 
     def score(rows: pa.Table, answered: pa.Table) -> pa.Table:
         scores = {
-            name: _sum_up(rows["text"], events, answered.filter(pc.equal(answered["model"], number)))
+            name: _sum_up(
+                rows["text"], events, answered.filter(pc.equal(answered["model"], number))
+            )
             for number, (name, events) in enumerate(events_by_name.items())
         }
         return pa.table({"doc_id": rows["doc_id"], **scores})
 
     answered = union_all(answers(number, model) for number, model in enumerate(models.values()))
     columns = [f"`{name}` struct<n_events: long, n_known: long, log10: double>" for name in models]
-    return blocks.cogroup(answered.groupBy("block")).applyInArrow(score, ", ".join(["doc_id long", *columns]))
+    return blocks.cogroup(answered.groupBy("block")).applyInArrow(
+        score, ", ".join(["doc_id long", *columns])
+    )
 
 
 def _sliced_events(texts: pa.Array | pa.ChunkedArray, events: Events) -> Iterator[Ragged]:
@@ -87,14 +93,18 @@ def _sliced_events(texts: pa.Array | pa.ChunkedArray, events: Events) -> Iterato
 
 
 def _tally(texts: pa.Array | pa.ChunkedArray, events: Events) -> pa.Table:
-    parts = pa.concat_arrays([pc.value_counts(keys.values) for keys in _sliced_events(texts, events)])
+    parts = pa.concat_arrays(
+        [pc.value_counts(keys.values) for keys in _sliced_events(texts, events)]
+    )
     distinct = parts.field("values").dictionary_encode()
     counts = np.bincount(distinct.indices.to_numpy(), parts.field("counts").to_numpy())
     return pa.table({"key": distinct.dictionary, "count": counts.astype(np.int64)})
 
 
 def _sum_up(texts: pa.ChunkedArray, events: Events, answers: pa.Table) -> pa.StructArray:
-    asked, log10, known = contiguous(answers["key"]), answers["log10"].to_numpy(), answers["known"].to_numpy()
+    asked, log10, known = (
+        contiguous(answers["key"]), answers["log10"].to_numpy(), answers["known"].to_numpy()
+    )
     parts = []
     for keys in _sliced_events(texts, events):
         rows = pc.index_in(keys.values, asked).to_numpy()

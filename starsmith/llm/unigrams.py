@@ -37,7 +37,7 @@ class UnigramModel:
     events = staticmethod(tokens)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """To rows with a token's `key`, add its probability as `log10` and whether it is `known`."""
+        """To rows with a token's `key`, add its `log10` probability and whether it is `known`."""
         count = F.coalesce("count", F.lit(0))
         probability = (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
         counted = requests.join(self.counts, "key", "left")

@@ -13,7 +13,7 @@ WORD_START = b" "
 
 
 def read_pieces(path: str) -> frozenset[bytes]:
-    """The pieces of a `vocab.txt`, a tokenizer `.json`, a `.tiktoken` or a SentencePiece `.model`."""
+    """The pieces of a `vocab.txt`, tokenizer `.json`, `.tiktoken` or SentencePiece `.model`."""
     file = Path(path)
     if file.suffix == ".tiktoken":
         return frozenset(map(base64.b64decode, file.read_bytes().split()[::2]))

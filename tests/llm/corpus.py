@@ -9,7 +9,9 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own working columns.
-CLASHING = ("text_hash", "row_key", "found", "fields", "planned", "document", "_key", "start", "a.b")
+CLASHING = (
+    "text_hash", "row_key", "found", "fields", "planned", "document", "_key", "start", "a.b"
+)
 
 
 def words_of(text):

@@ -64,7 +64,9 @@ def test_odd_rows_and_items(spark, join_mode):
     docs = with_clashing_columns(texts_frame(spark, odd_rows()), "n_hit", "term", "position")
     benchmark = with_clashing_columns(frame(spark, BENCHMARK, ITEMS), "words", "terms")
     expected = list(brute_force(odd_rows(), ITEMS))
-    measured, kept = measure_contamination(docs, benchmark).collect(), decontaminate(docs, benchmark)
+    measured, kept = (
+        measure_contamination(docs, benchmark).collect(), decontaminate(docs, benchmark)
+    )
     assert outcome(measured) == Counter(expected)
     assert_clashing_columns_survive(measured)
     assert kept.columns == docs.columns
@@ -87,12 +89,16 @@ def test_exact_and_proximity_matches_in_several_blocks(spark, slop):
         for phrase, label in phrases:
             pattern = re.compile(r"(?:\w+ )*?".join(f"{term} " for term in phrase))
             for start in range(len(words)):
-                if match := pattern.match(" ".join(words[start : start + len(phrase) + slop]) + " "):
+                if match := pattern.match(
+                    " ".join(words[start : start + len(phrase) + slop]) + " "
+                ):
                     length = match[0].count(" ")
                     expected[doc_id, label, start, start + length, length == len(phrase)] += 1
 
     index = build_index(texts_frame(spark, rows))
-    found = index.search(frame(spark, "terms array<string>, label int", phrases), slop, block_bytes=1500)
+    found = index.search(
+        frame(spark, "terms array<string>, label int", phrases), slop, block_bytes=1500
+    )
     assert bag(found.drop("text_hash")) == expected
 
 
@@ -110,4 +116,6 @@ def test_the_job_digests_the_sample(spark, medium_data):
         for doc_id, n_words, n_hit, ids, is_hit in brute_force(sample_rows(medium_data), items)
     }
     assert any(row[-1] for row in expected)
-    assert {row[:6] for row in jobs.benchmark_contamination(spark, medium_data).collect()} == expected
+    assert {
+        row[:6] for row in jobs.benchmark_contamination(spark, medium_data).collect()
+    } == expected

@@ -27,9 +27,13 @@ def versions(spark, pairs):
 
 
 def test_peeling_recovers_the_changed_digests_growing_the_tables_as_needed(spark):
-    pairs = [(lines(0, 5000), lines(shift, 5000 + 2 * shift)) for shift in (0, 1, 2, 7, 30, 400, 6000)]
+    pairs = [
+        (lines(0, 5000), lines(shift, 5000 + 2 * shift)) for shift in (0, 1, 2, 7, 30, 400, 6000)
+    ]
     digests = [paragraph_digests("old").alias("before"), paragraph_digests("new").alias("after")]
-    for before, after, found in versions(spark, pairs).select(*digests, compare_texts("old", "new")).collect():
+    for before, after, found in versions(spark, pairs).select(
+        *digests, compare_texts("old", "new")
+    ).collect():
         assert found.removed == sorted(set(before) - set(after))
         assert found.added == sorted(set(after) - set(before))
         changed = len(found.removed) + len(found.added)
@@ -37,22 +41,35 @@ def test_peeling_recovers_the_changed_digests_growing_the_tables_as_needed(spark
 
 
 def test_likeness_is_the_share_of_common_paragraphs(spark):
-    texts = [text for _, text in odd_rows()] + ["a\na\na\nb", "b\n\n a\na", "a\n" * 3000, "a\nb\na\na\n"]
+    texts = (
+        [text for _, text in odd_rows()]
+        + ["a\na\na\nb", "b\n\n a\na", "a\n" * 3000, "a\nb\na\na\n"]
+    )
     compared = versions(spark, [(old, new) for old in texts[:6] + texts[-6:] for new in texts])
     prints = [fingerprint("old").alias("before"), fingerprint("new").alias("after")]
     for row in compared.select("*", *prints, compare_texts("old", "new").alias("found")).collect():
         old, new = paragraphs(row.old), paragraphs(row.new)
-        assert row.found.likeness == pytest.approx((old & new).total() / (old | new).total() if old | new else 1)
-        assert (len(row.found.removed), len(row.found.added)) == ((old - new).total(), (new - old).total())
+        assert row.found.likeness == pytest.approx(
+            (old & new).total() / (old | new).total() if old | new else 1
+        )
+        assert (len(row.found.removed), len(row.found.added)) == (
+            (old - new).total(), (new - old).total()
+        )
         assert (row.before == row.after) == (old == new) and len(row.before) == 768
 
 
 def test_stored_fingerprints_settle_small_changes_and_decline_large_ones(spark):
     pairs = [(lines(0, 999), lines(1, 1000)), (lines(0, 999), lines(500, 1500)), (None, "")]
-    stored = versions(spark, pairs).select("old", "new", fingerprint("old").alias("a"), fingerprint("new").alias("b"))
+    stored = versions(spark, pairs).select(
+        "old", "new", fingerprint("old").alias("a"), fingerprint("new").alias("b")
+    )
     found = stored.select("old", "new", compare_fingerprints("a", "b")["likeness"]).collect()
-    assert {(old, new): likeness for old, new, likeness in found} == dict(zip(pairs, [0.998, None, 1]))
+    assert {(old, new): likeness for old, new, likeness in found} == dict(
+        zip(pairs, [0.998, None, 1])
+    )
 
 
 def test_no_rows_give_no_rows(spark):
-    assert versions(spark, []).select(fingerprint("old"), compare_texts("old", "new")).collect() == []
+    assert versions(spark, []).select(
+        fingerprint("old"), compare_texts("old", "new")
+    ).collect() == []

@@ -39,7 +39,10 @@ def grams(text):
 
 def kernel(texts, others):
     return np.array(
-        [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams, others)] for a in map(grams, texts)]
+        [
+            [len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams, others)]
+            for a in map(grams, texts)
+        ]
     )
 
 
@@ -47,7 +50,9 @@ def kernel(texts, others):
 def model(spark):
     rows = [(number, *lesson) for number, lesson in enumerate(LESSONS)]
     ignored = [(None, *LESSONS[0]), (7, None, "xx"), (8, "123", "xx"), (9, "no label", None)]
-    return train_language_classifier(with_clashing_columns(frame(spark, COLUMNS, rows + ignored), "draw"))
+    return train_language_classifier(
+        with_clashing_columns(frame(spark, COLUMNS, rows + ignored), "draw")
+    )
 
 
 def test_the_spectrum_holds_each_gram_once():
@@ -55,14 +60,18 @@ def test_the_spectrum_holds_each_gram_once():
     parts = list(spectrum(pa.array(texts)))
     for row, text in enumerate(texts):
         found = [int(gram) for values, at in parts for gram in values[at[row] : at[row + 1]]]
-        assert sorted(gram.to_bytes(4, "big").rstrip(b"\0") for gram in found) == sorted(grams(text))
+        assert sorted(
+            gram.to_bytes(4, "big").rstrip(b"\0") for gram in found
+        ) == sorted(grams(text))
 
 
 def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark, model):
     texts = ["the dog walks", "die Katze geht", "собака спит", "qqq", "Haus house " * 50_000]
     taught = [text for text, _ in LESSONS]
     labels = np.array([[lang == each for each in model.languages] for _, lang in LESSONS], float)
-    scores = kernel(texts, taught) @ np.linalg.solve(kernel(taught, taught) + 0.01 * np.eye(5), labels)
+    scores = kernel(texts, taught) @ np.linalg.solve(
+        kernel(taught, taught) + 0.01 * np.eye(5), labels
+    )
     assert model.languages == ["de", "en", "ru"]
     for row in identify_language(texts_frame(spark, enumerate(texts)), model).collect():
         assert row.lang_pred == model.languages[scores[row.doc_id].argmax()]
@@ -71,7 +80,9 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*odd_rows(), (20, "12 + 3 😀"), (21, "漢字")]
-    result = identify_language(with_clashing_columns(texts_frame(spark, rows), "score"), model).collect()
+    result = identify_language(
+        with_clashing_columns(texts_frame(spark, rows), "score"), model
+    ).collect()
     assert len(result) == len(rows)
     assert_clashing_columns_survive(result)
     for row in result:
@@ -90,7 +101,9 @@ def test_the_filter_drops_what_no_language_claims(spark, model):
 def test_with_nothing_to_learn_from_nothing_is_judged(spark, rows):
     docs = frame(spark, COLUMNS, rows)
     untaught = train_language_classifier(docs)
-    assert [row.lang_pred for row in identify_language(docs, untaught).collect()] == ["und"] * len(rows)
+    assert [
+        row.lang_pred for row in identify_language(docs, untaught).collect()
+    ] == ["und"] * len(rows)
     assert [tuple(row) for row in keep_identified(docs, untaught).collect()] == rows[:1]
 
 

@@ -24,7 +24,9 @@ def expected_targets(rows):
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(ordered)}
     budget, targets = 1.5 * sum(sizes.values()), {}
     while weights:
-        shares = {source: budget * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: budget * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         full = [source for source in weights if shares[source] > 2 * sizes[source]]
         if not full:
             return sizes, targets | shares
@@ -80,7 +82,9 @@ def test_taken_words_come_near_the_targets_on_every_run(spark):
 
 
 def test_a_budget_beyond_all_ceilings_fills_every_source(spark):
-    sources = frame(spark, "source string, source_size long, weight double", [("a", 3, 1), ("b", 9, 4)])
+    sources = frame(
+        spark, "source string, source_size long, weight double", [("a", 3, 1), ("b", 9, 4)]
+    )
     assert [row.rate for row in mixing.plan_mix(sources, budget=5, max_rate=2).collect()] == [2, 2]
 
 

@@ -32,8 +32,12 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest(spark, small_d
         None: fresh[4],
         1010: " ".join(reversed(words)),
     }
-    rows = [(doc_id, text, None, None, None) for doc_id, text in [*planted.items(), (1009, fresh[3])]]
-    docs = with_clashing_columns(read_documents(spark, small_data).union(frame(spark, DOCUMENTS, rows)))
+    rows = [
+        (doc_id, text, None, None, None) for doc_id, text in [*planted.items(), (1009, fresh[3])]
+    ]
+    docs = with_clashing_columns(
+        read_documents(spark, small_data).union(frame(spark, DOCUMENTS, rows))
+    )
 
     columns, before, gone = docs.columns, Counter(row[0] for row in rows), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -62,4 +66,6 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "item_id long, text string", []).write.parquet(str(tmp_path / "benchmark.parquet"))
     mixed = corpus_pipeline.run(spark, str(tmp_path))
-    assert (mixed.columns, mixed.count()) == (["doc_id", "text", "lang", "source", "n_chars", "copy"], 0)
+    assert (mixed.columns, mixed.count()) == (
+        ["doc_id", "text", "lang", "source", "n_chars", "copy"], 0
+    )

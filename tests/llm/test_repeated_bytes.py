@@ -23,7 +23,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"abaab" * 3]), max_size=60)
+REPETITIVE = st.lists(
+    st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"abaab" * 3]), max_size=60
+)
 
 
 def brute_force(rows, window=400):
@@ -79,16 +81,23 @@ def test_the_edges_of_a_match(spark):
         (7, text[900:1400]),
         (8, "z" * 400),
         (9, "y" * 401),
-        *[(period, (prose(period, 99)[:period] * 400)[: 400 + period]) for period in (10, 336, 337, 338)],
+        *[
+            (period, (prose(period, 99)[:period] * 400)[: 400 + period])
+            for period in (10, 336, 337, 338)
+        ],
     ]
     assert outcome(remove_repeated_bytes(texts_frame(spark, rows)).collect()) == brute_force(rows)
 
 
-@pytest.mark.parametrize(("window", "letters"), [(1, "abé"), (7, "abcé"), (14, "ab"), (30, "aaaaaaab")])
+@pytest.mark.parametrize(
+    ("window", "letters"), [(1, "abé"), (7, "abcé"), (14, "ab"), (30, "aaaaaaab")]
+)
 def test_chance_repeats_in_many_small_shards(spark, monkeypatch, window, letters):
     monkeypatch.setattr(minimisers, "SAMPLE_SHARE", 0.2)
     draw = random.Random(window)
-    rows = [(number, "".join(draw.choices(letters, k=number))) for number in range(100)] + [(0, "?")]
+    rows = (
+        [(number, "".join(draw.choices(letters, k=number))) for number in range(100)] + [(0, "?")]
+    )
     result = remove_repeated_bytes(texts_frame(spark, rows), window, shard_bytes=300)
     assert outcome(result.collect()) == brute_force(rows, window)
 

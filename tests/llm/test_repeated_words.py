@@ -48,7 +48,9 @@ def test_odd_rows(spark, join_mode):
     assert_clashing_columns_survive(result)
 
 
-@pytest.mark.parametrize(("window", "vocabulary", "fan_out"), [(1, 3000, 512), (6, 4, 3), (13, 2, 4)])
+@pytest.mark.parametrize(
+    ("window", "vocabulary", "fan_out"), [(1, 3000, 512), (6, 4, 3), (13, 2, 4)]
+)
 def test_chance_repeats_over_several_hops(spark, monkeypatch, window, vocabulary, fan_out):
     monkeypatch.setattr(minimisers, "SAMPLE_SHARE", 0.3)
     rows = [(number % 70, prose(number, number % 60, vocabulary)) for number in range(100)]

@@ -64,7 +64,9 @@ def test_a_bit_costs_what_it_adds_to_the_weighted_code_of_the_training_texts(spa
 
     texts = [*taught, "", " The\nrat ", "z😀"]
     model = train_context_tree(texts_frame(spark, enumerate(taught)), depth)
-    scored = score_texts(texts_frame(spark, enumerate(texts)), {"tree": model}, block_bytes=30).collect()
+    scored = score_texts(
+        texts_frame(spark, enumerate(texts)), {"tree": model}, block_bytes=30
+    ).collect()
     assert len(scored) == len(texts)
     for row in scored:
         expected = sum(

@@ -53,9 +53,13 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(tokens, words):
 
 
 def test_odd_rows(spark):
-    pieces = word_pieces(["w", "w1", "w123", "ab", "x", "##xx", "##x", "##99", *[f"##{n}" for n in range(9)]])
+    pieces = word_pieces(
+        ["w", "w1", "w123", "ab", "x", "##xx", "##x", "##99", *[f"##{n}" for n in range(9)]]
+    )
     rows = odd_rows()
-    counted = count_tokens(with_clashing_columns(texts_frame(spark, rows), "n_words"), pieces).collect()
+    counted = count_tokens(
+        with_clashing_columns(texts_frame(spark, rows), "n_words"), pieces
+    ).collect()
     assert_clashing_columns_survive(counted)
     actual = Counter((row.doc_id, row.n_words, row.n_tokens, row.n_unknown) for row in counted)
     assert actual == Counter((doc_id, *expected_counts(text, pieces)) for doc_id, text in rows)
