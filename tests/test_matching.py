@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from itertools import combinations, pairwise
 
 import pytest
@@ -9,10 +10,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starsmith.identity.matching import duplicate_candidates, namesake_pairs
 from starsmith.operators import similarity
 from starsmith.operators.baskets import Baskets
 from starsmith.operators.components import connected_components
-from tests.support import NO_BROADCAST, bag, frame, session_settings
+from tests.support import NO_BROADCAST, bag, frame, largest_task_share, session_settings
 
 
 def roots_by_merging_sets(links):
@@ -87,7 +89,7 @@ def test_frequent_pairs_are_counted_exactly(spark, join_mode, min_baskets, tile)
 
     found = Baskets(frame(spark, "basket string, item int", contents + copies), tile)
     assert found.count() == len(baskets)
-    assert bag(found.item_counts()) == bag(Counter(item for _, item in contents).items())
+    assert bag(found.item_counts) == bag(Counter(item for _, item in contents).items())
     assert bag(found.frequent_pairs(min_baskets)) == bag(
         (*pair, count) for pair, count in pairs.items() if count >= min_baskets
     )
@@ -98,3 +100,18 @@ def test_giant_baskets_count_without_their_pairs_being_listed(spark):
     giants = spark.range(200_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
     ordinary = frame(spark, "basket bigint, item bigint", [(2, 5), (2, 7), (2, -1)])
     assert Baskets(ordinary.union(giants)).frequent_pairs(3).collect() == [(5, 7, 3)]
+
+
+def test_a_crowd_of_namesakes_is_paired_by_several_tasks(spark, join_mode):
+    born = date(1990, 1, 1)
+    names = dict(enumerate(["Lee"] * 90 + ["Lea"] * 25 + ["Leo", "Montgomery"]))
+    columns = "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string"
+    customers = frame(spark, columns, [(i, f"K{i}", "Ann", name) for i, name in names.items()])
+    births = frame(spark, "cid string, bdate date", [(f"K{i}", born) for i in names])
+    expected = [(a, b, born, int(names[a] != names[b])) for a, b in combinations(range(116), 2)]
+    assert bag(duplicate_candidates(customers, births, tile=10)) == bag(expected)
+
+    people = frame(
+        spark, "cst_id bigint, birth_date date, name string", [(i, born, "lee") for i in names]
+    )
+    assert largest_task_share(namesake_pairs(people, max_distance=2, tile=10)) < 0.5
