@@ -1,10 +1,10 @@
 """The command line: `python -m starsmith <command>`."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,16 @@ from starsmith.loads.steps import LoadError, LoadReport
 from starsmith.plans.silver import cleanse_customers
 from starsmith.profiling.findings import count_findings
 from starsmith.quality.suites import RULE_NAMES
-from starsmith.registry import JOBS
+from starsmith.registry import JOBS, run_job
 from starsmith.session import start_session
 from starsmith.sources import schemas
-from starsmith.sources.delivery import csv_paths, read_csv_files
+from starsmith.sources.delivery import csv_paths, delivered_files, read_csv_files
+from starsmith.streaming.batches import OtherRows
 from starsmith.streaming.ingest import file_log, start_bronze_stream
 from starsmith.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Exit statuses. 2 is taken by wrong usage.
 LOAD_STOPPED, CHECKS_FAILED = 1, 3
 
@@ -63,7 +66,8 @@ class Commands:
     def watch(self) -> None:
         """Append the CSV files that have arrived since the last time to the raw tables."""
         lines = read_csv_files(self.spark, self._delivery(), streaming=True)
-        start_bronze_stream(lines, self.warehouse, self.options.every).awaitTermination()
+        interval, other_rows = self.options.every, self.options.other_rows
+        start_bronze_stream(lines, self.warehouse, interval, other_rows).awaitTermination()
         self._show(file_log(self.warehouse))
 
     def silver(self) -> None:
@@ -76,14 +80,13 @@ class Commands:
         self.show_report(refresh_gold(self.warehouse, self.warehouse.read_silver()))
 
     def reports(self) -> None:
-        """Publish the customer, product and monthly reports from the stored star."""
+        """Publish the five standard reports from the stored star."""
         self.show_report(refresh_reports(self.warehouse, self.run_date))
 
     def export(self) -> None:
         """Export the stored star as one wide table, and print its folder."""
         export = export_wide(self.warehouse, self.warehouse.read_star())
-        for folder in export.snapshot().files.folders:
-            print(f"{export.root}/{folder}")
+        print(f"{export.root}/{export.state().folder}")
 
     def profile(self) -> None:
         """Count the known kinds of problem in the stored raw tables."""
@@ -110,23 +113,10 @@ class Commands:
         self.warehouse.attach()
         self._show(self.spark.sql(self.options.query))
 
-    def compact(self) -> None:
-        """Merge the small files that streams and other appends have left."""
-        for table in self.warehouse.published_tables():
-            table.compact()
-
-    def superseded(self) -> None:
-        """Print the folders that no table shows any more."""
-        for folder in self.warehouse.superseded_folders():
-            print(folder)
-
     def run(self) -> None:
-        """Run one named job on a folder of Parquet extracts."""
-        job = JOBS[self.options.job]
-        last_full_year = self.run_date.year - 1
-        offered = {"warehouse": self.warehouse, "run_date": self.run_date, "year": last_full_year}
-        taken = {name: offered[name] for name in inspect.signature(job).parameters.keys() & offered}
-        result = job(self.spark, self.options.data_dir, **taken)
+        """Run one named job on the stored layers, or on a folder of Parquet extracts."""
+        source = self.options.data_dir or self.warehouse
+        result = run_job(self.spark, self.options.job, source, self.run_date, self.warehouse)
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -141,6 +131,9 @@ class Commands:
         rows.show(self.options.rows, truncate=False)
 
     def _delivery(self) -> dict[str, str]:
+        files = delivered_files(self.spark, self.options.delivery)
+        for stray in (path for path, table in files.items() if table is None):
+            log.warning("%s is named after no source table", stray)
         return {**csv_paths(self.options.delivery), **dict(self.options.file)}
 
     def _parquet(self, table: str) -> DataFrame:
@@ -175,17 +168,23 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.init)
     refresh, bronze, watch = map(add, (Commands.refresh, Commands.bronze, Commands.watch))
     for command in (refresh, bronze, watch):
-        command.add_argument("delivery", help="a folder with <source table>*.csv files")
+        command.add_argument("delivery", help="the folder with the CSV files")
         _add_repeatable(command, "--file", "TABLE=PATH", "an extract elsewhere", type=_table_path)
     for command in (refresh, bronze):
         command.add_argument("--max-rejects", type=int, help="the bad lines allowed per table")
         command.add_argument("--delivery-id", help="lets a restart pass over loaded tables")
     _add_repeatable(refresh, "--require", "CHECK", "a check that must pass", choices=RULE_NAMES)
     watch.add_argument("--every", help='keep looking at this interval, such as "1 minute"')
+    watch.add_argument(
+        "--other-rows",
+        choices=get_args(OtherRows),
+        default="refuse",
+        help="after a full load: keep its rows if the folder has only newer files, else replace",
+    )
 
     for action in (Commands.silver, Commands.gold, Commands.reports, Commands.export):
         add(action)
-    for action in (Commands.profile, Commands.check, Commands.compact, Commands.superseded):
+    for action in (Commands.profile, Commands.check):
         add(action)
     add(Commands.sql).add_argument("query")
 
@@ -196,7 +195,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = add(Commands.run, needs_warehouse=False)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="a folder with <extract>.parquet files or folders")
+    run.add_argument(
+        "data_dir", nargs="?", help="a folder with <extract>.parquet; default: the warehouse"
+    )
     run.add_argument("--output", help="write the result to this new Parquet folder")
     purposes = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     run.epilog = "jobs:\n" + "\n".join(purposes)

@@ -5,6 +5,7 @@ rows readable, and one that is repeated changes nothing.
 """
 
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from starsmith.operators.ordering import number_rows
 from starsmith.operators.versions import latest_per_key
 from starsmith.plans.gold import build_fact_sales
 from starsmith.plans.silver import cleanse_sales
-from starsmith.sources.schemas import BIGINT, CUSTOMERS, FACT_SALES, SALES, schema
+from starsmith.sources.schemas import BIGINT, CUSTOMERS, DATE, FACT_SALES, SALES, TEXT, schema
 from starsmith.storage.scratch import materialize
 from starsmith.storage.table import Receipt, Table
-from starsmith.warehouse import GOLD, Warehouse
+from starsmith.warehouse import AUDIT, GOLD, Warehouse
 
 CUSTOMER_KEYS = schema(customer_id=BIGINT, customer_key=BIGINT)
+MONTHLY_CHANGES = schema(change=TEXT, order_month=DATE, line_count=BIGINT, sales_amount=BIGINT)
 
 
 def content_receipt(delivery: DataFrame) -> Receipt:
@@ -61,24 +63,30 @@ def extend_customer_keys(warehouse: Warehouse, customers: DataFrame) -> DataFram
 
 def apply_late_sales(
     warehouse: Warehouse, delivery: DataFrame, loaded_at: datetime, delivery_id: str | None = None
-) -> None:
+) -> Receipt:
     """Put whole raw orders into silver, in place of any stored lines with their numbers.
 
     The fact and the monthly totals are corrected too, if the warehouse has them. Silver goes last,
-    so that a stop at any point is made good by applying the delivery again.
+    so that a stop at any point is made good by applying the delivery again. The receipt that is
+    returned finds the delivery's `restated_months`.
     """
     table = warehouse.silver(SALES)
     receipt = Receipt(f"delivery:{delivery_id}") if delivery_id else content_receipt(delivery)
     if table.confirm(receipt):
-        return
+        return receipt
     late_sales = cleanse_sales(delivery)
-    replaced = replaced_lines(table.read(), late_sales)
+    if not table.exists():
+        table.replace(table.read())
+    replaced = materialize(
+        _resent(table, late_sales, "sls_ord_num").select("sls_order_dt", "sls_sales")
+    )
+    changes = _record_changes(warehouse, replaced, late_sales, receipt)
     if monthly_totals_table(warehouse).exists():
-        replaced = materialize(replaced)
-        restate_months(warehouse, replaced, late_sales, receipt)
+        add_to_totals(monthly_totals_table(warehouse), changes, ["order_month"], receipt)
     if warehouse.gold(FACT_SALES).exists():
         merge_facts(warehouse, late_sales, receipt)
     _replace_orders(table, "sls_ord_num", replaced, stamp(late_sales, loaded_at), receipt)
+    return receipt
 
 
 def merge_facts(warehouse: Warehouse, late_sales: DataFrame, receipt: Receipt) -> None:
@@ -88,34 +96,53 @@ def merge_facts(warehouse: Warehouse, late_sales: DataFrame, receipt: Receipt) -
         return
     star = warehouse.read_star()
     late_facts = materialize(build_fact_sales(late_sales, star.dim_customers, star.dim_products))
-    replaced = _only_resent(star.fact_sales, late_facts, "order_number").select("order_date")
+    replaced = _resent(table, late_facts, "order_number").select("order_date")
     _replace_orders(table, "order_number", replaced, late_facts, receipt)
 
 
-def replaced_lines(sales: DataFrame, late_sales: DataFrame) -> DataFrame:
-    """The date and amount of each cleansed line whose order the late delivery sends again."""
-    return _only_resent(sales, late_sales, "sls_ord_num").select("sls_order_dt", "sls_sales")
+def restated_months(warehouse: Warehouse, receipt: Receipt) -> DataFrame:
+    """The months whose totals an applied delivery changed, as they were just before and after it.
+
+    They are worked back from `gold.monthly_sales` and the changes that each delivery has recorded,
+    so the answer stays the same however many deliveries follow.
+    """
+    applied = list(warehouse.silver(SALES).state().receipts)
+    own, *later = [
+        _change_id(warehouse, source) for source in applied[applied.index(receipt.source) :]
+    ]
+    changes = _changes_table(warehouse).read().where(F.col("change").isin(own, *later))
+    rows = monthly_totals_table(warehouse).read().unionByName(changes, allowMissingColumns=True)
+
+    before = F.when(F.isnull("change"), 1).otherwise(-1)
+    after = F.when(F.col("change") == own, 0).otherwise(before)
+    measures = [
+        total(sign * F.col(column)).alias(f"{measure}_{moment}")
+        for measure, column in (("lines", "line_count"), ("amount", "sales_amount"))
+        for moment, sign in (("before", before), ("after", after))
+    ]
+    restated = rows.groupBy("order_month").agg(*measures)
+    return restated.where("lines_before != lines_after OR amount_before != amount_after")
+
 
+def _changes_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(AUDIT, "monthly_changes", MONTHLY_CHANGES)
 
-def restate_months(
+
+def _change_id(warehouse: Warehouse, source: str) -> str:
+    """Names a delivery together with all that silver held before it, which decides its effect."""
+    state = warehouse.silver(SALES).state()
+    earlier = takewhile(lambda applied: applied != source, state.receipts)
+    return Receipt("|".join([state.folder, *earlier, source])).marker
+
+
+def _record_changes(
     warehouse: Warehouse, replaced: DataFrame, late_sales: DataFrame, receipt: Receipt
 ) -> DataFrame:
-    """Take `replaced` lines out of `gold.monthly_sales` and add late ones; return what changed."""
-    table = monthly_totals_table(warehouse)
-    before = table.read()
+    """Keep, once, and return what the delivery adds to each month's totals or takes from them."""
     changes = monthly_totals(late_sales).union(monthly_totals(replaced, sign=-1))
-    add_to_totals(table, changes, ["order_month"], receipt)
-
-    month, lines, amount = "order_month", F.col("line_count"), F.col("sales_amount")
-    old = before.select(month, lines.alias("lines_before"), amount.alias("amount_before"))
-    new = table.read().select(month, lines.alias("lines_after"), amount.alias("amount_after"))
-    measures = ["lines_before", "lines_after", "amount_before", "amount_after"]
-    return (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy(month)
-        .agg(*[total(measure).alias(measure) for measure in measures])
-        .where("lines_before != lines_after OR amount_before != amount_after")
-    )
+    change = _change_id(warehouse, receipt.source)
+    _changes_table(warehouse).append(changes.withColumn("change", F.lit(change)), Receipt(change))
+    return changes
 
 
 def _replace_orders(
@@ -127,11 +154,15 @@ def _replace_orders(
     table.update(kept.drop("_resent").unionByName(late), touched, receipt)
 
 
-def _only_resent(lines: DataFrame, late: DataFrame, number: str) -> DataFrame:
-    """Order numbers rise over time, so the delivery's range rules out most lines beforehand."""
-    order = match_key(number)
-    lowest, highest = late.agg(F.min(order), F.max(order)).first()
-    return _mark_resent(lines.where(order.between(lowest, highest)), late, number).where("_resent")
+def _resent(table: Table, late: DataFrame, number: str) -> DataFrame:
+    """The stored lines of the late orders.
+
+    Order numbers rise over time and the files are sorted by them, so Parquet's statistics skip
+    nearly everything outside the delivery's range.
+    """
+    lowest, highest = late.agg(F.min(match_key(number)), F.max(match_key(number))).first()
+    in_range = table.read(where=F.col("sort_key").between(lowest, highest))
+    return _mark_resent(in_range, late, number).where("_resent")
 
 
 def _mark_resent(lines: DataFrame, late: DataFrame, number: str) -> DataFrame:

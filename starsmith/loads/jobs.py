@@ -232,14 +232,15 @@ def customer_keys_stable(
     warehouse = warehouse or Warehouse.temporary(spark)
     first = read_bronze(spark, data_dir).customers
     following = read_extract(spark, data_dir, NEXT_CUSTOMERS)
-    earlier_keys = incremental.extend_customer_keys(warehouse, first)
+    incremental.extend_customer_keys(warehouse, first)
     keys = incremental.extend_customer_keys(warehouse, following)
-    current = following.select("cst_id", F.lit(True)).toDF("customer_id", "is_current").distinct()
-    return (
-        keys.withColumn("is_new", F.col("customer_key") > earlier_keys.agg(F.count("*")).scalar())
-        .join(current, "customer_id", "left")
-        .fillna(False)
+    sightings = first.select("cst_id", F.lit(False)).union(following.select("cst_id", F.lit(True)))
+    marks = (
+        sightings.toDF("customer_id", "in_next")
+        .groupBy("customer_id")
+        .agg(F.bool_and("in_next").alias("is_new"), F.bool_or("in_next").alias("is_current"))
     )
+    return keys.join(marks, "customer_id", "left").fillna(False)
 
 
 def merge_late_sales(
@@ -272,17 +273,19 @@ def merge_late_facts(
 
 
 def restate_monthly_sales(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Store the monthly totals, correct them for the late orders and show the months restated."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    sales, late = read_silver(spark, data_dir).sales, read_extract(spark, data_dir, LATE_SALES)
-    totals = monthly_totals_table(warehouse)
+    sales = _stored_silver(warehouse, data_dir, schemas.SALES, run_date)
+    totals, late = monthly_totals_table(warehouse), read_extract(spark, data_dir, LATE_SALES)
     if not totals.exists():
-        totals.replace(monthly_totals(sales))
-    late_sales, receipt = cleanse_sales(late), incremental.content_receipt(late)
-    replaced = incremental.replaced_lines(sales, late_sales)
-    return incremental.restate_months(warehouse, replaced, late_sales, receipt)
+        totals.replace(monthly_totals(sales.read()))
+    receipt = incremental.apply_late_sales(warehouse, late, start_of(run_date))
+    return incremental.restated_months(warehouse, receipt)
 
 
 def _next_customers(spark: SparkSession, data_dir: str) -> DataFrame:

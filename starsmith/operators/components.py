@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.operators.joins import Lookup, enrich
-from starsmith.storage.scratch import materialize
+from starsmith.storage.scratch import iterate, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where("high != low").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.toDF("node", "root")
+    edges = edges.where("high != low").distinct()
+    stars = iterate(edges, lambda last: _small_star(materialize(_large_star(last))), _only_stars)
+    return stars.toDF("node", "root")
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:

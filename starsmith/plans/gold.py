@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.frames import concurrently
@@ -17,7 +17,7 @@ from starsmith.operators.joins import Lookup, enrich
 from starsmith.operators.ordering import number_rows
 from starsmith.operators.orphans import Link, flag_orphans
 from starsmith.plans.silver import DEFAULT_RUN_DATE, read_silver
-from starsmith.sources.extracts import Layer
+from starsmith.sources.extracts import Layer, Source, StoredLayers
 from starsmith.storage.scratch import materialize
 
 
@@ -149,9 +149,9 @@ class Star:
         )
         return flagged.where("no_customer OR no_product").select(self.fact_sales.columns)
 
-    def stored(self) -> "Star":
-        """The star in a form whose fact is cheap to read again and again."""
-        return self
+    def audit_facts(self) -> tuple[int, DataFrame]:
+        """The number of facts, and the `unlinked_facts` among them."""
+        return self.fact_sales.count(), self.unlinked_facts()
 
 
 class DerivedStar(Star):
@@ -179,12 +179,22 @@ class DerivedStar(Star):
 
     def unlinked_facts(self) -> DataFrame:
         """Here the keys come straight from the dimensions, so a missing link is a null key."""
-        return self.fact_sales.where(F.isnull("customer_key") | F.isnull("product_key"))
+        return self.fact_sales.where(_lacks_a_key())
 
-    def stored(self) -> Star:
-        return Star(self.dim_customers, self.dim_products, materialize(self.fact_sales))
+    def audit_facts(self) -> tuple[int, DataFrame]:
+        """One pass over the facts counts them all and stores only the unlinked ones."""
+        seen = Observation()
+        facts = self.fact_sales.observe(seen, F.count(F.lit(1)).alias("facts"))
+        unlinked = materialize(facts.where(_lacks_a_key()))
+        return seen.get["facts"], unlinked
 
 
-def read_star(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Star:
-    """The star schema of the source tables in a data folder."""
-    return DerivedStar(read_silver(spark, data_dir, run_date))
+def read_star(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> Star:
+    """The star of a data folder's tables as of `run_date`, or a warehouse's published one."""
+    if isinstance(source, StoredLayers):
+        return source.read_star()
+    return DerivedStar(read_silver(spark, source, run_date))
+
+
+def _lacks_a_key() -> Column:
+    return F.isnull("customer_key") | F.isnull("product_key")

@@ -20,7 +20,8 @@ from starsmith.functions.text import (
 )
 from starsmith.operators.versions import latest_per_key, with_validity_end
 from starsmith.sources import schemas
-from starsmith.sources.extracts import Layer, read_bronze
+from starsmith.sources.extracts import Layer, Source, StoredLayers, read_bronze
+from starsmith.storage.scratch import materialize
 
 # No rule reads the clock, so a run can be repeated. Jobs that are given no run date use this one.
 DEFAULT_RUN_DATE = date(2025, 1, 1)
@@ -141,6 +142,18 @@ def cleanse(bronze: Layer, run_date: date = DEFAULT_RUN_DATE) -> Layer:
     return Layer(lambda name: rules[name](bronze[name]), is_stored=False)
 
 
-def read_silver(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Layer:
-    """The silver form of the source tables in a data folder."""
-    return cleanse(read_bronze(spark, data_dir), run_date)
+def with_stored_customers(silver: Layer) -> Layer:
+    """The layer with its newest customer records picked once, for a job that needs them often."""
+    if silver.is_stored:
+        return silver
+    customers = materialize(silver.customers)
+    return Layer(
+        lambda name: customers if name == schemas.CUSTOMERS else silver[name], is_stored=False
+    )
+
+
+def read_silver(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> Layer:
+    """The silver form of a data folder's tables as of `run_date`, or a warehouse's as loaded."""
+    if isinstance(source, StoredLayers):
+        return source.read_silver()
+    return cleanse(read_bronze(spark, source), run_date)

@@ -1,4 +1,4 @@
-"""Entry points that profile the extracts in a data folder. None of them changes an extract."""
+"""Entry points that profile a data folder of extracts or a loaded warehouse, and change neither."""
 
 from datetime import date
 from functools import partial
@@ -13,51 +13,51 @@ from starsmith.plans.silver import DEFAULT_RUN_DATE, cleanse, latest_customer_re
 from starsmith.profiling import links, values
 from starsmith.profiling.drift import column_drift
 from starsmith.profiling.findings import count_findings
-from starsmith.sources.extracts import NEXT_CUSTOMERS, read_bronze, read_extract
+from starsmith.sources.extracts import NEXT_CUSTOMERS, Source, read_bronze, read_extract
 from starsmith.sources.schemas import TEXT_WIDTH
 from starsmith.warehouse import Warehouse
 
 
 def profile_sources(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """How often each of twelve known problems occurs; the rows go to the audit layer."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    return count_findings(warehouse, read_bronze(spark, data_dir), run_date)
+    return count_findings(warehouse, read_bronze(spark, source), run_date)
 
 
-def preview_sales(spark: SparkSession, data_dir: str, rows: int = 200) -> DataFrame:
+def preview_sales(spark: SparkSession, source: Source, rows: int = 200) -> DataFrame:
     """Some raw order lines for a first look; only as much of the table is read as that takes."""
-    return read_bronze(spark, data_dir).sales.limit(rows)
+    return read_bronze(spark, source).sales.limit(rows)
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, distinct values and range of every raw column."""
-    return values.profile_each(read_bronze(spark, data_dir), describe_columns)
+    return values.profile_each(read_bronze(spark, source), describe_columns)
 
 
-def profile_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """The longest value of every raw text column, and how many exceed the warehouse's width."""
     measure = partial(measure_text, width=TEXT_WIDTH)
-    return values.profile_each(read_bronze(spark, data_dir), measure)
+    return values.profile_each(read_bronze(spark, source), measure)
 
 
-def profile_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     """The sorted values of each coded column after cleansing."""
-    return values.value_domains(read_silver(spark, data_dir))
+    return values.value_domains(read_silver(spark, source))
 
 
-def profile_code_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_code_mappings(spark: SparkSession, source: Source) -> DataFrame:
     """What becomes of each raw spelling of gender and country, which shows those the rules miss."""
-    return values.code_mappings(read_bronze(spark, data_dir))
+    return values.code_mappings(read_bronze(spark, source))
 
 
-def profile_latest_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_latest_raw_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The newest record of each customer id exactly as received; null ids count as one id."""
-    return latest_customer_records(read_bronze(spark, data_dir).customers)
+    return latest_customer_records(read_bronze(spark, source).customers)
 
 
 def profile_customer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,57 +66,59 @@ def profile_customer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_drift(read_bronze(spark, data_dir).customers, following)
 
 
-def profile_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_repair_preview(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line's amount and price before and after repair."""
-    return values.repair_preview(read_bronze(spark, data_dir).sales)
+    return values.repair_preview(read_bronze(spark, source).sales)
 
 
-def profile_gender_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_gender_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """How often CRM and ERP agree on a customer's gender, and which value the dimension takes."""
-    return values.gender_conflicts(read_silver(spark, data_dir))
+    return values.gender_conflicts(read_silver(spark, source))
 
 
-def profile_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_unsold_products(spark: SparkSession, source: Source) -> DataFrame:
     """Cleansed product versions that appear in no sale."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, source)
     return links.unsold_products(cleanse(bronze).products, bronze.sales)
 
 
-def profile_sales_without_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_sales_without_product(spark: SparkSession, source: Source) -> DataFrame:
     """Raw order lines for a product that the product table lacks."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, source)
     return links.sales_without_product(bronze.sales, cleanse(bronze).products)
 
 
-def profile_sales_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_sales_without_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Raw order lines for a customer whom the customer table lacks."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = read_bronze(spark, source)
     return links.sales_without_customer(bronze.sales, cleanse(bronze).customers)
 
 
-def profile_orphan_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_orphan_demographics(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Cleansed ERP demographics that belong to no CRM customer."""
-    silver = read_silver(spark, data_dir)
+    silver = read_silver(spark, source, run_date)
     return links.erp_orphans(silver.demographics, silver.customers)
 
 
-def profile_orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_orphan_locations(spark: SparkSession, source: Source) -> DataFrame:
     """Cleansed ERP locations that belong to no CRM customer."""
-    silver = read_silver(spark, data_dir)
+    silver = read_silver(spark, source)
     return links.erp_orphans(silver.locations, silver.customers)
 
 
-def profile_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_key_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """For each link between the tables, the rows that find no partner, one or several."""
-    return links.key_coverage(read_silver(spark, data_dir))
+    return links.key_coverage(read_silver(spark, source))
 
 
-def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated distinct values of every key column, from one scan and no large shuffle."""
-    return values.key_cardinalities(read_bronze(spark, data_dir))
+    return values.key_cardinalities(read_bronze(spark, source))
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The customers and products that hold about one percent of all order lines or more."""
     keys = {"sls_cust_id": F.col("sls_cust_id"), "sls_prd_key": match_key("sls_prd_key")}
-    return heavy_keys(read_bronze(spark, data_dir).sales, keys)
+    return heavy_keys(read_bronze(spark, source).sales, keys)

@@ -143,7 +143,7 @@ def repeated_dimension_keys(star: Star) -> DataFrame:
     )
 
 
-def unmatched_facts(star: Star) -> DataFrame:
+def unmatched_facts(star: Star, unlinked: DataFrame | None = None) -> DataFrame:
     """Facts that reach no customer or no product, with all columns of any side that they reach."""
 
     def side(dimension: DataFrame, key: str) -> Lookup:
@@ -151,7 +151,7 @@ def unmatched_facts(star: Star) -> DataFrame:
         return Lookup(renamed, F.col(key), F.col(f"dim_{key}"), renamed.columns)
 
     return enrich(
-        star.unlinked_facts(),
+        star.unlinked_facts() if unlinked is None else unlinked,
         side(star.dim_customers, "customer_key"),
         side(star.dim_products, "product_key"),
         costly=True,

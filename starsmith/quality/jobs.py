@@ -1,4 +1,4 @@
-"""Entry points that check the extracts in a data folder.
+"""Entry points that check a data folder of extracts or a loaded warehouse.
 
 Jobs that store their findings take a `warehouse`; without one they use a temporary warehouse.
 """
@@ -8,121 +8,129 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.plans.gold import read_star
-from starsmith.plans.silver import DEFAULT_RUN_DATE, cleanse, read_silver
+from starsmith.plans.silver import DEFAULT_RUN_DATE, read_silver, with_stored_customers
 from starsmith.quality import checks, orders, suites
 from starsmith.quality.quarantine import split_sales, with_fault_reasons
 from starsmith.quality.reconcile import reconcile_sales
-from starsmith.sources.extracts import read_bronze
+from starsmith.sources.extracts import Source, read_bronze
 from starsmith.warehouse import AUDIT, Warehouse
 
 
 def quality_checks_silver(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """One verdict for each of the sixteen silver checks; the findings go to the audit layer."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    bronze = read_bronze(spark, data_dir)
-    verdicts = suites.check_silver(warehouse, bronze, cleanse(bronze, run_date), run_date)
+    silver = with_stored_customers(read_silver(spark, source, run_date))
+    verdicts = suites.check_silver(warehouse, read_bronze(spark, source), silver, run_date)
     return warehouse.publish(AUDIT, suites.SILVER_VERDICTS, verdicts)
 
 
 def quality_checks_gold(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """One verdict for each of the three checks of the star; the findings go to the audit layer."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    verdicts = suites.check_gold(warehouse, read_star(spark, data_dir))
+    verdicts = suites.check_gold(warehouse, read_star(spark, source, run_date))
     return warehouse.publish(AUDIT, suites.GOLD_VERDICTS, verdicts)
 
 
-def check_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_duplicate_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Raw customer and product ids that repeat or are missing."""
-    return checks.repeated_raw_ids(read_bronze(spark, data_dir))
+    return checks.repeated_raw_ids(read_bronze(spark, source))
 
 
-def check_untrimmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_untrimmed_text(spark: SparkSession, source: Source) -> DataFrame:
     """Keys, codes and names that start or end with a space."""
-    bronze = read_bronze(spark, data_dir)
-    return checks.untrimmed_text(bronze, cleanse(bronze))
+    return checks.untrimmed_text(read_bronze(spark, source), read_silver(spark, source))
 
 
-def check_product_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_product_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Raw product versions with a null or negative cost, and whether cleansing leaves it wrong."""
-    return checks.bad_costs(read_bronze(spark, data_dir).products)
+    return checks.bad_costs(read_bronze(spark, source).products)
 
 
-def check_product_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_product_date_order(spark: SparkSession, source: Source) -> DataFrame:
     """Cleansed product versions that end before they start."""
-    return checks.versions_ending_early(read_silver(spark, data_dir).products)
+    return checks.versions_ending_early(read_silver(spark, source).products)
 
 
-def check_raw_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_raw_sales_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Raw order and due dates outside the range of plausible yyyymmdd numbers."""
-    return checks.implausible_raw_dates(read_bronze(spark, data_dir).sales, *checks.RAW_DATE_RANGES)
+    return checks.implausible_raw_dates(read_bronze(spark, source).sales, *checks.RAW_DATE_RANGES)
 
 
-def check_sales_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_date_order(spark: SparkSession, source: Source) -> DataFrame:
     """Cleansed order lines that are shipped or due before they were ordered."""
-    return checks.lines_out_of_order(read_silver(spark, data_dir).sales)
+    return checks.lines_out_of_order(read_silver(spark, source).sales)
 
 
-def check_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """The combinations of amount, quantity and price that repair leaves wrong, in order."""
-    return checks.inconsistent_amounts(read_silver(spark, data_dir).sales).orderBy(*checks.MONEY)
+    return checks.inconsistent_amounts(read_silver(spark, source).sales).orderBy(*checks.MONEY)
 
 
-def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_order_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose lines disagree on the customer or the date, and so count twice in reports."""
-    return orders.contradictory_orders(read_silver(spark, data_dir).sales)
+    return orders.contradictory_orders(read_silver(spark, source).sales)
 
 
-def check_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_repeated_sales(spark: SparkSession, source: Source) -> DataFrame:
     """How many order lines of each month are exact copies, and how much they add to its sales."""
-    return orders.surplus_copies(read_bronze(spark, data_dir).sales)
+    return orders.surplus_copies(read_bronze(spark, source).sales)
 
 
-def check_sales_before_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_before_launch(spark: SparkSession, source: Source) -> DataFrame:
     """Products that were ordered before their first version started, when they had no cost yet."""
-    silver = read_silver(spark, data_dir)
+    silver = read_silver(spark, source)
     return orders.sales_before_launch(silver.sales, silver.products)
 
 
 def check_birthdate_range(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Implausible raw birth dates, and whether cleansing leaves them in place."""
-    return checks.odd_birth_dates(read_bronze(spark, data_dir).demographics, run_date)
+    return checks.odd_birth_dates(read_bronze(spark, source).demographics, run_date)
 
 
-def check_erp_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_erp_repeats(spark: SparkSession, source: Source) -> DataFrame:
     """Customers whom the ERP lists twice, which is what doubles them and their sales in gold."""
-    return checks.repeated_erp_customers(read_silver(spark, data_dir))
+    return checks.repeated_erp_customers(read_silver(spark, source))
 
 
-def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_dimension_keys(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Keys that repeat in a dimension, and so multiply the sales that point to them."""
-    return checks.repeated_dimension_keys(read_star(spark, data_dir))
+    return checks.repeated_dimension_keys(read_star(spark, source, run_date))
 
 
-def check_fact_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fact_integrity(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Facts without a customer or without a product, beside the dimension row that they do have."""
-    return checks.unmatched_facts(read_star(spark, data_dir))
+    return checks.unmatched_facts(read_star(spark, source, run_date))
 
 
-def reconcile_sales_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_sales_layers(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Sales lines and amounts per month in bronze, silver and gold, side by side."""
-    raw_sales, star = read_bronze(spark, data_dir).sales, read_star(spark, data_dir)
+    raw_sales, star = read_bronze(spark, source).sales, read_star(spark, source, run_date)
     return reconcile_sales(raw_sales, star.fact_sales)
 
 
 def quarantine_sales(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store sound order lines and faulty ones apart, and return the faulty with their reasons."""
-    silver = read_silver(spark, data_dir)
+    silver = read_silver(spark, source)
     judged = with_fault_reasons(silver.sales, silver.customers, silver.products)
     _, quarantine = split_sales(warehouse or Warehouse.temporary(spark), judged)
     return quarantine.read()

@@ -1,4 +1,4 @@
-"""Entry points that compute a report from the extracts in a data folder.
+"""Entry points that compute a report from a data folder of extracts or a loaded warehouse.
 
 Reports that are published take a `warehouse`; without one they use a temporary warehouse.
 """
@@ -10,110 +10,128 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmith.plans.gold import read_star
 from starsmith.plans.silver import DEFAULT_RUN_DATE, read_silver
 from starsmith.reports import customers, estimates, products, sales
-from starsmith.sources.extracts import read_bronze
+from starsmith.sources.extracts import Source, read_bronze
 from starsmith.warehouse import GOLD, Warehouse
 
 
 def report_customers(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     warehouse: Warehouse | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Publish `gold.report_customers`: who each customer is, and what and when they bought."""
-    report = customers.customer_report(read_star(spark, data_dir, run_date), run_date)
+    report = customers.customer_report(read_star(spark, source, run_date), run_date)
     return (warehouse or Warehouse.temporary(spark)).publish(GOLD, "report_customers", report)
 
 
 def report_products(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Publish `gold.report_products`: the reach, sales and margin of every current product."""
-    report = products.product_report(read_star(spark, data_dir))
+    report = products.product_report(read_star(spark, source, run_date))
     return (warehouse or Warehouse.temporary(spark)).publish(GOLD, "report_products", report)
 
 
 def report_sales_monthly(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Publish `gold.report_sales_monthly`: the monthly trend against earlier months and years."""
-    report = sales.monthly_report(read_star(spark, data_dir))
+    report = sales.monthly_report(read_star(spark, source, run_date))
     return (warehouse or Warehouse.temporary(spark)).publish(GOLD, "report_sales_monthly", report)
 
 
-def report_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_sales_cube(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Sales by year, country and category with every subtotal and the grand total."""
-    return sales.sales_cube(read_star(spark, data_dir))
+    return sales.sales_cube(read_star(spark, source, run_date))
 
 
 def report_sales_by_demographics(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Buying per gender, marital status and age band, counting those who never bought as well."""
-    return customers.sales_by_demographics(read_star(spark, data_dir, run_date), run_date)
+    return customers.sales_by_demographics(read_star(spark, source, run_date), run_date)
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_category(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The ten best-selling products of each category."""
-    return products.top_products(read_star(spark, data_dir))
+    return products.top_products(read_star(spark, source, run_date))
 
 
-def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_by_country(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The ten most valuable customers of each country in each year."""
-    return customers.top_customers(read_star(spark, data_dir))
+    return customers.top_customers(read_star(spark, source, run_date))
 
 
-def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_yearly_performance(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Each product's yearly sales against its previous year and its own average."""
-    return products.yearly_performance(read_star(spark, data_dir))
+    return products.yearly_performance(read_star(spark, source, run_date))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Products classed A, B or C by their cumulative share of sales."""
-    return products.abc_classes(read_star(spark, data_dir))
+    return products.abc_classes(read_star(spark, source, run_date))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of products that share at least three orders, with their lift over chance."""
-    return products.bought_together(read_bronze(spark, data_dir).sales)
+    return products.bought_together(read_bronze(spark, source).sales)
 
 
-def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_lead_times(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Typical and slow days from order to shipment per country and year."""
-    return sales.lead_times(read_star(spark, data_dir))
+    return sales.lead_times(read_star(spark, source, run_date))
 
 
-def sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Daily sales with a seven-day average and the customers active in the last thirty days."""
-    return sales.daily_trend(read_silver(spark, data_dir).sales)
+    return sales.daily_trend(read_silver(spark, source).sales)
 
 
 def customer_rfm_scores(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spending."""
-    return customers.rfm_scores(read_silver(spark, data_dir).sales, run_date)
+    return customers.rfm_scores(read_silver(spark, source).sales, run_date)
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers of each first-purchase month buy again in each later month."""
-    return customers.cohort_retention(read_silver(spark, data_dir).sales)
+    return customers.cohort_retention(read_silver(spark, source).sales)
 
 
-def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's numbered orders with the days between them and the spending so far."""
-    return customers.order_history(read_silver(spark, data_dir).sales)
+    return customers.order_history(read_silver(spark, source).sales)
 
 
 def approx_buyers_by_period(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a sketch of each month's buyers, and estimate months, quarters and years from those."""
-    sketches = estimates.monthly_buyer_sketches(read_silver(spark, data_dir).sales)
+    sketches = estimates.monthly_buyer_sketches(read_silver(spark, source).sales)
     stored = (warehouse or Warehouse.temporary(spark)).publish(GOLD, "monthly_buyers", sketches)
     return estimates.buyers_by_period(stored)
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated percentiles of the order value in each year."""
-    return estimates.order_value_quantiles(read_silver(spark, data_dir).sales)
+    return estimates.order_value_quantiles(read_silver(spark, source).sales)

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmith.frames import union_all
+from starsmith.operators.ordering import POSITION_BITS
 from starsmith.sources import schemas
 from starsmith.sources.schemas import BIGINT, DATE, INT, TEXT, TEXT_WIDTH
+from starsmith.storage.files import Folder
 
 # How a field that is not text must be written. It must also convert to its type.
 NOTATIONS = {INT: "[+-]?[0-9]+", BIGINT: "[+-]?[0-9]+", DATE: "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"}
@@ -27,38 +29,80 @@ PLAINLY_VALID = {
     DATE: "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
 }
 
-# Separator, quote and escape are set to text that no line can contain, so each line is one field.
-WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": ",\n", "quote": "\n", "escape": "\n"}
+# Where the source systems put each extract when they deliver in folders of their own.
+SYSTEM_FILES = {
+    schemas.CUSTOMERS: ("source_crm", "cust_info"),
+    schemas.PRODUCTS: ("source_crm", "prd_info"),
+    schemas.SALES: ("source_crm", "sales_details"),
+    schemas.DEMOGRAPHICS: ("source_erp", "cust_az12"),
+    schemas.LOCATIONS: ("source_erp", "LOC_A101"),
+    schemas.CATEGORIES: ("source_erp", "PX_CAT_G1V2"),
+}
+MAX_PART_DIGITS = 20
+
+# With these settings a task reads exactly one split of one file, so its first row opens the split.
+ONE_SPLIT_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "64m",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 # A delivery is given as a table of lines, or as the CSV file, folder or pattern of each extract.
 Delivery = DataFrame | Mapping[str, str]
 
 
 def csv_paths(folder: str) -> dict[str, str]:
-    """The usual place of each extract's files: `<folder>/<table name>*.csv`."""
-    return {table: f"{folder}/{table}*.csv" for table in schemas.BRONZE}
+    """A pattern for each extract's files, which are named after its table or as in `SYSTEM_FILES`.
+
+    The name is followed by `.csv`, or for one of several parts by `_<digits>.csv`. No other file
+    is taken, however alike its name.
+    """
+    return {table: f"{folder}/{_file_pattern(table)}" for table in schemas.BRONZE}
+
+
+def delivered_files(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    """Every file of a delivery folder with the table that it belongs to; None for a stray one."""
+    delivered = Folder(spark, folder)
+    known = {
+        path: table for table in schemas.BRONZE for path in delivered.matching(_file_pattern(table))
+    }
+    return {path: known.get(path) for path in delivered.file_paths()}
 
 
 def read_csv_files(
     spark: SparkSession, paths: Mapping[str, str], streaming: bool = False
 ) -> DataFrame:
-    """The delivery lines of CSV files, given a file, folder or pattern for each source table.
+    """Every line of some CSV files, given a file, folder or pattern for each source table.
 
-    Large files are read in parallel splits, where line numbers are unknown. So `line_no` is null,
-    and headers and lines of nothing but white space are already left out.
+    Large files are read in parallel splits, so `line_no` is null beyond a file's first split. A
+    stream cannot count rows, and gets its line numbers batch by batch from `with_line_numbers`.
     """
+    session = spark.newSession()
+    for name, value in (
+        spark.conf.getAll | ONE_SPLIT_PER_TASK
+    ).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
 
     def lines_of(table: str, path: str) -> DataFrame:
-        reader = spark.readStream if streaming else spark.read
-        lines = reader.schema("line_text string").options(**WHOLE_LINES).csv(path)
-        return lines.select(
+        reader = session.readStream if streaming else session.read
+        return reader.text(path, lineSep="\n").select(
             F.col("_metadata.file_name").alias("file_name"),
-            F.lit(None).cast("bigint").alias("line_no"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
             F.lit(table).alias("source_table"),
-            "line_text",
+            F.col("value").alias("line_text"),
         )
 
-    return union_all(lines_of(table, path) for table, path in paths.items())
+    lines = union_all(lines_of(table, path) for table, path in paths.items())
+    return lines if streaming else with_line_numbers(lines)
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Lines straight from their files as delivery lines. Numbered ones stay as they are."""
+    if "line_no" in lines.columns:
+        return lines
+    position = F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1)
+    numbered = lines.withColumn("line_no", F.when(F.col("in_first_split"), position + 1))
+    return numbered.select(schemas.DELIVERY_LINES.names)
 
 
 def open_extract(spark: SparkSession, delivery: Delivery, table: str) -> DataFrame:
@@ -97,6 +141,12 @@ def parse_extract(lines: DataFrame, table: str) -> DataFrame:
     return _typed(data, table, "source_table", "file_name", rejected_text, "reason")
 
 
+def _file_pattern(table: str) -> str:
+    system, name = SYSTEM_FILES[table]
+    parts = ",".join("_" + "[0-9]" * digits for digits in range(1, MAX_PART_DIGITS + 1))
+    return f"{{{table},{system}/{name.lower()},{system}/{name.upper()}}}{{,{parts}}}.csv"
+
+
 def _judge(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     text, source = F.col("line_text"), F.col("source_table")
     plain_line, kinds = F.lit(False), F.lit(None)

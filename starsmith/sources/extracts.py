@@ -2,11 +2,15 @@
 
 from collections.abc import Callable
 from functools import cache
+from typing import TYPE_CHECKING, Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.sources import schemas
 
+if TYPE_CHECKING:
+    from starsmith.plans.gold import Star
+
 NEXT_CUSTOMERS = "crm_cust_info_next"
 LATE_SALES = "crm_sales_details_late"
 DELIVERY = "source_file_lines"
@@ -57,14 +61,31 @@ class Layer:
         return self[schemas.CATEGORIES]
 
 
+@runtime_checkable
+class StoredLayers(Protocol):
+    """A loaded warehouse, whose layers can be read without building them again."""
+
+    def read_bronze(self) -> Layer: ...
+
+    def read_silver(self) -> Layer: ...
+
+    def read_star(self) -> "Star": ...
+
+
+# What a report, check or model reads: a data folder of extracts, or a loaded warehouse.
+Source = str | StoredLayers
+
+
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One extract, read with its declared schema."""
     return spark.read.schema(EXTRACTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_bronze(spark: SparkSession, data_dir: str) -> Layer:
-    """The six raw source tables of a data folder."""
-    return Layer(lambda name: read_extract(spark, data_dir, name))
+def read_bronze(spark: SparkSession, source: Source) -> Layer:
+    """The six raw source tables of a data folder or a warehouse."""
+    if isinstance(source, StoredLayers):
+        return source.read_bronze()
+    return Layer(lambda name: read_extract(spark, source, name))
 
 
 def stream_extract(

@@ -1,81 +1,111 @@
-"""Giving stored rows a name in the session catalog, so that analysts can query them in SQL."""
+"""Giving stored rows a name in the session catalog, so that analysts can query them in SQL.
 
-from collections.abc import Mapping, Sequence
+Every name is a view. Replacing a view is one step, so a name is never missing or half changed.
+"""
+
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
-
-from starsmith.storage.files import Folder
+from pyspark.sql.types import StructField, StructType
 
 
 @dataclass(frozen=True)
 class Listing:
-    """The database that a table is listed in, and the comments that `DESCRIBE` shows for it."""
+    """The database that tables are listed in, and by table the comments that `DESCRIBE` shows."""
 
     database: str
     location: str
-    comments: Mapping[str, str] = field(default_factory=dict)
+    comments: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Source:
+    """The rows of a Parquet dataset that meet a `condition`. Without a `path` there are none."""
+
+    schema: StructType
+    partition: StructField | None
+    path: str | None
+    condition: str
+
+    @property
+    def columns(self) -> list[StructField]:
+        return [*self.schema, *filter(None, [self.partition])]
 
 
 def create_database(spark: SparkSession, listing: Listing) -> None:
     """Create the listing's database unless it exists."""
-    database, location = _name(listing.database), _text(listing.location)
+    database, location = _name(listing.database), literal(listing.location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
 
-def point_name_at(
-    spark: SparkSession,
-    listing: Listing,
-    table: str,
-    schema: StructType,
-    root: str,
-    folders: Sequence[str],
-    flatten: bool = False,
+def show(
+    spark: SparkSession, listing: Listing, sources: Mapping[str, Source], group: str | None = None
 ) -> None:
-    """Make `<database>.<table>` show the Parquet files in `folders`, which lie under `root`.
+    """Make each table's name show its source, and `<name>_by_<partition>` the partition column too.
 
-    One folder, or none, becomes an external table and several become a view. Either is moved on
-    to new files by one catalog call, so a query sees the old rows or the new and never a mixture.
-    The names of subfolders become columns, unless the table is told to `flatten` them.
+    Only one view ever changes. For a `group` that is the view of this name, which holds the rows
+    of all its tables; the other names select from it, and Spark prunes what they do not need.
     """
-    name = f"{_name(listing.database)}.{_name(table)}"
-    types = [(column.name, column.dataType.simpleString()) for column in schema]
-    comments = {column: f" COMMENT {_text(text)}" for column, text in listing.comments.items()}
-
-    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-    if kind is None:
+    names = {}
+    for table, source in sources.items():
+        names[table] = (table, list(source.schema))
+        if source.partition:
+            names[f"{table}_by_{source.partition.name}"] = (table, source.columns)
+    switched = group or list(names)[-1]
+
+    def full(name: str) -> str:
+        return f"{_name(listing.database)}.{_name(name)}"
+
+    def define(name: str, table: str, columns: Iterable[str], query: str) -> None:
+        comments = {
+            c: f" COMMENT {literal(text)}" for c, text in listing.comments.get(table, {}).items()
+        }
+        heads = ", ".join(_name(column) + comments.get(column, "") for column in columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {full(name)} ({heads}) AS {query}")
+
+    every = {column.name: column for source in sources.values() for column in source.columns}
+    selects = [
+        _select(source, every.values(), group and table) for table, source in sources.items()
+    ]
+    if not spark.catalog.databaseExists(_name(listing.database)):
         create_database(spark, listing)
-    elif kind not in ("EXTERNAL", "VIEW"):
-        raise ValueError(f"{name} is a managed table; dropping it would delete its files")
-    elif kind == "EXTERNAL" and (len(folders) > 1 or spark.table(name).dtypes != types):
-        spark.sql(f"DROP TABLE {name}")
-        kind = None
-
-    if kind == "VIEW" or len(folders) > 1:
-        columns = ", ".join(_name(column) + comments.get(column, "") for column in schema.names)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) AS {_select(schema, root, folders)}")
-        return
-    location = f"{root}/{folders[0]}" if folders else Folder(spark, f"{root}/empty").create()
-    if kind == "EXTERNAL":
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
-    else:
-        columns = ", ".join(f"{_name(c)} {sql_type}{comments.get(c, '')}" for c, sql_type in types)
-        source = f"USING parquet OPTIONS (recursiveFileLookup {flatten})"
-        spark.sql(f"CREATE TABLE {name} ({columns}) {source} LOCATION {_text(location)}")
-
-
-def _select(schema: StructType, root: str, folders: Sequence[str]) -> str:
-    if not folders:
-        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {_name(c.name)}" for c in schema)
-        return f"SELECT {', '.join(nulls)} LIMIT 0"
-    pattern = root + "/{" + ",".join(folders) + "}"
-    return f"SELECT {', '.join(map(_name, schema.names))} FROM parquet.{_name(pattern)}"
+    define(switched, switched, [*every, *["member"] * bool(group)], " UNION ALL ".join(selects))
+
+    names.pop(switched, None)
+    listed = spark.sql(f"SHOW VIEWS IN {_name(listing.database)}").collect() if names else []
+    for name, (table, columns) in names.items():
+        if name not in {view.viewName for view in listed}:
+            shown = [column.name for column in columns]
+            own_rows = f" WHERE member = {literal(table)}" if group else ""
+            define(
+                name,
+                table,
+                shown,
+                f"SELECT {', '.join(map(_name, shown))} FROM {full(switched)}{own_rows}",
+            )
+
+
+def literal(value: str) -> str:
+    """The text as a SQL constant."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _name(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _select(source: Source, columns: Iterable[StructField], member: str | None) -> str:
+    """The source's rows with these columns, of which those that it lacks are null."""
+    stored = {column.name for column in source.columns} if source.path else set()
 
+    def value(column: StructField) -> str:
+        name, kind = _name(column.name), column.dataType.simpleString()
+        return f"CAST({name if column.name in stored else 'NULL'} AS {kind}) AS {name}"
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    values = list(map(value, columns))
+    values += [f"{literal(member)} AS member"] if member else []
+    rows = (
+        f"FROM parquet.{_name(source.path)} WHERE {source.condition}" if source.path else "LIMIT 0"
+    )
+    return f"(SELECT {', '.join(values)} {rows})"
+
+
+def _name(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -14,25 +14,43 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def absolute(self) -> str:
         """The full path with its scheme, which means the same to every process."""
         return self._files.makeQualified(self._path).toString()
 
-    def create(self) -> str:
-        """Make the folder if it is missing, and return its full path."""
-        self._files.mkdirs(self._path)
-        return self.absolute()
-
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in all files of the folder and its subfolders."""
-        return self._files.getContentSummary(self._path).getLength()
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder, relative to it, that match a Hadoop glob."""
+        found = self._files.globStatus(self._to_path(self._path, pattern)) or []
+        start = len(self.absolute()) + 1 if found else 0
+        return sorted(entry.getPath().toString()[start:] for entry in found)
+
+    def file_paths(self) -> list[str]:
+        """The files in this folder and its subfolders, relative to it, except for hidden ones."""
+        paths = []
+        for entry in self._files.listStatus(self._path):
+            name = entry.getPath().getName()
+            if name.startswith((".", "_")):
+                continue
+            below = Folder(self._spark, entry.getPath().toString())
+            paths += (
+                [f"{name}/{path}" for path in below.file_paths()] if entry.isDirectory() else [name]
+            )
+        return sorted(paths)
+
+    def move_to(self, path: str) -> None:
+        """Rename this folder or file, in one step, to a path that must be unused."""
+        target = self._to_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"{path} was written by another job")
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
@@ -46,17 +64,20 @@ class Folder:
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all. A file of that name must not exist."""
-        draft = self._to_path(self._path, f".draft-{uuid4().hex}")
-        target = self._to_path(self._path, name)
-        stream = self._files.create(draft, False)
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small file so that a reader finds all of its old text or all of the new."""
+        # The local file system keeps checksums in a second file, which could not change with it.
+        is_local = self._files.getUri().getScheme() == "file"
+        files = self._files.getRawFileSystem() if is_local else self._files
+        draft = files.makeQualified(self._to_path(self._path, f".draft-{uuid4().hex}"))
+        target = files.makeQualified(self._to_path(self._path, name))
+        stream = files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+        if not (is_local and files.rename(draft, target)):
+            self._rename_over(draft, target)
 
     def subfolder_until_exit(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the Spark application ends."""
@@ -73,6 +94,13 @@ class Folder:
         finally:
             self._files.delete(path, True)
 
+    def _rename_over(self, source, target) -> None:
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(source, target, options)
+
     def _new_subfolder(self, prefix: str):
         path = self._files.makeQualified(self._to_path(self._path, f"{prefix}-{uuid4().hex}"))
         self._files.mkdirs(path)

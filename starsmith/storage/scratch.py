@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -33,6 +33,25 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
         return _store(steps(), path)
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until the rows are done. Each pass is stored, and freed once the next is."""
+    spark = rows.sparkSession
+    rows = materialize(rows)
+    if is_done(rows):
+        return rows
+    with ExitStack() as last_pass:
+        while True:
+            with last_pass.pop_all():
+                folder = Folder(spark, _application_folder(spark)).short_lived_subfolder()
+                path = f"{last_pass.enter_context(folder)}/rows"
+                with short_lived_scratch(spark):
+                    rows = _store(step(rows), path)
+            if is_done(rows):
+                return materialize(rows)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in a folder of this application's own, which is removed when it ends."""
     return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"

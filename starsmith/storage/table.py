@@ -1,44 +1,48 @@
-"""Parquet tables that change by "write first, publish afterwards".
+"""Parquet tables with a safe switch to new rows and a marker for changes that apply only once.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a failed job
-leaves nothing. Here Spark always writes to a new folder, which becomes visible when a small
-numbered file, the snapshot, lists it. Until then readers see the old rows, and nothing is ever
-deleted. A table has one writer at a time.
+leaves nothing. Here Spark always writes to a new folder, and one small file, replaced in a single
+step, says which folder is current. That folder is an ordinary partitioned dataset,
+
+    rows-<id>/edition=<number>/batch=<name>/<partition column>=<value>/
+
+which Spark lists and prunes itself. An append moves a finished `batch` folder into it, named after
+its receipt, and changes nothing else. Rewritten partitions form a new `edition`, and a filter on
+the partition columns hides their earlier rows. A table has one writer at a time.
 """
 
-import dataclasses
 import json
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from starsmith.frames import literal_frame
-from starsmith.operators.skew import fits_broadcast
 from starsmith.storage import catalog
 from starsmith.storage.files import Folder
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-LARGE_FOLDER_BYTES = 2**30
+CURRENT = "_current.json"
+FIRST_BATCH = "first"
+# How Spark names the folder of a null partition. Elsewhere that partition is the empty string.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Parts of a table that can be replaced alone: one per value of a SQL `expression`.
+    """A partition column computed by a SQL `expression`, with a bounded set of values.
 
-    The values must be a bounded set of numbers, dates or plain words. Rows are gathered into files
-    of even size first, so that a large part gets many. Where a task meets only a few values anyway,
-    turn `always_gather` off to spare large writes that shuffle.
+    Files are sorted by the text expression `sort_key`, which they keep as a column of that name,
+    so that Parquet's statistics can answer a range of it.
     """
 
     name: str
+    kind: DataType
     expression: str
-    always_gather: bool = True
+    sort_key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,22 +52,40 @@ class Receipt:
     source: str
     sequence: int = 0
 
+    @property
+    def marker(self) -> str:
+        """The receipt as the name of a folder."""
+        return f"r{sha256(self.source.encode()).hexdigest()[:24]}-{self.sequence}"
+
 
 @dataclass(frozen=True)
 class Files:
-    """Written rows: their schema, and their folders with the partition that each one holds."""
+    """Rows that are written but not yet published. Without a `folder` there are none."""
 
     schema: StructType
-    folders: Mapping[str, str | None] = field(default_factory=dict)
+    folder: str | None = None
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One published state of a table. `receipts` holds the last sequence applied per source."""
+class State:
+    """What a table shows: its `folder`, each `rewritten` partition's last edition, its receipts."""
 
-    version: int
-    files: Files
-    receipts: Mapping[str, int] = field(default_factory=dict)
+    schema: dict
+    folder: str | None = None
+    rewritten: dict[str, int] = field(default_factory=dict)
+    receipts: dict[str, int] = field(default_factory=dict)
+
+    def with_receipt(self, receipt: Receipt | None) -> "State":
+        added = {receipt.source: receipt.sequence} if receipt else {}
+        return replace(self, receipts=self.receipts | added)
+
+
+@dataclass(frozen=True)
+class Group:
+    """Tables of one layer that share a switch, so that readers never see a mixture of two loads."""
+
+    name: str
+    members: Mapping[str, tuple[StructType, Partitioning | None]]
 
 
 @dataclass(frozen=True)
@@ -80,218 +102,241 @@ class Table:
     listing: catalog.Listing | None = None
     schema: StructType | None = None
     partitioning: Partitioning | None = None
+    group: Group | None = None
 
     @property
     def full_name(self) -> str:
-        """The name by which SQL finds the table."""
+        """The table's name in SQL. `<name>_by_<partition column>` shows that column too."""
         return f"{self.listing.database}.{self.name}"
 
     def unlisted(self) -> "Table":
         """The same table, changed without telling the catalog."""
-        return dataclasses.replace(self, listing=None)
+        return replace(self, listing=None)
 
-    def snapshot(self) -> Snapshot:
-        """The latest published state; version 0 if there has been none."""
-        version = self._latest_version()
-        if version == 0:
-            return Snapshot(0, Files(self.schema))
-        entry = json.loads(self._snapshots().read_text(_snapshot_file(version)))
-        files = Files(StructType.fromJson(entry["schema"]), entry["folders"])
-        return Snapshot(version, files, entry["receipts"])
+    def state(self) -> State | None:
+        """What is published now, if anything has been."""
+        return self._states().get(self.name)
 
     def exists(self) -> bool:
         """Whether anything has been published, be it no rows."""
-        return self._snapshots().has(_snapshot_file(1))
+        return self.state() is not None
 
-    def confirm(self, receipt: Receipt) -> bool:
-        """Whether the change is part of the table already, so that it must not be made again.
+    def includes(self, receipt: Receipt) -> bool:
+        """Whether the change is part of the table already, so that it must not be made again."""
+        state = self.state()
+        if state and state.receipts.get(receipt.source, -1) >= receipt.sequence:
+            return True
+        appended = f"edition=*/batch={receipt.marker}"
+        return bool(state and state.folder and self._at(state.folder).matching(appended))
 
-        If so the catalog is brought up to date, in case the job that made it stopped before that.
-        """
-        current = self.snapshot()
-        is_applied = current.receipts.get(receipt.source, -1) >= receipt.sequence
+    def confirm(self, receipt: Receipt) -> bool:
+        """Like `includes`; if so, updates the catalog in case the change stopped before that."""
+        is_applied = self.includes(receipt)
         if is_applied:
-            self._register(current.files)
+            self.register()
         return is_applied
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows published now, or those of some partitions. Later changes do not affect them."""
-        files = self.snapshot().files
-        if files.schema is None:
-            raise LookupError(f"{self.layer}.{self.name} has not been published yet")
+    def acknowledge(self, receipt: Receipt) -> None:
+        """Add a receipt and leave the rows as they are."""
+        state = self.state() or State(self.schema.jsonValue())
+        self._switch(self._states() | {self.name: state.with_receipt(receipt)})
+
+    def read(
+        self, partitions: Collection[str] | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The rows published now, which later changes do not affect. `where` may use `sort_key`."""
+        rows = self._scan(self.state())
         if partitions is not None:
-            chosen = {path: part for path, part in files.folders.items() if part in partitions}
-            files = Files(files.schema, chosen)
-        return self.read_files(files)
+            rows = rows.where(F.expr(self._partition_text()).isin(list(partitions)))
+        return self._declared(rows if where is None else rows.where(where))
 
     def read_files(self, files: Files) -> DataFrame:
-        """The rows in written files, published or not."""
-        if not files.folders:
-            return literal_frame(self.spark, [], files.schema)
-        paths = [f"{self.root}/{folder}" for folder in files.folders]
-        return self.spark.read.schema(files.schema).parquet(*paths)
+        """The rows in written files, before they are published or after they replaced the table."""
+        return self._declared(self._scan(State(files.schema.jsonValue(), files.folder)))
+
+    def read_group(self) -> list[DataFrame]:
+        """The rows of every table of this one's group, as of one moment."""
+        states = self._states()
+        return [table._declared(table._scan(states.get(table.name))) for table in self._members()]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall into, of which a table has a bounded number."""
-        values = rows.select(F.expr(self.partitioning.expression).alias("part")).distinct()
-        names = values.select(F.col("part").cast("string")).collect()
-        return {name or NULL_PARTITION for (name,) in names}
+        values = rows.select(F.expr(self.partitioning.expression).alias(self.partitioning.name))
+        return {name for (name,) in values.distinct().selectExpr(self._partition_text()).collect()}
 
-    def write(
-        self, rows: DataFrame, subfolder_per: Collection[str] = (), gather: bool = False
-    ) -> Files:
-        """Write rows for this table without publishing them; `gather` insists on even files.
+    def write(self, rows: DataFrame, subfolder_per: Sequence[str] = ()) -> Files:
+        """Write rows for this table without publishing them.
 
         A table that is only ever replaced whole may ask for a subfolder per value of its last
         columns, by which Spark and other tools can then skip files.
         """
-        if self.schema is not None:
-            rows = rows.select(self.schema.names).to(self.schema)
-        schema, by = rows.schema.toNullable(), self.partitioning
-        if by is None:
+        rows, folder = self._fitted(rows), self._new_folder()
+        self._write(rows, f"{folder}/{_batch_folder(0)}", subfolder_per)
+        return Files(rows.schema.toNullable(), folder)
+
+    def write_apart(self, rows: DataFrame, is_faulty: Column) -> tuple[Files, DataFrame]:
+        """Write the sound rows for this table and set the faulty ones aside, in a single pass.
+
+        The rows may carry more columns than the table declares. The faulty ones come back with all.
+        """
+        draft, folder = self._new_folder("draft"), None
+        rows.withColumn("faulty", is_faulty).write.parquet(
+            f"{self.root}/{draft}", partitionBy="faulty"
+        )
+        if self._at(draft).has("faulty=false"):
             folder = self._new_folder()
-            rows = rows.hint("rebalance") if gather else rows
-            rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(subfolder_per))
-            return Files(schema, {folder: None})
-        gather = gather or by.always_gather or fits_broadcast(rows)
-        folders = self.write_split(rows, by.name, F.expr(by.expression), gather)
-        return Files(schema, {folder: value for value, folder in folders.items()})
-
-    def write_split(
-        self, rows: DataFrame, name: str, value: Column, gather: bool = False
-    ) -> dict[str, str]:
-        """Write rows in one pass to a folder `<name>=<value>` each; return the folders by value."""
-        folder = self._new_folder()
-        rows = rows.withColumn(name, value)
-        rows = rows.hint("rebalance", name) if gather else rows
-        rows.write.partitionBy(name).parquet(f"{self.root}/{folder}")
-        return self._subfolders(folder)
+            self._at(f"{draft}/faulty=false").move_to(f"{self.root}/{folder}/{_batch_folder(0)}")
+        faulty = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{draft}").drop("faulty")
+        return Files(self.schema, folder), faulty
 
     def replace(self, rows: DataFrame | Files, receipt: Receipt | None = None) -> None:
         """Start over with these rows. Earlier receipts go with the rows that they stood for."""
-        files = self._written(rows)
-        self._publish(Snapshot(self._latest_version(), files), files, receipt)
+        files = rows if isinstance(rows, Files) else self.write(rows)
+        self._switch(self._states() | {self.name: _fresh(files, receipt)})
+
+    def replace_group(self, files: Mapping[str, Files]) -> None:
+        """Replace all tables of this one's group in one step. Any not given is unpublished."""
+        self._switch({name: _fresh(written, None) for name, written in files.items()})
 
     def update(
-        self,
-        rows: DataFrame | Files,
-        partitions: Collection[str | None] | None = None,
-        receipt: Receipt | None = None,
+        self, rows: DataFrame, partitions: Collection[
+            str
+        ] | None = None, receipt: Receipt | None = None
     ) -> None:
-        """Put these rows in place of the named partitions, or of all. The rest is not rewritten.
+        """Put these rows in place of the named partitions, or of all, and keep the receipts.
 
         This raises `FileExistsError` if another job publishes while the rows are being written.
         """
-        current = self.snapshot()
-        files = self._written(rows)
-        kept = {
-            folder: partition
-            for folder, partition in current.files.folders.items()
-            if partitions is not None and partition not in partitions
-        }
-        self._publish(current, Files(files.schema, {**kept, **files.folders}), receipt)
-
-    def append(self, rows: DataFrame | Files, receipt: Receipt | None = None) -> None:
+        before = self.state()
+        if partitions is None or not (before and before.folder):
+            after = replace(
+                _fresh(self.write(rows), None), receipts=before.receipts if before else {}
+            )
+        else:
+            # An edition that a failed job left behind keeps its number and is never shown.
+            taken = [int(name.partition("=")[2]) for name in self._at(before.folder).names()]
+            edition = max(taken) + 1
+            self._write(self._fitted(rows), f"{before.folder}/{_batch_folder(edition)}")
+            after = replace(before, rewritten=before.rewritten | dict.fromkeys(partitions, edition))
+        states = self._states()
+        if states.get(self.name) != before:
+            raise FileExistsError(f"{self.layer}.{self.name} was changed by another job")
+        self._switch(states | {self.name: after.with_receipt(receipt)})
+
+    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add rows, unless the receipt shows that they are there already."""
-        if receipt is None or not self.confirm(receipt):
-            self.update(self._written(rows), partitions=(), receipt=receipt)
-
-    def compact(self) -> None:
-        """Merge the small folders that appends have left in a partition. Large ones stay."""
-        current, small = self.snapshot(), defaultdict(list)
-        schema, folders = current.files.schema, current.files.folders
-        for folder, partition in folders.items():
-            if Folder(self.spark, f"{self.root}/{folder}").size() < LARGE_FOLDER_BYTES:
-                small[partition].append(folder)
-        merging = {f: part for part, group in small.items() if len(group) > 1 for f in group}
-        if not merging:
+        if receipt and self.confirm(receipt):
             return
-        merged = self.write(self.read_files(Files(schema, merging)), gather=True)
-        kept = {folder: part for folder, part in folders.items() if folder not in merging}
-        self._publish(current, Files(schema, {**kept, **merged.folders}), None)
-
-    def folders_besides(self, shown: Collection[str]) -> list[str]:
-        """What has been written under this table, apart from the `shown` folders."""
-        home = f"{self.layer}/{self.name}"
-        entries = Folder(self.spark, f"{self.root}/{home}").names()
-        writes = {f"{home}/{entry}" for entry in entries if entry.startswith("rows-")}
-        partly_shown = writes & {folder.rpartition("/")[0] for folder in shown}
-        parts = {part for write in partly_shown for part in self._subfolders(write).values()}
-        return sorted((writes - partly_shown | parts) - set(shown))
+        rows, marker = self._fitted(rows), (receipt or Receipt(uuid4().hex)).marker
+        state = self.state() or State(rows.schema.toNullable().jsonValue())
+        folder, draft = state.folder or self._new_folder(), self._new_folder("draft")
+        batch = _batch_folder(max(state.rewritten.values(), default=0), marker)
+        self._write(rows, draft)
+        self._at(draft).move_to(f"{self.root}/{folder}/{batch}")
+        if state.folder is None:
+            self._switch(self._states() | {self.name: replace(state, folder=folder)})
+        elif self.listing and not self.spark.catalog.tableExists(self.full_name):
+            self.register()
 
     def register(self) -> None:
-        """Make the catalog name show the latest snapshot, or an empty typed table."""
-        self._register(self.snapshot().files)
-
-    def _written(self, rows: DataFrame | Files) -> Files:
-        return rows if isinstance(rows, Files) else self.write(rows)
-
-    def _publish(self, after: Snapshot, files: Files, receipt: Receipt | None) -> None:
-        receipts = {receipt.source: receipt.sequence} if receipt else {}
-        entry = {
-            "schema": files.schema.jsonValue(),
-            "folders": files.folders,
-            "receipts": {**after.receipts, **receipts},
-        }
-        self._snapshots().add_text(_snapshot_file(after.version + 1), json.dumps(entry))
-        self._register(files)
-
-    def _register(self, files: Files) -> None:
+        """Make the catalog show what is published, or an empty typed table."""
         if self.listing is None:
             return
-        is_split = self.partitioning is not None
-        folders = self._as_one_write(files.folders) if is_split else list(files.folders)
-        catalog.point_name_at(
-            self.spark, self.listing, self.name, files.schema, self.root, folders, flatten=is_split
+        states = self._states()
+        sources = {table.name: table._source(states.get(table.name)) for table in self._members()}
+        catalog.show(self.spark, self.listing, sources, self.group and self.group.name)
+
+    def _members(self) -> list["Table"]:
+        members = (
+            self.group.members if self.group else {self.name: (self.schema, self.partitioning)}
+        )
+        return [
+            replace(self, name=name, schema=columns, partitioning=by)
+            for name, (columns, by) in members.items()
+        ]
+
+    def _states(self) -> dict[str, State]:
+        home = self._switch_folder()
+        entries = json.loads(home.read_text(CURRENT)) if home.has(CURRENT) else {}
+        return {name: State(**entry) for name, entry in entries.items()}
+
+    def _switch(self, states: Mapping[str, State]) -> None:
+        entries = {name: asdict(state) for name, state in states.items()}
+        self._switch_folder().replace_text(CURRENT, json.dumps(entries))
+        self.register()
+
+    def _switch_folder(self) -> Folder:
+        return self._at(f"{self.layer}/{(self.group or self).name}")
+
+    def _source(self, state: State | None) -> catalog.Source:
+        if state is None and self.schema is None:
+            raise LookupError(f"{self.layer}.{self.name} has not been published yet")
+        state, by = state or State(self.schema.jsonValue()), self.partitioning
+        return catalog.Source(
+            StructType.fromJson(state.schema),
+            by and StructField(by.name, by.kind),
+            state.folder and f"{self.root}/{state.folder}",
+            self._shown(
+                state.rewritten
+            ) if state.rewritten else f"edition = 0 OR batch != '{FIRST_BATCH}'",
         )
 
-    def _as_one_write(self, folders: Collection[str]) -> list[str]:
-        """The folders, or in their place the one folder that holds exactly these."""
-        parents = list({folder.rpartition("/")[0] for folder in folders})
-        is_whole = len(parents) == 1 and len(self._subfolders(parents[0])) == len(folders)
-        return parents if is_whole else list(folders)
+    def _shown(self, rewritten: Mapping[str, int]) -> str:
+        """A partition shows the edition that last rewrote it, and whatever was appended since."""
+        cases = " ".join(f"WHEN {catalog.literal(part)} THEN {n}" for part, n in rewritten.items())
+        own = f"CASE {self._partition_text()} {cases} ELSE 0 END"
+        return f"edition = {own} OR (edition > {own} AND batch != '{FIRST_BATCH}')"
+
+    def _scan(self, state: State | None) -> DataFrame:
+        source = self._source(state)
+        is_sorted = self.partitioning and self.partitioning.sort_key
+        stored = StructType(
+            source.columns + ([StructField("sort_key", StringType())] if is_sorted else [])
+        )
+        if source.path is None:
+            return literal_frame(self.spark, [], stored)
+        rows = self.spark.read.schema(stored).parquet(source.path)
+        return rows.where(source.condition).select(stored.names)
 
-    def _subfolders(self, folder: str) -> dict[str, str]:
-        """The subfolders `<name>=<value>` of a written folder, by value."""
-        entries = Folder(self.spark, f"{self.root}/{folder}").names()
-        return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in entries if "=" in entry}
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self.partitioning.name, "sort_key") if self.partitioning else rows
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last among those of a long stream."""
-        snapshots = self._snapshots()
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        return rows if self.schema is None else rows.select(self.schema.names).to(self.schema)
 
-        def is_missing(version: int) -> bool:
-            return not snapshots.has(_snapshot_file(version))
+    def _write(self, rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
+        """Gathering each partition makes the number of files follow the data, not the tasks."""
+        by, path = self.partitioning, f"{self.root}/{folder}"
+        if by:
+            rows, split_by = (
+                rows.withColumn(by.name, F.expr(by.expression).cast(by.kind)), [by.name]
+            )
+        if split_by:
+            rows = rows.hint("rebalance", *split_by)
+        if by and by.sort_key:
+            rows = rows.withColumn("sort_key", F.expr(by.sort_key)).sortWithinPartitions(
+                by.name, "sort_key"
+            )
+        rows.write.parquet(path, partitionBy=list(split_by))
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        # No rows give no partition folder, but SQL needs one file from which to learn the columns.
+        if split_by and not self._at(folder).matching("*=*"):
+            nowhere = "/".join(f"{name}={NULL_FOLDER}" for name in split_by)
+            rows.drop(*split_by).limit(0).write.parquet(f"{path}/{nowhere}")
 
-    def _new_folder(self) -> str:
-        return f"{self.layer}/{self.name}/rows-{uuid4().hex}"
+    def _partition_text(self) -> str:
+        return f"coalesce(CAST({self.partitioning.name} AS STRING), '')"
 
-    def _snapshots(self) -> Folder:
-        return Folder(self.spark, f"{self.root}/{self.layer}/{self.name}/_snapshots")
+    def _new_folder(self, purpose: str = "rows") -> str:
+        return f"{self.layer}/{self.name}/{purpose}-{uuid4().hex}"
 
+    def _at(self, folder: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{folder}")
 
-def write_with_quarantine(
-    rows: DataFrame,
-    is_faulty: Column,
-    table: Table,
-    quarantine: Table,
-    partition: str | None = None,
-) -> tuple[Files, Files]:
-    """Write the sound rows for `table` and the faulty ones for `quarantine`, in a single pass.
 
-    The rows carry the columns of both tables; each table's declared schema picks its own.
-    """
-    folders = table.write_split(rows, "faulty", is_faulty)
-    return (
-        Files(table.schema, {folders["false"]: None} if "false" in folders else {}),
-        Files(quarantine.schema, {folders["true"]: partition} if "true" in folders else {}),
-    )
+def _fresh(files: Files, receipt: Receipt | None) -> State:
+    return State(files.schema.jsonValue(), files.folder).with_receipt(receipt)
 
 
-def _snapshot_file(version: int) -> str:
-    return f"{version:010d}.json"
+def _batch_folder(edition: int, batch: str = FIRST_BATCH) -> str:
+    return f"edition={edition}/batch={batch}"

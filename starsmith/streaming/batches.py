@@ -1,14 +1,24 @@
 """Running a stream into warehouse tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import Literal
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starsmith.storage.files import Folder
 from starsmith.storage.scratch import short_lived_scratch
-from starsmith.storage.table import Receipt
+from starsmith.storage.table import Files, Receipt, Table
 from starsmith.warehouse import Warehouse
 
+# What a stream does about rows that a full load or another stream has put into its tables.
+OtherRows = Literal["refuse", "keep", "replace"]
+
+
+class ForeignRows(RuntimeError):
+    """A table holds rows that the stream did not put there, and that its input may hold again."""
+
 
 def start_batches(
     stream: DataFrame,
@@ -16,25 +26,58 @@ def start_batches(
     name: str,
     apply_batch: Callable[[DataFrame, Receipt], None],
     interval: str | None = None,
+    fills: Sequence[Table] = (),
+    other_rows: OtherRows = "refuse",
 ) -> StreamingQuery:
     """Hand each micro-batch to `apply_batch`, resuming from the checkpoint of stream `name`.
 
     The stream stops when it has caught up, or with an `interval` such as "1 minute" keeps looking
     for more. After a stop Spark repeats the unfinished batch with the same rows and receipt, so a
-    table that stores the receipt with its rows takes each batch once. Without its checkpoint a
-    stream takes all its input again.
+    table that stores the receipt with its rows takes each batch once.
+
+    The tables that the stream `fills` carry its claim until something replaces them. If it finds
+    rows without that claim, it can refuse to start, `keep` them because its input has only newer
+    rows, or `replace` them by taking all its input from the beginning.
     """
+    checkpoints = f"{warehouse.root}/_streams/{name}"
+    runs = Folder(warehouse.spark, checkpoints).names()
+    new_run = f"{len(runs):06d}-{uuid4().hex}"
+    run = runs[-1] if runs else new_run
+    unclaimed = [table for table in fills if not table.includes(_claim(run))]
+    if unclaimed and other_rows == "keep":
+        for table in unclaimed:
+            table.acknowledge(_claim(run))
+    elif unclaimed:
+        if other_rows == "refuse":
+            _refuse(
+                [table for table in unclaimed if table.exists() and not table.read().isEmpty()],
+                name,
+            )
+        run = new_run
+        for table in fills:
+            table.replace(Files(table.schema), _claim(run))
 
     def with_receipt(batch: DataFrame, number: int) -> None:
-        # Batch numbers start again with a new checkpoint, and so does the query id.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        _refuse([table for table in fills if not table.includes(_claim(run))], name)
         with short_lived_scratch(batch.sparkSession):
-            apply_batch(batch, Receipt(f"stream:{name}:{query_id}", number))
+            apply_batch(batch, Receipt(f"stream:{run}", number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(with_receipt)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", f"{checkpoints}/{run}")
         .trigger(**trigger)
         .start()
     )
+
+
+def _claim(run: str) -> Receipt:
+    return Receipt(f"claim:{run}")
+
+
+def _refuse(tables: Sequence[Table], stream: str) -> None:
+    if tables:
+        names = ", ".join(f"{table.layer}.{table.name}" for table in tables)
+        raise ForeignRows(
+            f"stream {stream} did not fill {names}; say whether to keep or replace the rows"
+        )

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsmith.frames import concurrently
-from starsmith.loads.silver import stamp
+from starsmith.loads.incremental import merge_customers
+from starsmith.operators.skew import fits_broadcast
 from starsmith.plans.silver import cleanse_customers, latest_customer_records
 from starsmith.sources import delivery, schemas
 from starsmith.sources.schemas import BIGINT, CUSTOMERS, SALES, TEXT, schema
-from starsmith.storage.table import Receipt, Table
-from starsmith.streaming.batches import start_batches
+from starsmith.storage.scratch import materialize, short_lived_scratch
+from starsmith.storage.table import Files, Receipt, Table
+from starsmith.streaming.batches import OtherRows, start_batches
 from starsmith.warehouse import AUDIT, BRONZE, DISTINCT_SALES, LATEST_CUSTOMERS, Warehouse
 
 FILE_KEY = ("file_name", "source_table")
@@ -31,13 +33,15 @@ FILE_LOG = schema(
 
 
 def start_bronze_stream(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None
+    lines: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    other_rows: OtherRows = "refuse",
 ) -> StreamingQuery:
     """Append delivery lines to the bronze tables or the quarantine, and count them per file."""
-    warehouse.create(BRONZE)
 
     def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
-        judged = delivery.judge_lines(batch).persist()
+        judged = delivery.judge_lines(delivery.with_line_numbers(batch)).persist()
         counts = judged.groupBy(*FILE_KEY).agg(
             F.count_if(~F.col("skipped") & F.isnull("reason")).alias("accepted_count"),
             F.count("reason").alias("rejected_count"),
@@ -57,7 +61,12 @@ def start_bronze_stream(
         finally:
             judged.unpersist()
 
-    return start_batches(lines, warehouse, "bronze_files", apply_batch, interval)
+    tables = [
+        *map(warehouse.bronze, schemas.BRONZE), warehouse.rejected_lines, _file_log_table(warehouse)
+    ]
+    return start_batches(
+        lines, warehouse, "bronze_files", apply_batch, interval, tables, other_rows
+    )
 
 
 def file_log(warehouse: Warehouse) -> DataFrame:
@@ -71,29 +80,45 @@ def _file_log_table(warehouse: Warehouse) -> Table:
 
 
 def start_customer_stream(
-    records: DataFrame, warehouse: Warehouse, interval: str | None = None
+    records: DataFrame, warehouse: Warehouse, interval: str | None = None, fold_every: int = 60
 ) -> StreamingQuery:
-    """Keep the silver customers at each id's best raw record so far, in any order of arrival.
+    """Collect each id's best raw record, in any order of arrival, for the silver customers.
 
-    Ties are settled on raw values, which cleansing loses, so the winning raw records are kept as
-    well. A batch rewrites only the id blocks that it touches.
+    Scattered ids touch nearly every block of the stored customers. So a batch only appends its
+    own best records, and they are folded into silver once in `fold_every` batches. Call
+    `fold_customer_arrivals` for the rest when the stream has stopped.
     """
-    silver = warehouse.silver(CUSTOMERS)
-    winners = warehouse.table(BRONZE, LATEST_CUSTOMERS, schemas.BRONZE[CUSTOMERS]).unlisted()
 
     def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
-        arrived = batch.dropna(subset=["cst_id"])
-        touched = winners.partitions_of(arrived)
-        if not winners.confirm(receipt):
-            contenders = winners.read(touched).unionByName(arrived)
-            winners.update(latest_customer_records(contenders), touched, receipt)
-        if not silver.confirm(receipt):
-            cleansed = cleanse_customers(winners.read(touched))
-            silver.update(stamp(cleansed, datetime.now()), touched, receipt)
+        _arrivals_table(warehouse).append(
+            latest_customer_records(batch.dropna(subset=["cst_id"])), receipt
+        )
+        if (receipt.sequence + 1) % fold_every == 0:
+            fold_customer_arrivals(warehouse)
 
     return start_batches(records, warehouse, "silver_customers", apply_batch, interval)
 
 
+def fold_customer_arrivals(warehouse: Warehouse) -> None:
+    """Upsert the streamed records that are waiting into silver. After a stop, just call it again.
+
+    Ties are settled on raw values, which cleansing loses, so the winning raw records are kept too.
+    """
+    arrivals = _arrivals_table(warehouse)
+    winners = warehouse.table(BRONZE, LATEST_CUSTOMERS, schemas.BRONZE[CUSTOMERS]).unlisted()
+    arrived = arrivals.read()
+    if touched := winners.partitions_of(arrived):
+        winners.update(latest_customer_records(winners.read(touched).unionByName(arrived)), touched)
+        with short_lived_scratch(warehouse.spark):
+            changed = winners.read(touched).join(arrived, "cst_id", "left_semi")
+            merge_customers(warehouse, materialize(cleanse_customers(changed)), datetime.now())
+        arrivals.replace(Files(arrivals.schema))
+
+
+def _arrivals_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(BRONZE, "customer_arrivals", schemas.BRONZE[CUSTOMERS]).unlisted()
+
+
 def distinct_sales_table(warehouse: Warehouse) -> Table:
     """The raw order lines that have been streamed, each once."""
     return warehouse.table(BRONZE, DISTINCT_SALES, schemas.BRONZE[SALES])
@@ -104,14 +129,23 @@ def start_distinct_sales_stream(
 ) -> StreamingQuery:
     """Append each raw order line the first time that it arrives, however late its copies come.
 
-    A copy has the order date of its original, so a batch is compared only with the quarters that
-    its own lines fall in.
+    A copy has the order date and number of its original, so a batch reads only its own quarters
+    and range of numbers. A batch whose hashes can be broadcast shuffles none of the stored lines
+    but those that it repeats.
     """
     table = distinct_sales_table(warehouse)
 
     def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
-        seen = table.read(table.partitions_of(batch))
-        same_line = [batch[name].eqNullSafe(seen[name]) for name in batch.columns]
-        table.append(batch.distinct().join(seen, same_line, "left_anti"), receipt)
+        lines = materialize(batch.distinct().withColumn("digest", F.xxhash64(*batch.columns)))
+        lowest, highest = lines.agg(F.min("sls_ord_num"), F.max("sls_ord_num")).first()
+        in_range = F.col("sort_key").between(lowest, highest) | F.isnull("sort_key")
+        seen, digests = table.read(table.partitions_of(lines), in_range), lines.select("digest")
+        if fits_broadcast(digests):
+            is_repeated = F.xxhash64(*batch.columns) == F.col("digest")
+            seen = seen.join(F.broadcast(digests), is_repeated, "left_semi")
+        same_line = [
+            F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in batch.columns
+        ]
+        table.append(lines.alias("new").join(seen.alias("old"), same_line, "left_anti"), receipt)
 
     return start_batches(sales, warehouse, "distinct_sales", apply_batch, interval)

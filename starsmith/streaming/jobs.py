@@ -1,14 +1,17 @@
 """Entry points that stream an extract of a data folder until they have caught up with it.
 
 Each returns the table that it keeps. Given the same `warehouse` again, it resumes with the files
-that have arrived since; without one it starts afresh in a temporary warehouse.
+that have arrived since; without one it starts afresh in a temporary warehouse. The folder holds
+the whole extract, so rows that a full load has put in the table are replaced, never doubled.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmith.loads.gold import gold_phase
 from starsmith.loads.steps import run_load
-from starsmith.plans.silver import read_silver
+from starsmith.plans.silver import DEFAULT_RUN_DATE, read_silver
 from starsmith.sources.extracts import DELIVERY, stream_extract
 from starsmith.sources.schemas import CUSTOMERS, DIMENSIONS, FACT_SALES, SALES
 from starsmith.streaming import ingest, sales
@@ -21,7 +24,7 @@ def stream_bronze_files(
     """Load CSV lines into bronze as they arrive, each once, and return the counts per file."""
     warehouse = warehouse or Warehouse.temporary(spark)
     lines = stream_extract(spark, data_dir, DELIVERY)
-    ingest.start_bronze_stream(lines, warehouse).awaitTermination()
+    ingest.start_bronze_stream(lines, warehouse, other_rows="replace").awaitTermination()
     return ingest.file_log(warehouse)
 
 
@@ -32,6 +35,7 @@ def stream_silver_customers(
     warehouse = warehouse or Warehouse.temporary(spark)
     records = stream_extract(spark, data_dir, CUSTOMERS)
     ingest.start_customer_stream(records, warehouse).awaitTermination()
+    ingest.fold_customer_arrivals(warehouse)
     return warehouse.read_silver().customers
 
 
@@ -46,13 +50,18 @@ def stream_distinct_sales(
 
 
 def stream_fact_sales(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Append arriving order lines to the sales fact; the dimensions are built the first time."""
     warehouse = warehouse or Warehouse.temporary(spark)
     if not all(warehouse.gold(name).exists() for name in DIMENSIONS):
-        run_load(warehouse, gold_phase(warehouse, read_silver(spark, data_dir), DIMENSIONS))
-    sales.start_fact_stream(stream_extract(spark, data_dir, SALES), warehouse).awaitTermination()
+        silver = read_silver(spark, data_dir, run_date)
+        run_load(warehouse, gold_phase(warehouse, silver, DIMENSIONS))
+    lines = stream_extract(spark, data_dir, SALES)
+    sales.start_fact_stream(lines, warehouse, other_rows="replace").awaitTermination()
     return warehouse.gold(FACT_SALES).read()
 
 
@@ -62,7 +71,7 @@ def stream_daily_sales(
     """Keep the daily sales totals current, counting each line on its order date however late."""
     warehouse = warehouse or Warehouse.temporary(spark)
     lines = stream_extract(spark, data_dir, SALES)
-    sales.start_daily_sales_stream(lines, warehouse).awaitTermination()
+    sales.start_daily_sales_stream(lines, warehouse, other_rows="replace").awaitTermination()
     return sales.daily_sales_table(warehouse).read()
 
 
@@ -72,5 +81,6 @@ def stream_quality_monitor(
     """Track the share of faulty order lines per month and fault while sales arrive."""
     warehouse = warehouse or Warehouse.temporary(spark)
     lines = stream_extract(spark, data_dir, SALES)
-    sales.start_fault_monitor(lines, read_silver(spark, data_dir), warehouse).awaitTermination()
+    silver = read_silver(spark, data_dir)
+    sales.start_fault_monitor(lines, silver, warehouse, other_rows="replace").awaitTermination()
     return sales.fault_rates(warehouse)

@@ -16,7 +16,7 @@ from starsmith.sources.extracts import Layer
 from starsmith.sources.schemas import BIGINT, DATE, TEXT, schema
 from starsmith.storage.scratch import materialize
 from starsmith.storage.table import Receipt, Table
-from starsmith.streaming.batches import start_batches
+from starsmith.streaming.batches import OtherRows, start_batches
 from starsmith.warehouse import AUDIT, GOLD, Warehouse
 
 DAILY_SALES = schema(order_date=DATE, line_count=BIGINT, quantity=BIGINT, sales_amount=BIGINT)
@@ -24,7 +24,10 @@ FAULT_COUNTS = schema(order_month=DATE, reasons=TEXT, line_count=BIGINT)
 
 
 def start_fact_stream(
-    sales: DataFrame, warehouse: Warehouse, interval: str | None = None
+    sales: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    other_rows: OtherRows = "refuse",
 ) -> StreamingQuery:
     """Cleanse arriving lines, give them the keys of the published dimensions and append them.
 
@@ -35,7 +38,8 @@ def start_fact_stream(
     def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
         fact.append(build_fact_sales(batch, star.dim_customers, star.dim_products), receipt)
 
-    return start_batches(cleanse_sales(sales), warehouse, "fact_sales", apply_batch, interval)
+    lines = cleanse_sales(sales)
+    return start_batches(lines, warehouse, "fact_sales", apply_batch, interval, [fact], other_rows)
 
 
 def daily_sales_table(warehouse: Warehouse) -> Table:
@@ -44,7 +48,10 @@ def daily_sales_table(warehouse: Warehouse) -> Table:
 
 
 def start_daily_sales_stream(
-    sales: DataFrame, warehouse: Warehouse, interval: str | None = None
+    sales: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    other_rows: OtherRows = "refuse",
 ) -> StreamingQuery:
     """Keep lines, units and amount per order date current.
 
@@ -63,11 +70,17 @@ def start_daily_sales_stream(
 
     # Spark cannot see into a batch function, so the columns are narrowed before it.
     lines = cleanse_sales(sales).select("sls_order_dt", "sls_quantity", "sls_sales")
-    return start_batches(lines, warehouse, "daily_sales", apply_batch, interval)
+    return start_batches(
+        lines, warehouse, "daily_sales", apply_batch, interval, [table], other_rows
+    )
 
 
 def start_fault_monitor(
-    sales: DataFrame, silver: Layer, warehouse: Warehouse, interval: str | None = None
+    sales: DataFrame,
+    silver: Layer,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    other_rows: OtherRows = "refuse",
 ) -> StreamingQuery:
     """Keep the number of lines per order month and combination of faults current.
 
@@ -88,7 +101,8 @@ def start_fault_monitor(
         )
         add_to_totals(table, counts, ["order_month", "reasons"], receipt)
 
-    return start_batches(cleanse_sales(sales), warehouse, "fault_monitor", apply_batch, interval)
+    lines = cleanse_sales(sales)
+    return start_batches(lines, warehouse, "faults", apply_batch, interval, [table], other_rows)
 
 
 def fault_rates(warehouse: Warehouse) -> DataFrame:

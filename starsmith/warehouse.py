@@ -1,5 +1,6 @@
 """The layers and tables of one warehouse, under one storage location."""
 
+import atexit
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -11,10 +12,11 @@ from starsmith.plans.dictionary import MEANINGS
 from starsmith.plans.gold import Star
 from starsmith.sources import schemas
 from starsmith.sources.extracts import Layer
+from starsmith.sources.schemas import DATE, INT, TEXT
 from starsmith.storage import catalog
 from starsmith.storage.files import Folder
 from starsmith.storage.scratch import scratch_path
-from starsmith.storage.table import Partitioning, Table
+from starsmith.storage.table import Group, Partitioning, Table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 QUARANTINE, AUDIT = "quarantine", "audit"
@@ -25,37 +27,45 @@ LAYERS = (BRONZE, SILVER, GOLD, QUARANTINE, AUDIT)
 # undated lines and the id blocks wrap around, so no table has more than about a thousand.
 ORDER_QUARTER = Partitioning(
     "order_quarter",
+    DATE,
     "CASE WHEN year(sls_order_dt) BETWEEN 1901 AND 2099 THEN trunc(sls_order_dt, 'quarter') END",
-    always_gather=False,
+    sort_key="upper(rtrim(sls_ord_num))",
 )
 ORDER_YEAR = Partitioning(
     "order_year",
+    INT,
     "CASE WHEN year(order_date) BETWEEN 1901 AND 2099 THEN year(order_date) END",
-    always_gather=False,
+    sort_key="upper(rtrim(order_number))",
 )
 RAW_ORDER_QUARTER = Partitioning(
     "order_quarter",
+    INT,
     "CASE WHEN sls_order_dt BETWEEN 19010101 AND 20991231"
     " THEN sls_order_dt div 10000 * 10 + least((sls_order_dt % 10000 - 100) div 300 + 1, 4) END",
+    sort_key="sls_ord_num",
 )
-ID_BLOCK = Partitioning("id_block", "pmod(cst_id div 100000, 1000)")
+ID_BLOCK = Partitioning("id_block", INT, "pmod(cst_id div 100000, 1000)")
 
 REJECTED_LINES = "rejected_lines"
 LATEST_CUSTOMERS = "latest_customers"
 DISTINCT_SALES = "distinct_sales"
 
-# The tables of one star are published with the same receipt, whose source starts like this.
-STAR_BUILD = "star:"
-
 PARTITIONINGS = {
     (BRONZE, LATEST_CUSTOMERS): ID_BLOCK,
     (BRONZE, DISTINCT_SALES): RAW_ORDER_QUARTER,
     (SILVER, schemas.CUSTOMERS): ID_BLOCK,
     (SILVER, schemas.SALES): ORDER_QUARTER,
     (GOLD, schemas.FACT_SALES): ORDER_YEAR,
-    (QUARANTINE, REJECTED_LINES): Partitioning("extract", "source_table"),
+    (QUARANTINE, REJECTED_LINES): Partitioning("origin", TEXT, "source_table"),
 }
 
+# Surrogate keys hold for one build only, so the dimensions and the fact change in a single step.
+STAR = Group(
+    "star", {
+        name: (columns, PARTITIONINGS.get((GOLD, name))) for name, columns in schemas.GOLD.items()
+    }
+)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -72,15 +82,18 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new warehouse in scratch space, under database names that no real one uses."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid4().hex[:12]}_")
+        """A new warehouse in scratch space, whose files and databases go when the process ends."""
+        trial = cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid4().hex[:12]}_")
+        atexit.register(_drop_trial_databases, spark, trial.prefix)
+        return trial
 
     def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
         """Any table of a layer, whether or not it exists yet."""
-        comments = MEANINGS.get(name, {}) if layer == GOLD else {}
+        comments = MEANINGS if layer == GOLD else {}
         listing = catalog.Listing(self.prefix + layer, f"{self.root}/{layer}", comments)
         partitioning = PARTITIONINGS.get((layer, name))
-        return Table(self.spark, self.root, layer, name, listing, schema, partitioning)
+        group = STAR if layer == GOLD and name in STAR.members else None
+        return Table(self.spark, self.root, layer, name, listing, schema, partitioning, group)
 
     def bronze(self, name: str) -> Table:
         """One of the six raw tables."""
@@ -105,7 +118,7 @@ class Warehouse:
         typed_tables = {
             BRONZE: map(self.bronze, schemas.BRONZE),
             SILVER: map(self.silver, schemas.SILVER),
-            GOLD: map(self.gold, schemas.GOLD),
+            GOLD: [self.gold(schemas.FACT_SALES)],
         }
         tables = [table for layer in layers or typed_tables for table in typed_tables[layer]]
         for listing in {table.layer: table.listing for table in tables}.values():
@@ -120,24 +133,18 @@ class Warehouse:
 
     def published_tables(self) -> list[Table]:
         """Every table that any run has published here."""
-        return [table for table in self._tables_on_disk() if table.exists()]
+        folders = {layer: Folder(self.spark, f"{self.root}/{layer}").names() for layer in LAYERS}
+        folders[GOLD] = sorted({*folders[GOLD], *STAR.members})
+        tables = (self.table(layer, name) for layer in LAYERS for name in folders[layer])
+        return [table for table in tables if table.exists()]
 
     def attach(self) -> None:
         """Enter the published tables in the catalog, for sessions without a lasting metastore."""
         for table in self.published_tables():
             table.register()
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no table shows any more, or never did because their job failed.
-
-        They are safe to delete once no job is writing and no older query is still reading.
-        """
-        tables = self._tables_on_disk()
-        shown = {folder for table in tables for folder in table.snapshot().files.folders}
-        return [f"{self.root}/{old}" for table in tables for old in table.folders_besides(shown)]
-
     def read_bronze(self) -> Layer:
-        """The bronze tables. Each stays at the snapshot that it had when it was first used."""
+        """The bronze tables. Each keeps the rows that it had when it was first used."""
         return Layer(lambda name: self.bronze(name).read())
 
     def read_silver(self) -> Layer:
@@ -145,17 +152,13 @@ class Warehouse:
         return Layer(lambda name: self.silver(name).read().drop(schemas.LOAD_TIME))
 
     def read_star(self) -> Star:
-        """The star as it is published now. Tables whose keys do not belong together are refused."""
-        tables = [self.gold(name) for name in schemas.GOLD]
-        snapshots = [table.snapshot() for table in tables]
-        sources = {source for snapshot in snapshots for source in snapshot.receipts}
-        if sum(source.startswith(STAR_BUILD) for source in sources) > 1:
-            raise LookupError("the star is only partly published; refresh gold again")
-        return Star(*[table.read_files(shown.files) for table, shown in zip(tables, snapshots)])
-
-    def _tables_on_disk(self) -> list[Table]:
-        return [
-            self.table(layer, name)
-            for layer in LAYERS
-            for name in Folder(self.spark, f"{self.root}/{layer}").names()
-        ]
+        """The star as it is published now."""
+        return Star(*self.gold(schemas.FACT_SALES).read_group())
+
+
+def _drop_trial_databases(spark: SparkSession, prefix: str) -> None:
+    """A lasting metastore would otherwise keep names for scratch folders that are gone."""
+    is_running = spark.sparkContext._jsc is not None
+    if is_running and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        for layer in LAYERS:
+            spark.sql(f"DROP DATABASE IF EXISTS {prefix}{layer} CASCADE")

@@ -3,11 +3,13 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +48,31 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(key=lambda rows, path: path):
+    """Collect the physical plan of everything that is written as Parquet, by default by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, *arguments, **options):
+        plans[key(writer._df, path)] = physical_plan(writer._df)
+        write(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def files_read(rows):
+    """How many files the scans of a query without shuffles open."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numFiles").value() for i in range(scans.size()))
+
+
+def files_shown(table):
+    """The files that hold a table's current rows."""
+    return {name for (name,) in table.read().select(F.input_file_name()).distinct().collect()}
+
+
 def failing(rows):
     """The same rows, except that computing them raises inside a task."""
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "planted failure").isNull())

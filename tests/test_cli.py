@@ -41,11 +41,11 @@ def test_a_day_in_the_warehouse(spark, warehouse, run, csv_folder, small_data, c
     assert warehouse.read_silver().customers.count() > customers
 
     assert run("late-sales", f"{small_data}/crm_sales_details_late.parquet") == 0
-    commands = ("gold", "reports", "export", "compact", "superseded")
-    assert [run(command) for command in commands] == [0] * 5
+    assert [run(command) for command in ("gold", "reports", "export")] == [0] * 3
     assert warehouse.gold("sales_wide").read().count() > facts.count()
-    assert len(warehouse.table(AUDIT, "load_log").snapshot().files.folders) == 1
-    assert "gold/fact_sales/rows-" in capsys.readouterr().out
+    assert "gold/sales_wide/rows-" in capsys.readouterr().out
+    assert run("run", "report_sales_cube") == 0
+    assert "sales_amount" in capsys.readouterr().out
 
     assert run("sql", f"SELECT DISTINCT country FROM {warehouse.prefix}gold.report_customers") == 0
     assert "United States" in capsys.readouterr().out

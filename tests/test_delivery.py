@@ -3,9 +3,21 @@
 import gzip
 from datetime import date
 
+import pytest
+
+from starsmith.loads.bronze import refresh_bronze
 from starsmith.sources import schemas
-from starsmith.sources.delivery import accepted_rows, judge_lines, read_csv_files
-from tests.support import bag, frame, session_settings
+from starsmith.sources.delivery import (
+    ONE_SPLIT_PER_TASK,
+    SYSTEM_FILES,
+    accepted_rows,
+    csv_paths,
+    delivered_files,
+    judge_lines,
+    read_csv_files,
+)
+from starsmith.warehouse import Warehouse
+from tests.support import bag, frame
 
 
 def judged(spark, table, texts):
@@ -45,21 +57,59 @@ def test_accepted_fields_are_typed_and_otherwise_untouched(spark):
 
 
 def test_files_are_read_line_by_line_without_interpretation(spark, tmp_path):
-    lines = [' a,"b" \r', '"open,quote', "#no,comment", "back\\,sl\x00ash", "c,d\re", ","]
+    lines = [
+        ' a,"b" \r', '"open,quote', "#no,comment", "back\\,sl\x00ash", "c,d\re", ",", " ", "\t", ""
+    ]
     lines.append("é," * 9000)
     text = "\n".join(["CID,CNTRY\r", *lines]).encode()
     (tmp_path / "one.csv").write_bytes(text)
-    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(text + b"\n\n"))
+    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(text + b"\n"))
     read = read_csv_files(spark, {schemas.LOCATIONS: str(tmp_path)})
     assert read.dtypes == frame(spark, schemas.DELIVERY_LINES, []).dtypes
-    assert bag(read.select("file_name", "line_text")) == bag(
-        (name, line) for name in ("one.csv", "two.csv.gz") for line in lines
+    assert bag(read.select("file_name", "line_no", "line_text")) == bag(
+        (name, *line) for name in ("one.csv", "two.csv.gz") for line in enumerate(
+            ["CID,CNTRY\r", *lines], 1
+        )
     )
 
 
-def test_a_file_in_many_splits_loses_only_its_header(spark, tmp_path):
+def test_files_in_many_splits_lose_only_their_headers(spark, tmp_path, monkeypatch):
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        monkeypatch.setitem(ONE_SPLIT_PER_TASK, setting, "1000")
     lines = [f"K{number},\r" if number % 2 else f"K{number}," for number in range(2000)]
-    (tmp_path / "big.csv").write_bytes("\n".join(["CID,CNTRY", *lines]).encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = read_csv_files(spark, {schemas.LOCATIONS: str(tmp_path)})
-        assert bag(read.select("line_text")) == bag(zip(lines))
+    files = {"big.csv": lines, "small.csv": lines[:3], "tiny.csv": lines[:1]}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes("\n".join(["CID,CNTRY", *content]).encode())
+    read = judge_lines(read_csv_files(spark, {schemas.LOCATIONS: str(tmp_path)}))
+    assert bag(read.where("NOT skipped").select("line_text")) == bag(
+        (line.removesuffix("\r"),) for content in files.values() for line in content
+    )
+
+
+@pytest.mark.parametrize("layout", ["flat", "by_system"])
+def test_files_load_as_their_lines_do_and_stray_ones_are_left_out(
+    spark, warehouse, tmp_path, layout
+):
+    folder, lines, expected_files = tmp_path / "delivery", [], {}
+    for table, columns in schemas.BRONZE.items():
+        stem = table if layout == "flat" else "/".join(SYSTEM_FILES[table])
+        texts = ["", "1" + "," * (len(columns) - 1), "  ", "\t", "", "\r", "," * (len(columns) - 1)]
+        for name, owner in {
+            ".csv": table, "_02.csv": table, "_late.csv": None, "_2b.csv": None
+        }.items():
+            (folder / stem).parent.mkdir(parents=True, exist_ok=True)
+            (folder / f"{stem}{name}").write_bytes("\n".join(texts).encode())
+            expected_files[stem + name] = owner
+            lines += [
+                ((folder / stem).name + name, n, owner, text) for n, text in enumerate(texts, 1)
+            ]
+    assert delivered_files(spark, str(folder)) == expected_files
+
+    from_lines = Warehouse.temporary(spark)
+    refresh_bronze(from_lines, frame(spark, schemas.DELIVERY_LINES, lines))
+    report = refresh_bronze(warehouse, csv_paths(str(folder)))
+    assert [outcome.row_count for outcome in report.outcomes] == [4] * 6
+    assert bag(warehouse.rejected_lines.read()) == bag(from_lines.rejected_lines.read())
+    assert warehouse.rejected_lines.read().count() == 4 * 6
+    for table in schemas.BRONZE:
+        assert bag(warehouse.bronze(table).read()) == bag(from_lines.bronze(table).read())

@@ -1,4 +1,5 @@
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 
@@ -10,7 +11,16 @@ from starsmith.plans.silver import cleanse
 from starsmith.sources.extracts import read_bronze
 from starsmith.sources.schemas import BRONZE, CUSTOMERS, FACT_SALES, SALES
 from tests.odd_rows import LATE_SALES
-from tests.support import assert_as_defined, bag, failing, frame
+from tests.support import (
+    assert_as_defined,
+    bag,
+    failing,
+    files_read,
+    files_shown,
+    frame,
+    write_extracts,
+    written_plans,
+)
 
 NOW = datetime(2025, 1, 1)
 
@@ -34,25 +44,57 @@ def assert_totals_are_current(warehouse):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.upsert_customers, jobs.merge_late_sales, jobs.merge_late_facts]
+    "job",
+    [
+        jobs.upsert_customers,
+        jobs.merge_late_sales,
+        jobs.merge_late_facts,
+        jobs.restate_monthly_sales,
+        jobs.customer_keys_stable,
+    ],
 )
 def test_merging_twice_equals_merging_once(spark, warehouse, odd_data, job):
     job(spark, odd_data, warehouse)
     assert_as_defined(job(spark, odd_data, warehouse), odd_data, job.__name__)
 
 
-def test_a_repeated_delivery_restates_nothing(spark, warehouse, odd_data):
-    assert not jobs.restate_monthly_sales(spark, odd_data, warehouse).isEmpty()
-    assert jobs.restate_monthly_sales(spark, odd_data, warehouse).isEmpty()
+def test_an_order_that_moves_in_each_delivery_counts_only_where_it_ends(spark, warehouse, tmp_path):
+    def order(month):
+        return [("O1", "P1", 1, 20240001 + 100 * month, 0, 0, 10 * month, 1, 10 * month)]
+
+    folders = {
+        month: write_extracts(
+            tmp_path / str(month), crm_sales_details=order(1), crm_sales_details_late=order(month)
+        )
+        for month in (2, 3)
+    }
+    for month in (2, 3, 2, 3):
+        assert sorted(jobs.restate_monthly_sales(spark, folders[month], warehouse).collect()) == [
+            (date(2024, month - 1, 1), 1, 0, 10 * (month - 1), 0),
+            (date(2024, month, 1), 0, 1, 0, 10 * month),
+        ]
+    assert monthly_totals_table(warehouse).read().collect() == [(date(2024, 3, 1), 1, 30)]
 
 
 def test_a_merge_rewrites_only_the_quarters_it_touches(stocked):
-    before = stocked.silver(SALES).snapshot().files.folders
+    def quarters(files):
+        return {re.search("order_quarter=([^/]*)", file)[1] for file in files}
+
+    before = files_shown(stocked.silver(SALES))
     deliver(stocked, [("o9", "P3", 5, 20230201, 20230202, 20230203, 5, 1, 5)])
-    after = stocked.silver(SALES).snapshot().files.folders
-    gone, new = before.keys() - after.keys(), after.keys() - before.keys()
-    assert {before[folder] for folder in gone} == {"2022-01-01", "2023-01-01"}
-    assert {after[folder] for folder in new} == {"2023-01-01"}
+    after = files_shown(stocked.silver(SALES))
+    assert quarters(before - after) == {"2022-01-01", "2023-01-01"}
+    assert quarters(after - before) == {"2023-01-01"}
+
+
+def test_a_merge_asks_the_files_for_its_orders_and_leaves_the_years_prunable(stocked):
+    refresh_gold(stocked, stocked.read_silver())
+    with written_plans() as plans:
+        deliver(stocked, [("o9", "P3", 5, 20230201, 20230202, 20230203, 5, 1, 5)])
+    pushed = r"PushedFilters: \[.*GreaterThanOrEqual\(sort_key,O9\), LessThanOrEqual\(sort_key,O9\)"
+    assert any(re.search(pushed, plan) for plan in plans.values())
+    by_year = stocked.spark.table(f"{stocked.gold(FACT_SALES).full_name}_by_order_year")
+    assert files_read(by_year.where("order_year = 2023")) == 1
 
 
 def test_an_old_delivery_sent_again_does_not_undo_a_newer_one(stocked):

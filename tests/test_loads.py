@@ -1,11 +1,13 @@
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 
+from starsmith import definitions
 from starsmith.loads import gold, jobs
 from starsmith.loads.bronze import import_bronze, refresh_bronze
 from starsmith.loads.refresh import import_warehouse
@@ -13,9 +15,10 @@ from starsmith.loads.silver import refresh_silver
 from starsmith.loads.steps import LoadError
 from starsmith.plans import silver
 from starsmith.plans.jobs import data_dictionary
+from starsmith.registry import ANALYSES, run_job
 from starsmith.sources import schemas
 from starsmith.sources.extracts import DELIVERY, Layer, read_bronze, read_extract
-from starsmith.storage.table import Table
+from starsmith.storage.files import Folder
 from starsmith.warehouse import AUDIT
 from tests.support import assert_as_defined, bag, defined, extract_rows, failing, write_extracts
 
@@ -74,6 +77,7 @@ def test_the_load_report_has_every_table_with_its_rows_and_time(spark, warehouse
         defined(odd_data, "load_silver", "'bronze', table_name, rows_read")
         + defined(odd_data, "load_silver", "'silver', table_name, row_count")
         + defined(odd_data, "load_gold", "'gold', object_name, row_count")
+        + defined(odd_data, "dim_dates", "'gold', 'dim_dates', count(*)")
         + [("audit", "silver_checks", 16), ("audit", "gold_checks", 3)]
     )
     assert all(row.status == "loaded" and 0 < row.seconds < total.seconds for row in tables)
@@ -83,15 +87,21 @@ def test_a_stopped_refresh_can_be_run_again(spark, warehouse, small_data, tmp_pa
     with monkeypatch.context() as broken, pytest.raises(LoadError, match="silver.erp_loc") as stop:
         broken.setattr(silver, "cleanse_locations", failing)
         jobs.warehouse_refresh(spark, small_data, warehouse)
-    assert statuses(stop.value.report) == ["loaded"] * 10 + ["failed"] + ["skipped"] * 6
+    assert statuses(stop.value.report) == ["loaded"] * 10 + ["failed"] + ["skipped"] * 7
 
     expected = expected_refresh(small_data, tmp_path / "parsed")
     for _ in range(2):
         assert bag(jobs.warehouse_refresh(spark, small_data, warehouse)) == expected
 
-    layers = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
+    layers = {
+        "bronze": {*schemas.BRONZE},
+        "silver": {
+            *schemas.SILVER, "crm_cust_info_by_id_block", "crm_sales_details_by_order_quarter"
+        },
+        "gold": {*schemas.GOLD, "dim_dates", "fact_sales_by_order_year", "star"},
+    }
     for layer, tables in layers.items():
-        assert {t.name for t in spark.catalog.listTables(warehouse.prefix + layer)} == set(tables)
+        assert {t.name for t in spark.catalog.listTables(warehouse.prefix + layer)} == tables
     assert warehouse.table(AUDIT, "silver_checks").read().count() == 16
     assert warehouse.table(AUDIT, "gold_checks").read().where("NOT passed").count() == 1
     log = warehouse.table(AUDIT, "load_log").read().sort("started_at")
@@ -152,10 +162,10 @@ def test_the_reject_limit_stops_a_load_and_a_restart_resumes_it(spark, warehouse
         assert bag(shown) == bag(extract_rows(odd_data, name))
     assert warehouse.rejected_lines.read().where("file_name = 'sales.csv'").count() == 11
 
-    customers = warehouse.bronze(schemas.CUSTOMERS).snapshot()
+    customers = warehouse.bronze(schemas.CUSTOMERS).state()
     restart = refresh_bronze(warehouse, lines, max_rejects=11, delivery_id="monday")
     assert [outcome.row_count for outcome in restart.outcomes] == [3, 1, 4, 0, 4, 1]
-    assert warehouse.bronze(schemas.CUSTOMERS).snapshot() == customers
+    assert warehouse.bronze(schemas.CUSTOMERS).state() == customers
 
 
 def test_a_failed_silver_table_keeps_its_rows_and_load_time(spark, warehouse, odd_data):
@@ -177,37 +187,64 @@ def test_no_dimension_is_published_without_its_fact(
     monkeypatch.setattr(gold, "build_fact_sales", lambda *inputs: failing(build(*inputs)))
     with pytest.raises(LoadError, match="gold.fact_sales") as stop:
         gold.refresh_gold(warehouse, silver.read_silver(spark, small_data))
-    assert statuses(stop.value.report) == ["skipped", "skipped", "failed"]
+    assert statuses(stop.value.report) == ["skipped", "skipped", "failed", "skipped"]
     for name in schemas.GOLD:
         assert_as_defined(spark.table(warehouse.gold(name).full_name), odd_data, name)
 
 
-def test_a_partly_published_star_is_refused_until_it_is_rebuilt(
-    spark, warehouse, odd_data, monkeypatch
+def test_sql_sees_one_whole_star_at_every_moment_of_publication(
+    spark, warehouse, odd_data, small_data, monkeypatch
 ):
     published_star(spark, warehouse, odd_data)
-    replace = Table.replace
-
-    def replace_all_but_the_fact(table, *change):
-        assert table.name != schemas.FACT_SALES, "planted failure"
-        replace(table, *change)
-
-    with monkeypatch.context() as broken, pytest.raises(LoadError, match="planted failure"):
-        broken.setattr(Table, "replace", replace_all_but_the_fact)
-        published_star(spark, warehouse, odd_data)
-    with pytest.raises(LookupError, match="partly published"):
-        warehouse.read_star()
-    assert_as_defined(published_star(spark, warehouse, odd_data).fact_sales, odd_data, "fact_sales")
-
-
-def test_no_folder_in_use_is_listed_as_superseded(spark, warehouse, odd_data):
-    for job in (jobs.load_stop_and_restart, jobs.merge_late_sales, jobs.export_sales_wide):
-        job(spark, odd_data, warehouse)
-    superseded = {Path(urlparse(folder).path) for folder in warehouse.superseded_folders()}
-    in_use = [file for table in warehouse.published_tables() for file in table.read().inputFiles()]
-    on_disk = Path(urlparse(warehouse.root).path).rglob("*.parquet")
-    remaining = {file for file in on_disk if superseded.isdisjoint(file.parents)}
-    assert superseded and remaining == {Path(urlparse(file).path) for file in in_use}
+    counts = ", ".join(
+        f"(SELECT count(*) FROM {warehouse.gold(name).full_name})" for name in schemas.GOLD
+    )
+    sql, replace_text, seen = SparkSession.sql, Folder.replace_text, set()
+
+    def watched(action):
+        def act_and_look(*arguments):
+            result = action(*arguments)
+            seen.add(tuple(sql(spark, f"SELECT {counts}").first()))
+            return result
+
+        return act_and_look
+
+    monkeypatch.setattr(SparkSession, "sql", watched(sql))
+    monkeypatch.setattr(Folder, "replace_text", watched(replace_text))
+    published_star(spark, warehouse, small_data)
+    assert seen == {
+        tuple(len(defined(data_dir, name)) for name in schemas.GOLD) for data_dir in (
+            odd_data, small_data
+        )
+    }
+    assert_as_defined(spark.table(warehouse.gold("dim_dates").full_name), small_data, "dim_dates")
+
+
+def test_every_analysis_runs_on_the_stored_layers_alone(spark, warehouse, odd_data):
+    import_warehouse(warehouse, read_bronze(spark, odd_data), NOON)
+
+    def compare(name):
+        result = run_job(spark, name, warehouse, NOON.date())
+        if name in definitions.names():
+            assert_as_defined(result, odd_data, name)
+        else:
+            assert result.count() > 0
+
+    with ThreadPoolExecutor(6) as pool:
+        assert len(list(pool.map(compare, ANALYSES))) > 50
+
+
+def test_the_run_date_reaches_the_jobs_that_build_the_star(spark, tmp_path):
+    data_dir = write_extracts(
+        tmp_path,
+        crm_cust_info=[(1, "K1", "A", "B", "S", "F", None)],
+        erp_cust_az12=[("K1", date(2027, 5, 5), "F")],
+        crm_sales_details=[("O1", "unknown", 1, 0, 0, 0, 6, 2, 3)],
+    )
+    found = [
+        run_job(spark, "check_fact_integrity", data_dir, date(year, 1, 1)) for year in (2027, 2028)
+    ]
+    assert [rows.first().birth_date for rows in found] == [None, date(2027, 5, 5)]
 
 
 def test_the_export_has_a_folder_per_year_and_one_for_undated_rows(spark, warehouse, odd_data):

@@ -6,34 +6,29 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from starsmith.loads.jobs import export_sales_wide
-from starsmith.plans.gold import read_star
-from starsmith.plans.silver import DEFAULT_RUN_DATE
 from starsmith.registry import JOBS
-from starsmith.reports.customers import customer_report
-from starsmith.reports.products import product_report
-from starsmith.reports.sales import monthly_report
-from tests.support import physical_plan
+from tests.support import NO_BROADCAST, physical_plan, written_plans
 
-UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD"
-STORING_PACKAGES = ("starsmith.loads", "starsmith.streaming")
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 @pytest.fixture(scope="module")
-def plans(spark_without_broadcast, small_data):
-    """The plan of each computed result, as it is when no table is small enough to broadcast."""
+def plans(spark, odd_data):
+    """Each job's result and everything that it writes, as planned when nothing can be broadcast."""
 
     def plan(name):
-        return physical_plan(JOBS[name](spark_without_broadcast, small_data))
-
-    names = [name for name, job in JOBS.items() if not job.__module__.startswith(STORING_PACKAGES)]
-    with ThreadPoolExecutor(6) as pool:
-        plans = dict(zip(names, pool.map(plan, names)))
-
-    # These jobs return what they have stored, so their own plans are mere scans.
-    star = read_star(spark_without_broadcast, small_data)
-    plans["report_customers"] = physical_plan(customer_report(star, DEFAULT_RUN_DATE))
-    plans["report_products"] = physical_plan(product_report(star))
-    plans["report_sales_monthly"] = physical_plan(monthly_report(star))
+        session = spark.newSession()
+        for setting, value in {**NO_BROADCAST, "starsmith.test.job": name}.items():
+            session.conf.set(setting, value)
+        return physical_plan(JOBS[name](session, odd_data))
+
+    def job_and_path(rows, path):
+        return rows.sparkSession.conf.get("starsmith.test.job"), path
+
+    with written_plans(job_and_path) as written, ThreadPoolExecutor(6) as pool:
+        plans = dict(zip(JOBS, pool.map(plan, JOBS)))
+    for (name, _), write in written.items():
+        plans[name] += write
     return plans
 
 
@@ -43,6 +38,19 @@ def jobs_with(plans, pattern):
 
 def test_no_job_pairs_all_rows_or_leaves_the_jvm(plans):
     assert jobs_with(plans, UNSCALABLE_STEPS) == set()
+    assert all(name.startswith("stream_") for name in jobs_with(plans, "ExistingRDD"))
+
+
+def test_the_work_behind_stored_results_is_seen(plans):
+    assert {"dim_customers", "load_gold", "stream_fact_sales"} <= jobs_with(plans, "SortMergeJoin")
+
+
+def test_the_gold_checks_store_only_the_offending_facts(spark, odd_data):
+    with written_plans() as written:
+        verdicts = JOBS["quality_checks_gold"](spark, odd_data)
+    stored = [spark.read.parquet(path) for path, plan in written.items() if "sls_ord_num" in plan]
+    (verdict,) = verdicts.where("check_name = 'fact_integrity'").collect()
+    assert [rows.count() for rows in stored] == [verdict.row_count] != [verdict.rows_checked]
 
 
 def test_only_the_carries_between_ranges_are_broadcast_without_a_size_check(plans):

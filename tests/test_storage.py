@@ -5,14 +5,28 @@ from types import SimpleNamespace
 
 import pytest
 
-from starsmith.sources.schemas import BIGINT, schema
+from starsmith.sources.schemas import BIGINT, INT, schema
 from starsmith.storage.files import Folder
-from starsmith.storage.scratch import materialize, shared_folder, short_lived_scratch
-from starsmith.storage.table import Files, Partitioning, Receipt, Table
+from starsmith.storage.scratch import (
+    iterate,
+    materialize,
+    materialize_outcome,
+    shared_folder,
+    short_lived_scratch,
+)
+from starsmith.storage.table import Partitioning, Receipt, Table
 from starsmith.warehouse import GOLD, Warehouse
-from tests.support import NO_BROADCAST, bag, failing, frame, session_settings
+from tests.support import (
+    NO_BROADCAST,
+    bag,
+    failing,
+    files_read,
+    files_shown,
+    frame,
+    session_settings,
+)
 
-BY_TENS = Partitioning("tens", "id div 10")
+BY_TENS = Partitioning("tens", INT, "id div 10")
 
 
 @pytest.fixture(params=[None, BY_TENS], ids=["plain", "partitioned"])
@@ -76,79 +90,77 @@ def test_a_receipt_lets_an_append_through_once(spark, table):
 def test_a_repeat_finishes_a_change_that_stopped_before_the_catalog(spark, table, monkeypatch):
     table.replace(spark.range(1))
     with monkeypatch.context() as broken, pytest.raises(AttributeError):
-        broken.delattr("starsmith.storage.catalog.point_name_at")
-        table.append(spark.range(1, 2), Receipt("feed"))
+        broken.delattr("starsmith.storage.catalog.show")
+        table.update(spark.range(2), receipt=Receipt("feed"))
+    assert table.confirm(Receipt("feed"))
+    assert_holds(table, [0, 1])
+
+
+def test_a_failed_append_shows_nothing_and_can_be_repeated(spark, table):
+    table.replace(spark.range(1))
+    with pytest.raises(Exception, match="planted failure"):
+        table.append(failing(spark.range(20)), Receipt("feed"))
+    assert_holds(table, [0])
     table.append(spark.range(1, 2), Receipt("feed"))
     assert_holds(table, [0, 1])
 
 
-def test_compacting_keeps_rows_and_receipts_but_replacing_forgets_them(spark, table):
-    for sequence in range(3):
-        table.append(spark.range(2), Receipt("feed", sequence))
-    table.compact()
-    assert_holds(table, [0, 1] * 3)
-    assert len(table.snapshot().files.folders) == 1 and table.confirm(Receipt("feed", 2))
+def test_replacing_forgets_the_receipts(spark, table):
+    table.update(spark.range(2), receipt=Receipt("delivery"))
+    table.append(spark.range(2), Receipt("feed"))
+    assert table.includes(Receipt("delivery")) and table.includes(Receipt("feed"))
     table.replace(spark.range(1))
-    assert not table.confirm(Receipt("feed", 0))
+    assert not table.includes(Receipt("delivery")) and not table.includes(Receipt("feed"))
+
+
+def test_an_append_touches_neither_the_switch_nor_the_catalog(spark, table, monkeypatch):
+    table.append(spark.range(1), Receipt("feed", 0))
+    monkeypatch.delattr("starsmith.storage.catalog.show")
+    monkeypatch.delattr(Folder, "replace_text")
+    table.append(spark.range(11, 12), Receipt("feed", 1))
+    assert_holds(table, [0, 11])
 
 
 def test_updating_partitions_rewrites_only_those(spark, warehouse):
     table = numbers(warehouse, BY_TENS)
     table.replace(frame(spark, "id bigint", zip([-11, 1, 11, 21, None])))
-    untouched = set(table.read({"0"}).inputFiles())
+    before = files_shown(table)
     touched = table.partitions_of(frame(spark, "id bigint", zip([-11, 12, 21, None])))
     table.update(frame(spark, "id bigint", [(12,)]), touched)
     assert_holds(table, [1, 12])
-    assert untouched and untouched < set(table.read().inputFiles())
+    assert [local_path(file).parent.name for file in before & files_shown(table)] == ["tens=0"]
 
 
-def test_compacting_leaves_whole_partitions_alone(spark, warehouse):
+def test_appends_updates_and_stopped_updates_in_any_order(spark, warehouse, monkeypatch):
     table = numbers(warehouse, BY_TENS)
-    table.replace(spark.range(20))
-    table.append(spark.range(15, 18))
-    whole = table.read({"0"}).inputFiles()
-    table.compact()
-    assert_holds(table, [*range(20), 15, 16, 17])
-    assert table.read({"0"}).inputFiles() == whole and len(table.read({"1"}).inputFiles()) == 1
-
-
-def test_compacting_leaves_large_folders_alone(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("starsmith.storage.table.LARGE_FOLDER_BYTES", 10_000)
-    table = numbers(warehouse, None)
-    table.replace(spark.range(10_000))
-    large = set(table.read().inputFiles())
-    for _ in range(3):
-        table.append(spark.range(1))
-    table.compact()
-    assert_holds(table, [*range(10_000), 0, 0, 0])
-    assert large < set(table.read().inputFiles()) and len(table.snapshot().files.folders) == 2
-
-
-def test_a_partition_that_loses_all_its_rows_disappears(spark, warehouse):
+    table.append(frame(spark, "id bigint", zip([1, 11, 21])))
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(Folder, "replace_text")
+        table.update(frame(spark, "id bigint", zip([9, 19, 29])), {"0", "1", "2"})
+    table.append(frame(spark, "id bigint", zip([2, 12])))
+    assert_holds(table, [1, 2, 11, 12, 21])
+    table.update(frame(spark, "id bigint", zip([13])), {"1"})
+    table.append(frame(spark, "id bigint", zip([4, 14, 34])))
+    assert_holds(table, [1, 2, 4, 13, 14, 21, 34])
+    table.update(spark.range(0), {"0", "3"})
+    assert_holds(table, [13, 14, 21])
+
+
+def test_sql_prunes_partitions_also_after_an_update(spark, warehouse):
     table = numbers(warehouse, BY_TENS)
-    table.replace(spark.range(30))
-    assert spark.catalog.getTable(table.full_name).tableType == "EXTERNAL"
-    for partition, remaining in [("2", 20), ("1", 10)]:
-        table.update(Files(table.schema), {partition})
-        assert_holds(table, range(remaining))
-    assert [local_path(old).name for old in warehouse.superseded_folders()] == ["tens=1", "tens=2"]
+    table.replace(spark.range(50))
+    table.update(spark.range(10, 25), {"1", "2"})
+    for tens, rows in [(0, 10), (2, 5)]:
+        one_partition = spark.table(f"{table.full_name}_by_tens").where(f"tens = {tens}")
+        assert (files_read(one_partition), one_partition.count()) == (1, rows)
+    assert files_read(table.read({"1"})) == 1
 
 
-@pytest.mark.parametrize(("always_gather", "files"), [(True, 2), (False, 4)])
-def test_a_large_write_can_be_spared_the_shuffle(spark, warehouse, always_gather, files):
-    table = numbers(warehouse, replace(BY_TENS, always_gather=always_gather))
+def test_the_number_of_files_follows_the_partitions_and_not_the_tasks(spark, warehouse):
+    table = numbers(warehouse, BY_TENS)
     with session_settings(spark, NO_BROADCAST):
-        table.replace(spark.range(20, numPartitions=4))
-    assert_holds(table, range(20))
-    assert len(table.read().inputFiles()) == files
-
-
-def test_the_latest_of_many_snapshots_is_found(spark, warehouse):
-    table = numbers(warehouse, None).unlisted()
-    files = table.write(spark.range(1))
-    for version in range(1, 20):
-        table.replace(files)
-        assert table.snapshot().version == version
+        table.replace(spark.range(2000, numPartitions=16).selectExpr("id % 50 AS id"))
+    assert len(files_shown(table)) == 5
 
 
 def test_an_update_does_not_overwrite_what_was_published_meanwhile(spark, table, monkeypatch):
@@ -174,7 +186,7 @@ def test_a_table_without_declared_schema_may_change_shape(spark, warehouse):
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, table):
     spark.sql(f"CREATE DATABASE {table.listing.database}")
     spark.range(7).write.saveAsTable(table.full_name)
-    with pytest.raises(ValueError, match="managed"):
+    with pytest.raises(Exception, match="(?i)view"):
         table.register()
     assert spark.table(table.full_name).count() == 7
 
@@ -186,20 +198,19 @@ def test_a_copy_of_a_warehouse_can_be_attached(spark, warehouse, table, tmp_path
     assert spark.table(f"copy_{table.full_name}").count() == 25
 
 
-def test_superseded_folders_are_listed_and_never_deleted(spark, warehouse, table):
+def test_replaced_rows_are_never_deleted(spark, table):
     table.replace(spark.range(25))
     old_files = table.read().inputFiles()
     table.replace(spark.range(15))
-    [superseded] = map(local_path, warehouse.superseded_folders())
-    assert superseded.is_dir() and all(superseded.name in file for file in old_files)
+    assert old_files and all(local_path(file).exists() for file in old_files)
 
 
-def test_a_second_writer_cannot_take_the_same_snapshot(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    folder.add_text("1.json", "première")
+def test_a_small_file_is_replaced_whole_and_a_move_overwrites_nothing(spark, tmp_path):
+    for name, text in [("a", "first"), ("a", "deuxième"), ("b", "other")]:
+        Folder(spark, str(tmp_path / name)).replace_text("state", text)
     with pytest.raises(FileExistsError):
-        folder.add_text("1.json", "second")
-    assert folder.read_text("1.json") == "première"
+        Folder(spark, str(tmp_path / "b")).move_to(str(tmp_path / "a"))
+    assert Folder(spark, str(tmp_path / "a")).read_text("state") == "deuxième"
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
@@ -216,6 +227,30 @@ def test_short_lived_results_are_removed_and_others_stay(spark):
     assert before.count() == materialize(spark.range(5)).count() == 5
 
 
+def test_an_outcome_outlives_the_steps_that_led_to_it(spark):
+    files = []
+
+    def steps():
+        halfway = materialize(spark.range(5))
+        files.extend(map(local_path, halfway.inputFiles()))
+        return halfway.where("id > 1")
+
+    assert materialize_outcome(spark, steps).count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
+def test_an_iteration_keeps_only_its_start_and_its_latest_pass(spark):
+    passes, kept = [], []
+
+    def is_done(rows):
+        passes.append(local_path(rows.inputFiles()[0]))
+        kept.append(sum(file.exists() for file in passes))
+        return rows.first().id == 4
+
+    result = iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), is_done)
+    assert (result.collect(), kept) == ([(4,)], [1, 2, 2, 2, 2])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,19 +1,21 @@
 """A stream ends with the same table whatever the arrival order, the batches and the stops."""
 
 import random
+import re
 import shutil
 
 import pytest
 
-from starsmith.loads.jobs import load_bronze
+from starsmith.loads.jobs import load_bronze, load_gold, load_silver
 from starsmith.sources.delivery import read_csv_files
 from starsmith.sources.extracts import DELIVERY, stream_extract
 from starsmith.sources.schemas import BRONZE, CUSTOMERS, LOCATIONS, SALES
-from starsmith.storage.table import Table
+from starsmith.storage.files import Folder
 from starsmith.streaming import ingest, jobs, sales
+from starsmith.streaming.batches import ForeignRows
 from starsmith.warehouse import Warehouse
 from tests.odd_rows import NULL_KEY_EXTRACTS
-from tests.support import add_file, assert_as_defined, bag, write_extracts
+from tests.support import add_file, assert_as_defined, bag, write_extracts, written_plans
 
 STREAMS = [
     (jobs.stream_bronze_files, DELIVERY),
@@ -27,14 +29,18 @@ STREAMS = [
 
 def stop_in_the_next_batch(monkeypatch, tables_published):
     """Make the stream die once that many of its tables have published a batch."""
-    publish, permits = Table._publish, iter(range(tables_published))
+    permits = iter(range(tables_published))
 
-    def publish_and_die(table, after, files, receipt):
-        if next(permits, None) is not None:
-            publish(table, after, files, receipt)
-        raise RuntimeError("planted failure")
+    def dying(publish):
+        def publish_and_die(*arguments):
+            if next(permits, None) is not None:
+                publish(*arguments)
+            raise RuntimeError("planted failure")
 
-    monkeypatch.setattr(Table, "_publish", publish_and_die)
+        return publish_and_die
+
+    for step in ("move_to", "replace_text"):
+        monkeypatch.setattr(Folder, step, dying(getattr(Folder, step)))
 
 
 @pytest.mark.parametrize(("job", "extract"), STREAMS)
@@ -54,6 +60,58 @@ def test_shuffled_arrivals_and_stops_do_not_matter(
         assert_as_defined(job(spark, data_dir, warehouse), data_dir, job.__name__)
 
 
+@pytest.mark.parametrize(
+    ("load", "job"), [(load_gold, jobs.stream_fact_sales), (load_bronze, jobs.stream_bronze_files)]
+)
+def test_a_stream_after_a_full_load_doubles_nothing(spark, warehouse, odd_data, load, job):
+    for step in (load, job, load, job, job):
+        result = step(spark, odd_data, warehouse)
+    assert_as_defined(result, odd_data, job.__name__)
+    if load is load_bronze:
+        assert_as_defined(warehouse.read_bronze().sales, odd_data, "ingest_sales_csv")
+
+
+def test_a_stream_adds_to_the_rows_of_a_full_load_only_when_told_to(
+    spark, warehouse, odd_data, tmp_path
+):
+    load_gold(spark, odd_data, warehouse)
+    loaded = warehouse.read_star().fact_sales.count()
+    add_file(tmp_path, SALES, [("NEW", "unknown", -1, 0, 0, 0, 6, 2, 3)])
+    lines = stream_extract(spark, str(tmp_path), SALES)
+    with pytest.raises(ForeignRows, match="gold.fact_sales"):
+        sales.start_fact_stream(lines, warehouse)
+    for other_rows in ("keep", "refuse"):
+        sales.start_fact_stream(lines, warehouse, other_rows=other_rows).awaitTermination()
+        assert warehouse.read_star().fact_sales.count() == loaded + 1
+
+
+def test_a_batch_of_customers_rewrites_nothing_and_folding_deletes_nobody(
+    spark, warehouse, odd_data, tmp_path
+):
+    load_silver(spark, odd_data, warehouse)
+    loaded = warehouse.read_silver().customers.count()
+    add_file(tmp_path, CUSTOMERS, [(99_999, "K", "A", "B", "S", "F", None)])
+    with written_plans() as plans:
+        ingest.start_customer_stream(
+            stream_extract(spark, str(tmp_path), CUSTOMERS), warehouse
+        ).awaitTermination()
+    assert ["customer_arrivals" in path for path in plans] == [True]
+    ingest.fold_customer_arrivals(warehouse)
+    assert warehouse.read_silver().customers.count() == loaded + 1
+
+
+def test_a_small_batch_of_sales_thins_the_stored_lines_before_any_shuffle(
+    spark, warehouse, tmp_path
+):
+    for order in ("O1", "O2"):
+        add_file(tmp_path, SALES, [(order, "P1", 1, 20240101, 0, 0, 6, 2, 3)])
+        with written_plans() as plans:
+            jobs.stream_distinct_sales(spark, str(tmp_path), warehouse)
+    (plan,) = (plan for path, plan in plans.items() if "distinct_sales" in path)
+    assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftSemi", plan)
+    assert "GreaterThanOrEqual(sort_key,O2)" in plan
+
+
 def test_streamed_bronze_equals_a_full_load(spark, warehouse, odd_data):
     lines = stream_extract(spark, odd_data, DELIVERY, max_files_per_batch=1)
     stream = ingest.start_bronze_stream(lines, warehouse)
@@ -80,9 +138,9 @@ def test_csv_files_are_picked_up_while_the_stream_runs(spark, warehouse, tmp_pat
     finally:
         stream.stop()
     assert bag(warehouse.bronze(LOCATIONS).read()) == bag([("K1", "US"), ("K3", None)])
-    assert sorted(row[:4] for row in ingest.file_log(warehouse).collect()) == [
-        ("a.csv", LOCATIONS, 1, 1),
-        ("b.csv", LOCATIONS, 1, 0),
+    assert sorted(ingest.file_log(warehouse).collect()) == [
+        ("a.csv", LOCATIONS, 1, 1, 1),
+        ("b.csv", LOCATIONS, 1, 0, 1),
     ]
 
 
