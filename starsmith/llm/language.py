@@ -14,6 +14,7 @@ once in training, and a tie goes to the language that sorts first.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsmith.llm.arrays import Ragged, changes, loads, small_batches, text_slices, utf8
+from starsmith.llm.arrays import Ragged, changes, loads, mix, small_batches, text_slices, utf8
 from starsmith.llm.documents import text_or_empty, with_fields
 from starsmith.storage.scratch import materialize, short_lived_scratch
 
@@ -41,12 +42,17 @@ class LanguageClassifier:
 
 
 def train_language_classifier(
-    docs: DataFrame, max_examples: int = 8000, landmarks: int = 256, ridge: float = 0.01
+    docs: DataFrame,
+    max_examples: int = 8000,
+    landmarks: int = 256,
+    landmark_grams: int = 4096,
+    ridge: float = 0.01,
 ) -> LanguageClassifier:
-    """Learn from the `text` and `lang` of at most `max_examples` rows, chosen by hash.
+    """Learn from the whole `text` and the `lang` of at most `max_examples` rows, chosen by hash.
 
     The examples, and among them the `landmarks`, are shared equally among the languages, of which
-    there must be no more than landmarks. The model's size depends on the landmarks alone.
+    there must be no more than landmarks. A landmark is only a basis vector, and keeps the
+    `landmark_grams` of its n-grams that hash lowest, which bounds the size of the model.
     """
     labelled = docs.where(F.col("lang").isNotNull() & has_letter())
     sizes = dict(labelled.groupBy("lang").count().take(landmarks + 1))
@@ -59,14 +65,14 @@ def train_language_classifier(
     with short_lived_scratch(docs.sparkSession):
         examples = materialize(_examples(labelled, sizes, max_examples // len(languages)))
         chosen = examples.where(F.col("place") <= landmarks // len(languages))
-        grams, members = _landmark_matrix(chosen)
-        moments = _normal_equations(examples, languages, grams, members)
+        basis = _landmarks(chosen, landmark_grams)
+        moments = _normal_equations(examples, languages, basis)
 
-    count = members.shape[1]
-    scaled = members / np.sqrt(members.sum(axis=0)).astype(np.float32)
-    system = moments[:, :count] + ridge * (scaled.T @ scaled)
+    count = len(basis.norms)
+    system = moments[:, :count] + ridge * sum(block.T @ block for block in basis.unit_vectors())
     coefficients = np.linalg.lstsq(system, moments[:, count:], rcond=1e-10)[0]
-    return LanguageClassifier(languages, grams, scaled @ coefficients.astype(np.float32))
+    weights = np.concatenate([block @ coefficients for block in basis.unit_vectors()])
+    return LanguageClassifier(languages, basis.grams, weights.astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
@@ -145,39 +151,53 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFra
     return distinct.select("lang", "text", place.alias("place")).where(F.col("place") <= quota)
 
 
-def _landmark_matrix(landmarks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The landmarks' n-grams, and for each a row that says which landmarks have it."""
+class _Landmarks(NamedTuple):
+    """The landmarks' sorted n-grams, for each a bit per landmark that has it, and the norms."""
+
+    grams: np.ndarray
+    bits: np.ndarray
+    norms: np.ndarray
+
+    def presence(self, rows: np.ndarray | slice) -> np.ndarray:
+        return np.unpackbits(self.bits[rows], axis=1, count=len(self.norms))
+
+    def unit_vectors(self, step: int = 1 << 13) -> Iterator[np.ndarray]:
+        """The landmarks as normalised columns, `step` rows at a time."""
+        for first in range(0, len(self.grams), step):
+            yield self.presence(slice(first, first + step)) / self.norms
+
+
+def _landmarks(chosen: DataFrame, most_grams: int) -> _Landmarks:
+    def kept_grams(text: pa.Array) -> np.ndarray:
+        grams = np.concatenate([part.values for part in spectrum(text)])
+        return grams[np.argsort(mix(grams.view(np.uint64)))[:most_grams]]
 
     @F.arrow_udf("array<long>")
     def grams_of(texts: pa.Array) -> pa.Array:
-        each = (spectrum(texts[row : row + 1]) for row in range(len(texts)))
-        return pa.array([np.concatenate([part.values for part in parts]) for parts in each])
+        return pa.array([kept_grams(texts[row : row + 1]) for row in range(len(texts))])
 
-    collected = landmarks.select("lang", "place", grams_of("text").alias("grams")).toArrow()
+    collected = chosen.select("lang", "place", grams_of("text").alias("grams")).toArrow()
     lists = collected.sort_by([("lang", "ascending"), ("place", "ascending")])["grams"]
     grams, rows = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
-    members = np.zeros((len(grams), len(lists)), np.uint8)
-    members[rows, pc.list_parent_indices(lists).to_numpy()] = 1
-    return grams, members
+    owners = pc.list_parent_indices(lists).to_numpy()
+    bits = np.zeros((len(grams), (len(lists) + 7) // 8), np.uint8)
+    np.bitwise_or.at(bits, (rows, owners // 8), (0x80 >> owners % 8).astype(np.uint8))
+    return _Landmarks(grams, bits, np.sqrt(np.bincount(owners)))
 
 
-def _normal_equations(
-    examples: DataFrame, languages: list[str], grams: np.ndarray, members: np.ndarray
-) -> np.ndarray:
+def _normal_equations(examples: DataFrame, languages: list[str], basis: _Landmarks) -> np.ndarray:
     """KᵀK beside KᵀY, for the examples' kernel values K with the landmarks and their labels Y."""
-    count, packed = members.shape[1], np.packbits(members, axis=1)
-    landmark_norms = np.sqrt(members.sum(axis=0))
+    count = len(basis.norms)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, matrix = pd.Index(grams), np.unpackbits(packed, axis=1, count=count)
-        total = np.zeros((count, count + len(languages)))
+        index, total = pd.Index(basis.grams), np.zeros((count, count + len(languages)))
         for batch in small_batches(batches):
             blocks, norms = _presence(batch["text"], index)
             shared = np.zeros((len(batch), count))
             for block in blocks:
                 for row, columns in enumerate(np.split(block.values, block.offsets[1:-1])):
-                    shared[row] += matrix[columns].sum(axis=0, dtype=np.uint32)
-            kernel = shared / norms / landmark_norms
+                    shared[row] += basis.presence(columns).sum(axis=0, dtype=np.uint32)
+            kernel = shared / norms / basis.norms
             labels = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages))]
             total += kernel.T @ np.hstack((kernel, labels))
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
