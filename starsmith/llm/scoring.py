@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starsmith.frames import union_all
 from starsmith.llm.arrays import Ragged, contiguous, text_slices
 from starsmith.llm.documents import corpus_bytes, text_or_empty
+from starsmith.operators.skew import salt
 
 Events = Callable[[pa.Array], Ragged]
 SLICE_BYTES = 2 << 20
@@ -55,7 +56,7 @@ def score_texts(
     """
     total, cores = corpus_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
     count = max(1, math.ceil(total / block_bytes), min(cores, math.ceil(total / SLICE_BYTES)))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    block = F.pmod(F.xxhash64("doc_id", "text", salt(count)), F.lit(count)).cast("int")
     texts = docs.select(
         block.alias("block"), F.col("doc_id").cast("long"), text_or_empty().alias("text")
     )
