@@ -48,15 +48,18 @@ def presence(table: DataFrame, key: Column, table_key: Column, name: str) -> Loo
     return Lookup(keys, key, F.col("_known"), [F.lit(True).alias(name)])
 
 
-def enrich(rows: DataFrame, *lookups: Lookup, costly: bool = False) -> DataFrame:
+def enrich(
+    rows: DataFrame, *lookups: Lookup, costly: bool = False, broadcast: bool = True
+) -> DataFrame:
     """Left-join the lookups: no match gives nulls, several repeat the row, null matches nothing.
 
     A lookup within the session's broadcast limit is broadcast. A larger one is shuffled with its
     hot keys salted, and finding those takes one more pass over the key. Say that the rows are
-    `costly` to have them stored for that pass instead of computed twice.
+    `costly` to have them stored for that pass instead of computed twice. Turn `broadcast` off to
+    have the same plan at every size.
     """
     tables = [lookup.entries() for lookup in lookups]
-    small = [fits_broadcast(entries) for entries in tables]
+    small = [broadcast and fits_broadcast(entries) for entries in tables]
     if costly and not all(small):
         rows = materialize(rows)
     enriched = rows
@@ -66,6 +69,7 @@ def enrich(rows: DataFrame, *lookups: Lookup, costly: bool = False) -> DataFrame
             continue
         hot = hot_keys(rows, lookup.key)
         crowded = hot_keys(entries, F.col("_key")) if lookup.repeats else []
+        entries = entries if broadcast else entries.hint("merge")
         enriched = _shuffled_left_join(enriched, entries, lookup, hot, crowded)
         if crowded:
             # These matches multiply a few rows many times, which makes their other keys hot too.
