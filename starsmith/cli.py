@@ -9,16 +9,17 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith.analytics import ANALYSES, run_job
 from starsmith.loads.bronze import refresh_bronze
 from starsmith.loads.gold import export_wide, refresh_gold
-from starsmith.loads.incremental import apply_late_sales, merge_customers
+from starsmith.loads.incremental import add_late_customers, apply_late_sales, merge_customers
 from starsmith.loads.refresh import refresh_reports, refresh_warehouse, run_checks
 from starsmith.loads.silver import refresh_silver, start_of
 from starsmith.loads.steps import LoadError, LoadReport
 from starsmith.plans.silver import cleanse_customers
 from starsmith.profiling.findings import count_findings
 from starsmith.quality.suites import RULE_NAMES
-from starsmith.registry import JOBS, run_job
+from starsmith.registry import JOBS
 from starsmith.session import start_session
 from starsmith.sources import schemas
 from starsmith.sources.delivery import csv_paths, delivered_files, read_csv_files
@@ -104,9 +105,11 @@ class Commands:
         apply_late_sales(self.warehouse, late, self.loaded_at, self.options.delivery_id)
 
     def new_customers(self) -> None:
-        """Merge a Parquet extract of raw customer records into silver, deleting nobody."""
+        """Merge a Parquet extract of raw customers into silver, and add new ones to the star."""
         customers = cleanse_customers(self._parquet(schemas.CUSTOMERS))
         merge_customers(self.warehouse, customers, self.loaded_at)
+        if self.warehouse.gold(schemas.FACT_SALES).exists():
+            add_late_customers(self.warehouse, self.warehouse.read_silver())
 
     def sql(self) -> None:
         """Run a SQL query over the published tables."""
@@ -115,8 +118,11 @@ class Commands:
 
     def run(self) -> None:
         """Run one named job on the stored layers, or on a folder of Parquet extracts."""
-        source = self.options.data_dir or self.warehouse
-        result = run_job(self.spark, self.options.job, source, self.run_date, self.warehouse)
+        name, data_dir = self.options.job, self.options.data_dir
+        if not data_dir and not (self.warehouse and name in ANALYSES):
+            raise SystemExit(f"{name} needs a data folder" + " or --warehouse" * (name in ANALYSES))
+        source = data_dir or self.warehouse
+        result = run_job(self.spark, JOBS[name], source, self.run_date, self.warehouse)
         if self.options.output:
             result.write.parquet(self.options.output)
         else:

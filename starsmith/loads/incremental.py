@@ -17,15 +17,27 @@ from starsmith.loads.totals import add_to_totals, monthly_totals, monthly_totals
 from starsmith.operators.joins import enrich, presence
 from starsmith.operators.ordering import number_rows
 from starsmith.operators.versions import latest_per_key
-from starsmith.plans.gold import build_fact_sales
+from starsmith.plans.gold import build_dim_customers, build_fact_sales
 from starsmith.plans.silver import cleanse_sales
-from starsmith.sources.schemas import BIGINT, CUSTOMERS, DATE, FACT_SALES, SALES, TEXT, schema
+from starsmith.sources.extracts import Layer
+from starsmith.sources.schemas import (
+    BIGINT,
+    CUSTOMERS,
+    DATE,
+    DIM_CUSTOMERS,
+    FACT_SALES,
+    SALES,
+    TEXT,
+    schema,
+)
 from starsmith.storage.scratch import materialize
 from starsmith.storage.table import Receipt, Table
 from starsmith.warehouse import AUDIT, GOLD, Warehouse
 
 CUSTOMER_KEYS = schema(customer_id=BIGINT, customer_key=BIGINT)
 MONTHLY_CHANGES = schema(change=TEXT, order_month=DATE, line_count=BIGINT, sales_amount=BIGINT)
+# The fact's receipt from this source is the highest customer key that its lines have been offered.
+OFFERED_KEYS = "customer keys"
 
 
 def content_receipt(delivery: DataFrame) -> Receipt:
@@ -61,6 +73,38 @@ def extend_customer_keys(warehouse: Warehouse, customers: DataFrame) -> DataFram
     return table.read()
 
 
+def add_late_customers(warehouse: Warehouse, silver: Layer) -> None:
+    """Add the silver customers whom the published dimension lacks, and give their sales the keys.
+
+    Published rows and keys never change. The dimension grows first, so no reader meets a key that
+    it lacks, and only the order years with a waiting line are written again.
+    """
+    dimension, fact = warehouse.gold(DIM_CUSTOMERS), warehouse.gold(FACT_SALES)
+    published = dimension.read()
+    last_key = published.count()
+    if OFFERED_KEYS not in fact.state().receipts:
+        fact.acknowledge(Receipt(OFFERED_KEYS, last_key))
+    unknown = silver.customers.join(published, F.col("cst_id") == F.col("customer_id"), "left_anti")
+    arrived = silver.with_table(CUSTOMERS, materialize(unknown))
+    if not arrived.customers.isEmpty():
+        dimension.append(build_dim_customers(arrived, first_key=last_key + 1))
+
+    star = warehouse.read_star()
+    receipt = Receipt(OFFERED_KEYS, star.dim_customers.count())
+    if fact.confirm(receipt):
+        return
+    is_added = F.col("customer_key") > fact.state().receipts[OFFERED_KEYS]
+    added = materialize(star.dim_customers.where(is_added))
+    named = presence(added, F.col("sls_cust_id"), F.col("customer_id"), "_waits")
+    lines = materialize(enrich(silver.sales, named).where("_waits").drop("_waits"))
+    waiting = build_fact_sales(lines, added.limit(0), star.dim_products)
+    resolved = materialize(build_fact_sales(lines, added, star.dim_products))
+    touched = fact.partitions_of(resolved)
+    stored, has_key = fact.read(touched), F.isnotnull("customer_key")
+    others = stored.where(has_key).union(stored.where(~has_key).exceptAll(waiting))
+    fact.update(others.union(resolved), touched, receipt)
+
+
 def apply_late_sales(
     warehouse: Warehouse, delivery: DataFrame, loaded_at: datetime, delivery_id: str | None = None
 ) -> Receipt:

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmith.analytics import run_analytics
 from starsmith.frames import union_all
 from starsmith.functions.text import NOT_AVAILABLE
 from starsmith.loads import incremental
@@ -33,6 +34,9 @@ from starsmith.sources.extracts import (
 from starsmith.storage.table import Table
 from starsmith.warehouse import Warehouse
 
+# The analytics are by default run as of a day well ahead, to show the ages that are coming.
+OUTLOOK_DATE = date(2030, 6, 30)
+
 
 def warehouse_refresh(
     spark: SparkSession,
@@ -48,6 +52,18 @@ def warehouse_refresh(
     )
 
 
+def analytics_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_date: date = OUTLOOK_DATE,
+) -> DataFrame:
+    """Load the CSV delivery, then publish the standard reports from the stored star alone."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    refresh_warehouse(warehouse, read_extract(spark, data_dir, DELIVERY), start_of(run_date))
+    return run_analytics(spark, warehouse.root, run_date, prefix=warehouse.prefix)
+
+
 def load_report(
     spark: SparkSession,
     data_dir: str,
@@ -243,6 +259,24 @@ def customer_keys_stable(
     return keys.join(marks, "customer_id", "left").fillna(False)
 
 
+def resolve_late_customers(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Add the next extract's new customers to the published star and attach their waiting sales."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    silver = read_silver(spark, data_dir, run_date)
+    if not warehouse.gold(schemas.FACT_SALES).exists():
+        refresh_gold(warehouse, silver)
+    elif warehouse.silver(schemas.SALES).exists():
+        silver = silver.with_table(schemas.SALES, warehouse.read_silver().sales)
+    following = silver.with_table(schemas.CUSTOMERS, _next_customers(spark, data_dir))
+    incremental.add_late_customers(warehouse, following)
+    return warehouse.read_star().sales_with(customer=["customer_id", "customer_number", "gender"])
+
+
 def merge_late_sales(
     spark: SparkSession,
     data_dir: str,

@@ -26,7 +26,7 @@ def erp_lookup(erp_table: DataFrame, *columns: Column | str) -> Lookup:
     return Lookup(erp_table, match_key("cst_key"), match_key("cid"), columns, repeats=True)
 
 
-def build_dim_customers(silver: Layer) -> DataFrame:
+def build_dim_customers(silver: Layer, first_key: int = 1) -> DataFrame:
     """CRM customers with their ERP birth date, gender and country.
 
     A customer whom the ERP lists twice gets two rows; `repeated_dimension_keys` reports them.
@@ -48,7 +48,7 @@ def build_dim_customers(silver: Layer) -> DataFrame:
         F.col("cst_create_date").alias("create_date"),
     )
     order = ["customer_id", "country", "gender", "birth_date"]
-    return number_rows(customers, order, "customer_key")
+    return number_rows(customers, order, "customer_key", first_key)
 
 
 def build_dim_products(silver: Layer) -> DataFrame:

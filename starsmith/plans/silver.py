@@ -146,10 +146,7 @@ def with_stored_customers(silver: Layer) -> Layer:
     """The layer with its newest customer records picked once, for a job that needs them often."""
     if silver.is_stored:
         return silver
-    customers = materialize(silver.customers)
-    return Layer(
-        lambda name: customers if name == schemas.CUSTOMERS else silver[name], is_stored=False
-    )
+    return silver.with_table(schemas.CUSTOMERS, materialize(silver.customers))
 
 
 def read_silver(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE) -> Layer:

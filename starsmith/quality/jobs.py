@@ -92,6 +92,11 @@ def check_sales_before_launch(spark: SparkSession, source: Source) -> DataFrame:
     return orders.sales_before_launch(silver.sales, silver.products)
 
 
+def check_price_outliers(spark: SparkSession, source: Source) -> DataFrame:
+    """Order lines at more than twice or less than half their product's usual price that year."""
+    return orders.price_outliers(read_silver(spark, source).sales)
+
+
 def check_birthdate_range(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -1,11 +1,6 @@
 """The jobs that can be run by name: the public functions of each package's `jobs` module."""
 
-import inspect
-from collections.abc import Callable
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
+from starsmith.analytics import jobs_in
 from starsmith.identity import jobs as identity
 from starsmith.loads import jobs as loads
 from starsmith.models import jobs as models
@@ -13,34 +8,7 @@ from starsmith.plans import jobs as plans
 from starsmith.profiling import jobs as profiling
 from starsmith.quality import jobs as quality
 from starsmith.reports import jobs as reports
-from starsmith.sources.extracts import Source
 from starsmith.streaming import jobs as streaming
-from starsmith.warehouse import Warehouse
 
 # Each takes a session and a data folder, and returns a DataFrame.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (loads, plans, quality, profiling, identity, reports, streaming, models)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
-
-# The reports, checks, profiles and models, which take a loaded warehouse as well as a data folder.
-ANALYSES = [name for name, job in JOBS.items() if "source" in inspect.signature(job).parameters]
-
-
-def run_job(
-    spark: SparkSession,
-    name: str,
-    source: Source | None,
-    run_date: date,
-    warehouse: Warehouse | None = None,
-) -> DataFrame:
-    """Run a job as of a date. A model is judged on the last full year before that date."""
-    if source is None or not (isinstance(source, str) or name in ANALYSES):
-        raise ValueError(
-            f"{name} needs a folder of extracts" + " or a warehouse" * (name in ANALYSES)
-        )
-    offered = {"warehouse": warehouse, "run_date": run_date, "year": run_date.year - 1}
-    taken = {key: offered[key] for key in inspect.signature(JOBS[name]).parameters.keys() & offered}
-    return JOBS[name](spark, source, **taken)
+JOBS = jobs_in(loads, plans, quality, profiling, identity, reports, streaming, models)

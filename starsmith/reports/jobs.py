@@ -106,6 +106,18 @@ def sales_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     return sales.daily_trend(read_silver(spark, source).sales)
 
 
+def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
+    """Day by day, the lines, orders and value that are ordered but not yet shipped."""
+    return sales.order_backlog(read_silver(spark, source).sales)
+
+
+def sales_growth_bridge(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Each category's yearly change in sales, split into volume, price, new and lost products."""
+    return sales.growth_bridge(read_star(spark, source, run_date))
+
+
 def customer_rfm_scores(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

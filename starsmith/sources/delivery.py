@@ -78,10 +78,12 @@ def read_csv_files(
     stream cannot count rows, and gets its line numbers batch by batch from `with_line_numbers`.
     """
     session = spark.newSession()
-    for name, value in (
-        spark.conf.getAll | ONE_SPLIT_PER_TASK
-    ).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | ONE_SPLIT_PER_TASK).items():
+        if value != inherited.get(name) and (
+            spark.conf.isModifiable(name) or name not in inherited
+        ):
+            session.conf.set(name, value)
 
     def lines_of(table: str, path: str) -> DataFrame:
         reader = session.readStream if streaming else session.read
@@ -131,6 +133,18 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select(schemas.REJECTED_LINES.names)
 
 
+def count_lines(judged: DataFrame) -> DataFrame:
+    """Per file and table, the lines of each verdict and the null fields of the accepted ones."""
+    accepted = ~F.col("skipped") & F.isnull("reason")
+    empty_fields = F.regexp_count("line_text", F.lit(r"(?<![^,])(?![^,])"))
+    return judged.groupBy("file_name", "source_table").agg(
+        F.count_if(accepted).alias("accepted_count"),
+        F.count("reason").alias("rejected_count"),
+        F.count_if("skipped").alias("skipped_count"),
+        F.sum(F.when(accepted, empty_fields).otherwise(0)).alias("null_count"),
+    )
+
+
 def parse_extract(lines: DataFrame, table: str) -> DataFrame:
     """One table's data lines with both their typed columns and the columns of a rejected line.
 

@@ -36,6 +36,10 @@ class Layer:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def with_table(self, name: str, rows: DataFrame) -> "Layer":
+        """The layer with other rows in place of one of its tables."""
+        return Layer(lambda asked: rows if asked == name else self[asked], self.is_stored)
+
     @property
     def customers(self) -> DataFrame:
         return self[schemas.CUSTOMERS]

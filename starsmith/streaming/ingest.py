@@ -42,11 +42,7 @@ def start_bronze_stream(
 
     def apply_batch(batch: DataFrame, receipt: Receipt) -> None:
         judged = delivery.judge_lines(delivery.with_line_numbers(batch)).persist()
-        counts = judged.groupBy(*FILE_KEY).agg(
-            F.count_if(~F.col("skipped") & F.isnull("reason")).alias("accepted_count"),
-            F.count("reason").alias("rejected_count"),
-            F.count_if("skipped").alias("skipped_count"),
-        )
+        counts = delivery.count_lines(judged)
 
         def append_accepted(name: str) -> None:
             warehouse.bronze(name).append(delivery.accepted_rows(judged, name), receipt)

@@ -112,12 +112,11 @@ def extract_rows(data_dir, extract):
 
 
 def query(data_dir, sql):
-    """Run SQL in DuckDB over the extracts of a data folder."""
+    """Run SQL in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in EXTRACTS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(sql)
 
 

@@ -10,6 +10,7 @@ from starsmith.loads.totals import monthly_totals, monthly_totals_table
 from starsmith.plans.silver import cleanse
 from starsmith.sources.extracts import read_bronze
 from starsmith.sources.schemas import BRONZE, CUSTOMERS, FACT_SALES, SALES
+from starsmith.storage.table import Table
 from tests.odd_rows import LATE_SALES
 from tests.support import (
     assert_as_defined,
@@ -51,6 +52,7 @@ def assert_totals_are_current(warehouse):
         jobs.merge_late_facts,
         jobs.restate_monthly_sales,
         jobs.customer_keys_stable,
+        jobs.resolve_late_customers,
     ],
 )
 def test_merging_twice_equals_merging_once(spark, warehouse, odd_data, job):
@@ -130,6 +132,19 @@ def test_a_failed_merge_leaves_the_old_rows_and_can_be_repeated(stocked, odd_dat
     assert_as_defined(fact, odd_data, "merge_late_facts")
 
 
+def test_waiting_sales_get_their_keys_after_a_stop_too(spark, warehouse, small_data, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(Table, "update")
+        jobs.resolve_late_customers(spark, small_data, warehouse)
+    stopped = warehouse.read_star().fact_sales
+    assert_as_defined(stopped, small_data, "fact_sales")
+
+    resolved = jobs.resolve_late_customers(spark, small_data, warehouse)
+    assert_as_defined(resolved, small_data, "resolve_late_customers")
+    waiting = [facts.where("customer_key IS NULL").count() for facts in (stopped, resolved)]
+    assert waiting[0] > waiting[1]
+
+
 def test_deliveries_that_differ_only_in_nulls_or_copies_get_different_receipts(spark):
     deliveries = [[], [(1, None)], [(None, 1)], [(1, None)] * 2, [(None, 1)] * 2]
     frames = [frame(spark, "a int, b int", rows) for rows in deliveries]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starsmith import definitions
+from starsmith.analytics import ANALYSES, run_analytics, run_job
 from starsmith.loads import gold, jobs
 from starsmith.loads.bronze import import_bronze, refresh_bronze
 from starsmith.loads.refresh import import_warehouse
@@ -15,12 +16,19 @@ from starsmith.loads.silver import refresh_silver
 from starsmith.loads.steps import LoadError
 from starsmith.plans import silver
 from starsmith.plans.jobs import data_dictionary
-from starsmith.registry import ANALYSES, run_job
 from starsmith.sources import schemas
 from starsmith.sources.extracts import DELIVERY, Layer, read_bronze, read_extract
 from starsmith.storage.files import Folder
 from starsmith.warehouse import AUDIT
-from tests.support import assert_as_defined, bag, defined, extract_rows, failing, write_extracts
+from tests.support import (
+    assert_as_defined,
+    bag,
+    defined,
+    extract_rows,
+    failing,
+    query,
+    write_extracts,
+)
 
 NOON = datetime(2025, 1, 1, 12, 30)
 REFRESH_COLUMNS = [
@@ -42,8 +50,8 @@ def parse_field(text, kind):
     raise ValueError(text)
 
 
-def expected_refresh(data_dir, scratch):
-    """The refreshed facts, from the delivery parsed in plain Python and modelled in SQL."""
+def parsed_delivery(data_dir, scratch):
+    """A data folder with the rows that plain Python accepts from the delivery."""
     accepted = defaultdict(list)
     for _, number, table, text in extract_rows(data_dir, DELIVERY):
         if number > 1 and table in schemas.BRONZE:
@@ -52,7 +60,11 @@ def expected_refresh(data_dir, scratch):
                 accepted[table].append([parse_field(field, c.dataType) for field, c in fields])
             except ValueError:
                 continue
-    parsed = write_extracts(scratch, **accepted)
+    return write_extracts(scratch, **accepted)
+
+
+def expected_refresh(data_dir, scratch):
+    parsed = parsed_delivery(data_dir, scratch)
     return bag(defined(parsed, "sales_with_attributes", ", ".join(REFRESH_COLUMNS)))
 
 
@@ -224,7 +236,7 @@ def test_every_analysis_runs_on_the_stored_layers_alone(spark, warehouse, odd_da
     import_warehouse(warehouse, read_bronze(spark, odd_data), NOON)
 
     def compare(name):
-        result = run_job(spark, name, warehouse, NOON.date())
+        result = run_analytics(spark, warehouse.root, NOON.date(), name, warehouse.prefix)
         if name in definitions.names():
             assert_as_defined(result, odd_data, name)
         else:
@@ -234,6 +246,20 @@ def test_every_analysis_runs_on_the_stored_layers_alone(spark, warehouse, odd_da
         assert len(list(pool.map(compare, ANALYSES))) > 50
 
 
+def test_the_standard_reports_are_published_as_of_the_run_date(spark, small_data, tmp_path):
+    parsed, result = (
+        parsed_delivery(small_data, tmp_path), jobs.analytics_refresh(spark, small_data).collect()
+    )
+    assert len(result) == 5
+    for name, *totals in result:
+        as_of_then = definitions.statement(name).replace("2025-01-01", "2030-06-30")
+        report = query(parsed, as_of_then).df()
+        ages = [
+            report[column].sum() for column in ("age", "age_band") if column in report
+        ] or [None]
+        assert totals == [len(report), report.isna().sum().sum(), report.sales_amount.sum(), *ages]
+
+
 def test_the_run_date_reaches_the_jobs_that_build_the_star(spark, tmp_path):
     data_dir = write_extracts(
         tmp_path,
@@ -242,7 +268,9 @@ def test_the_run_date_reaches_the_jobs_that_build_the_star(spark, tmp_path):
         crm_sales_details=[("O1", "unknown", 1, 0, 0, 0, 6, 2, 3)],
     )
     found = [
-        run_job(spark, "check_fact_integrity", data_dir, date(year, 1, 1)) for year in (2027, 2028)
+        run_job(
+            spark, ANALYSES["check_fact_integrity"], data_dir, date(year, 1, 1), None
+        ) for year in (2027, 2028)
     ]
     assert [rows.first().birth_date for rows in found] == [None, date(2027, 5, 5)]
 

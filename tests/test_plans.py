@@ -57,9 +57,11 @@ def test_only_the_carries_between_ranges_are_broadcast_without_a_size_check(plan
     assert jobs_with(plans, "BroadcastExchange") == jobs_with(plans, "_carry")
 
 
-def test_only_calendar_months_and_ranges_pass_through_one_window_task(plans):
+def test_only_calendar_periods_and_ranges_pass_through_one_window_task(plans):
     in_one_task = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
-    assert jobs_with(plans, in_one_task) == {"report_sales_monthly", "product_abc_classes"}
+    assert jobs_with(plans, in_one_task) == {
+        "analytics_refresh", "open_order_backlog", "product_abc_classes", "report_sales_monthly"
+    }
 
 
 @pytest.mark.parametrize(
