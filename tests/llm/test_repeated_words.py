@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import assert_as_defined
 
 
 def brute_force(rows, window=13):
@@ -71,6 +72,8 @@ def test_corpora_without_a_window(spark, rows):
 
 def test_the_job_digests_the_sample(spark, medium_data):
     expected = brute_force(sample_rows(medium_data))
-    assert set(jobs.substring_dedup(spark, medium_data).collect()) == {
+    result = jobs.substring_dedup(spark, medium_data)
+    assert_as_defined(result, medium_data, "substring_dedup")
+    assert set(result.collect()) == {
         (*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in expected
     }
