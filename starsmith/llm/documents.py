@@ -62,11 +62,16 @@ def spare_name(docs: DataFrame, name: str) -> str:
 
 
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add a struct `name` with the row of `findings` that has the document's key, or null."""
+    """Add a struct `name` with the row of `findings` that has the document's key, or null.
+
+    Findings grow with the corpus, so they are never broadcast. They are far smaller than the texts
+    of the same partition, so hashing them spares the texts a sort.
+    """
     key = spare_name(docs, "row_key")
     values = F.struct(*[column for column in findings.columns if column not in ROW_KEY])
     keyed = findings.select(F.struct(*ROW_KEY).alias(key), values.alias(name))
-    return docs.withColumn(key, F.struct(*row_key())).join(keyed, key, "left").drop(key)
+    rows = docs.withColumn(key, F.struct(*row_key()))
+    return rows.join(keyed.hint("shuffle_hash"), key, "left").drop(key)
 
 
 def with_fields(docs: DataFrame, struct: Column, fields: Sequence[str]) -> DataFrame:

@@ -132,7 +132,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     """The `root` of each linked `node` that is not a root itself."""
     members = _shared_buckets(nodes)
     followers = _followers(members)
-    texts = _texts_of(docs, followers)
+    texts = _texts_of(docs, followers).hint("merge")
 
     leaders = followers.select(
         "group", F.col("group").alias("node"), F.lit(MIN_LOAD).alias("load")
@@ -143,23 +143,30 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
     classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = _mixed_buckets(classed.select("group", "node", "load", "root"))
-    hopeful = _may_link(mixed.select("node", "root").distinct().join(texts, "node"), similarity)
-    mixed = _mixed_buckets(mixed.join(materialize(hopeful), "node", "left_semi"))
+    limits = _partner_limits(
+        mixed.select("node", "root").distinct().join(texts, "node"), similarity
+    )
+    hopeful = materialize(mixed.join(limits, "node"))
+    smallest = hopeful.groupBy("group").agg(F.min("size").alias("smallest"))
+    mixed = _mixed_buckets(
+        _matching(hopeful, smallest, "group").where("smallest <= largest_partner")
+    )
     further = materialize(_links(mixed, texts, similarity, exhaustive=True))
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
-def _matching(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+def _matching(rows: DataFrame, groups: DataFrame, key: str, broadcast: bool = True) -> DataFrame:
     """The rows whose `key` is among the `groups`, with the group's columns. Hot keys are salted."""
     columns = [column for column in groups.columns if column != key]
     lookup = Lookup(materialize(groups), F.col(key), F.col(key), columns)
-    return enrich(rows, lookup).where(F.col(columns[0]).isNotNull())
+    return enrich(rows, lookup, broadcast=broadcast).where(F.col(columns[0]).isNotNull())
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of each bucket (`group`) of several. `degree` sums a node's buckets' sizes."""
     members = nodes.select("node", "doc_id", "load", F.explode("bands").alias("group"))
-    shared = _matching(members, members.groupBy("group").count().where(F.col("count") > 1), "group")
+    sizes = members.groupBy("group").count().where(F.col("count") > 1)
+    shared = _matching(members, sizes, "group", broadcast=False)
     degree = F.sum("count").over(Window.partitionBy("node"))
     return materialize(shared.withColumn("degree", degree).drop("count"))
 
@@ -202,10 +209,11 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return materialize(chosen.withColumn("in_core", F.col("root") == F.col("core")).drop("core"))
 
 
-def _may_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of which other classes have at least the threshold's share. No others can link.
+def _partner_limits(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's `size` and the size of its `largest_partner` in another class, if any can be.
 
-    This is what empties the large buckets of texts that only have some boilerplate in common.
+    A partner can have in common with it only the shingles that some other class has at all. This
+    is what empties the large buckets of texts that merely share boilerplate.
     """
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,9 +243,9 @@ def _may_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         nodes.mapInArrow(postings, columns).withColumn("is_shared", is_shared).where("is_shared")
     )
     counts = shared.select(F.inline("holders")).groupBy("node", "size").count()
-    return counts.where(
-        F.col("count") >= (similarity.threshold - ROUNDING) * F.col("size")
-    ).select("node")
+    common = F.col("count")
+    largest = common / (similarity.threshold - ROUNDING) - F.col("size") + common
+    return counts.where(largest >= common).select("node", "size", largest.alias("largest_partner"))
 
 
 def _links(
@@ -245,13 +253,15 @@ def _links(
 ) -> DataFrame:
     """Links between the classes of each group: of its core with the rest and, if `exhaustive`, all.
 
-    Core and rest are each cut into chunks, and a tile is a pair of chunks.
+    Core and rest are each cut into chunks, and a tile is a pair of chunks. Chunks that meet only
+    the core are kept small, since more of them cost no more copies of their texts.
     """
     in_core = F.col("in_core")
-    capped_load = F.least("load", F.lit(similarity.chunk_shingles))
+    room = similarity.chunk_shingles // (1 if exhaustive else 8)
+    capped_load = F.least("load", F.lit(room))
     sides = members.groupBy("group").agg(
         *[
-            F.ceil(F.sum(F.when(side, capped_load)) / similarity.chunk_shingles).alias(name)
+            F.ceil(F.sum(F.when(side, capped_load)) / room).alias(name)
             for name, side in (("rest", ~in_core), ("core", in_core))
         ]
     )
