@@ -191,7 +191,7 @@ class Table:
 
     def replace(self, rows: DataFrame | Files, receipt: Receipt | None = None) -> None:
         """Start over with these rows. Earlier receipts go with the rows that they stood for."""
-        files = rows if isinstance(rows, Files) else self.write(rows)
+        files = self._written(rows)
         self._switch(self._states() | {self.name: _fresh(files, receipt)})
 
     def replace_group(self, files: Mapping[str, Files]) -> None:
@@ -199,28 +199,28 @@ class Table:
         self._switch({name: _fresh(written, None) for name, written in files.items()})
 
     def update(
-        self, rows: DataFrame, partitions: Collection[
-            str
-        ] | None = None, receipt: Receipt | None = None
+        self,
+        rows: DataFrame | Files,
+        partitions: Collection[str] | None = None,
+        receipt: Receipt | None = None,
     ) -> None:
         """Put these rows in place of the named partitions, or of all, and keep the receipts.
 
         This raises `FileExistsError` if another job publishes while the rows are being written.
         """
         before = self.state()
+        files = self._written(rows)
+        states = self._states()
+        if states.get(self.name) != before:
+            raise FileExistsError(f"{self.layer}.{self.name} was changed by another job")
         if partitions is None or not (before and before.folder):
-            after = replace(
-                _fresh(self.write(rows), None), receipts=before.receipts if before else {}
-            )
+            after = replace(_fresh(files, None), receipts=before.receipts if before else {})
         else:
             # An edition that a failed job left behind keeps its number and is never shown.
-            taken = [int(name.partition("=")[2]) for name in self._at(before.folder).names()]
-            edition = max(taken) + 1
-            self._write(self._fitted(rows), f"{before.folder}/{_batch_folder(edition)}")
+            edition = len(self._at(before.folder).names())
+            target = f"{self.root}/{before.folder}/edition={edition}"
+            self._at(f"{files.folder}/edition=0").move_to(target)
             after = replace(before, rewritten=before.rewritten | dict.fromkeys(partitions, edition))
-        states = self._states()
-        if states.get(self.name) != before:
-            raise FileExistsError(f"{self.layer}.{self.name} was changed by another job")
         self._switch(states | {self.name: after.with_receipt(receipt)})
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
@@ -301,6 +301,9 @@ class Table:
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.partitioning.name, "sort_key") if self.partitioning else rows
 
+    def _written(self, rows: DataFrame | Files) -> Files:
+        return rows if isinstance(rows, Files) else self.write(rows)
+
     def _fitted(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.select(self.schema.names).to(self.schema)
 
