@@ -3,8 +3,9 @@ import pytest
 from tests.support import session_settings
 
 
-@pytest.fixture(scope="package")
-def spark(spark):
-    """The shared session with three partitions a shuffle: each costs these tests a Python task."""
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        yield spark
+@pytest.fixture(autouse=True)
+def few_partitions(spark, spark_without_broadcast):
+    """Three partitions a shuffle, since each one costs these tests a Python task."""
+    few = {"spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, few), session_settings(spark_without_broadcast, few):
+        yield
