@@ -55,7 +55,8 @@ def train_language_classifier(
     `landmark_grams` of its n-grams that hash lowest, which bounds the size of the model.
     """
     labelled = docs.where(F.col("lang").isNotNull() & has_letter())
-    sizes = dict(labelled.groupBy("lang").count().take(landmarks + 1))
+    distinct_texts = F.approx_count_distinct("text")
+    sizes = dict(labelled.groupBy("lang").agg(distinct_texts).take(landmarks + 1))
     if len(sizes) > min(landmarks, max_examples):
         raise ValueError("there must be at least one landmark and one example for each language")
     languages = sorted(sizes)
@@ -140,7 +141,7 @@ def _presence(texts: pa.Array, grams: pd.Index) -> tuple[list[Ragged], np.ndarra
 def _examples(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
     """Up to `quota` distinct texts of each language, numbered in `place` by a repeatable draw."""
     shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * quota / n for n in sizes.values()]))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     drawn = labelled.select("lang", "text", draw.alias("draw"))
     distinct = (
         drawn.where(F.col("draw") < shares[F.col("lang")])
