@@ -29,6 +29,7 @@ def measure_contamination(
     def findings() -> DataFrame:
         index = build_index(docs)
         span, exact = F.struct("start", "end"), F.col("exact")
+        labels = F.collect_set(F.when(exact, F.col("label")))
         matches = index.search(benchmark_phrases(benchmark, window), slop)
         return (
             matches.unionByName(index.lengths(), allowMissingColumns=True)
@@ -37,9 +38,7 @@ def measure_contamination(
                 F.max("n_words").alias("n_words"),
                 _words_covered(F.collect_set(F.when(exact, span))).alias("n_hit"),
                 _words_covered(F.collect_set(F.when(exact.isNotNull(), span))).alias("n_near"),
-                F.array_distinct(
-                    F.flatten(F.collect_set(F.when(exact, F.col("label"))))
-                ).alias("items"),
+                F.array_distinct(F.flatten(labels)).alias("items"),
             )
         )
 

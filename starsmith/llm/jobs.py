@@ -87,7 +87,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the class of its exact and near copies."""
     classed = near_duplicate_classes(read_documents(spark, data_dir))
     is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return classed.select("doc_id", "class_id", "class_size", is_duplicate.alias("is_duplicate"))
+    return classed.select("doc_id", "class_id", is_duplicate.alias("is_duplicate"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +114,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's personal data, with counts and a digest of the four basic kinds."""
-    basic = [recognizer.kind for recognizer in RECOGNIZERS if not recognizer.supplement]
+    basic = {rank: each.kind for rank, each in enumerate(RECOGNIZERS) if not each.supplement}
 
-    def of_kind(*kinds: str) -> Column:
-        return F.filter("pii", lambda span: span["kind"].isin(*kinds))
+    def found_by(*ranks: int) -> Column:
+        return F.filter("pii", lambda span: span["rank"].isin(*ranks))
 
     def listed(spans: Column) -> Column:
         labels = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
@@ -125,8 +125,8 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return find_pii(read_documents(spark, data_dir)).select(
         "doc_id",
-        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
-        F.sha2(listed(of_kind(*basic)), 256).alias("base_sha256"),
+        *[F.size(found_by(rank)).cast("long").alias(f"n_{kind}") for rank, kind in basic.items()],
+        F.sha2(listed(found_by(*basic)), 256).alias("base_sha256"),
         listed(F.col("pii")).alias("spans"),
         F.coalesce(F.array_max("pii.score"), F.lit(0.0)).alias("top_score"),
     )

@@ -156,9 +156,8 @@ def _match(words: Column, phrase: Column, start: Column, slop: int) -> Column:
 
     def advance(state: Column, word: Column) -> Column:
         is_next = word.eqNullSafe(F.get(phrase, state["found"])).cast("int")
-        return F.when(
-            state["found"] < length, progress(state["found"] + is_next, state["read"] + 1)
-        ).otherwise(state)
+        moved_on = progress(state["found"] + is_next, state["read"] + 1)
+        return F.when(state["found"] < length, moved_on).otherwise(state)
 
     def finish(state: Column) -> Column:
         end, exact = start + state["read"], state["read"] == length

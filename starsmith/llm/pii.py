@@ -130,16 +130,18 @@ RECOGNIZERS = (
         cues="account|bank|compte|cuenta|iban|konto",
         supplement=True,
     ),
+    # A card number beside other digits, with which the pattern above would run it together.
     Recognizer(
-        "card_among_numbers",
+        "card",
         r"\b[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b",
         confirm=_is_card,
         score=0.6,
         cues=CARD_CUES,
         supplement=True,
     ),
+    # A phone number without its country code.
     Recognizer(
-        "national_phone",
+        "phone",
         r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         confirm=_is_phone,
         score=0.3,
@@ -164,7 +166,7 @@ def find_pii(
 
     A span has a `kind`, a `score`, and a `start` and an exclusive `end` that count code points
     from 0; `byte_start` and `byte_end` are the same in UTF-8. At the default minimum, no context
-    can drop a confirmed email, ip, card or phone.
+    can drop a confirmed span of a recognizer that is no supplement.
     """
     return docs.withColumn("pii", _all_spans(text_or_empty(), min_score, recognizers))
 

@@ -106,4 +106,5 @@ def test_corpora_without_a_pair(spark, rows):
 
 def test_the_job_classes_the_sample(spark, small_data):
     result = jobs.near_duplicates(spark, small_data)
-    assert bag(result.drop("is_duplicate")) == expected_rows(sample_rows(small_data))
+    expected = expected_rows(sample_rows(small_data))
+    assert bag(result) == Counter((doc_id, head, doc_id != head) for doc_id, head, _ in expected)

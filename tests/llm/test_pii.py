@@ -59,7 +59,7 @@ def test_basic_kinds_match_plain_patterns_on_jumbled_texts(spark):
     assert len(found) == len(rows)
     assert_clashing_columns_survive(found)
     for row in found:
-        basic = [(span.kind, span.start, span.end) for span in row.pii if span.kind in BASIC]
+        basic = [(span.kind, span.start, span.end) for span in row.pii if span.rank < len(BASIC)]
         assert basic == basic_spans(row.text)
 
 
@@ -68,10 +68,10 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
         "pay to GB82 WEST 1234 5698 7654 32 today": ["iban"],
         "pay to DE89370400440532013000.": ["iban"],
         "pay to DE88370400440532013000.": [],
-        "5555555555554444 4111111111111111": ["card_among_numbers"] * 2,
+        "5555555555554444 4111111111111111": ["card"] * 2,
         "5555555555554445 4111111111111112": [],
         "just 4111111111111111": ["card"],
-        "Téléphone: (212) 555-0100": ["national_phone"],
+        "Téléphone: (212) 555-0100": ["phone"],
         "item 212-555-0100": [],
         "call about order 212-555-0100": [],
         "phone +1 (212) 555-0100": ["phone"],
