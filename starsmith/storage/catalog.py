@@ -1,6 +1,7 @@
 """Giving stored rows a name in the session catalog, so that analysts can query them in SQL.
 
-Every name is a view. Replacing a view is one step, so a name is never missing or half changed.
+Every name is a view, and moves on by `ALTER VIEW`. That is one step, so a name is never missing or
+half changed; `CREATE OR REPLACE VIEW` would drop it first.
 """
 
 from collections.abc import Iterable, Mapping
@@ -49,41 +50,42 @@ def show(
     """
     names = {}
     for table, source in sources.items():
-        names[table] = (table, list(source.schema))
+        names[table] = (table, source.schema.names)
         if source.partition:
-            names[f"{table}_by_{source.partition.name}"] = (table, source.columns)
+            by = source.partition.name
+            names[f"{table}_by_{by}"] = (table, [*source.schema.names, by])
     switched = group or list(names)[-1]
 
     def full(name: str) -> str:
         return f"{_name(listing.database)}.{_name(name)}"
 
-    def define(name: str, table: str, columns: Iterable[str], query: str) -> None:
-        comments = {
-            c: f" COMMENT {literal(text)}" for c, text in listing.comments.get(table, {}).items()
-        }
-        heads = ", ".join(_name(column) + comments.get(column, "") for column in columns)
-        spark.sql(f"CREATE OR REPLACE VIEW {full(name)} ({heads}) AS {query}")
+    def create(name: str, table: str, columns: Iterable[str], query: str) -> None:
+        comments = listing.comments.get(table, {})
+        heads = (
+            _name(c) + (f" COMMENT {literal(comments[c])}" if c in comments else "")
+            for c in columns
+        )
+        spark.sql(f"CREATE VIEW {full(name)} ({', '.join(heads)}) AS {query}")
 
-    every = {column.name: column for source in sources.values() for column in source.columns}
-    selects = [
-        _select(source, every.values(), group and table) for table, source in sources.items()
-    ]
     if not spark.catalog.databaseExists(_name(listing.database)):
         create_database(spark, listing)
-    define(switched, switched, [*every, *["member"] * bool(group)], " UNION ALL ".join(selects))
-
-    names.pop(switched, None)
-    listed = spark.sql(f"SHOW VIEWS IN {_name(listing.database)}").collect() if names else []
-    for name, (table, columns) in names.items():
-        if name not in {view.viewName for view in listed}:
-            shown = [column.name for column in columns]
-            own_rows = f" WHERE member = {literal(table)}" if group else ""
-            define(
-                name,
-                table,
-                shown,
-                f"SELECT {', '.join(map(_name, shown))} FROM {full(switched)}{own_rows}",
-            )
+    views = spark.sql(f"SHOW VIEWS IN {_name(listing.database)}").collect()
+    listed = {view.viewName for view in views if not view.isTemporary}
+
+    every = {column.name: column for source in sources.values() for column in source.columns}
+    rows = " UNION ALL ".join(
+        _select(source, every.values(), group and table) for table, source in sources.items()
+    )
+    if switched in listed:
+        spark.sql(f"ALTER VIEW {full(switched)} AS {rows}")
+    else:
+        create(switched, switched, [*every, *["member"] * bool(group)], rows)
+
+    for name in names.keys() - listed - {switched}:
+        table, columns = names[name]
+        own_rows = f" WHERE member = {literal(table)}" if group else ""
+        query = f"SELECT {', '.join(map(_name, columns))} FROM {full(switched)}{own_rows}"
+        create(name, table, columns, query)
 
 
 def literal(value: str) -> str:
