@@ -29,14 +29,6 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
-def deal_evenly(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Partition by an integer key below `count`, where all keys have about as many rows.
-
-    Hashing so few keys would give some tasks several and others none. Here they go round in turn.
-    """
-    return rows.repartitionById(min(count, 4 * shuffle_width(rows)), key)
-
-
 def salt(count: int) -> Column:
     """A number below `count` that keeps a group's rows as spread out as they were on input.
 
