@@ -35,6 +35,8 @@ from starsmith.storage.scratch import materialize, materialize_outcome
 
 # In a tile a text counts as at least this many shingles, which bounds the number of texts too.
 MIN_LOAD = 512
+# So many of the smallest chunks make one of the largest.
+SMALL_CHUNKS = 8
 ROUNDING = 1e-9
 
 
@@ -105,21 +107,19 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `doc_id`, its `node`, its `load` on a tile and the keys of its `bands`."""
+    components = similarity.bands * similarity.band_width
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             bags = shingle_bags(batch["text"], similarity.shingle_words)
-            keys = band_keys(
-                signatures(bags, similarity.bands * similarity.band_width), similarity.bands
-            )
+            keys = band_keys(signatures(bags, components), similarity.bands)
+            bands = Ragged(keys.ravel(), np.arange(len(batch) + 1) * similarity.bands)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "node": batch["text_hash"],
                     "load": np.maximum(bags.lengths, MIN_LOAD),
-                    "bands": Ragged(
-                        keys.ravel(), np.arange(len(batch) + 1) * similarity.bands
-                    ).to_lists(),
+                    "bands": bands.to_lists(),
                 }
             )
 
@@ -134,23 +134,19 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     followers = _followers(members)
     texts = _texts_of(docs, followers).hint("merge")
 
-    leaders = followers.select(
-        "group", F.col("group").alias("node"), F.lit(MIN_LOAD).alias("load")
-    ).distinct()
-    led = followers.where(F.col("node") != F.col("group")).drop("doc_id").unionByName(leaders)
+    hub = F.col("group").alias("node")
+    hubs = followers.select("group", hub, F.lit(MIN_LOAD).alias("load")).distinct()
+    led = followers.where(F.col("node") != F.col("group")).drop("doc_id").unionByName(hubs)
     led = led.withColumns({"root": F.col("node"), "in_core": F.col("node") == F.col("group")})
     roots = connected_components(_links(materialize(led), texts, similarity, exhaustive=False))
 
     classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = _mixed_buckets(classed.select("group", "node", "load", "root"))
-    limits = _partner_limits(
-        mixed.select("node", "root").distinct().join(texts, "node"), similarity
-    )
-    hopeful = materialize(mixed.join(limits, "node"))
+    mixed = _mixed_buckets(classed, similarity)
+    unsettled = mixed.select("node", "root").distinct().join(texts, "node")
+    hopeful = materialize(mixed.join(_partner_limits(unsettled, similarity), "node"))
     smallest = hopeful.groupBy("group").agg(F.min("size").alias("smallest"))
-    mixed = _mixed_buckets(
-        _matching(hopeful, smallest, "group").where("smallest <= largest_partner")
-    )
+    hopeful = _matching(hopeful, smallest, "group").where("smallest <= largest_partner")
+    mixed = _mixed_buckets(hopeful, similarity)
     further = materialize(_links(mixed, texts, similarity, exhaustive=True))
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
@@ -187,26 +183,27 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
+def _mixed_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of buckets with several classes; those of the largest class are `in_core`.
 
-    Of buckets with the very same members, one stands for all.
+    Of buckets with the very same members, one stands for all. A large class fills a bucket in
+    every band, and those buckets are merged, so that its texts travel once and not once per band.
     """
     classes = members.groupBy("group", "root").agg(
         F.sum("load").alias("load"), F.bit_xor("node").alias("roll")
     )
     buckets = classes.groupBy("group").agg(
-        F.max(F.struct("load", "root"))["root"].alias("core"),
+        F.max(F.struct("load", "root")).alias("core"),
         F.bit_xor("roll").alias("roll"),
         F.count("*").alias("classes"),
     )
-    mixed = (
-        buckets.where(F.col("classes") > 1)
-        .groupBy("roll", "core")
-        .agg(F.min("group").alias("group"))
-    )
+    mixed = buckets.where("classes > 1").groupBy("roll", "core").agg(F.min("group").alias("group"))
+    core = F.col("core")
+    is_large = core["load"] > similarity.chunk_shingles // SMALL_CHUNKS
+    group = F.when(is_large, core["root"]).otherwise(F.col("group")).alias("group")
+    in_core = (F.col("root") == core["root"]).alias("in_core")
     chosen = _matching(members, mixed.drop("roll"), "group")
-    return materialize(chosen.withColumn("in_core", F.col("root") == F.col("core")).drop("core"))
+    return materialize(chosen.select(group, "node", "load", "root", in_core).distinct())
 
 
 def _partner_limits(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -222,16 +219,14 @@ def _partner_limits(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             order = np.argsort(sets.values)
             owners, shingles = sets.owners()[order], sets.values[order]
             firsts = np.flatnonzero(arrays.changes(shingles))
-            roots = batch["root"].to_numpy()[owners]
+            roots, bounds = batch["root"].to_numpy()[owners], np.append(firsts, len(order))
             holders = pa.StructArray.from_arrays([batch["node"], sets.lengths], ["node", "size"])
             yield pa.record_batch(
                 {
                     "shingle": shingles[firsts].view(np.int64),
                     "low": np.minimum.reduceat(roots, firsts),
                     "high": np.maximum.reduceat(roots, firsts),
-                    "holders": Ragged(
-                        holders.take(owners), np.append(firsts, len(order))
-                    ).to_lists(),
+                    "holders": Ragged(holders.take(owners), bounds).to_lists(),
                 }
             )
 
@@ -253,17 +248,19 @@ def _links(
 ) -> DataFrame:
     """Links between the classes of each group: of its core with the rest and, if `exhaustive`, all.
 
-    Core and rest are each cut into chunks, and a tile is a pair of chunks. Chunks that meet only
-    the core are kept small, since more of them cost no more copies of their texts.
+    Core and rest are each cut into chunks, and a tile is a pair of chunks. Chunks are kept small
+    wherever more of them cost hardly more copies of the texts.
     """
-    in_core = F.col("in_core")
-    room = similarity.chunk_shingles // (1 if exhaustive else 8)
-    capped_load = F.least("load", F.lit(room))
+    in_core, largest = F.col("in_core"), similarity.chunk_shingles
+    loads = {
+        "rest": F.sum(F.when(~in_core, F.col("load"))),
+        "core": F.sum(F.when(in_core, F.col("load"))),
+    }
+    wanted = F.least(loads["rest"], F.lit(largest)) if exhaustive else F.lit(0)
+    room = F.greatest(wanted, F.lit(largest // SMALL_CHUNKS))
+    counts = {"rest": F.count_if(~in_core), "core": F.count_if(in_core)}
     sides = members.groupBy("group").agg(
-        *[
-            F.ceil(F.sum(F.when(side, capped_load)) / room).alias(name)
-            for name, side in (("rest", ~in_core), ("core", in_core))
-        ]
+        *[F.least(F.ceil(loads[side] / room), counts[side]).alias(side) for side in loads]
     )
     rest, core = F.col("rest"), F.col("core")
     chunk = F.when(in_core, rest + F.pmod("node", core)).otherwise(F.pmod("node", rest))
