@@ -1,5 +1,6 @@
 """Tools for telling small tables from large ones and for spreading hot keys over tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.002
 SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 20
+MAX_UNITS_PER_TASK = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,6 +31,16 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def deal_evenly(rows: DataFrame, unit: str, count: int) -> DataFrame:
+    """Partition by `unit`, an int column that numbers `count` units of work of about equal size.
+
+    Hashing so few values would give some tasks several and others none. Here they go round in
+    turn, and the tasks become more numerous once each would have `MAX_UNITS_PER_TASK`.
+    """
+    per_task = min(math.ceil(count / shuffle_width(rows)), MAX_UNITS_PER_TASK)
+    return rows.repartitionById(math.ceil(count / per_task), unit)
+
+
 def salt(count: int) -> Column:
     """A number below `count` that keeps a group's rows as spread out as they were on input.
 
