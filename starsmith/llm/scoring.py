@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starsmith.frames import union_all
 from starsmith.llm.arrays import Ragged, contiguous, text_slices
 from starsmith.llm.documents import corpus_bytes, text_or_empty
-from starsmith.operators.skew import salt
+from starsmith.operators.skew import deal_evenly, salt
 
 Events = Callable[[pa.Array], Ragged]
 SLICE_BYTES = 2 << 20
@@ -60,7 +60,7 @@ def score_texts(
     texts = docs.select(
         block.alias("block"), F.col("doc_id").cast("long"), text_or_empty().alias("text")
     )
-    blocks = texts.groupBy("block")
+    blocks = deal_evenly(texts, "block", count).groupBy("block")
     events_by_name = {name: model.events for name, model in models.items()}
 
     def answers(number: int, model: LanguageModel) -> DataFrame:
@@ -84,7 +84,7 @@ def score_texts(
 
     answered = union_all(answers(number, model) for number, model in enumerate(models.values()))
     columns = [f"`{name}` struct<n_events: long, n_known: long, log10: double>" for name in models]
-    return blocks.cogroup(answered.groupBy("block")).applyInArrow(
+    return blocks.cogroup(deal_evenly(answered, "block", count).groupBy("block")).applyInArrow(
         score, ", ".join(["doc_id long", *columns])
     )
 
