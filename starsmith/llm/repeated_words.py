@@ -34,11 +34,12 @@ from starsmith.llm.documents import (
     with_fields,
 )
 from starsmith.llm.minimisers import SeedOrder, frequent_seeds, sliding_minima
+from starsmith.operators.skew import deal_evenly
 from starsmith.storage.scratch import materialize
 
 SEED_WORDS = 4
 BATCH_BYTES = 8 << 20
-PARCELS = "route long, parcel binary"
+PARCELS = "route int, parcel binary"
 REPEATS = "doc_id long, text_hash long, start int, end int"
 
 
@@ -78,7 +79,7 @@ def _find_repeats(docs: DataFrame, window: int, bucket_bytes: int, fan_out: int)
 
     buckets = max(1, math.ceil(total / bucket_bytes))
     cutter = _Cutter(window, seed_words, buckets, frequent_seeds(texts, total, seeds_of))
-    parcels = _deal(texts, cutter, fan_out)
+    parcels = deal_evenly(_deal(texts, cutter, fan_out), "route", buckets)
     repeats = parcels.groupBy("route").applyInArrow(
         lambda bucket: _repeats_in_bucket(_unpack(bucket), window), REPEATS
     )
@@ -157,7 +158,7 @@ def _deal(texts: DataFrame, cutter: _Cutter, fan_out: int) -> DataFrame:
 
 def _pack(pieces: pa.Table, width: int) -> pa.Table:
     """One compressed parcel for each route, which serves `width` consecutive buckets."""
-    routes = pieces["bucket"].to_numpy().astype(np.int64) // width
+    routes = pieces["bucket"].to_numpy() // width
     order = np.argsort(routes, kind="stable")
     firsts, counts = arrays.runs(arrays.changes(routes[order]))
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
