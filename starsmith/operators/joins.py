@@ -6,7 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsmith.operators.skew import fits_broadcast, hot_keys, is_among, salt, shuffle_width
+from starsmith.operators.skew import (
+    fits_broadcast,
+    hot_keys,
+    hot_keys_of_each,
+    is_among,
+    salt,
+    shuffle_width,
+)
 from starsmith.storage.scratch import materialize
 
 MIN_SALTS = 64
@@ -54,7 +61,7 @@ def enrich(
     """Left-join the lookups: no match gives nulls, several repeat the row, null matches nothing.
 
     A lookup within the session's broadcast limit is broadcast. A larger one is shuffled with its
-    hot keys salted, and finding those takes one more pass over the key. Say that the rows are
+    hot keys salted, and one more pass finds those for all lookups at once. Say that the rows are
     `costly` to have them stored for that pass instead of computed twice. Turn `broadcast` off to
     have the same plan at every size.
     """
@@ -62,18 +69,18 @@ def enrich(
     small = [broadcast and fits_broadcast(entries) for entries in tables]
     if costly and not all(small):
         rows = materialize(rows)
-    enriched = rows
+    waiting = [lookup.key for lookup, is_small in zip(lookups, small) if not is_small]
+    enriched, hot = rows, hot_keys_of_each(rows, waiting)
     for lookup, entries, is_small in zip(lookups, tables, small):
         if is_small:
             enriched = enriched.join(F.broadcast(entries), lookup.matches(), "left").drop("_key")
             continue
-        hot = hot_keys(rows, lookup.key)
         crowded = hot_keys(entries, F.col("_key")) if lookup.repeats else []
         entries = entries if broadcast else entries.hint("merge")
-        enriched = _shuffled_left_join(enriched, entries, lookup, hot, crowded)
-        if crowded:
-            # These matches multiply a few rows many times, which makes their other keys hot too.
-            rows = enriched
+        enriched = _shuffled_left_join(enriched, entries, lookup, hot[0], crowded)
+        # Crowded matches multiply a few rows many times, which makes their other keys hot too.
+        waiting = waiting[1:]
+        hot = hot_keys_of_each(enriched, waiting) if crowded else hot[1:]
     return enriched
 
 

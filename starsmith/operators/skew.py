@@ -55,19 +55,27 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
 
     They are judged from a sample. The answer only steers how work is spread, never a result.
     """
+    return hot_keys_of_each(rows, [key])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[Column]) -> list[list]:
+    """The `hot_keys` of several keys, from one pass over the rows."""
+    if not keys:
+        return []
+    names = [f"key_{number}" for number in range(len(keys))]
+    which = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
     counts = (
-        rows.select(key.alias("key"))
+        rows.select(*keys)
+        .toDF(*names)
         .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key")
-        .count()
-        .orderBy(F.desc("count"), "key")
-        .take(int(1 / HOT_SHARE) + 1)
+        .groupingSets([[], *[[name] for name in names]], *names)
+        .agg(which.alias("which"), F.count("*").alias("sampled"))
+        .orderBy(F.desc("sampled"), "which", *names)
+        .take(len(keys) * int(1 / HOT_SHARE) + 1)
     )
-    if not counts:
-        return []
-    (_, sample_size), *per_key = counts
-    threshold = max(MIN_SAMPLED_ROWS, HOT_SHARE * sample_size)
-    return [value for value, count in per_key if count >= threshold]
+    sample_size = counts[0].sampled if counts else 0
+    hot = [row for row in counts if row.sampled >= max(MIN_SAMPLED_ROWS, HOT_SHARE * sample_size)]
+    return [[row[name] for row in hot if row.which == name] for name in names]
 
 
 def is_among(key: Column, values: Sequence) -> Column:
