@@ -101,8 +101,8 @@ def add_late_customers(warehouse: Warehouse, silver: Layer) -> None:
     resolved = materialize(build_fact_sales(lines, added, star.dim_products))
     touched = fact.partitions_of(resolved)
     stored, has_key = fact.read(touched), F.isnotnull("customer_key")
-    others = stored.where(has_key).union(stored.where(~has_key).exceptAll(waiting))
-    fact.update(others.union(resolved), touched, receipt)
+    changed = stored.where(~has_key).exceptAll(waiting).union(resolved)
+    fact.update(changed, touched, receipt, kept=stored.where(has_key))
 
 
 def apply_late_sales(
