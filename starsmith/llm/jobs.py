@@ -22,6 +22,8 @@ from starsmith.llm.vocabulary import read_pieces
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_REPETITION = 2
+# No passage of more than fifty words is shorter than this.
+REPORTED_REPEAT_BYTES = 100
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -61,10 +63,14 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what is left of each document without the 400-byte strings that occur twice."""
-    cut = remove_repeated_bytes(read_documents(spark, data_dir))
+    """Report what is left of each document without the 400-byte strings that occur twice.
+
+    `n_repeated` counts the bytes in repeats of 100 bytes or more, so it shows those that stay too.
+    """
+    docs = read_documents(spark, data_dir)
+    cut = remove_repeated_bytes(docs, report_window=REPORTED_REPEAT_BYTES)
     digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest, "n_repeated")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,22 @@ into pieces whose windows share a minimiser, and all pieces with one minimiser g
 Equal windows therefore always meet, and the suffix array of each shard with its common prefixes
 says exactly which windows stand alone. All other windows are removed.
 
-Nothing is lost by two steps that keep the shards small and even. A piece whose minimiser occurs
-nowhere else has nothing to meet and is not sent. And of equal pieces, one is sent with their count.
+Nothing is lost by three steps that keep the shards small and even. A piece whose minimiser occurs
+nowhere else has nothing to meet and is not sent. Of equal pieces, one is sent with their count. And
+where all pieces of a minimiser occur again in full, no window stands alone, so none is sorted.
+
+If shorter repeats are reported too, they are searched first. A window that holds a unique shorter
+string is unique itself, which leaves little for the second search.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmith.llm import arrays
@@ -41,7 +46,7 @@ PLACE = "doc_id long, text_hash long, start int, end int"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 20
+    docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 20, report_window: int | None = None
 ) -> DataFrame:
     """Remove each byte inside `window` bytes that also start elsewhere, be that earlier or later.
 
@@ -49,50 +54,86 @@ def remove_repeated_bytes(
     because a cut may fall inside a character. Strings are judged on the input. They may overlap
     and lie in one document, but never cross documents. A suffix array covers about `shard_bytes`.
 
+    Shorter repeats stay in the text. A `report_window`, at most `window`, adds `n_repeated`: the
+    bytes of the input, removed or not, inside a string of that length that also starts elsewhere.
+
     A null text is empty. Every row counts as a place of its own, so a repeated row loses its text
     like any other copy, whatever its id.
     """
+    if report_window is not None and not 0 < report_window <= window:
+        raise ValueError(f"report_window must be between 1 and {window}, not {report_window}")
+    name, total_bytes = spare_name(docs, "found"), corpus_bytes(docs)
+
+    def search(length: int, known: DataFrame | None = None) -> DataFrame:
+        steps = partial(_unique_windows, docs, total_bytes, length, shard_bytes, known)
+        return materialize_outcome(docs.sparkSession, steps)
+
+    if report_window is None:
+        found, report = search(window), {}
+    else:
+        short = search(report_window)
+        unique = search(window, _widened(short, window - report_window))
+        reported = short.withColumnRenamed("unique", "reported")
+        found = _gather(unique.unionByName(reported, allowMissingColumns=True))
+        report = {"n_repeated": _cut(F.col(name)["reported"], report_window)["n_removed"]}
+    result = _cut(F.col(name)["unique"], window)
+    return with_fields(attach(docs, found, name), result, FIELDS).withColumns(report).drop(name)
+
+
+def _cut(runs: Column, window: int) -> Column:
+    """The `FIELDS` of a text without the windows that start outside its unique `runs`."""
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     def cut(texts: pa.Array, unique: pa.Array) -> pa.Array:
         parts = arrays.text_slices(texts)
         return pa.concat_arrays([_keep_unique(texts[rows], unique[rows], window) for rows in parts])
 
-    name = spare_name(docs, "found")
-    unique = materialize_outcome(
-        docs.sparkSession, lambda: _unique_windows(docs, window, shard_bytes)
-    )
-    result = cut(text_or_empty(), F.col(name)["unique"])
-    return with_fields(attach(docs, unique, name), result, FIELDS).drop(name)
+    return cut(text_or_empty(), runs)
+
+
+def _widened(found: DataFrame, extra: int) -> DataFrame:
+    """The runs of the windows, `extra` bytes longer, that hold one of the `unique` ones."""
 
+    def widen(run: Column) -> Column:
+        return run.withField("start", F.greatest(run["start"] - extra, F.lit(0)))
 
-def _unique_windows(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """For each row key, `unique`: the (start, end) of the runs of windows that occur only once."""
-    texts, seed_bytes = keyed_texts(docs), min(SEED_BYTES, (window + 1) // 2)
+    return found.withColumn("unique", F.transform("unique", widen))
+
+
+def _unique_windows(
+    docs: DataFrame, total_bytes: int, window: int, shard_bytes: int, known: DataFrame | None
+) -> DataFrame:
+    """For each row key, `unique`: the (start, end) of the runs of windows that occur only once.
+
+    Runs that are `known` beforehand may overlap, and go on past the start of a text's last window.
+    """
+    texts, seed_bytes = keyed_texts(docs), min(SEED_BYTES, max(2 * window // 5, 1))
 
     def seeds_of(column: pa.Array) -> np.ndarray:
         return arrays.window_hashes(arrays.utf8(column).values, seed_bytes)
 
-    cutter = _Cutter(window, seed_bytes, frequent_seeds(texts, corpus_bytes(docs), seeds_of))
-    places = texts.mapInArrow(cutter.places, f"minimiser long, {PLACE}, count long")
-    unmatched = materialize(_per_document(_tally(places, "minimiser").where(F.col("count") == 1)))
+    cutter = _Cutter(window, seed_bytes, frequent_seeds(texts, total_bytes, seeds_of))
+    if known is None:
+        places = texts.mapInArrow(cutter.places, f"minimiser long, {PLACE}, count long")
+        known = materialize(_per_document(_tally(places, "minimiser").where(F.col("count") == 1)))
 
-    known = attach(docs.select("doc_id", "text"), unmatched, "found")
-    known = known.select(*row_key(), "text", F.col("found.unique").alias("unique"))
-    settled = F.aggregate("unique", F.lit(0), lambda total, run: total + run["end"] - run["start"])
-    unsettled = known.where(F.coalesce(settled, F.lit(0)) <= F.octet_length("text") - window)
+    marked = attach(docs.select("doc_id", "text"), known, "found")
+    marked = marked.select(*row_key(), "text", F.col("found.unique").alias("unique"))
+    last = F.octet_length("text") - window
+    settled = F.exists("unique", lambda run: (run["start"] == 0) & (run["end"] > last))
+    unsettled = marked.where((last >= 0) & ~settled.eqNullSafe(True))
     pieces = unsettled.mapInArrow(
         cutter.pieces, f"minimiser long, {PLACE}, count long, text binary"
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in arrays.whole_groups(batches, "minimiser", shard_bytes):
-            yield from _unique_in_shard(shard, window).to_batches()
+            if undecided := _undecided(shard):
+                yield from _unique_in_shard(undecided, window).to_batches()
 
     shards = _tally(pieces, "minimiser", "text").repartition("minimiser")
     searched = shards.sortWithinPartitions("minimiser").mapInArrow(search, PLACE)
-    both = unmatched.unionByName(_per_document(searched))
-    return both.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("unique")).alias("unique"))
+    return _gather(known.unionByName(_per_document(searched)))
 
 
 def _tally(pieces: DataFrame, *keys: str) -> DataFrame:
@@ -102,7 +143,20 @@ def _tally(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 def _per_document(places: DataFrame) -> DataFrame:
-    return places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("unique"))
+    """Each document's places as `unique`. None overlap, and those that touch become one run."""
+    starts, ends = F.collect_list("start"), F.collect_list("end")
+    runs = F.arrays_zip(
+        F.sort_array(F.array_except(starts, ends)).alias("start"),
+        F.sort_array(F.array_except(ends, starts)).alias("end"),
+    )
+    return places.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(runs.alias("unique"))
+
+
+def _gather(found: DataFrame) -> DataFrame:
+    """One row for each row key, with the runs of all its rows in every other column."""
+    names = [column for column in found.columns if column not in ROW_KEY]
+    runs = [F.flatten(F.collect_list(name)).alias(name) for name in names]
+    return found.groupBy(*ROW_KEY).agg(*runs)
 
 
 class _Runs(NamedTuple):
@@ -129,7 +183,7 @@ class _Cutter:
             parts = []
             for batch in arrays.small_batches([large], HASHED_AT_ONCE):
                 texts = arrays.utf8(batch["text"])
-                runs = self._runs(texts, order)
+                runs = self._runs(texts, order, _window_starts(texts, self.window))
                 parts.append(_located(batch, texts, runs, count=runs.periodic + 1))
             yield pa.concat_batches(parts)
 
@@ -138,19 +192,17 @@ class _Cutter:
         order = SeedOrder(self.frequent)
         for batch in arrays.small_batches(batches, HASHED_AT_ONCE):
             texts = arrays.utf8(batch["text"])
-            runs = self._runs(texts, order)
-            wanted = ~np.isin(runs.starts, arrays.intervals(batch["unique"], texts.offsets)[0])
-            runs = _Runs(*(column[wanted] for column in runs))
+            runs = self._runs(texts, order, _starts_outside(texts, batch["unique"], self.window))
             data = arrays.take_spans(texts.values, runs.starts, runs.ends + self.window - 1)
             yield _located(
                 batch, texts, runs, count=np.ones_like(runs.starts), text=data.cast(pa.binary())
             )
 
-    def _runs(self, texts: Ragged, order: SeedOrder) -> _Runs:
+    def _runs(self, texts: Ragged, order: SeedOrder, wanted: np.ndarray) -> _Runs:
         seeds_per_window = self.window - self.seed_bytes + 1
         ranks = order.ranks(arrays.window_hashes(texts.values, self.seed_bytes))
         least = sliding_minima(ranks, seeds_per_window)
-        inside = _window_starts(texts, self.window)[: len(least)]
+        inside = wanted[: len(least)]
         breaks = arrays.changes(least, inside)
         breaks[texts.offsets[texts.offsets < len(least)]] = True
         firsts, lengths = arrays.runs(breaks)
@@ -158,11 +210,16 @@ class _Cutter:
 
         # A run goes on after its minimiser has left the window only if that seed occurs again.
         recurring = np.flatnonzero((ranks[: len(least)] == least)[:-1] & ~breaks[1:])
-        periodic = np.searchsorted(recurring, firsts) < np.searchsorted(recurring, firsts + lengths)
-        parts = -(-lengths // seeds_per_window)
-        starts = arrays.ranges(firsts, parts, seeds_per_window)
-        ends = np.minimum(starts + seeds_per_window, np.repeat(firsts + lengths, parts))
-        return _Runs(least[starts].view(np.int64), starts, ends, np.repeat(periodic, parts))
+        earliest = np.searchsorted(recurring, firsts)
+        returns = np.searchsorted(recurring, firsts + lengths) - earliest
+        # A periodic text that is cut after whole periods gives equal pieces, which are sent once.
+        strides = np.full(len(firsts), seeds_per_window)
+        strides[returns > 1] -= seeds_per_window % np.diff(recurring)[earliest[returns > 1]]
+        parts = -(-lengths // strides)
+        run = arrays.owners_of(parts)
+        starts = firsts[run] + arrays.ranges(0, parts) * strides[run]
+        ends = np.minimum(starts + strides[run], (firsts + lengths)[run])
+        return _Runs(least[starts].view(np.int64), starts, ends, returns[run] > 0)
 
 
 def _located(batch: pa.RecordBatch, texts: Ragged, runs: _Runs, **more) -> pa.RecordBatch:
@@ -185,6 +242,28 @@ def _window_starts(texts: Ragged, window: int) -> np.ndarray:
     )
 
 
+def _starts_outside(texts: Ragged, runs: pa.Array, window: int) -> np.ndarray:
+    """At which bytes a window starts that is in none of its text's `runs`."""
+    inside = arrays.covered(len(texts.values), *arrays.intervals(runs, texts.offsets))
+    return _window_starts(texts, window) & ~inside
+
+
+def _undecided(shard: pa.Table) -> pa.Table:
+    """The pieces of those minimisers under which a window may still be unique.
+
+    A part of a piece that has copies is left out: it repeats, and the whole piece stands for it.
+    """
+    firsts, sizes = arrays.runs(arrays.changes(shard["minimiser"].to_numpy()))
+    texts, copied = shard["text"].to_numpy(), shard["count"].to_numpy() > 1
+    order = np.lexsort((-arrays.utf8(shard["text"]).lengths, ~copied, arrays.owners_of(sizes)))
+    wholes = np.repeat(order[firsts], sizes)
+    is_part = copied[wholes] & (wholes != np.arange(len(wholes)))
+    pairs = zip(texts[is_part], texts[wholes[is_part]])
+    is_part[is_part] = [text in whole for text, whole in pairs]
+    has_single = np.logical_or.reduceat(~copied & ~is_part, firsts)
+    return shard.filter(np.repeat(has_single, sizes) & ~is_part)
+
+
 def _unique_in_shard(shard: pa.Table, window: int) -> pa.Table:
     """The places of the runs of windows that occur once among the shard's pieces.
 
@@ -216,10 +295,8 @@ def _true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _keep_unique(column: pa.Array, unique: pa.Array, window: int) -> pa.StructArray:
     texts = arrays.utf8(column)
-    size = len(texts.values)
-    alone = arrays.covered(size, *arrays.intervals(unique, texts.offsets))
-    starts, ends = _true_runs(_window_starts(texts, window) & ~alone, texts.offsets)
-    removed = arrays.covered(size, starts, ends + window - 1)
+    starts, ends = _true_runs(_starts_outside(texts, unique, window), texts.offsets)
+    removed = arrays.covered(len(texts.values), starts, ends + window - 1)
     starts, ends = _true_runs(removed, texts.offsets)
     spans = Ragged(ends - starts, np.searchsorted(starts, texts.offsets))
     kept = Ragged(texts.values[~removed], arrays.offsets_of(texts.lengths - spans.sums()))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 from os.path import commonprefix
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -42,6 +43,11 @@ def brute_force(rows, window=400):
     return Counter(result)
 
 
+def repeated_by_brute_force(rows, window=100):
+    found = brute_force(rows, window).elements()
+    return Counter((doc_id, n_removed) for doc_id, _, n_removed, *_ in found)
+
+
 def outcome(rows):
     return Counter(
         (row.doc_id, row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept_bytes)) for row in rows
@@ -107,8 +113,57 @@ def test_corpora_without_a_window(spark, rows):
     assert outcome(remove_repeated_bytes(texts_frame(spark, rows)).collect()) == brute_force(rows)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        odd_rows(),
+        [(1, prose(1, 90)), (2, prose(1, 90))],
+        [(words, f"{words}:" + f"{prose(words, words)}\n" * 9 + "end") for words in range(1, 70)],
+        [],
+    ],
+    ids=["odd", "only_copies", "repeated_lines", "none"],
+)
+def test_reporting_shorter_repeats_changes_no_cut(spark, rows):
+    result = remove_repeated_bytes(texts_frame(spark, rows), report_window=100).collect()
+    assert outcome(result) == brute_force(rows)
+    assert Counter((row.doc_id, row.n_repeated) for row in result) == repeated_by_brute_force(rows)
+
+
+@pytest.mark.parametrize(("window", "report_window"), [(14, 11), (12, 12)])
+def test_chance_repeats_of_two_lengths(spark, window, report_window):
+    draw = random.Random(window)
+    rows = [(number, "".join(draw.choices("ab", k=number))) for number in range(100)]
+    result = remove_repeated_bytes(texts_frame(spark, rows), window, 3000, report_window).collect()
+    assert outcome(result) == brute_force(rows, window)
+    repeated = Counter((row.doc_id, row.n_repeated) for row in result)
+    assert repeated == repeated_by_brute_force(rows, report_window)
+
+
+@pytest.mark.parametrize("report_window", [0, 401])
+def test_a_report_window_must_fit_the_window(spark, report_window):
+    with pytest.raises(ValueError, match="report_window"):
+        remove_repeated_bytes(texts_frame(spark, []), report_window=report_window)
+
+
+def test_the_job_reports_shared_passages_that_are_too_short_to_remove(spark, tmp_path):
+    # Made up for the test: passages of 60 ordinary words and of 51 words of one letter.
+    usual, shortest = prose("usual", 60), " ".join(ascii_letters[:51])
+    rows = [
+        (1, f"{prose(1, 80)}<{usual}>{prose(2, 80)}"),
+        (2, f"[{usual}]{prose(3, 80)}"),
+        (3, f"{prose(4, 80)}({shortest})"),
+        (4, shortest),
+        (5, prose(5, 300)),
+    ]
+    texts_frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = jobs.suffix_array_dedup(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in result] == [0] * 5
+    assert [row.n_repeated for row in result] == [len(usual), len(usual), 101, 101, 0]
+
+
 def test_the_job_digests_the_sample(spark, small_data):
     expected = brute_force(sample_rows(small_data))
+    repeated = dict(repeated_by_brute_force(sample_rows(small_data)).elements())
     assert set(jobs.suffix_array_dedup(spark, small_data).collect()) == {
-        (*counts, sha256(kept).hexdigest()) for *counts, kept in expected
+        (*counts, sha256(kept).hexdigest(), repeated[counts[0]]) for *counts, kept in expected
     }
